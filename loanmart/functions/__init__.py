@@ -1 +1 @@
-"""Column expressions. They use Spark's built-in functions only and work with ANSI mode on or off."""
+"""Column expressions. They use only built-in functions, and work with ANSI mode on or off."""

@@ -1,5 +1,6 @@
 """The stages of arrears as a Markov chain, with the pooled roll rates as its transitions."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -35,7 +36,9 @@ def lifetime_default_probability(panel: DataFrame, last_month: date) -> DataFram
     )
 
 
-def arrears_projection(panel: DataFrame, last_month: date, months: int = HORIZON_MONTHS) -> DataFrame:
+def arrears_projection(
+    panel: DataFrame, last_month: date, months: int = HORIZON_MONTHS
+) -> DataFrame:
     """Project the loans of `last_month` through the stages, with no new loans entering."""
     ahead = _chain(panel, last_month, [LEFT_BOOK]).withColumn(
         "months_ahead", F.explode(F.sequence(F.lit(1), F.lit(months)))
@@ -96,7 +99,7 @@ def _times(vector: Column, matrix: Column) -> Column:
     )
 
 
-def _repeat(times: Column, start: Column, step) -> Column:
+def _repeat(times: Column, start: Column, step: Callable[[Column], Column]) -> Column:
     return F.aggregate(F.array_repeat(F.lit(0), times), start, lambda value, _: step(value))
 
 

@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanmart.definitions import WORST_STAGE
+from loanmart.functions.money import sum_where
 from loanmart.operators.label_checks import ranking_power
 from loanmart.sources.scratch import materialize
-from loanmart.sources.small_tables import collect_small, small_table
 
 # The penalty equals a normal prior on each band's log-odds, so it fades as the examples grow in
 # number. The stage's prior is wide: with little data the model falls back on the baseline.
@@ -76,44 +76,44 @@ def backtest(
     """
     if score_from <= train_through:
         raise ValueError("the scored period must begin after the training period")
-    spark = examples.sparkSession
     traits = {"stage": Trait(F.col("stage"), WORST_STAGE + 1, _STAGE_PRIOR_SD), **traits}
     day = F.col("snapshot_date")
-    examples = examples.where((day <= train_through) | (day >= score_from))
+    later = day >= score_from
+    examples = examples.where((day <= train_through) | later)
     examples = materialize(examples.select("loan_id", day, outcome, *traits), "examples")
-
-    cells = examples.groupBy((day >= score_from).alias("later"), F.col(outcome).alias("y"), *traits)
-    cells = cells.count()
-    cell_rows = sorted(collect_small(cells, "combinations of traits"))
-    training = small_table(spark, [cell for cell in cell_rows if not cell.later], cells.schema)
-    held_out = small_table(spark, [cell for cell in cell_rows if cell.later], cells.schema)
-
-    scorecard = _train(training, traits)
-    predictions = {"model": scorecard.probability(), "baseline": _stage_baseline(training)}
-    quality = _quality(held_out, predictions)
+    keys = later.alias("later"), F.col(outcome).alias("outcome"), *traits
+    cells = materialize(examples.groupBy(*keys).count(), "cells")
+
+    training = cells.where(~F.col("later"))
+    totals = training.groupBy("stage").agg(*_outcome_counts()).collect()
+    stages = {row.stage: (row.bad, row.bad + row.good) for row in totals}
+    positives, count = (sum(pair[part] for pair in stages.values()) for part in (0, 1))
+    if 0 < positives < count:
+        scorecard = _train(training, traits, count)
+    else:
+        scorecard = Scorecard(math.log((positives + 0.5) / (count - positives + 0.5)), {})
+
+    shares = [stages.get(stage, (positives, count)) for stage in range(WORST_STAGE + 1)]
+    baseline = F.get(F.lit([part / max(whole, 1) for part, whole in shares]), F.col("stage"))
+    quality = _quality(cells.where("later"), model=scorecard.probability(), baseline=baseline)
     for row in quality.collect():
         log.info("%s, %s: mean squared error %s, AUC %s", outcome, row.predictor, row.mse, row.auc)
-    scored = examples.where(day >= score_from).select(
-        "loan_id", day, outcome, scorecard.probability().alias("probability")
-    )
+    probability = scorecard.probability().alias("probability")
+    scored = examples.where(later).select("loan_id", day, outcome, probability)
     return Backtest(scorecard, scored, quality)
 
 
-def _train(cells: DataFrame, traits: Mapping[str, Trait]) -> Scorecard:
-    examples, positives = cells.agg(F.sum("count"), F.sum(F.col("count") * F.col("y"))).first()
-    if not examples or positives in (0, examples):
-        return Scorecard(math.log(((positives or 0) + 0.5) / ((examples or 0) - (positives or 0) + 0.5)), {})
-
+def _train(cells: DataFrame, traits: Mapping[str, Trait], examples: int) -> Scorecard:
     # Scaling an indicator by its prior's width lets one penalty serve all traits.
     indicators = [
-        (F.col(name) == band).cast("double") * trait.prior_sd
+        F.when(F.col(name) == band, trait.prior_sd).otherwise(0)
         for name, trait in traits.items()
         for band in range(trait.bands)
     ]
     learner = LogisticRegression(
-        labelCol="y", weightCol="count", regParam=1 / examples, standardization=False
+        labelCol="outcome", weightCol="count", regParam=1 / examples, standardization=False
     )
-    model = learner.fit(cells.withColumn("features", array_to_vector(F.array(indicators))).coalesce(1))
+    model = learner.fit(cells.withColumn("features", array_to_vector(F.array(indicators))))
     weights = iter(model.coefficients.toArray().tolist())
     points = {
         name: [next(weights) * trait.prior_sd for _ in range(trait.bands)]
@@ -122,26 +122,20 @@ def _train(cells: DataFrame, traits: Mapping[str, Trait]) -> Scorecard:
     return Scorecard(model.intercept, points)
 
 
-def _stage_baseline(cells: DataFrame) -> Column:
-    share = F.sum(F.col("count") * F.col("y")) / F.sum("count")
-    shares = dict(cells.rollup("stage").agg(share).collect())
-    overall = shares.get(None, 0.5)
-    return F.get(F.lit([shares.get(s, overall) for s in range(WORST_STAGE + 1)]), F.col("stage"))
+def _quality(cells: DataFrame, **predictions: Column) -> DataFrame:
+    histogram = (
+        cells.withColumns(predictions)
+        .unpivot(["outcome", "count"], list(predictions), "predictor", "score")
+        .groupBy("predictor", "score")
+        .agg(*_outcome_counts())
+    )
+    score, bad, good = F.col("score"), F.col("bad"), F.col("good")
+    error = F.sum(bad * (1 - score) ** 2 + good * score**2) / F.sum(bad + good)
+    measures = ranking_power(histogram, "predictor", error.alias("mse"))
+    return measures.select("predictor", F.col("loans").alias("examples"), "mse", "auc")
 
 
-def _quality(cells: DataFrame, predictions: Mapping[str, Column]) -> DataFrame:
-    count, y, score = F.col("count"), F.col("y"), F.col("score")
-    scores = cells.withColumns(dict(predictions)).unpivot(
-        ["y", "count"], list(predictions), "predictor", "score"
-    )
-    histogram = scores.groupBy("predictor", "score").agg(
-        F.sum(count * y).alias("bad"), F.sum(count * (1 - y)).alias("good")
-    )
-    errors = scores.groupBy("predictor").agg(
-        (F.sum(count * (y - score) ** 2) / F.sum(count)).alias("mse")
-    )
-    return (
-        ranking_power(histogram, "predictor")
-        .join(errors, "predictor")
-        .select("predictor", F.col("loans").alias("examples"), "mse", "auc")
-    )
+def _outcome_counts() -> list[Column]:
+    """Count the examples with outcome 1 and 0, under the names that `ranking_power` takes."""
+    outcomes = {"bad": 1, "good": 0}
+    return [sum_where(F.col("outcome") == n, "count").alias(name) for name, n in outcomes.items()]

@@ -39,7 +39,8 @@ def vintage_forecast(silver: DataFrame, max_mob: int = FINAL_INSTALLMENT) -> Dat
         ),
     )
     vintage, effect = Window.partitionBy("vintage"), F.col("effect")
-    quality = rate(F.sum("bad_rows").over(vintage), F.sum(F.col("row_count") * effect).over(vintage))
+    exposure = F.sum(F.col("row_count") * effect).over(vintage)
+    quality = rate(F.sum("bad_rows").over(vintage), exposure)
     return (
         grid.where(F.col("mob").isin(seen_ages))
         .withColumn("fitted_rate", F.coalesce(quality, F.lit(0)) * effect)

@@ -67,12 +67,13 @@ def bind_records(lines: DataFrame, checked: DataFrame) -> DataFrame:
     def field(position: Column) -> Column:
         return to_text(F.get("fields", position))
 
-    named = F.transform(
-        "header", lambda name, position: F.struct(name.alias("name"), field(position).alias("value"))
-    )
-    extra = F.filter(
-        named, lambda entry, position: (entry["name"] != "") & ~F.array_contains("positions", position)
-    )
+    def named(name: Column, position: Column) -> Column:
+        return F.struct(name.alias("name"), field(position).alias("value"))
+
+    def is_extra(entry: Column, position: Column) -> Column:
+        return (entry["name"] != "") & ~F.array_contains("positions", position)
+
+    extra = F.filter(F.transform("header", named), is_extra)
     return records.select(
         "file_id",
         "line_no",

@@ -29,7 +29,8 @@ def approx_active_borrowers(silver: DataFrame, sketch_bits: int = 14) -> DataFra
         for grain in _GRAINS
     ]
     estimates = [
-        F.theta_sketch_estimate(F.theta_union_agg(name, sketch_bits)).alias(name) for name in counted
+        F.theta_sketch_estimate(F.theta_union_agg(name, sketch_bits)).alias(name)
+        for name in counted
     ]
     by_period = months.select(F.inline(F.array(periods)), *counted)
     return by_period.groupBy("grain", "period_start").agg(*estimates)
@@ -52,25 +53,22 @@ def approx_arrears_quantiles(silver: DataFrame, accuracy: int = 2_000) -> DataFr
 def approx_heavy_borrowers(ledger: DataFrame, share: float = 0.01) -> DataFrame:
     """Find every borrower with at least `share` of the rows, and none with under half of that.
 
-    A frequent-items sketch errs by less than a tenth of `share`, so borrowers are reported from
-    three quarters of it. The tasks' sketches merge in two steps, so that no task gets them all.
+    The tasks' frequent-items sketches merge in groups, so that no task gets them all, and the
+    groups' leaders are added up. Together that errs by under a fifth of `share`, so borrowers are
+    reported from three quarters of it.
     """
-    tracked = F.lit(int(40 / share))
-    partial = (
+    kept, tracked = F.lit(int(10 / share)), F.lit(int(100 / share))
+    leaders = F.call_function("approx_top_k", F.col("Customer_ID"), kept, tracked)
+    groups = (
         ledger.where(F.col("Customer_ID") != "")
         .groupBy(F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)).alias("merge_group"))
-        .agg(
-            F.call_function("approx_top_k_accumulate", F.col("Customer_ID"), tracked).alias("sketch"),
-            F.count("*").alias("rows"),
-        )
-    )
-    merged = partial.agg(
-        F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
-        F.sum("rows").alias("rows"),
+        .agg(leaders.alias("leaders"), F.count("*").alias("rows"))
     )
-    frequent = F.call_function("approx_top_k_estimate", F.col("sketch"), tracked)
     return (
-        merged.select("rows", F.inline(frequent).alias("Customer_ID", "estimated_rows"))
+        groups.agg(F.collect_list("leaders").alias("leaders"), F.sum("rows").alias("rows"))
+        .select("rows", F.inline(F.flatten("leaders")).alias("Customer_ID", "count"))
+        .groupBy("Customer_ID", "rows")
+        .agg(F.sum("count").alias("estimated_rows"))
         .where(F.col("estimated_rows") >= F.col("rows") * (0.75 * share))
         .drop("rows")
     )

@@ -48,8 +48,9 @@ def delinquency_spells(panel: DataFrame, last_month: date) -> DataFrame:
         .when(end_date == last_month, "ongoing")
         .otherwise("unreported")
     )
+    spell_no = F.count_if("opens_spell").over(loan_history()).cast("int")
     return (
-        late_months.withColumn("spell_no", F.count_if("opens_spell").over(loan_history()).cast("int"))
+        late_months.withColumn("spell_no", spell_no)
         .groupBy("loan_id", "spell_no")
         .agg(
             F.min("snapshot_date").alias("start_date"),
@@ -62,7 +63,7 @@ def delinquency_spells(panel: DataFrame, last_month: date) -> DataFrame:
 
 
 def payment_history_dpd(panel: DataFrame) -> DataFrame:
-    """Work out days past due from the payment history, with payments settling the oldest dues first.
+    """Work out days past due from the payments, which settle the oldest dues first.
 
     Like `dpd`, the result counts one unpaid installment as a month late.
     """

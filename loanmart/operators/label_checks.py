@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanmart.definitions import BAD_DPD, FINAL_INSTALLMENT, LABEL_MOB, LabelDefinition
@@ -87,7 +87,7 @@ def early_dpd_ranking_power(cohort: DataFrame, final: int = FINAL_INSTALLMENT) -
     return ranking_power(histogram, "mob")
 
 
-def ranking_power(histogram: DataFrame, key: str) -> DataFrame:
+def ranking_power(histogram: DataFrame, key: str, *more: Column) -> DataFrame:
     """Work out AUC and KS per `key` from the numbers of `bad` and `good` loans at each `score`."""
     group = Window.partitionBy(key)
     up_to_score = group.orderBy("score")
@@ -105,6 +105,7 @@ def ranking_power(histogram: DataFrame, key: str) -> DataFrame:
             F.sum("bad").alias("bad_loans"),
             F.sum(F.col("bad_at") * good_outranked).alias("auc"),
             F.max(F.abs(F.col("bad_up_to") - F.col("good_up_to"))).alias("ks"),
+            *more,
         )
     )
 
@@ -128,7 +129,9 @@ def ever_bad_labels(silver: DataFrame, mob: int = LABEL_MOB) -> DataFrame:
     )
 
 
-def label_rate_by_month(silver: DataFrame, months: Sequence[date], mob: int = LABEL_MOB) -> DataFrame:
+def label_rate_by_month(
+    silver: DataFrame, months: Sequence[date], mob: int = LABEL_MOB
+) -> DataFrame:
     """Monitor label volume and default rate, and the loans in arrears that count as good.
 
     Those are loans that missed one installment in a February, and loans whose `dpd` is unknown.
@@ -145,11 +148,9 @@ def label_rate_by_month(silver: DataFrame, months: Sequence[date], mob: int = LA
     )
     # From here on there is one row per month.
     quarter = Window.orderBy("snapshot_date").rowsBetween(-2, 0)
+    smoothed = rate(F.sum("bad_count").over(quarter), F.sum("label_count").over(quarter))
     return on_every_date(counts, months).withColumns(
-        {
-            "bad_rate": rate("bad_count", "label_count"),
-            "bad_rate_3m": rate(F.sum("bad_count").over(quarter), F.sum("label_count").over(quarter)),
-        }
+        {"bad_rate": rate("bad_count", "label_count"), "bad_rate_3m": smoothed}
     )
 
 

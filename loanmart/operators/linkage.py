@@ -19,7 +19,8 @@ def linked_borrowers(ledger: DataFrame) -> DataFrame:
         .select("loan_id", customer)
         .distinct()
     )
-    anchored = with_group_values(holdings, "loan_id", "Customer_ID", F.min(customer).alias("anchor"))
+    anchor = F.min(customer).alias("anchor")
+    anchored = with_group_values(holdings, "loan_id", "Customer_ID", anchor)
     # A loan counts for its least holder only, and so exactly once in its group.
     own_loans = F.count_if(customer == F.col("anchor")).alias("loans")
     links = materialize(anchored.groupBy(customer, "anchor").agg(own_loans), "links")

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanmart.definitions import LEFT_BOOK
+from loanmart.functions.dates import months_apart
 from loanmart.functions.delinquency import arrears_stage, is_bad
 from loanmart.functions.money import rate, sum_where
-from loanmart.functions.dates import months_apart
 from loanmart.operators.calendar import on_every_date
 from loanmart.operators.panel import month_after, month_before
 
@@ -93,8 +93,9 @@ def recovery_after_default(panel: DataFrame, last_month: date) -> DataFrame:
     )
     # A month's totals count towards it and all later months, which also fills months without rows.
     first, last = F.greatest(elapsed, F.lit(1)), months_apart("default_date", F.lit(last_month))
+    horizons = F.when(first <= last, F.sequence(first, last))
     return (
-        monthly.withColumn("months_after", F.explode(F.when(first <= last, F.sequence(first, last))))
+        monthly.withColumn("months_after", F.explode(horizons))
         .groupBy("default_date", "months_after")
         .agg(*[F.sum(name).alias(name) for name in ("loans", "exposure", "recovered")])
         .withColumn("recovery_rate", rate("recovered", "exposure"))

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from loanmart.definitions import LABEL_MOB
 from loanmart.functions import delinquency
-from loanmart.functions.money import cents, exact_amount, sum_where
 from loanmart.functions.dates import is_month_start, months_apart
+from loanmart.functions.money import cents, exact_amount, sum_where
 from loanmart.functions.parsing import has_no_value, is_missing, to_int, to_text
 from loanmart.operators.ledger import to_silver, with_day
 from loanmart.operators.panel import identified, loan_history, month_before
@@ -161,8 +161,9 @@ def float_money_errors(bronze: DataFrame) -> DataFrame:
     )
     overdue, day, missed = map(F.col, ("exact_overdue", "snapshot_date", "exact_missed"))
     exact_dpd = delinquency.days_past_due(overdue, day, delinquency.first_missed_date(day, missed))
+    exact_missed = delinquency.installments_missed(overdue, F.col("exact_due"))
     return (
-        silver.withColumn("exact_missed", delinquency.installments_missed(overdue, F.col("exact_due")))
+        silver.withColumn("exact_missed", exact_missed)
         .where(missed != F.col("installments_missed"))
         .select("loan_id", day, "installments_missed", "dpd", missed, exact_dpd.alias("exact_dpd"))
     )

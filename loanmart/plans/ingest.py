@@ -31,14 +31,16 @@ class Screening:
     rejected_count: int
 
 
-def ingest_day(source: str, bronze: SnapshotStore, day: str | date, **csv_options: str) -> StageReport:
+def ingest_day(source: str, bronze: SnapshotStore, day: str | date, **csv_options) -> StageReport:
     """Add or refresh any one day in bronze from the source CSV. This is how late rows get in."""
     day = parse_day(day)
     return land_bronze(read_ledger_csv(bronze.spark, source, **csv_options), bronze, [day])
 
 
-def serve_ingest_requests(ledger: DataFrame, bronze: SnapshotStore, requests: DataFrame) -> DataFrame:
-    """Land every well-formed `snapshotdate` with one scan of the ledger, and answer each request."""
+def serve_ingest_requests(
+    ledger: DataFrame, bronze: SnapshotStore, requests: DataFrame
+) -> DataFrame:
+    """Land every well-formed `snapshotdate` with one scan, and answer each request."""
     day = to_day_argument(F.col("snapshotdate")).alias("snapshot_date")
     requests = requests.select("request_id", day)
     days = collect_small(requests.select("snapshot_date").dropna().distinct(), "requested days")

@@ -33,7 +33,9 @@ class Mart:
 
     @classmethod
     def at(cls, spark: SparkSession, bronze: str, silver: str, gold: str) -> "Mart":
-        return cls(bronze_store(spark, bronze), silver_store(spark, silver), gold_store(spark, gold))
+        return cls(
+            bronze_store(spark, bronze), silver_store(spark, silver), gold_store(spark, gold)
+        )
 
     @classmethod
     def under(cls, spark: SparkSession, root: str) -> "Mart":

@@ -41,7 +41,7 @@ def panel_rows(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def export_source(ledger: DataFrame) -> str:
-    """Write a ledger in the form that the ingest jobs take, CSV with a header, and give its path."""
+    """Write a ledger as the CSV with a header that the ingest jobs take, and give its path."""
     path = f"{scratch_folder(ledger.sparkSession, 'source')}/ledger"
     write_ledger_csv(ledger, path)
     return path

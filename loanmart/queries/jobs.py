@@ -112,7 +112,8 @@ def label_store_inspection(spark: SparkSession, tables: str) -> DataFrame:
 def requested_ingests(spark: SparkSession, tables: str) -> DataFrame:
     """The answer to every one-day ingest request, after landing the valid days."""
     requests = read_table(spark, tables, "ingest_requests")
-    return ingest.serve_ingest_requests(read_ledger(spark, tables), empty_mart(spark).bronze, requests)
+    bronze = empty_mart(spark).bronze
+    return ingest.serve_ingest_requests(read_ledger(spark, tables), bronze, requests)
 
 
 def csv_files_ingest(spark: SparkSession, tables: str) -> DataFrame:

@@ -1,9 +1,11 @@
 WITH cents AS (
     SELECT refined.*,
            coalesce(if(typed.overdue_amt IS NULL, NULL,
-                       TRY_CAST(raw.overdue_amt AS DECIMAL(17, 2))) * 100::HUGEINT, 0)::BIGINT AS owed,
+                       TRY_CAST(raw.overdue_amt AS DECIMAL(17, 2))) * 100::HUGEINT, 0)::BIGINT
+               AS owed,
            coalesce(if(typed.due_amt IS NULL, NULL,
-                       TRY_CAST(raw.due_amt AS DECIMAL(17, 2))) * 100::HUGEINT, 0)::BIGINT AS due
+                       TRY_CAST(raw.due_amt AS DECIMAL(17, 2))) * 100::HUGEINT, 0)::BIGINT
+               AS due
     FROM ledger WHERE day IN (FROM months)
 ), counted AS (
     SELECT *, coalesce(TRY_CAST(

@@ -5,6 +5,7 @@ WITH buckets AS (
            count(*) AS loans, sum(balance) AS total_balance, sum(overdue_amt) AS total_overdue
     FROM panel GROUP BY ALL
 )
-SELECT *, total_balance / nullif(greatest(sum(total_balance) OVER (PARTITION BY snapshot_date), 0), 0)
-              AS balance_share
+SELECT *,
+       total_balance / nullif(greatest(sum(total_balance) OVER (PARTITION BY snapshot_date), 0), 0)
+           AS balance_share
 FROM buckets

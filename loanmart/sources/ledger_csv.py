@@ -9,6 +9,7 @@ from loanmart.schema import SOURCE, bind_ledger_columns
 CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "enforceSchema": "false",
@@ -18,7 +19,7 @@ CSV_OPTIONS = {
 STORED_CSV_OPTIONS = CSV_OPTIONS | {"multiLine": "true", "lineSep": "\n"}
 
 
-def read_csv(spark: SparkSession, path: str, infer_types: bool = False, **options: str) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, infer_types: bool = False, **options) -> DataFrame:
     """Read a CSV file or folder as text, or with inferred types at the cost of a second scan.
 
     Large files are split between tasks. Pass `multiLine="true"` if values hold line breaks; each
@@ -27,7 +28,7 @@ def read_csv(spark: SparkSession, path: str, infer_types: bool = False, **option
     return spark.read.options(**CSV_OPTIONS | options).csv(path, inferSchema=infer_types)
 
 
-def read_ledger_csv(spark: SparkSession, path: str, **options: str) -> DataFrame:
+def read_ledger_csv(spark: SparkSession, path: str, **options) -> DataFrame:
     """Read the source ledger as text, binding its columns by name. Extra columns are kept."""
     return bind_ledger_columns(read_csv(spark, path, **options))
 
@@ -37,6 +38,6 @@ def write_ledger_csv(ledger: DataFrame, path: str) -> None:
     ledger.write.options(**STORED_CSV_OPTIONS).csv(path)
 
 
-def stream_ledger_csv(spark: SparkSession, inbox: str, **options: str) -> DataFrame:
-    """Read ledger files as they arrive in a folder. They must have the declared columns in order."""
+def stream_ledger_csv(spark: SparkSession, inbox: str, **options) -> DataFrame:
+    """Read ledger files as they arrive in a folder. Each needs the declared columns in order."""
     return spark.readStream.schema(SOURCE).options(**CSV_OPTIONS | options).csv(inbox)

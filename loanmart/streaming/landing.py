@@ -35,17 +35,19 @@ class LedgerLanding(StreamJob):
         dated = filter_snapshots(stream).hint("rebalance", "snapshot_date")
         yield "bronze", _by_day(dated, bronze_path).format("csv").options(**STORED_CSV_OPTIONS)
 
-        undated = stream.where(to_day(F.col("snapshot_date")).isNull())
-        yield "undated", undated.writeStream.format("parquet").option("path", f"{self.root}/undated")
+        undated = stream.where(to_day(F.col("snapshot_date")).isNull()).writeStream
+        yield "undated", undated.format("parquet").option("path", f"{self.root}/undated")
 
         bronze = self.spark.readStream.load(bronze_path, "csv", BRONZE, **STORED_CSV_OPTIONS)
         yield "silver", _by_day(to_silver(bronze), f"{self.root}/silver").format("parquet")
 
 
 class LabelPublisher(StreamJob):
-    """Appends a label to the gold store for each month-start row that arrives at the label's age."""
+    """Appends a label to gold for each month-start row that arrives at the label's age."""
 
-    def __init__(self, spark: SparkSession, root: str, definition: LabelDefinition = STANDARD_LABEL):
+    def __init__(
+        self, spark: SparkSession, root: str, definition: LabelDefinition = STANDARD_LABEL
+    ):
         super().__init__(spark, root)
         self.definition = definition
 

@@ -30,7 +30,9 @@ class LiveBadRateCurve(StreamJob):
         super().__init__(spark, root)
         self.months = months
         self.versions = BatchTable(
-            spark, f"{self.root}/curve", "mob int, row_count bigint, bad_rows bigint, bad_rate double"
+            spark,
+            f"{self.root}/curve",
+            "mob int, row_count bigint, bad_rows bigint, bad_rate double",
         )
 
     def read(self) -> DataFrame:
@@ -72,12 +74,12 @@ class WatchList(StreamJob):
             F.max(day).alias("last_date"),
             (F.max(bad_day) == F.max(day)).alias("still_bad"),
         )
-        listed = loans.where(F.col("first_bad_date").isNotNull())
-        yield "watch_list", listed.writeStream.outputMode("update").foreachBatch(self.revisions.write)
+        listed = loans.where(F.col("first_bad_date").isNotNull()).writeStream
+        yield "watch_list", listed.outputMode("update").foreachBatch(self.revisions.write)
 
 
 class LabelOutcomes(StreamJob):
-    """Matches each label with the loan's later final outcome, whichever of the two arrives first."""
+    """Matches each label with the loan's later final outcome, whichever arrives first."""
 
     large_state = True
 
@@ -95,7 +97,8 @@ class LabelOutcomes(StreamJob):
     def _writers(self, stream: DataFrame) -> Writers:
         def verdicts(name: str, mob: int) -> Column:
             # However many rows a loan has, the set holds at most two entries per day.
-            verdict = F.struct(F.col("snapshot_date").alias(f"{name}_date"), F.col("bad").alias(name))
+            day = F.col("snapshot_date").alias(f"{name}_date")
+            verdict = F.struct(day, F.col("bad").alias(name))
             return F.collect_set(F.when(F.col("mob") == mob, verdict)).alias(f"{name}s")
 
         loans = (

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 
 from loanmart.operators.ledger import to_silver
 from loanmart.plans.corrections import ChangeLog, merge_logged_changes
-from loanmart.plans.stages import build_silver
-from loanmart.sources.snapshots import SnapshotStore
+from loanmart.plans.stages import Mart, build_silver
 from loanmart.streaming.job import StreamJob, Writers
 
 
@@ -15,10 +14,9 @@ class SilverUpsert(StreamJob):
     Only the days that bronze holds are kept current; changes to other days stay in the log.
     """
 
-    def __init__(self, bronze: SnapshotStore, silver: SnapshotStore, root: str):
-        super().__init__(silver.spark, root)
-        self.bronze = bronze
-        self.silver = silver
+    def __init__(self, mart: Mart, root: str):
+        super().__init__(mart.silver.spark, root)
+        self.bronze, self.silver = mart.bronze, mart.silver
         self.change_log = ChangeLog(self.spark, f"{self.root}/changes")
 
     def read(self) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Comparing Spark's results with DuckDB's."""
+"""Comparing results with DuckDB's, with expected rows and with earlier files."""
 
 import math
 from collections.abc import Iterable, Sequence
@@ -7,6 +7,8 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from loanmart.queries.statements import with_shared_terms
+
 TABLES = (
     "loan_ledger",
     "ledger_changes",
@@ -15,7 +17,7 @@ TABLES = (
     "backfill_requests",
     "label_definitions",
 )
-_SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int"}
+_SPARK_NAMES = {"varchar": "string", "integer": "int"}
 
 
 def run_sql(sql: str, tables: str) -> tuple[list[tuple[str, str]], list[tuple]]:
@@ -27,7 +29,12 @@ def run_sql(sql: str, tables: str) -> tuple[list[tuple[str, str]], list[tuple]]:
             connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
         result = connection.execute(sql)
         types = [(name, str(kind).lower()) for name, kind, *_ in result.description]
-        return [(name, _SPARK_TYPE_NAMES.get(kind, kind)) for name, kind in types], result.fetchall()
+        return [(name, _SPARK_NAMES.get(kind, kind)) for name, kind in types], result.fetchall()
+
+
+def sql_rows(body: str, tables: str) -> list[tuple]:
+    """Run a query that may use the statements' shared terms."""
+    return run_sql(with_shared_terms(body), tables)[1]
 
 
 def assert_matches_sql(actual: DataFrame, sql: str, tables: str) -> None:
@@ -45,6 +52,11 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
         assert same, f"{found} != {wanted}"
 
 
+def files_under(folder: Path | str) -> set[tuple[Path, int]]:
+    """List files with their modification times, to tell later whether they were rewritten."""
+    return {(path, path.stat().st_mtime_ns) for path in Path(folder).rglob("*") if path.is_file()}
+
+
 def _order(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [f"{value + 0.0:.6g}" for value in row if isinstance(value, float)]
