@@ -43,17 +43,10 @@ def parse_as(text: Column, data_type: DataType) -> Column:
     return readers[data_type](text) if data_type in readers else text.try_cast(data_type)
 
 
-def is_missing(text: Column) -> Column:
-    """Tell whether text is null or empty."""
-    return to_text(text).isNull()
-
-
-def has_no_value(text: Column, data_type: DataType) -> Column:
-    """Tell whether reading text as `data_type` gives null or NaN."""
-    value = parse_as(text, data_type)
-    if isinstance(data_type, (FloatType, DoubleType)):
-        value = F.nanvl(value, F.lit(None))
-    return value.isNull()
+def lacks_value(value: Column, data_type: DataType) -> Column:
+    """Tell whether a typed value is null or NaN."""
+    can_be_nan = isinstance(data_type, (FloatType, DoubleType))
+    return F.isnull(F.nanvl(value, F.lit(None)) if can_be_nan else value)
 
 
 def _date_matching(text: Column, pattern: str) -> Column:

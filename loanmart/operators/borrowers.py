@@ -7,7 +7,8 @@ from loanmart.definitions import LABEL_MOB
 from loanmart.functions.delinquency import is_bad
 from loanmart.functions.money import cents, sum_where
 from loanmart.operators.labels import filter_mob, with_default_label
-from loanmart.operators.skew import SALTS, value_band
+from loanmart.operators.skew import salt, value_band
+from loanmart.sources.scratch import materialize
 
 WORK_LIST_LENGTH = 100
 _LARGEST_BORROWERS = 10
@@ -129,11 +130,10 @@ def repeat_borrower_history(panel: DataFrame, mob: int = LABEL_MOB) -> DataFrame
     A borrower's labels shrink to one entry per month. That short list is joined to their loans
     once per salt that they have, so a borrower with millions of loans spreads over many tasks.
     """
-    loans = (
-        with_default_label(filter_mob(panel, mob))
-        .dropna(subset=["Customer_ID", "loan_start_date"])
-        .withColumn("salt", F.pmod(F.hash("loan_id"), F.lit(SALTS)))
+    labelled = with_default_label(filter_mob(panel, mob)).select(
+        "loan_id", "snapshot_date", "Customer_ID", "loan_start_date", "label"
     )
+    loans = materialize(labelled.dropna(), "labels").withColumn("salt", salt("loan_id"))
     histories = (
         loans.groupBy("Customer_ID", "snapshot_date")
         .agg(

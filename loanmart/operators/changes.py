@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanmart.functions.parsing import is_missing, to_day
+from loanmart.functions.parsing import to_day, to_text
 from loanmart.operators.ledger import empty_text_as_null, with_day
 from loanmart.schema import LEDGER_COLUMNS
 
@@ -16,7 +16,7 @@ def rejection_reason() -> Column:
     known_kind = F.coalesce(F.col("change_kind").isin(CHANGE_KINDS), F.lit(False))
     return (
         F.when(~known_kind, "unknown_kind")
-        .when(is_missing(F.col("loan_id")), "no_loan_id")
+        .when(to_text(F.col("loan_id")).isNull(), "no_loan_id")
         .when(to_day(F.col("snapshot_date")).isNull(), "no_day")
     )
 
@@ -40,11 +40,11 @@ def supplied_rows(winners: DataFrame) -> DataFrame:
 
 
 def apply_changes(stored: DataFrame, winners: DataFrame, supplied: DataFrame) -> DataFrame:
-    """Drop every stored row that a winning change matches, and add the rows that replace them.
-
-    Winners are unique per key, so adaptive execution can split a hot key among the stored rows.
-    """
-    stored, winners = stored.alias("stored"), winners.alias("winner")
-    matches = [F.col(f"stored.{name}") == F.col(f"winner.{name}") for name in CHANGE_KEY]
-    untouched = stored.join(winners, matches, "left_anti")
+    """Drop every stored row that a winning change matches, and add the rows that replace them."""
+    # Adaptive execution splits a hot key only if both sides are shuffled for the join. Matching on
+    # the day's number keeps Spark from reusing the partitioning of the winners' aggregation.
+    loan_id, day_number = F.col("loan_id"), F.unix_date("snapshot_date")
+    changed = winners.select(loan_id.alias("changed_loan"), day_number.alias("changed_day"))
+    matches = (loan_id == F.col("changed_loan")) & (day_number == F.col("changed_day"))
+    untouched = stored.join(changed, matches, "left_anti")
     return untouched.unionByName(supplied, allowMissingColumns=True)

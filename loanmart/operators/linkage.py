@@ -14,11 +14,8 @@ def linked_borrowers(ledger: DataFrame) -> DataFrame:
     more links than holdings. Only the few borrowers with a link enter the iteration.
     """
     customer = F.col("Customer_ID")
-    holdings = (
-        ledger.where((F.col("loan_id") != "") & (customer != ""))
-        .select("loan_id", customer)
-        .distinct()
-    )
+    named = ledger.where((F.col("loan_id") != "") & (customer != ""))
+    holdings = materialize(named.select("loan_id", customer).distinct(), "holdings")
     anchor = F.min(customer).alias("anchor")
     anchored = with_group_values(holdings, "loan_id", "Customer_ID", anchor)
     # A loan counts for its least holder only, and so exactly once in its group.

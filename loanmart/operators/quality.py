@@ -10,8 +10,8 @@ from loanmart.definitions import LABEL_MOB
 from loanmart.functions import delinquency
 from loanmart.functions.dates import is_month_start, months_apart
 from loanmart.functions.money import cents, exact_amount, sum_where
-from loanmart.functions.parsing import has_no_value, is_missing, to_int, to_text
-from loanmart.operators.ledger import to_silver, with_day
+from loanmart.functions.parsing import lacks_value, parse_as, to_int, to_text
+from loanmart.operators.ledger import enforce_schema, to_silver, with_day
 from loanmart.operators.panel import identified, loan_history, month_before
 from loanmart.schema import LEDGER_COLUMNS, LEDGER_TYPES
 from loanmart.sources.small_tables import small_table
@@ -19,18 +19,25 @@ from loanmart.sources.small_tables import small_table
 _OUTCOMES = ("no_day", "outside_range", "not_month_start", "landed")
 
 
-def with_faults(ledger: DataFrame) -> DataFrame:
-    """Add `faults`, which lists the values that silver would turn into null or zero.
+def typed_with_faults(ledger: DataFrame) -> DataFrame:
+    """Type the ledger, and list the values that silver would turn into null or zero.
 
-    It reads like `Customer_ID:missing,due_amt:unreadable`, and is empty for a faultless row.
+    A faulty row gets `faults`, such as `Customer_ID:missing,due_amt:unreadable`, and keeps its text
+    in the struct `source`. Both are null for other rows.
     """
+    source = F.struct([to_text(F.col(name)).alias(name) for name in LEDGER_COLUMNS])
     faults = [
-        F.when(is_missing(F.col(name)), f"{name}:missing").when(
-            has_no_value(F.col(name), data_type), f"{name}:unreadable"
+        F.when(F.isnull(f"source.{name}"), f"{name}:missing").when(
+            lacks_value(F.col(name), data_type), f"{name}:unreadable"
         )
         for name, data_type in LEDGER_TYPES.items()
     ]
-    return ledger.withColumn("faults", F.concat_ws(",", *faults))
+    faulty = F.col("faults") != ""
+    return (
+        enforce_schema(ledger.withColumn("source", source))
+        .withColumn("faults", F.concat_ws(",", *faults))
+        .withColumns({name: F.when(faulty, F.col(name)) for name in ("source", "faults")})
+    )
 
 
 def ledger_profile(ledger: DataFrame) -> DataFrame:
@@ -45,7 +52,7 @@ def ledger_profile(ledger: DataFrame) -> DataFrame:
     )
     text = F.col("text")
     has_none = [
-        F.when(F.col("column_name") == name, has_no_value(text, data_type))
+        F.when(F.col("column_name") == name, lacks_value(parse_as(text, data_type), data_type))
         for name, data_type in LEDGER_TYPES.items()
     ]
     return (
@@ -92,10 +99,13 @@ def loan_term_conflicts(typed: DataFrame) -> DataFrame:
         "tenures": F.col("tenure"),
         "amounts": F.nanvl("loan_amt", F.lit(None)),
     }
-    # Counting four things distinctly copies each row four times, so drop the repeats first.
+    # Counting four things distinctly copies each row four times, so the repeats go first. Without
+    # the plain count of `variants`, Spark would optimize that step away.
     variants = identified(typed).withColumns(terms).select("loan_id", *terms).distinct()
-    counts = variants.groupBy("loan_id").agg(*[F.count_distinct(t).alias(t) for t in terms])
-    return counts.where(F.greatest(*terms) > 1)
+    counts = variants.groupBy("loan_id").agg(
+        F.count("*").alias("variants"), *[F.count_distinct(term).alias(term) for term in terms]
+    )
+    return counts.where((F.col("variants") > 1) & (F.greatest(*terms) > 1)).drop("variants")
 
 
 def missing_snapshots(panel: DataFrame, mob: int = LABEL_MOB) -> DataFrame:

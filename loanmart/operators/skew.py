@@ -3,17 +3,22 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SALTS = 1024
+_SALTS = 1024
 _BANDS_PER_DOUBLING = 1024
 
 
+def salt(spread_by: str) -> Column:
+    """Split a group by a hash of a column. Unlike a random salt, it is the same on a retry."""
+    return F.pmod(F.xxhash64(spread_by), F.lit(_SALTS))
+
+
 def with_group_values(rows: DataFrame, key: str, spread_by: str, *values: Column) -> DataFrame:
     """Add aggregates over each `key` group to the group's rows, splitting hot groups.
 
     Rows are salted by `spread_by`, and a group's aggregates are copied once per salt that the group
     really has. A hot group thus spreads over many tasks while a small one costs nothing extra.
     """
-    salted = rows.withColumn("salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
+    salted = rows.withColumn("salt", salt(spread_by))
     groups = salted.groupBy(key).agg(*values, F.collect_set("salt").alias("salt"))
     return salted.join(groups.withColumn("salt", F.explode("salt")), [key, "salt"]).drop("salt")
 

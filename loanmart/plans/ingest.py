@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from loanmart.definitions import parse_day
 from loanmart.functions.parsing import to_day_argument
 from loanmart.operators.deliveries import bind_records, check_headers, file_headers
-from loanmart.operators.ledger import empty_text_as_null, enforce_schema
-from loanmart.operators.quality import with_faults
+from loanmart.operators.quality import typed_with_faults
 from loanmart.plans.stages import StageReport, land_bronze
 from loanmart.sources.ledger_csv import read_ledger_csv
 from loanmart.sources.scratch import materialize
@@ -62,19 +61,24 @@ def ingest_csv_files(lines: DataFrame, landing_path: str, rejected_path: str) ->
     )
 
 
-def validate_ledger(ledger: DataFrame, accepted_path: str, quarantine_path: str) -> Screening:
-    """Store the faultless rows typed, and the others as text with their `faults`."""
-    checked, faultless = with_faults(ledger), F.col("faults") == ""
-    accepted = enforce_schema(checked.where(faultless).drop("faults"))
-    quarantined = empty_text_as_null(checked.where(~faultless))
-    return Screening(
-        *_store(accepted, accepted_path, "accepted rows"),
-        *_store(quarantined, quarantine_path, "quarantined rows"),
-    )
+def validate_ledger(ledger: DataFrame, root: str) -> Screening:
+    """Split the ledger, in one scan, into the tables `status=accepted` and `status=quarantined`.
+
+    Faultless rows come back typed, and the others as text with their `faults`.
+    """
+    status = F.when(F.isnull("faults"), "accepted").otherwise("quarantined")
+    checked = typed_with_faults(ledger).withColumn("status", status)
+    stored, total = _store(checked, root, "checked rows", "status")
+    accepted = stored.where(F.col("status") == "accepted").drop("source", "faults", "status")
+    quarantine = stored.where(F.col("status") == "quarantined").select("source.*", "faults")
+    faulty = quarantine.count()
+    log.info("%d rows accepted, %d quarantined", total - faulty, faulty)
+    return Screening(accepted, total - faulty, quarantine, faulty)
 
 
-def _store(rows: DataFrame, path: str, what: str) -> tuple[DataFrame, int]:
+def _store(rows: DataFrame, path: str, what: str, *partition_by: str) -> tuple[DataFrame, int]:
     written = Observation()
-    rows.observe(written, F.count("*").alias("rows")).write.mode("overwrite").parquet(path)
+    writer = rows.observe(written, F.count("*").alias("rows")).write.partitionBy(*partition_by)
+    writer.option("partitionOverwriteMode", "static").parquet(path, "overwrite")
     log.info("%d %s in %s", written.get["rows"], what, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path), written.get["rows"]

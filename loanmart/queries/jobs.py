@@ -130,8 +130,7 @@ def rejected_csv_files(spark: SparkSession, tables: str) -> DataFrame:
 def ledger_validation(spark: SparkSession, tables: str) -> DataFrame:
     """The quarantine of rows with missing or unreadable values."""
     root = scratch_folder(spark, "validation")
-    ledger = read_ledger(spark, tables)
-    return ingest.validate_ledger(ledger, f"{root}/accepted", f"{root}/quarantine").rejected
+    return ingest.validate_ledger(read_ledger(spark, tables), root).rejected
 
 
 def ledger_upsert(spark: SparkSession, tables: str) -> DataFrame:

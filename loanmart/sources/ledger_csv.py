@@ -17,6 +17,7 @@ CSV_OPTIONS = {
 
 # Files that the library writes itself are small enough to read whole, so they may hold line breaks.
 STORED_CSV_OPTIONS = CSV_OPTIONS | {"multiLine": "true", "lineSep": "\n"}
+_MAX_ROWS_PER_FILE = 2_000_000
 
 
 def read_csv(spark: SparkSession, path: str, infer_types: bool = False, **options) -> DataFrame:
@@ -34,8 +35,13 @@ def read_ledger_csv(spark: SparkSession, path: str, **options) -> DataFrame:
 
 
 def write_ledger_csv(ledger: DataFrame, path: str) -> None:
-    """Export a ledger to a new folder, to be read back with `STORED_CSV_OPTIONS`."""
-    ledger.write.options(**STORED_CSV_OPTIONS).csv(path)
+    """Export a ledger to a new folder, to be read back with `STORED_CSV_OPTIONS`.
+
+    Such files cannot be split, so they are kept small, and there is at least one per core.
+    """
+    share = ledger.count() // ledger.sparkSession.sparkContext.defaultParallelism + 1
+    rows_per_file = min(share, _MAX_ROWS_PER_FILE)
+    ledger.write.options(maxRecordsPerFile=rows_per_file, **STORED_CSV_OPTIONS).csv(path)
 
 
 def stream_ledger_csv(spark: SparkSession, inbox: str, **options) -> DataFrame:

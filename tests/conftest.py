@@ -14,7 +14,8 @@ from tests.awkward_tables import write_awkward_tables
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     session = (
         session_builder("loanmart-tests")
-        .master("local[*]")
+        # Tasks get a second attempt, as they do on a cluster.
+        .master("local[*, 2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.ui.enabled", "false")

@@ -44,7 +44,7 @@ def test_requests_for_one_day_leave_one_copy(spark, mart):
 
 def test_validation_splits_the_ledger_without_loss(spark, tmp_path):
     rows = [row(), row(), row(Customer_ID="", due_amt="NaN"), row(snapshot_date="1/3/23")]
-    result = validate_ledger(ledger_of(spark, rows), f"{tmp_path}/good", f"{tmp_path}/faulty")
+    result = validate_ledger(ledger_of(spark, rows), f"{tmp_path}/checked")
     assert (result.accepted_count, result.rejected_count) == (2, 2)
     assert column(result.accepted, "snapshot_date") == [month(6)] * 2
     assert column(result.rejected, "faults") == [
