@@ -19,7 +19,7 @@ from loanmart.definitions import (
 )
 from loanmart.operators.curves import bad_rate_curve
 from loanmart.plans.audit import inspect_label_store, stale_snapshots
-from loanmart.plans.backfill import backfill, catch_up, resume_backfill
+from loanmart.plans.backfill import backfill, catch_up, daily_backfill, resume_backfill
 from loanmart.plans.corrections import ChangeLog, refresh_corrected_days
 from loanmart.plans.ingest import ingest_day
 from loanmart.plans.reporting import publish_reports
@@ -101,6 +101,7 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(option, **_OPTIONS[option])
 
     command("backfill", _backfill, *_SOURCE, *_STORES, *_RANGE, *_LABEL, "--resume")
+    command("daily-backfill", _daily_backfill, *_SOURCE, *_STORES, *_RANGE, *_LABEL)
     command("catch-up", _catch_up, "--run-date", *_SOURCE, *_STORES, "--start", *_LABEL)
     command("ingest", _ingest, "--snapshotdate", *_SOURCE, *_STORES)
     command("silver", _silver, *_STORES, "--day", *_RANGE)
@@ -122,6 +123,12 @@ def _backfill(spark: SparkSession, args: Arguments) -> None:
     job(_ledger(spark, args), _mart(spark, args), args.start, args.end, _definition(args))
 
 
+def _daily_backfill(spark: SparkSession, args: Arguments) -> None:
+    """Build bronze, silver and gold for every day of a range that has rows."""
+    ledger, mart = _ledger(spark, args), _mart(spark, args)
+    daily_backfill(ledger, mart, args.start, args.end, _definition(args))
+
+
 def _catch_up(spark: SparkSession, args: Arguments) -> None:
     """Add the month starts up to the run date that the stores lack."""
     catch_up(_ledger(spark, args), _mart(spark, args), args.run_date, args.start, _definition(args))

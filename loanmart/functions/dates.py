@@ -13,6 +13,11 @@ def is_one_of(column: str, days: Iterable[date]) -> Column:
     return F.expr(f"{column} IN ({listed})") if listed else F.lit(False)
 
 
+def utc_day(instant: Column | str) -> Column:
+    """Give a timestamp's date in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86_400).cast("int"))
+
+
 def month_number(day: Column | str) -> Column:
     """Number the calendar months consecutively."""
     return F.year(day) * 12 + F.month(day)

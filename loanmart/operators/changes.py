@@ -26,11 +26,15 @@ def valid_changes(changes: DataFrame) -> DataFrame:
     return with_day(changes.where(rejection_reason().isNull()))
 
 
-def winning_changes(valid: DataFrame) -> DataFrame:
-    """Keep the last change to each loan and day: the latest posted, then the greatest id."""
+def winning_changes(valid: DataFrame, *within: str) -> DataFrame:
+    """Keep the last change to each loan and day: the latest posted, then the greatest id.
+
+    Naming further columns gives a winner for each of their values.
+    """
+    keys = [*CHANGE_KEY, *within]
     values = [name for name in LEDGER_COLUMNS if name not in CHANGE_KEY]
     last = F.max(F.struct("posted_at", "change_id", "change_kind", *values))
-    return valid.groupBy(CHANGE_KEY).agg(last.alias("last")).select(*CHANGE_KEY, "last.*")
+    return valid.groupBy(keys).agg(last.alias("last")).select(*keys, "last.*")
 
 
 def supplied_rows(winners: DataFrame) -> DataFrame:

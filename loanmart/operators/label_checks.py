@@ -12,9 +12,8 @@ from loanmart.functions.delinquency import bad_flag, is_bad
 from loanmart.functions.money import rate
 from loanmart.functions.parsing import to_day
 from loanmart.operators.calendar import on_every_date
-from loanmart.operators.changes import CHANGE_KEY
 from loanmart.operators.labels import filter_mob
-from loanmart.operators.ledger import enforce_schema, to_silver
+from loanmart.operators.ledger import enforce_schema
 from loanmart.operators.panel import identified
 from loanmart.sources.small_tables import small_table
 
@@ -175,22 +174,3 @@ def unlabelled_loans(ledger: DataFrame, months: Sequence[date], mob: int = LABEL
     )
     unlabelled = loans.where(F.col("labels") == 0)
     return unlabelled.select("loan_id", "last_installment", reason.alias("reason"))
-
-
-def label_restatements(labels: DataFrame, winners: DataFrame) -> DataFrame:
-    """Show which standard labels the winning changes would add, remove or flip.
-
-    A label can change only where a change wins, so the corrected ledger is never built.
-    """
-    gives_label = (F.col("change_kind") != "delete") & (F.col("mob") == LABEL_MOB)
-    new = to_silver(winners).select(*CHANGE_KEY, F.when(gives_label, bad_flag()).alias("new_label"))
-    old = labels.groupBy(CHANGE_KEY).agg(F.max("label").alias("old_label"))
-    old_label, new_label = F.col("old_label"), F.col("new_label")
-    restatement = (
-        F.when(old_label.isNull(), "added").when(new_label.isNull(), "removed").otherwise("flipped")
-    )
-    return (
-        new.join(old, CHANGE_KEY, "left")
-        .where(~old_label.eqNullSafe(new_label))
-        .select(*CHANGE_KEY, old_label, new_label, restatement.alias("restatement"))
-    )

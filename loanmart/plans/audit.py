@@ -6,9 +6,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanmart.definitions import LABEL_MOB
+from loanmart.definitions import LABEL_MOB, STANDARD_LABEL, LabelDefinition
 from loanmart.operators.calendar import daily_row_counts, on_every_date
-from loanmart.operators.labels import PREVIEW_ROWS, preview
+from loanmart.operators.labels import PREVIEW_ROWS, preview, to_labels
+from loanmart.operators.ledger import to_silver
 from loanmart.plans.stages import Mart
 from loanmart.sources.snapshots import SnapshotStore
 
@@ -53,6 +54,32 @@ def stale_snapshots(mart: Mart, mob: int = LABEL_MOB) -> DataFrame:
     )
 
 
+def differing_snapshots(mart: Mart, definition: LabelDefinition = STANDARD_LABEL) -> DataFrame:
+    """Tell for each bronze day whether silver and gold hold other rows than a rebuild would give.
+
+    Unlike `stale_snapshots`, this also finds corrections that leave the row counts as they were.
+    Each side is reduced to a checksum per day, so no rows are joined or shuffled.
+    """
+    days = mart.bronze.finished_days()
+    silver = to_silver(mart.bronze.read(days))
+    expected = {"silver": silver, "gold": to_labels(silver, definition)}
+    terms = []
+    for layer, rows in expected.items():
+        store = mart.layers[layer]
+        stored = store.read(set(days).intersection(store.finished_days()))
+        # A hash skips nulls, so it also gets their places. Decimals keep the sum from overflowing.
+        names = store.schema.names
+        checksum = F.xxhash64(*names, *map(F.isnull, names)).cast("decimal(20,0)")
+        terms += [
+            rows.select("snapshot_date", checksum.alias(layer)),
+            stored.select("snapshot_date", (-checksum).alias(layer)),
+        ]
+    both = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), terms)
+    gaps = both.groupBy("snapshot_date").agg(*[F.sum(layer).alias(layer) for layer in expected])
+    verdicts = [(F.col(layer) != 0).alias(f"{layer}_differs") for layer in expected]
+    return on_every_date(gaps, days).select("snapshot_date", *verdicts)
+
+
 def inspect_label_store(gold: SnapshotStore, rows: int = PREVIEW_ROWS) -> DataFrame:
     """Log the label store's columns, and preview it with its total `row_count` on every row."""
     labels = gold.read()

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from loanmart.definitions import (
     FIRST_MONTH,
@@ -12,7 +13,9 @@ from loanmart.definitions import (
     STANDARD_LABEL,
     LabelDefinition,
     month_starts,
+    parse_day,
 )
+from loanmart.operators.ledger import with_day
 from loanmart.plans.stages import Mart, StageReport, build_silver, land_bronze, publish_labels
 
 log = logging.getLogger(__name__)
@@ -43,6 +46,30 @@ def backfill(
     )
 
 
+def daily_backfill(
+    ledger: DataFrame,
+    mart: Mart,
+    start: str | date = FIRST_MONTH,
+    end: str | date = LAST_MONTH,
+    definition: LabelDefinition = STANDARD_LABEL,
+) -> RunReport:
+    """Rebuild every day from `start` through `end` that the ledger or bronze has.
+
+    Loans that report in the middle or at the end of the month get no label from `backfill`.
+    """
+    start, end = parse_day(start), parse_day(end)
+    in_range = F.col("snapshot_date").between(start.isoformat(), end.isoformat())
+    landed = land_bronze(with_day(ledger).where(in_range), mart.bronze).rows_out
+    vanished = [day for day in mart.bronze.days() if start <= day <= end and day not in landed]
+    counts = landed | land_bronze(ledger.where(F.lit(False)), mart.bronze, vanished).rows_out
+    return _report(
+        mart,
+        StageReport("bronze", counts, counts),
+        build_silver(mart.bronze, mart.silver, list(counts)),
+        publish_labels(mart.silver, mart.gold, list(counts), definition),
+    )
+
+
 def resume_backfill(
     ledger: DataFrame,
     mart: Mart,

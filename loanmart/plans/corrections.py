@@ -55,14 +55,13 @@ class ChangeLog:
             }
         )
         seen = Observation()
-        checked = checked.observe(
-            seen, F.collect_set("day").alias("days"), F.count("reason").alias("rejected")
-        )
+        touched = F.collect_set("day").cast("array<string>")
+        checked = checked.observe(seen, touched.alias("days"), F.count("reason").alias("rejected"))
         # Sorted files let later merges skip the row groups of days that they do not touch.
         checked.sortWithinPartitions("status", "day").write.parquet(self.root, "append", "status")
         days, rejected = seen.get["days"], seen.get["rejected"]
         log.info("the changes touch %d days; %d were rejected", len(days), rejected)
-        return sorted(days)
+        return sorted(map(date.fromisoformat, days))
 
     def winners(self, days: Sequence[date]) -> DataFrame:
         """Give the last valid change to each loan on the given days."""
@@ -107,15 +106,20 @@ def upsert_ledger(changes: DataFrame, corrected: SnapshotStore, change_log: Chan
     return merge_logged_changes(corrected, change_log, change_log.record(changes))
 
 
+def correct_bronze(changes: DataFrame, bronze: SnapshotStore, change_log: ChangeLog) -> list[date]:
+    """Merge changes into the days that bronze holds, and list those that they touch."""
+    days = sorted(set(change_log.record(changes)).intersection(bronze.days()))
+    return list(merge_logged_changes(bronze, change_log, days))
+
+
 def refresh_corrected_days(
     changes: DataFrame,
     mart: Mart,
     change_log: ChangeLog,
     definition: LabelDefinition = STANDARD_LABEL,
 ) -> list[date]:
-    """Apply changes to the days that bronze holds, rebuild their silver and gold, and list them."""
-    days = sorted(set(change_log.record(changes)).intersection(mart.bronze.days()))
-    merge_logged_changes(mart.bronze, change_log, days)
+    """Correct bronze, rebuild silver and gold for just the touched days, and list those days."""
+    days = correct_bronze(changes, mart.bronze, change_log)
     build_silver(mart.bronze, mart.silver, days)
     publish_labels(mart.silver, mart.gold, days, definition)
     return days

@@ -11,7 +11,6 @@ from pyspark.sql.types import DataType
 from loanmart.definitions import STANDARD_LABEL, LabelDefinition
 from loanmart.operators.labels import to_labels
 from loanmart.operators.ledger import to_silver, with_day
-from loanmart.schema import bind_ledger_columns
 from loanmart.sources.snapshots import (
     DayCounts,
     SnapshotStore,
@@ -55,9 +54,11 @@ class StageReport:
     rows_out: DayCounts
 
 
-def land_bronze(ledger: DataFrame, bronze: SnapshotStore, days: Sequence[date]) -> StageReport:
-    """Replace the days' bronze snapshots with the source's rows of those days, unchanged."""
-    counts = bronze.replace(with_day(bind_ledger_columns(ledger)), days)
+def land_bronze(
+    ledger: DataFrame, bronze: SnapshotStore, days: Sequence[date] | None = None
+) -> StageReport:
+    """Replace the given days in bronze, or all that occur, with the source's rows, unchanged."""
+    counts = bronze.replace(with_day(ledger), days)
     return _report("bronze", counts, counts)
 
 

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanmart.operators import deliveries, label_checks, quality
-from loanmart.operators.changes import valid_changes, winning_changes
+from loanmart.operators import deliveries, label_checks, quality, restatements
+from loanmart.operators.changes import valid_changes
 from loanmart.operators.labels import label_definitions
 from loanmart.operators.ledger import enforce_schema, filter_snapshots
 from loanmart.operators.panel import panel_with_conflicts
@@ -89,5 +89,13 @@ def unlabelled_loans(spark: SparkSession, tables: str) -> DataFrame:
 
 def label_restatements(spark: SparkSession, tables: str) -> DataFrame:
     """The labels that the change feed adds, removes or flips."""
-    changes = filter_snapshots(valid_changes(read_changes(spark, tables)), MONTHS)
-    return label_checks.label_restatements(label_rows(spark, tables), winning_changes(changes))
+    return restatements.label_restatements(label_rows(spark, tables), _changes(spark, tables))
+
+
+def label_revisions(spark: SparkSession, tables: str) -> DataFrame:
+    """Every revision of a label, with the day on which it was posted."""
+    return restatements.label_revisions(label_rows(spark, tables), _changes(spark, tables))
+
+
+def _changes(spark: SparkSession, tables: str) -> DataFrame:
+    return filter_snapshots(valid_changes(read_changes(spark, tables)), MONTHS)

@@ -36,11 +36,22 @@ def default_model(spark: SparkSession, tables: str) -> DataFrame:
     return risk.default_model(panel, DEFAULT_TRAIN_THROUGH, DEFAULT_SCORE_FROM).scored
 
 
+def default_model_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """The default model's mean squared error and AUC on later loans, beside the baseline's."""
+    panel = panel_rows(spark, tables)
+    return risk.default_model(panel, DEFAULT_TRAIN_THROUGH, DEFAULT_SCORE_FROM).quality
+
+
 def cure_model(spark: SparkSession, tables: str) -> DataFrame:
     """The probabilities that later loans in arrears catch up within a month."""
     return risk.cure_model(panel_rows(spark, tables), CURE_TRAIN_THROUGH).scored
 
 
+def cure_model_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """The cure model's mean squared error and AUC on later loans, beside the baseline's."""
+    return risk.cure_model(panel_rows(spark, tables), CURE_TRAIN_THROUGH).quality
+
+
 def repayment_segments(spark: SparkSession, tables: str) -> DataFrame:
     """Each loan's segment by the course of its arrears over the first six months."""
     return segments.repayment_segments(silver_rows(spark, tables)).loans

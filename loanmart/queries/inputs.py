@@ -1,6 +1,7 @@
 """The rows and stores that the queries start from."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from loanmart.operators.ledger import filter_snapshots, to_silver
 from loanmart.operators.panel import to_panel
 from loanmart.plans.stages import Mart
 from loanmart.sources.ledger_csv import STORED_CSV_OPTIONS, read_ledger_csv, write_ledger_csv
-from loanmart.sources.scratch import scratch_folder
+from loanmart.sources.scratch import scratch_folder, temporary_folder
 from loanmart.sources.snapshots import SnapshotStore
 from loanmart.sources.tables import read_ledger
 
@@ -40,16 +41,19 @@ def panel_rows(spark: SparkSession, tables: str) -> DataFrame:
     return to_panel(silver_rows(spark, tables))
 
 
-def export_source(ledger: DataFrame) -> str:
+@contextmanager
+def exported_source(ledger: DataFrame) -> Iterator[str]:
     """Write a ledger as the CSV with a header that the ingest jobs take, and give its path."""
-    path = f"{scratch_folder(ledger.sparkSession, 'source')}/ledger"
-    write_ledger_csv(ledger, path)
-    return path
+    with temporary_folder(ledger.sparkSession, "source") as folder:
+        write_ledger_csv(ledger, f"{folder}/ledger")
+        yield f"{folder}/ledger"
 
 
-def csv_source(spark: SparkSession, tables: str) -> DataFrame:
+@contextmanager
+def csv_source(spark: SparkSession, tables: str) -> Iterator[DataFrame]:
     """The ledger as read from its CSV export."""
-    return read_ledger_csv(spark, export_source(read_ledger(spark, tables)), **STORED_CSV_OPTIONS)
+    with exported_source(read_ledger(spark, tables)) as path:
+        yield read_ledger_csv(spark, path, **STORED_CSV_OPTIONS)
 
 
 def empty_mart(spark: SparkSession) -> Mart:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from loanmart.definitions import LAST_MONTH, LabelDefinition, month_starts
 from loanmart.operators import curves
+from loanmart.operators.changes import CHANGE_KEY
 from loanmart.operators.labels import label_definitions
 from loanmart.plans import audit, corrections, ingest
 from loanmart.plans import backfill as runs
@@ -16,7 +17,7 @@ from loanmart.queries.inputs import (
     MONTHS,
     csv_source,
     empty_mart,
-    export_source,
+    exported_source,
     stored_labels,
     stored_silver,
 )
@@ -33,8 +34,8 @@ RELABELLED_MONTHS = month_starts("2023-01-01", "2023-12-01")
 def bronze_ingest(spark: SparkSession, tables: str) -> DataFrame:
     """The bronze snapshot that the one-day ingest lands from the source CSV."""
     bronze = empty_mart(spark).bronze
-    source = export_source(read_ledger(spark, tables))
-    ingest.ingest_day(source, bronze, LAST_MONTH, **STORED_CSV_OPTIONS)
+    with exported_source(read_ledger(spark, tables)) as source:
+        ingest.ingest_day(source, bronze, LAST_MONTH, **STORED_CSV_OPTIONS)
     return bronze.read([LAST_MONTH])
 
 
@@ -56,7 +57,8 @@ def gold_labels(spark: SparkSession, tables: str) -> DataFrame:
 def bronze_backfill(spark: SparkSession, tables: str) -> DataFrame:
     """The bronze store after landing the whole window from the source CSV."""
     bronze = empty_mart(spark).bronze
-    land_bronze(csv_source(spark, tables), bronze, MONTHS)
+    with csv_source(spark, tables) as ledger:
+        land_bronze(ledger, bronze, MONTHS)
     return bronze.read()
 
 
@@ -71,7 +73,15 @@ def silver_backfill(spark: SparkSession, tables: str) -> DataFrame:
 def backfill(spark: SparkSession, tables: str) -> DataFrame:
     """The label store after the whole job, from the source CSV through bronze and silver."""
     mart = empty_mart(spark)
-    runs.backfill(csv_source(spark, tables), mart)
+    with csv_source(spark, tables) as ledger:
+        runs.backfill(ledger, mart)
+    return mart.gold.read()
+
+
+def daily_backfill(spark: SparkSession, tables: str) -> DataFrame:
+    """The label store after a backfill of every day, which also labels the mid-month loans."""
+    mart = empty_mart(spark)
+    runs.daily_backfill(read_ledger(spark, tables), mart)
     return mart.gold.read()
 
 
@@ -143,6 +153,22 @@ def ledger_upsert(spark: SparkSession, tables: str) -> DataFrame:
     return store.read()
 
 
+def rejected_changes(spark: SparkSession, tables: str) -> DataFrame:
+    """The changes that were set aside as invalid, each with the reason."""
+    change_log = corrections.ChangeLog(spark, scratch_folder(spark, "changes"))
+    change_log.record(read_changes(spark, tables))
+    return change_log.rejected().select("change_id", "change_kind", *CHANGE_KEY, "reason")
+
+
+def snapshot_content_audit(spark: SparkSession, tables: str) -> DataFrame:
+    """The days whose silver or gold rows are wrong once corrections have reached bronze alone."""
+    mart = empty_mart(spark)
+    runs.backfill(read_ledger(spark, tables), mart)
+    change_log = corrections.ChangeLog(spark, scratch_folder(spark, "changes"))
+    corrections.correct_bronze(read_changes(spark, tables), mart.bronze, change_log)
+    return audit.differing_snapshots(mart)
+
+
 def _ingest_deliveries(spark: SparkSession, tables: str) -> ingest.Screening:
     root = scratch_folder(spark, "deliveries")
     lines = read_table(spark, tables, "ledger_csv_lines")

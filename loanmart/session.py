@@ -11,5 +11,7 @@ def session_builder(app_name: str = "loanmart") -> SparkSession.Builder:
         .config("spark.sql.adaptive.enabled", "true")
         # A task holds rows of few days, so it can keep a file open for each and skip a sort.
         .config("spark.sql.maxConcurrentOutputFileWriters", "8")
+        # Recording the Python line of every column operation doubles the time to build a plan.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
     )

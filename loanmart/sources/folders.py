@@ -1,5 +1,9 @@
 """Listing and small files on any file system that Spark can reach."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -40,13 +44,21 @@ class Folder:
     def set_modified(self, name: str, epoch_millis: int) -> None:
         self._fs.setTimes(self._path(name), epoch_millis, -1)
 
-    def create_temporary(self, name: str) -> None:
-        """Create a new subfolder that goes away when the Spark application ends."""
-        path = self._path(name)
-        if self._fs.exists(path):
-            raise FileExistsError(str(path))
+    def new_subfolder(self, prefix: str) -> str:
+        """Create a subfolder with a unique name, which goes away when the application ends."""
+        path = self._path(f"{prefix}-{uuid.uuid4().hex}")
         self._fs.mkdirs(path)
         self._fs.deleteOnExit(path)
+        return path.toString()
+
+    @contextmanager
+    def temporary_subfolder(self, prefix: str) -> Iterator[str]:
+        """Create a subfolder with a unique name, which goes away when the block ends."""
+        created = self.new_subfolder(prefix)
+        try:
+            yield created
+        finally:
+            self._fs.delete(self._new_path(created), True)
 
     def _path(self, name: str):
         return self._new_path(self._root, name)

@@ -1,7 +1,7 @@
 """Scratch space that every executor can reach and that outlives any of them."""
 
 import tempfile
-import uuid
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,10 +10,12 @@ from loanmart.sources.folders import Folder
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Create a folder under `spark.checkpoint.dir` that lasts until the application ends."""
-    root = _shared_root(spark).rstrip("/")
-    name = f"loanmart-{purpose}-{uuid.uuid4().hex}"
-    Folder(spark, root).create_temporary(name)
-    return f"{root}/{name}"
+    return Folder(spark, _shared_root(spark)).new_subfolder(f"loanmart-{purpose}")
+
+
+def temporary_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[str]:
+    """Create a folder under `spark.checkpoint.dir` that lasts for one `with` block."""
+    return Folder(spark, _shared_root(spark)).temporary_subfolder(f"loanmart-{purpose}")
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

@@ -9,7 +9,7 @@ import json
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date
+from datetime import date, timedelta
 from functools import reduce
 
 from pyspark import inheritable_thread_target
@@ -26,6 +26,7 @@ from loanmart.sources.small_tables import small_table
 DayCounts = dict[date, int]
 
 _DAY_PREFIX = "snapshot_date="
+_EPOCH = date(1970, 1, 1)
 _MANIFEST = "_manifest.json"
 _FORMAT_OPTIONS = {"csv": STORED_CSV_OPTIONS, "parquet": {}}
 _MAX_SNAPSHOTS_PER_WRITE = 1_000_000
@@ -100,7 +101,10 @@ class SnapshotStore:
         rows = rows.where(day.isNotNull() if days is None else is_one_of("snapshot_date", days))
         if rebalance:
             rows = rows.hint("rebalance", "snapshot_date")
-        written = overwrite_partitions(rows, self.root, self.file_format, ["snapshot_date"], day)
+        numbered = overwrite_partitions(
+            rows, self.root, self.file_format, ["snapshot_date"], F.unix_date(day)
+        )
+        written = {_EPOCH + timedelta(number): count for number, count in numbered.items()}
         counts = {day: written.get(day, 0) for day in days or sorted(written)}
         self.finish(counts, rows.schema)
         return counts

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanmart.definitions import FINAL_INSTALLMENT, LABEL_MOB
+from loanmart.functions.dates import utc_day
 from loanmart.functions.delinquency import bad_flag, is_bad
 from loanmart.operators.changes import CHANGE_KINDS
 from loanmart.operators.curves import bad_rates, filter_completed_loans
@@ -20,8 +21,6 @@ from loanmart.operators.panel import identified
 from loanmart.sources.batch_tables import BatchTable
 from loanmart.streaming.job import StreamJob, Writers
 
-_MICROS_PER_DAY = 86_400_000_000
-
 
 class LiveBadRateCurve(StreamJob):
     """Publishes the completed cohort's bad-rate curve over `months` after each batch of rows."""
@@ -138,12 +137,10 @@ class ChangeMonitor(StreamJob):
         return self.versions.latest()
 
     def _writers(self, stream: DataFrame) -> Writers:
-        # Counting days from the epoch gives the UTC date in any session time zone.
-        utc_days = F.floor(F.unix_micros("posted_at") / _MICROS_PER_DAY).cast("int")
         kind = F.col("change_kind")
         changes = with_day(stream).select(
             "change_id",
-            F.date_from_unix_date(utc_days).alias("posted_day"),
+            utc_day("posted_at").alias("posted_day"),
             F.when(kind.isin(CHANGE_KINDS), kind).otherwise("other").alias("kind"),
             "snapshot_date",
         )

@@ -1,3 +1,4 @@
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -5,8 +6,8 @@ from pyspark.sql import functions as F
 
 from loanmart.definitions import STANDARD_LABEL, LabelDefinition
 from loanmart.operators.labels import to_labels
-from loanmart.plans.audit import inspect_label_store, stale_snapshots
-from loanmart.plans.backfill import backfill, catch_up, resume_backfill
+from loanmart.plans.audit import differing_snapshots, inspect_label_store, stale_snapshots
+from loanmart.plans.backfill import backfill, catch_up, daily_backfill, resume_backfill
 from loanmart.plans.label_sets import LabelSets
 from loanmart.plans.stages import Mart, build_silver, land_bronze, publish_labels
 from loanmart.schema import GOLD
@@ -52,6 +53,14 @@ def test_a_backfill_equals_its_one_day_runs(spark, ledger, mart, tmp_path):
         assert_same_rows(store.read().collect(), daily.layers[layer].read().collect())
 
 
+def test_a_daily_backfill_labels_mid_month_loans_and_empties_vanished_days(spark, ledger, mart):
+    daily_backfill(ledger, mart, JULY, "2023-07-31")
+    assert column(mart.gold.read(), "loan_id") == ["good", "mid-month"]
+    daily_backfill(ledger_of(spark, [row()]), mart, JULY, "2023-07-31")
+    for store in mart.layers.values():
+        assert store.row_counts() == {JULY: 1, date(2023, 7, 15): 0}
+
+
 def test_a_reversed_range_writes_nothing(ledger, mart, tmp_path):
     assert backfill(ledger, mart, AUGUST, JUNE).total_labels == 0
     assert files_under(tmp_path) == set()
@@ -123,3 +132,18 @@ def test_the_audit_tells_stale_empty_and_absent_snapshots_apart(spark, ledger, m
         (AUGUST, 2, 2, 1, 1, False, False),
         (SEPTEMBER, 0, 0, 0, 0, False, False),
     ]
+
+
+def test_checksums_find_changes_that_keep_the_counts(spark, mart):
+    rows = [row(snapshot_date=day, Customer_ID=None) for day in MONTHS]
+    backfill(ledger_of(spark, rows), mart, JUNE, SEPTEMBER)
+    edits = [{"tenure": "10.0"}, {"balance": "1"}, {"overdue_amt": "100"}]
+    edits += [{"loan_id": None, "Customer_ID": "L1"}]
+    edited = [each | edit for each, edit in zip(rows, edits, strict=True)]
+    land_bronze(ledger_of(spark, edited), mart.bronze, MONTHS)
+    assert sorted(differing_snapshots(mart).collect()) == [
+        (JUNE, False, False),
+        (JULY, True, False),
+        (AUGUST, True, True),
+        (SEPTEMBER, True, True),
+    ]

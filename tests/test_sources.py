@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from loanmart.operators.ledger import with_day
 from loanmart.schema import BRONZE, LEDGER_COLUMNS
 from loanmart.sources.ledger_csv import read_csv, read_ledger_csv
-from loanmart.sources.scratch import materialize, scratch_folder
+from loanmart.sources.scratch import materialize, scratch_folder, temporary_folder
 from loanmart.sources.small_tables import MAX_SMALL_ROWS, collect_small
 from loanmart.sources.snapshots import MissingSnapshotError, SnapshotStore
 from tests.awkward_tables import ODD_IDS
@@ -116,6 +116,13 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in name for name in files)
 
 
+def test_a_temporary_folder_removes_only_itself(spark):
+    kept = scratch_folder(spark, "test")
+    with temporary_folder(spark, "test") as folder:
+        Path(folder, "file").touch()
+    assert Path(kept).exists() and not Path(folder).exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

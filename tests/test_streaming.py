@@ -161,7 +161,7 @@ def test_a_month_freezes_after_its_grace_period(spark, root, deliver, lose_last_
 
 def test_a_replay_delivers_all_rows_in_order_over_several_batches(spark, root):
     batches, numbers = [], spark.range(0, 120, 1, 2)
-    writer = replay(numbers, numbers.schema).writeStream.option("checkpointLocation", root)
-    writer = writer.foreachBatch(lambda rows, _: batches.append(column(rows, "id")))
-    writer.trigger(availableNow=True).start().awaitTermination()
+    with replay(numbers, numbers.schema) as stream:
+        writer = stream.writeStream.foreachBatch(lambda rows, _: batches.append(column(rows, "id")))
+        writer.trigger(availableNow=True).start(checkpointLocation=root).awaitTermination()
     assert batches == [list(range(start, start + 40)) for start in (0, 40, 80)]
