@@ -18,7 +18,7 @@ from loanmart.definitions import (
     parse_day,
 )
 from loanmart.operators.curves import bad_rate_curve
-from loanmart.plans.audit import inspect_label_store, stale_snapshots
+from loanmart.plans.audit import differing_snapshots, inspect_label_store, stale_snapshots
 from loanmart.plans.backfill import backfill, catch_up, daily_backfill, resume_backfill
 from loanmart.plans.corrections import ChangeLog, refresh_corrected_days
 from loanmart.plans.ingest import ingest_day
@@ -67,6 +67,7 @@ _OPTIONS = {
     "--dpd": {"type": int, "default": BAD_DPD, "help": "days past due (default: %(default)s)"},
     "--mob": {"type": int, "default": LABEL_MOB, "help": "months on book (default: %(default)s)"},
     "--resume": {"action": "store_true", "help": "leave finished snapshots alone"},
+    "--checksums": {"action": "store_true", "help": "compare the rows, not just their number"},
     "--changes": {"required": True, "help": "a Parquet table of new changes"},
     "--output": {"help": "write Parquet to this new folder instead of printing the first rows"},
     "--tables": {"required": True, "help": "the folder of Parquet input tables"},
@@ -107,7 +108,7 @@ def _parser() -> argparse.ArgumentParser:
     command("silver", _silver, *_STORES, "--day", *_RANGE)
     command("labels", _labels, *_STORES, "--day", *_RANGE, *_LABEL)
     command("refresh", _refresh, "--changes", *_STORES, *_LABEL)
-    command("audit", _audit, *_STORES, "--mob", "--output")
+    command("audit", _audit, *_STORES, *_LABEL, "--checksums", "--output")
     command("inspect", _inspect, *_STORES, "--output")
     command("curve", _curve, *_STORES, "--dpd", "--cutoff", "--output")
     command("reports", _reports, *_STORES, *_RANGE)
@@ -159,7 +160,8 @@ def _refresh(spark: SparkSession, args: Arguments) -> None:
 
 def _audit(spark: SparkSession, args: Arguments) -> None:
     """Find the days where silver or gold has fallen behind bronze."""
-    _deliver(stale_snapshots(_mart(spark, args), args.mob).orderBy("snapshot_date"), args)
+    check = differing_snapshots if args.checksums else stale_snapshots
+    _deliver(check(_mart(spark, args), _definition(args)).orderBy("snapshot_date"), args)
 
 
 def _inspect(spark: SparkSession, args: Arguments) -> None:

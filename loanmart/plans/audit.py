@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanmart.definitions import LABEL_MOB, STANDARD_LABEL, LabelDefinition
+from loanmart.definitions import STANDARD_LABEL, LabelDefinition
 from loanmart.operators.calendar import daily_row_counts, on_every_date
 from loanmart.operators.labels import PREVIEW_ROWS, preview, to_labels
 from loanmart.operators.ledger import to_silver
@@ -32,13 +32,13 @@ def mart_row_counts(mart: Mart) -> DataFrame:
     return reduce(DataFrame.unionByName, layers)
 
 
-def stale_snapshots(mart: Mart, mob: int = LABEL_MOB) -> DataFrame:
+def stale_snapshots(mart: Mart, definition: LabelDefinition = STANDARD_LABEL) -> DataFrame:
     """Compare silver and gold with each bronze day, which a one-day ingest may have refreshed.
 
     A count is 0 for an empty snapshot and null for one that is absent or unfinished.
     """
     days = mart.bronze.finished_days()
-    report = on_every_date(daily_row_counts(mart.bronze.read(days), mob), days)
+    report = on_every_date(daily_row_counts(mart.bronze.read(days), definition.mob), days)
     for layer in ("silver", "gold"):
         counts = stored_row_counts(mart.layers[layer]).toDF("snapshot_date", f"{layer}_rows")
         report = report.join(counts, "snapshot_date", "left")

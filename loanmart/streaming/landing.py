@@ -3,43 +3,60 @@
 They use Spark's file sink, whose log of committed files makes each row appear exactly once.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
+from pyspark.sql.types import DateType, StringType, StructType
 
 from loanmart.definitions import STANDARD_LABEL, LabelDefinition
 from loanmart.functions.dates import is_month_start
 from loanmart.functions.parsing import to_day
 from loanmart.operators.labels import to_labels
-from loanmart.operators.ledger import filter_snapshots, to_silver, with_day
+from loanmart.operators.ledger import to_silver, with_day
 from loanmart.schema import BRONZE, GOLD, SILVER, SOURCE
 from loanmart.sources.ledger_csv import STORED_CSV_OPTIONS
 from loanmart.streaming.job import StreamJob, Writers
 
+_LANDED = StructType(list(SOURCE)).add("status", StringType()).add("day", DateType())
+
 
 class LedgerLanding(StreamJob):
-    """Lands the rows of every day in bronze and silver, and sets rows with no day aside."""
+    """Lands the rows of every day in bronze, and streams silver from there.
+
+    Bronze keeps all text as it arrived, partitioned by `day` under `status=dated`. The same pass
+    sets the rows with no day aside under `status=undated`.
+    """
 
     def read(self) -> DataFrame:
         return _read(self.spark, f"{self.root}/silver", SILVER)
 
     def read_bronze(self) -> DataFrame:
-        return self.spark.read.load(f"{self.root}/bronze", "csv", BRONZE, **STORED_CSV_OPTIONS)
+        return self._bronze(self.spark.read)
 
     def read_undated(self) -> DataFrame:
-        return _read(self.spark, f"{self.root}/undated", SOURCE)
+        return self._landed(self.spark.read, "undated").select(SOURCE.names)
 
     def _writers(self, stream: DataFrame) -> Writers:
-        stream, bronze_path = stream.select(SOURCE.names), f"{self.root}/bronze"
-        dated = filter_snapshots(stream).hint("rebalance", "snapshot_date")
-        yield "bronze", _by_day(dated, bronze_path).format("csv").options(**STORED_CSV_OPTIONS)
+        landed = (
+            stream.select(*SOURCE.names, to_day(F.col("snapshot_date")).alias("day"))
+            .withColumn("status", F.when(F.isnull("day"), "undated").otherwise("dated"))
+            .hint("rebalance", "day")
+        )
+        bronze = _sink(landed, f"{self.root}/bronze", "csv", "status", "day")
+        yield "bronze", bronze.options(**STORED_CSV_OPTIONS)
+
+        silver = to_silver(self._bronze(self.spark.readStream))
+        yield "silver", _sink(silver, f"{self.root}/silver", "parquet", "snapshot_date")
 
-        undated = stream.where(to_day(F.col("snapshot_date")).isNull()).writeStream
-        yield "undated", undated.format("parquet").option("path", f"{self.root}/undated")
+    def _bronze(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        dated = self._landed(reader, "dated")
+        return dated.withColumn("snapshot_date", F.col("day")).select(BRONZE.names)
 
-        bronze = self.spark.readStream.load(bronze_path, "csv", BRONZE, **STORED_CSV_OPTIONS)
-        yield "silver", _by_day(to_silver(bronze), f"{self.root}/silver").format("parquet")
+    def _landed(self, reader: DataFrameReader | DataStreamReader, status: str) -> DataFrame:
+        # In a sink's output, the header check would expect the partition columns in the files too.
+        options = STORED_CSV_OPTIONS | {"enforceSchema": "true"}
+        landed = reader.load(f"{self.root}/bronze", "csv", _LANDED, **options)
+        return landed.where(F.col("status") == status)
 
 
 class LabelPublisher(StreamJob):
@@ -57,11 +74,11 @@ class LabelPublisher(StreamJob):
     def _writers(self, stream: DataFrame) -> Writers:
         monthly = with_day(stream).where(is_month_start("snapshot_date"))
         labels = to_labels(to_silver(monthly), self.definition).hint("rebalance", "snapshot_date")
-        yield "gold", _by_day(labels, f"{self.root}/gold").format("parquet")
+        yield "gold", _sink(labels, f"{self.root}/gold", "parquet", "snapshot_date")
 
 
-def _by_day(rows: DataFrame, path: str) -> DataStreamWriter:
-    return rows.writeStream.partitionBy("snapshot_date").option("path", path)
+def _sink(rows: DataFrame, path: str, file_format: str, *partition_by: str) -> DataStreamWriter:
+    return rows.writeStream.format(file_format).partitionBy(*partition_by).option("path", path)
 
 
 def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanmart.definitions import FINAL_INSTALLMENT, LABEL_MOB
-from loanmart.functions.dates import utc_day
+from loanmart.functions.dates import is_one_of, utc_day
 from loanmart.functions.delinquency import bad_flag, is_bad
 from loanmart.operators.changes import CHANGE_KINDS
 from loanmart.operators.curves import bad_rates, filter_completed_loans
@@ -114,9 +114,15 @@ class LabelOutcomes(StreamJob):
             revised_loans.select("loan_id", "outcomes", F.inline("labels"))
             .select("loan_id", "label_date", "label", F.inline("outcomes"))
             .where(F.col("outcome_date") > F.col("label_date"))
+            .persist()
         )
-        stored = self.matches.read(before=batch_id)
-        self.matches.write(matches.join(stored, matches.columns, "left_anti"), batch_id)
+        try:
+            # Naming the dates lets the scan skip the files of earlier times.
+            dates = matches.agg(F.collect_set("outcome_date")).first()[0]
+            stored = self.matches.read(before=batch_id).where(is_one_of("outcome_date", dates))
+            self.matches.write(matches.join(stored, matches.columns, "left_anti"), batch_id)
+        finally:
+            matches.unpersist()
 
 
 class ChangeMonitor(StreamJob):

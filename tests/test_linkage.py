@@ -19,7 +19,8 @@ def groups_of(links):
 
 
 def test_groups_match_merging_sets(spark, tables):
-    holdings = "SELECT loan_id, customer_id FROM loan_ledger WHERE COLUMNS('_id') <> ''"
+    holdings = """SELECT loan_id, customer_id FROM loan_ledger
+                  WHERE loan_id <> '' AND customer_id <> ''"""
     holders, loans = defaultdict(set), defaultdict(set)
     for loan_id, customer in sql_rows(holdings, tables):
         holders[loan_id].add(customer)

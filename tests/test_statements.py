@@ -1,5 +1,7 @@
 """Every query that SQL can state is compared with DuckDB, row for row and type for type."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from loanmart.queries.catalog import QUERIES
@@ -7,9 +9,24 @@ from loanmart.queries.statements import statement, statement_names
 from tests.comparing import assert_matches_sql
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, medium_tables, awkward_tables):
+    """Start the selected comparisons, a few at a time, since one alone leaves most cores idle."""
+    folders = {"medium": medium_tables, "awkward": awkward_tables}
+
+    def compare(name, data):
+        assert_matches_sql(QUERIES[name](spark, folders[data]), statement(name), folders[data])
+
+    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {item.nodeid: pool.submit(compare, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("data", ["medium", "awkward"])
 @pytest.mark.parametrize("name", statement_names())
-def test_query_matches_its_statement(spark, tables, name):
-    assert_matches_sql(QUERIES[name](spark, tables), statement(name), tables)
+def test_query_matches_its_statement(request, comparisons, name, data):
+    comparisons[request.node.nodeid].result()
 
 
 def test_the_curve_comes_in_order_of_loan_age(spark, small_tables):

@@ -49,7 +49,7 @@ def lose_last_commit(tmp_path):
 def test_landing_takes_every_row_once(spark, tmp_path, root, lose_last_commit):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
-    deliveries = [[], [row(), row(), row(snapshot_date="soon")], [row(snapshot_date="2021-3-15")]]
+    deliveries = [[], [row(snapshot_date="soon")], [row(), row()], [row(snapshot_date="2021-3-15")]]
     for number, rows in enumerate(deliveries):
         lines = [LEDGER_COLUMNS, *(each.values() for each in rows)]
         (inbox / f"{number}.csv").write_text("\n".join(",".join(line) for line in lines))
@@ -58,6 +58,7 @@ def test_landing_takes_every_row_once(spark, tmp_path, root, lose_last_commit):
         lose_last_commit()
     days = [date(2021, 3, 15), JULY, JULY]
     assert column(job.read(), "snapshot_date") == column(job.read_bronze(), "snapshot_date") == days
+    assert column(job.read_bronze(), "balance") == ["400"] * 3
     assert column(job.read_undated(), "snapshot_date") == ["soon"]
 
 
