@@ -32,8 +32,9 @@ def fitting_types(text: Column) -> Column:
         return sum(_TYPE_BITS[name] for name in types)
 
     whole = text.try_cast("decimal(38,0)")
+    fits_int = (F.octet_length(text) < 10) | whole.between(-(2**31), 2**31 - 1)
     whole_number_types = (
-        F.when(whole.between(-(2**31), 2**31 - 1), bits("int", "bigint", "double"))
+        F.when(fits_int, bits("int", "bigint", "double"))
         .when(whole.between(-(2**63), 2**63 - 1), bits("bigint", "double"))
         .otherwise(bits("double"))
     )

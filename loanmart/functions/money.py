@@ -18,14 +18,3 @@ def exact_amount(text: Column) -> Column:
     # The check as a double keeps out huge exponents, which a decimal would expand digit by digit.
     in_range = F.abs(text.try_cast("double")).between(0.001, 1e15)
     return F.coalesce(F.when(in_range, text.try_cast("decimal(17,2)")), F.lit(0))
-
-
-def rate(numerator: Column | str, divisor: Column | str) -> Column:
-    """Divide, giving null unless the divisor is positive."""
-    return F.when(F.signum(divisor) > 0, F.try_divide(numerator, divisor))
-
-
-def sum_where(condition: Column, amount: Column | str) -> Column:
-    """Sum an amount over the rows that meet a condition, giving 0 if none does."""
-    amount = F.col(amount) if isinstance(amount, str) else amount
-    return F.coalesce(F.sum(F.when(condition, amount)), F.lit(0))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanmart.definitions import LEFT_BOOK, WORST_STAGE
-from loanmart.functions.money import sum_where
+from loanmart.functions.measures import sum_where
 from loanmart.operators.portfolio import stage_moves
 
 STAGES = list(range(LEFT_BOOK, WORST_STAGE + 1))

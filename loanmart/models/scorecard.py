@@ -10,6 +10,7 @@ import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -17,8 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanmart.definitions import WORST_STAGE
-from loanmart.functions.money import sum_where
-from loanmart.operators.label_checks import ranking_power
+from loanmart.functions.measures import sum_where
+from loanmart.operators.ranking import ranking_power
 from loanmart.sources.scratch import materialize
 
 # The penalty equals a normal prior on each band's log-odds, so it fades as the examples grow in
@@ -62,6 +63,11 @@ class Backtest:
     quality: DataFrame
 
 
+class _Tally(NamedTuple):
+    positives: int
+    negatives: int
+
+
 def backtest(
     examples: DataFrame,
     outcome: str,
@@ -85,17 +91,10 @@ def backtest(
     cells = materialize(examples.groupBy(*keys).count(), "cells")
 
     training = cells.where(~F.col("later"))
-    totals = training.groupBy("stage").agg(*_outcome_counts()).collect()
-    stages = {row.stage: (row.bad, row.bad + row.good) for row in totals}
-    positives, count = (sum(pair[part] for pair in stages.values()) for part in (0, 1))
-    if 0 < positives < count:
-        scorecard = _train(training, traits, count)
-    else:
-        scorecard = Scorecard(math.log((positives + 0.5) / (count - positives + 0.5)), {})
-
-    shares = [stages.get(stage, (positives, count)) for stage in range(WORST_STAGE + 1)]
-    baseline = F.get(F.lit([part / max(whole, 1) for part, whole in shares]), F.col("stage"))
-    quality = _quality(cells.where("later"), model=scorecard.probability(), baseline=baseline)
+    stages = _stage_tallies(training)
+    scorecard = _train(training, traits, stages[None])
+    predictions = {"model": scorecard.probability(), "baseline": _stage_baseline(stages)}
+    quality = _quality(cells.where("later"), predictions)
     for row in quality.collect():
         log.info("%s, %s: mean squared error %s, AUC %s", outcome, row.predictor, row.mse, row.auc)
     probability = scorecard.probability().alias("probability")
@@ -103,7 +102,23 @@ def backtest(
     return Backtest(scorecard, scored, quality)
 
 
-def _train(cells: DataFrame, traits: Mapping[str, Trait], examples: int) -> Scorecard:
+def _stage_tallies(cells: DataFrame) -> dict[int | None, _Tally]:
+    """Count the outcomes in each stage that occurs, and in all stages under the key None."""
+    rows = cells.rollup("stage").agg(*_outcome_counts()).collect()
+    return {None: _Tally(0, 0)} | {stage: _Tally(*counts) for stage, *counts in rows}
+
+
+def _stage_baseline(stages: Mapping[int | None, _Tally]) -> Column:
+    tallies = [stages.get(stage, stages[None]) for stage in range(WORST_STAGE + 1)]
+    shares = [tally.positives / max(sum(tally), 1) for tally in tallies]
+    return F.get(F.lit(shares), F.col("stage"))
+
+
+def _train(cells: DataFrame, traits: Mapping[str, Trait], tally: _Tally) -> Scorecard:
+    if not all(tally):
+        # Without both outcomes there is nothing to learn but smoothed odds.
+        return Scorecard(math.log((tally.positives + 0.5) / (tally.negatives + 0.5)), {})
+
     # Scaling an indicator by its prior's width lets one penalty serve all traits.
     indicators = [
         F.when(F.col(name) == band, trait.prior_sd).otherwise(0)
@@ -111,7 +126,7 @@ def _train(cells: DataFrame, traits: Mapping[str, Trait], examples: int) -> Scor
         for band in range(trait.bands)
     ]
     learner = LogisticRegression(
-        labelCol="outcome", weightCol="count", regParam=1 / examples, standardization=False
+        labelCol="outcome", weightCol="count", regParam=1 / sum(tally), standardization=False
     )
     model = learner.fit(cells.withColumn("features", array_to_vector(F.array(indicators))))
     weights = iter(model.coefficients.toArray().tolist())
@@ -122,20 +137,22 @@ def _train(cells: DataFrame, traits: Mapping[str, Trait], examples: int) -> Scor
     return Scorecard(model.intercept, points)
 
 
-def _quality(cells: DataFrame, **predictions: Column) -> DataFrame:
+def _quality(cells: DataFrame, predictions: dict[str, Column]) -> DataFrame:
     histogram = (
         cells.withColumns(predictions)
         .unpivot(["outcome", "count"], list(predictions), "predictor", "score")
         .groupBy("predictor", "score")
         .agg(*_outcome_counts())
     )
-    score, bad, good = F.col("score"), F.col("bad"), F.col("good")
-    error = F.sum(bad * (1 - score) ** 2 + good * score**2) / F.sum(bad + good)
-    measures = ranking_power(histogram, "predictor", error.alias("mse"))
-    return measures.select("predictor", F.col("loans").alias("examples"), "mse", "auc")
+    score, positives, negatives = map(F.col, ("score", "positives", "negatives"))
+    examples = F.sum(positives + negatives)
+    error = F.sum(positives * (1 - score) ** 2 + negatives * score**2) / examples
+    return ranking_power(histogram, "predictor", examples.alias("examples"), error.alias("mse"))
 
 
-def _outcome_counts() -> list[Column]:
-    """Count the examples with outcome 1 and 0, under the names that `ranking_power` takes."""
-    outcomes = {"bad": 1, "good": 0}
-    return [sum_where(F.col("outcome") == n, "count").alias(name) for name, n in outcomes.items()]
+def _outcome_counts() -> tuple[Column, Column]:
+    positive = F.col("outcome") == 1
+    return (
+        sum_where(positive, "count").alias("positives"),
+        sum_where(~positive, "count").alias("negatives"),
+    )

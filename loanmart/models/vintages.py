@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanmart.definitions import FINAL_INSTALLMENT
-from loanmart.functions.money import rate, sum_where
+from loanmart.functions.measures import rate, sum_where
 from loanmart.operators.curves import vintage_curves
 from loanmart.sources.scratch import materialize
 from loanmart.sources.small_tables import collect_small

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from loanmart.definitions import BAD_DPD, COHORT_CUTOFF, FINAL_INSTALLMENT, LABEL_MOB
 from loanmart.functions.delinquency import bad_flag, is_bad
-from loanmart.functions.money import rate, sum_where
+from loanmart.functions.measures import rate, sum_where
 from loanmart.operators.labels import filter_mob
 from loanmart.operators.panel import identified
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanmart.definitions import COHORT_CUTOFF
-from loanmart.functions.money import sum_where
+from loanmart.functions.measures import sum_where
 from loanmart.operators.panel import PRECEDENCE, identified
 from loanmart.operators.skew import with_running_count
 from loanmart.sources.scratch import materialize

@@ -1,6 +1,6 @@
 """Quick estimates for very large books. Tasks exchange fixed-size sketches instead of rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanmart.functions.delinquency import bad_flag, is_bad
@@ -21,7 +21,7 @@ def approx_active_borrowers(silver: DataFrame, sketch_bits: int = 14) -> DataFra
     counted = {"borrowers": customer, "bad_borrowers": F.when(is_bad(), customer)}
     months = (
         silver.where(customer.isNotNull())
-        .groupBy(F.trunc("snapshot_date", "month").alias("month"))
+        .groupBy(F.trunc("snapshot_date", "month").alias("month"), _merge_group())
         .agg(*[F.theta_sketch_agg(who, sketch_bits).alias(name) for name, who in counted.items()])
     )
     periods = [
@@ -53,15 +53,14 @@ def approx_arrears_quantiles(silver: DataFrame, accuracy: int = 2_000) -> DataFr
 def approx_heavy_borrowers(ledger: DataFrame, share: float = 0.01) -> DataFrame:
     """Find every borrower with at least `share` of the rows, and none with under half of that.
 
-    The tasks' frequent-items sketches merge in groups, so that no task gets them all, and the
-    groups' leaders are added up. Together that errs by under a fifth of `share`, so borrowers are
-    reported from three quarters of it.
+    Adding up the leaders of several frequent-items sketches errs by under a fifth of `share`, so
+    borrowers are reported from three quarters of it.
     """
     kept, tracked = F.lit(int(10 / share)), F.lit(int(100 / share))
     leaders = F.call_function("approx_top_k", F.col("Customer_ID"), kept, tracked)
     groups = (
         ledger.where(F.col("Customer_ID") != "")
-        .groupBy(F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)).alias("merge_group"))
+        .groupBy(_merge_group())
         .agg(leaders.alias("leaders"), F.count("*").alias("rows"))
     )
     return (
@@ -83,3 +82,8 @@ def sampled_bad_rate_curve(cohort: DataFrame, fraction: float = 0.1) -> DataFram
         .groupBy("mob")
         .agg(F.count("*").alias("sample_rows"), F.avg(bad_flag()).alias("bad_rate"))
     )
+
+
+def _merge_group() -> Column:
+    """Deal the input tasks into groups, so that no one task has to merge all their sketches."""
+    return F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)).alias("merge_group")

@@ -3,18 +3,19 @@
 from collections.abc import Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanmart.definitions import BAD_DPD, FINAL_INSTALLMENT, LABEL_MOB, LabelDefinition
 from loanmart.functions.dates import is_one_of
 from loanmart.functions.delinquency import bad_flag, is_bad
-from loanmart.functions.money import rate
+from loanmart.functions.measures import rate
 from loanmart.functions.parsing import to_day
 from loanmart.operators.calendar import on_every_date
 from loanmart.operators.labels import filter_mob
 from loanmart.operators.ledger import enforce_schema
 from loanmart.operators.panel import identified
+from loanmart.operators.ranking import ranking_power
 from loanmart.sources.small_tables import small_table
 
 
@@ -62,10 +63,7 @@ def label_vs_final_outcome(
 
 
 def early_dpd_ranking_power(cohort: DataFrame, final: int = FINAL_INSTALLMENT) -> DataFrame:
-    """Measure at each earlier age how well days past due ranks the loans that end bad (AUC, KS).
-
-    Both measures are exact. They come from a histogram of scores, so no loans are paired or sorted.
-    """
+    """Measure at each earlier age how well days past due ranks the loans that end bad."""
     ages = range(1, final)
     mob, score = F.col("mob"), F.coalesce("dpd", F.lit(0))
     loans = (
@@ -81,32 +79,13 @@ def early_dpd_ranking_power(cohort: DataFrame, final: int = FINAL_INSTALLMENT) -
         loans.select("ends_bad", F.posexplode_outer("scores").alias("position", "score"))
         .dropna()
         .groupBy((F.col("position") + ages.start).alias("mob"), "score")
-        .agg(F.count_if("ends_bad").alias("bad"), F.count_if(~F.col("ends_bad")).alias("good"))
-    )
-    return ranking_power(histogram, "mob")
-
-
-def ranking_power(histogram: DataFrame, key: str, *more: Column) -> DataFrame:
-    """Work out AUC and KS per `key` from the numbers of `bad` and `good` loans at each `score`."""
-    group = Window.partitionBy(key)
-    up_to_score = group.orderBy("score")
-    shares = {}
-    for kind in ("bad", "good"):
-        total = F.sum(kind).over(group)
-        shares[f"{kind}_at"] = rate(kind, total)
-        shares[f"{kind}_up_to"] = rate(F.sum(kind).over(up_to_score), total)
-    good_outranked = F.col("good_up_to") - F.col("good_at") / 2
-    return (
-        histogram.withColumns(shares)
-        .groupBy(key)
         .agg(
-            F.sum(F.col("bad") + F.col("good")).alias("loans"),
-            F.sum("bad").alias("bad_loans"),
-            F.sum(F.col("bad_at") * good_outranked).alias("auc"),
-            F.max(F.abs(F.col("bad_up_to") - F.col("good_up_to"))).alias("ks"),
-            *more,
+            F.count_if("ends_bad").alias("positives"),
+            F.count_if(~F.col("ends_bad")).alias("negatives"),
         )
     )
+    bad, good = F.sum("positives"), F.sum("negatives")
+    return ranking_power(histogram, "mob", (bad + good).alias("loans"), bad.alias("bad_loans"))
 
 
 def ever_bad_labels(silver: DataFrame, mob: int = LABEL_MOB) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from loanmart.definitions import LEFT_BOOK
 from loanmart.functions.dates import months_apart
 from loanmart.functions.delinquency import arrears_stage, is_bad
-from loanmart.functions.money import rate, sum_where
+from loanmart.functions.measures import rate, sum_where
 from loanmart.operators.calendar import on_every_date
 from loanmart.operators.panel import month_after, month_before
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from loanmart.definitions import LABEL_MOB
 from loanmart.functions import delinquency
 from loanmart.functions.dates import is_month_start, months_apart
-from loanmart.functions.money import cents, exact_amount, sum_where
+from loanmart.functions.measures import sum_where
+from loanmart.functions.money import cents, exact_amount
 from loanmart.functions.parsing import lacks_value, parse_as, to_int, to_text
 from loanmart.operators.ledger import enforce_schema, to_silver, with_day
 from loanmart.operators.panel import identified, loan_history, month_before

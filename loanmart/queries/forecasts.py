@@ -37,7 +37,7 @@ def default_model(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def default_model_quality(spark: SparkSession, tables: str) -> DataFrame:
-    """The default model's mean squared error and AUC on later loans, beside the baseline's."""
+    """The default model's mean squared error, AUC and KS on later loans, beside the baseline's."""
     panel = panel_rows(spark, tables)
     return risk.default_model(panel, DEFAULT_TRAIN_THROUGH, DEFAULT_SCORE_FROM).quality
 
@@ -48,7 +48,7 @@ def cure_model(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def cure_model_quality(spark: SparkSession, tables: str) -> DataFrame:
-    """The cure model's mean squared error and AUC on later loans, beside the baseline's."""
+    """The cure model's mean squared error, AUC and KS on later loans, beside the baseline's."""
     return risk.cure_model(panel_rows(spark, tables), CURE_TRAIN_THROUGH).quality
 
 

@@ -1,4 +1,4 @@
-"""The Spark session that the command line runs its jobs in."""
+"""The Spark session. The jobs run in any session; the command line uses this one."""
 
 from pyspark.sql import SparkSession
 
@@ -14,4 +14,10 @@ def session_builder(app_name: str = "loanmart") -> SparkSession.Builder:
         # Recording the Python line of every column operation doubles the time to build a plan.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.ui.enabled", "false")
     )
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Tell whether the whole application runs on one machine."""
+    return spark.sparkContext.master.startswith("local")

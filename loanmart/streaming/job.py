@@ -7,6 +7,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from loanmart.session import is_local
+
 Writers = Iterator[tuple[str, DataStreamWriter]]
 
 _ROCKSDB_SETTINGS = {
@@ -52,7 +54,12 @@ class StreamJob(ABC):
         """Name and declare the job's queries, each after those whose output it reads."""
 
     def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
-        with _defaults(self.spark, _ROCKSDB_SETTINGS if self.large_state else {}):
+        settings = dict(_ROCKSDB_SETTINGS) if self.large_state else {}
+        if is_local(self.spark):
+            # State partitions are never coalesced, and Spark's default of 200 swamps one machine.
+            cores = self.spark.sparkContext.defaultParallelism
+            settings["spark.sql.shuffle.partitions"] = str(cores)
+        with _defaults(self.spark, settings):
             return writer.option("checkpointLocation", f"{self.root}/checkpoints/{name}").start()
 
 

@@ -112,10 +112,12 @@ def test_few_profiles_each_get_their_own_segment(spark, count):
     assert sorted((each.segment, each.distance) for each in loans) == [(n, 0) for n in range(count)]
 
 
-def error_and_auc(outcomes, scores):
+def error_auc_and_ks(outcomes, scores):
     outcomes, scores = np.array(outcomes), np.array(scores)
-    margins = scores[outcomes == 1, None] - scores[outcomes == 0]
-    return np.mean((outcomes - scores) ** 2), np.mean(np.sign(margins) + 1) / 2
+    ones, zeros = scores[outcomes == 1], scores[outcomes == 0]
+    auc = np.mean(np.sign(ones[:, None] - zeros) + 1) / 2
+    ks = max(abs(np.mean(ones <= score) - np.mean(zeros <= score)) for score in scores)
+    return np.mean((outcomes - scores) ** 2), auc, ks
 
 
 SCORECARDS = {
@@ -151,8 +153,8 @@ def test_scorecards_hold_up_against_the_stage_baseline(spark, medium_tables, nam
     assert [each[:3] for each in scored] == [each[:3] for each in later]
 
     outcomes = [each[2] for each in later]
-    model = error_and_auc(outcomes, [each.probability for each in scored])
-    baseline = error_and_auc(outcomes, [np.mean(training[each[3]]) for each in later])
+    model = error_auc_and_ks(outcomes, [each.probability for each in scored])
+    baseline = error_auc_and_ks(outcomes, [np.mean(training[each[3]]) for each in later])
     assert model[0] <= 1.05 * baseline[0] and model[1] >= baseline[1] - 0.02
     expected = [("model", len(later), *model), ("baseline", len(later), *baseline)]
     assert_same_rows(result.quality.collect(), expected)
