@@ -50,7 +50,15 @@ _CHANGE_STREAMS = {
     "upsert": lambda spark, args: SilverUpsert(_mart(spark, args), args.root),
 }
 
-_DAY = {"type": parse_day, "metavar": "YYYY-MM-DD"}
+
+def _day(text: str) -> date:
+    try:
+        return parse_day(text)
+    except ValueError:
+        raise argparse.ArgumentTypeError(f"{text!r} is not a real day as YYYY-MM-DD") from None
+
+
+_DAY = {"type": _day, "metavar": "YYYY-MM-DD"}
 _OPTIONS = {
     "--source": {"required": True, "help": "the ledger's CSV file or folder, with a header"},
     "--multi-line": {"action": "store_true", "help": "CSV values may hold line breaks"},

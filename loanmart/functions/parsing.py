@@ -1,5 +1,10 @@
 """Readers for the ledger's text. Empty or unreadable text gives null, never an error."""
 
+from collections.abc import Collection
+from datetime import date
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DoubleType, FloatType, IntegerType, StringType
@@ -11,6 +16,9 @@ _DATE_FOLLOWED_BY = r"(?s)\A\s*(?!0000)\d{4}(-\d\d?(-\d\d?([ T]%s)?)?)?\s*\z"
 _DATE_AND_ANYTHING = _DATE_FOLLOWED_BY % ".*"
 _DATE_AT_MIDNIGHT = _DATE_FOLLOWED_BY % r"00?(:00?(:00?(\.0*)?)?)?"
 
+# Searching for more fragments than this costs more than parsing does.
+_MAX_FRAGMENTS = 8
+
 
 def to_text(text: Column) -> Column:
     """Keep text exactly, padding included, but treat the empty string as null."""
@@ -32,6 +40,20 @@ def to_day(text: Column) -> Column:
     return _date_matching(text, _DATE_AT_MIDNIGHT)
 
 
+def may_read_as(text: Column, days: Collection[date]) -> Column:
+    """Rule out most texts that `to_day` cannot read as one of the days, and none that it can.
+
+    Unlike parsing, this test reaches the scan, where it skips Parquet row groups and CSV records.
+    """
+    years = {f"{day.year:04}" for day in days}
+    months = {f"{day.year:04}-{day.month:0{width}}" for day in days for width in (1, 2)}
+    months |= {f"{day.year:04}" for day in days if (day.month, day.day) == (1, 1)}
+    for fragments in (months, years):
+        if 0 < len(fragments) <= _MAX_FRAGMENTS:
+            return reduce(or_, map(text.contains, sorted(fragments)))
+    return F.lit(True)
+
+
 def to_day_argument(text: Column) -> Column:
     """Read a typed-in job argument by the strict rule of `parse_day`."""
     return F.when(text.rlike(rf"\A(?!0000){DAY_ARGUMENT}\z"), text.try_cast("date"))

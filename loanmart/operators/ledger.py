@@ -1,6 +1,6 @@
 """From source text to silver rows. Each step works row by row, so none shuffles and all stream."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -9,7 +9,7 @@ from pyspark.sql.types import DataType, DateType, StringType
 
 from loanmart.functions import delinquency
 from loanmart.functions.dates import is_one_of
-from loanmart.functions.parsing import parse_as, to_day, to_text
+from loanmart.functions.parsing import may_read_as, parse_as, to_day, to_text
 from loanmart.schema import LEDGER_COLUMNS, LEDGER_TYPES, bind_ledger_columns, quoted
 
 
@@ -21,10 +21,13 @@ def with_day(ledger: DataFrame) -> DataFrame:
     return ledger.withColumn("snapshot_date", to_day(F.col("snapshot_date").cast("string")))
 
 
-def filter_snapshots(ledger: DataFrame, days: Iterable[date] | None = None) -> DataFrame:
+def filter_snapshots(ledger: DataFrame, days: Collection[date] | None = None) -> DataFrame:
     """Keep the rows of the given days, or all that have a day, with `snapshot_date` as that day."""
-    wanted = F.isnotnull("snapshot_date") if days is None else is_one_of("snapshot_date", days)
-    return with_day(ledger).where(wanted)
+    if days is None:
+        return with_day(ledger).where(F.isnotnull("snapshot_date"))
+    if dict(ledger.dtypes).get("snapshot_date") == "string":
+        ledger = ledger.where(may_read_as(F.col("snapshot_date"), days))
+    return with_day(ledger).where(is_one_of("snapshot_date", days))
 
 
 def empty_text_as_null(ledger: DataFrame) -> DataFrame:

@@ -51,24 +51,28 @@ def serve_ingest_requests(
     )
 
 
-def ingest_csv_files(lines: DataFrame, landing_path: str, rejected_path: str) -> Screening:
-    """Store the records of the delivered files with a usable header, and a list of the others."""
+def ingest_csv_files(lines: DataFrame, root: str) -> Screening:
+    """Store the records of the delivered files with a usable header, and a list of the others.
+
+    The two tables are `landing` and `rejected_files` under `root`.
+    """
     checked = materialize(check_headers(file_headers(lines)), "headers")
     turned_away = checked.where(~F.col("accepted")).select("file_id", "missing", "repeated")
     return Screening(
-        *_store(bind_records(lines, checked), landing_path, "landed records"),
-        *_store(turned_away, rejected_path, "rejected files"),
+        *_store(bind_records(lines, checked), f"{root}/landing", "landed records"),
+        *_store(turned_away, f"{root}/rejected_files", "rejected files"),
     )
 
 
 def validate_ledger(ledger: DataFrame, root: str) -> Screening:
     """Split the ledger, in one scan, into the tables `status=accepted` and `status=quarantined`.
 
-    Faultless rows come back typed, and the others as text with their `faults`.
+    Both lie in `validated` under `root`. Faultless rows come back typed, and the others as text
+    with their `faults`.
     """
     status = F.when(F.isnull("faults"), "accepted").otherwise("quarantined")
     checked = typed_with_faults(ledger).withColumn("status", status)
-    stored, total = _store(checked, root, "checked rows", "status")
+    stored, total = _store(checked, f"{root}/validated", "checked rows", "status")
     accepted = stored.where(F.col("status") == "accepted").drop("source", "faults", "status")
     quarantine = stored.where(F.col("status") == "quarantined").select("source.*", "faults")
     faulty = quarantine.count()

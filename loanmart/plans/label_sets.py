@@ -11,7 +11,13 @@ from loanmart.operators.labels import to_labels_for_each
 from loanmart.schema import GOLD
 from loanmart.sources.folders import Folder
 from loanmart.sources.small_tables import small_table
-from loanmart.sources.snapshots import DayCounts, SnapshotStore, gold_store, overwrite_partitions
+from loanmart.sources.snapshots import (
+    DayCounts,
+    SnapshotStore,
+    check_all_finished,
+    gold_store,
+    overwrite_partitions,
+)
 
 
 class LabelSets:
@@ -44,6 +50,8 @@ class LabelSets:
 
     def read(self) -> DataFrame:
         """Read the labels of all definitions as one table."""
-        if not Folder(self.spark, self.root).exists():
+        folder = Folder(self.spark, self.root)
+        if not folder.exists():
             return small_table(self.spark, [], GOLD)
+        check_all_finished(folder, "definition=*")
         return self.spark.read.schema(GOLD).parquet(self.root).select(GOLD.names)

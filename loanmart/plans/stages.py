@@ -10,7 +10,7 @@ from pyspark.sql.types import DataType
 
 from loanmart.definitions import STANDARD_LABEL, LabelDefinition
 from loanmart.operators.labels import to_labels
-from loanmart.operators.ledger import to_silver, with_day
+from loanmart.operators.ledger import filter_snapshots, to_silver
 from loanmart.sources.snapshots import (
     DayCounts,
     SnapshotStore,
@@ -58,7 +58,7 @@ def land_bronze(
     ledger: DataFrame, bronze: SnapshotStore, days: Sequence[date] | None = None
 ) -> StageReport:
     """Replace the given days in bronze, or all that occur, with the source's rows, unchanged."""
-    counts = bronze.replace(with_day(ledger), days)
+    counts = bronze.replace(filter_snapshots(ledger, days), days)
     return _report("bronze", counts, counts)
 
 

@@ -26,18 +26,22 @@ def bronze_rows(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def silver_rows(spark: SparkSession, tables: str) -> DataFrame:
+    """Those rows typed, with their delinquency measures."""
     return to_silver(bronze_rows(spark, tables))
 
 
 def label_rows(spark: SparkSession, tables: str) -> DataFrame:
+    """The standard labels of the reporting window."""
     return to_labels(silver_rows(spark, tables))
 
 
 def cohort_rows(spark: SparkSession, tables: str) -> DataFrame:
+    """The silver rows of the completed cohort."""
     return filter_completed_loans(silver_rows(spark, tables))
 
 
 def panel_rows(spark: SparkSession, tables: str) -> DataFrame:
+    """One silver row per loan and month."""
     return to_panel(silver_rows(spark, tables))
 
 
@@ -57,6 +61,7 @@ def csv_source(spark: SparkSession, tables: str) -> Iterator[DataFrame]:
 
 
 def empty_mart(spark: SparkSession) -> Mart:
+    """Three new stores in scratch space."""
     return Mart.under(spark, scratch_folder(spark, "mart"))
 
 

@@ -172,4 +172,4 @@ def snapshot_content_audit(spark: SparkSession, tables: str) -> DataFrame:
 def _ingest_deliveries(spark: SparkSession, tables: str) -> ingest.Screening:
     root = scratch_folder(spark, "deliveries")
     lines = read_table(spark, tables, "ledger_csv_lines")
-    return ingest.ingest_csv_files(lines, f"{root}/landing", f"{root}/rejected")
+    return ingest.ingest_csv_files(lines, root)

@@ -23,6 +23,10 @@ class Folder:
         matches = self._fs.globStatus(self._path(pattern)) or []
         return sorted(match.getPath().getName() for match in matches)
 
+    def count(self, pattern: str) -> int:
+        """Count the paths, at any depth, that match a glob."""
+        return len(self._fs.globStatus(self._path(pattern)) or [])
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._path(name))
         try:

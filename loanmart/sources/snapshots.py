@@ -111,10 +111,10 @@ class SnapshotStore:
 
     def finish(self, counts: Mapping[date, int], schema: StructType) -> None:
         """Mark days as finished after `overwrite_partitions`, emptying those that got no rows."""
-        no_rows = small_table(self.spark, [], schema).drop("snapshot_date")
 
         def finish_day(day: date) -> None:
             if counts[day] == 0:
+                no_rows = small_table(self.spark, [], schema).drop("snapshot_date")
                 no_rows.write.save(self.path(day), self.file_format, "overwrite", **self._options)
             manifest = {"rows": counts[day], "schema": schema.jsonValue()}
             self._folder.create_text(_manifest_name(day), json.dumps(manifest))
@@ -180,5 +180,11 @@ def overwrite_partitions(
     return {item: count for item, count in written.get["counts"]}
 
 
-def _manifest_name(day: date) -> str:
+def check_all_finished(parent: Folder, stores: str) -> None:
+    """Fail if any of the stores that match a glob under `parent` has an unfinished snapshot."""
+    if parent.count(f"{stores}/{_DAY_PREFIX}*") != parent.count(f"{stores}/{_manifest_name('*')}"):
+        raise MissingSnapshotError(f"a store among {stores} has an unfinished snapshot")
+
+
+def _manifest_name(day: date | str) -> str:
     return f"{_DAY_PREFIX}{day}/{_MANIFEST}"

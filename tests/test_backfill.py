@@ -121,6 +121,10 @@ def test_label_sets_do_not_replace_one_another(spark, ledger, mart, tmp_path):
     everything = standard + to_labels(mart.silver.read(), early).collect()
     assert_same_rows(label_sets.read().collect(), everything)
 
+    Path(label_sets.store(early).path(month(0))).mkdir()
+    with pytest.raises(MissingSnapshotError):
+        label_sets.read()
+
 
 def test_the_audit_tells_stale_empty_and_absent_snapshots_apart(spark, ledger, mart):
     backfill(ledger, mart, JULY, SEPTEMBER)

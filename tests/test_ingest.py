@@ -44,7 +44,7 @@ def test_requests_for_one_day_leave_one_copy(spark, mart):
 
 def test_validation_splits_the_ledger_without_loss(spark, tmp_path):
     rows = [row(), row(), row(Customer_ID="", due_amt="NaN"), row(snapshot_date="1/3/23")]
-    result = validate_ledger(ledger_of(spark, rows), f"{tmp_path}/checked")
+    result = validate_ledger(ledger_of(spark, rows), str(tmp_path))
     assert (result.accepted_count, result.rejected_count) == (2, 2)
     assert column(result.accepted, "snapshot_date") == [month(6)] * 2
     assert column(result.rejected, "faults") == [
@@ -61,7 +61,7 @@ def test_extra_columns_are_landed_and_faulty_headers_explained(spark, tmp_path):
         (2, 1, HEADER.replace("tenure", "BALANCE")),
     ]
     lines = small_table(spark, lines, "file_id bigint, line_no bigint, csv_line string")
-    result = ingest_csv_files(lines, f"{tmp_path}/landing", f"{tmp_path}/rejected")
+    result = ingest_csv_files(lines, str(tmp_path))
     assert result.accepted.first().extra == [("note", 'a",' * 50_000), ("note", "second")]
     assert result.rejected.collect() == [(2, ["tenure"], ["balance"])]
 

@@ -10,7 +10,7 @@ from pyspark.sql.types import DecimalType, IntegerType
 
 from loanmart.operators.ledger import enforce_schema, filter_snapshots, to_silver, with_day
 from loanmart.schema import SILVER, MissingColumnsError
-from tests.building import column, ledger_of, row, silver_of
+from tests.building import column, ledger_of, month, row, silver_of
 
 MARCH = date(2023, 3, 1)
 
@@ -49,6 +49,16 @@ def test_a_date_ignores_its_time_but_a_day_needs_midnight(spark):
     assert read_each(spark, with_day, "snapshot_date", texts) == as_days
 
 
+@pytest.mark.parametrize("other_months", [0, 12, 120])
+def test_a_day_is_found_however_it_is_spelled(spark, other_months):
+    others = [month(24 + number) for number in range(other_months)]
+    spellings = {month(0): ["2023", " 2023-1", "2023-01-01"], MARCH: ["2023-03", "2023-3-1 00:00"]}
+    ledger = ledger_of(spark, [row(snapshot_date=text) for text in sum(spellings.values(), [])])
+    for day, texts in spellings.items():
+        found = filter_snapshots(ledger, [day, *others])
+        assert column(found, "snapshot_date") == [day] * len(texts)
+
+
 def test_ids_keep_their_text(spark):
     expected = {"007": "007", " a ": " a ", "": None}
     assert read_each(spark, enforce_schema, "loan_id", list(expected)) == expected

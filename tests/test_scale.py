@@ -76,6 +76,12 @@ def test_stages_read_only_what_they_need_and_do_not_shuffle(spark, mart, setting
     assert "struct<loan_start_date:date,mob:int,dpd:int>" in curve
 
 
+def test_a_filter_on_days_reaches_the_scan_of_the_text(spark, small_tables, settings):
+    settings("spark.sql.maxMetadataStringLength", "1000")
+    plan = plan_of(QUERIES["filter_snapshot"](spark, small_tables))
+    assert "StringContains(snapshot_date,2024-12)" in plan
+
+
 def test_the_work_list_is_cut_before_the_shuffle(spark, small_tables):
     plan = plan_of(QUERIES["top_overdue_customers"](spark, small_tables))
     assert re.search(r"WindowGroupLimit .* 100, Partial", plan)

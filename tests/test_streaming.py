@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 
 from loanmart.plans.backfill import backfill
+from loanmart.queries.streams import stream_snapshot_close
 from loanmart.schema import LEDGER_COLUMNS
 from loanmart.sources.ledger_csv import stream_ledger_csv
 from loanmart.sources.replay import replay
@@ -14,6 +15,7 @@ from loanmart.streaming.landing import LabelPublisher, LedgerLanding
 from loanmart.streaming.monitors import ChangeMonitor, LabelOutcomes, LiveBadRateCurve, WatchList
 from loanmart.streaming.upsert import SilverUpsert
 from tests.building import change, changes_of, column, ledger_of, month, row
+from tests.comparing import sql_rows
 
 JULY, AUGUST, SEPTEMBER, OCTOBER, NOVEMBER = (month(number) for number in range(6, 11))
 
@@ -159,6 +161,22 @@ def test_a_month_freezes_after_its_grace_period(spark, root, deliver, lose_last_
         (SEPTEMBER, 1, 0, 0, 0, "open", False),
     ]
 
+    assert (job.rerun(), job.rerun()) == ({JULY: 3}, {})
+    assert column(job.gold.read(), "loan_id") == ["first", "in time", "late"]
+    assert min(job.read().collect()) == (JULY, 3, 1, 0, 0, "frozen", False)
+
+
+def test_closing_accounts_for_every_label(spark, tables):
+    months = stream_snapshot_close(spark, tables).collect()
+    found = {each.snapshot_date: each.label_count + each.late_labels for each in months}
+    expected = sql_rows(
+        """SELECT snapshot_date, count(*) FROM daily_silver
+           WHERE mob = 6 AND day(snapshot_date) = 1 GROUP BY ALL""",
+        tables,
+    )
+    assert {day: labels for day, labels in found.items() if labels} == dict(expected)
+    assert all(each.status == "frozen" for each in months if each.needs_rerun)
+
 
 def test_a_replay_delivers_all_rows_in_order_over_several_batches(spark, root):
     batches, numbers = [], spark.range(0, 120, 1, 2)
