@@ -111,4 +111,24 @@ WITH texts AS (
     LEFT JOIN panel b
       ON a.loan_id = b.loan_id AND b.snapshot_date = a.snapshot_date + INTERVAL 1 MONTH
     WHERE a.snapshot_date < DATE '2024-12-01'
+), transitions AS (
+    SELECT from_stage::INT AS from_stage, coalesce(to_stage, from_stage)::INT AS next_stage,
+           count(to_stage) AS observed,
+           count(*) / sum(count(*)) OVER (PARTITION BY from_stage) AS chance
+    FROM range(-1, 4) AS t(from_stage) LEFT JOIN moves USING (from_stage)
+    GROUP BY from_stage, to_stage
+), csv_rows AS (
+    SELECT file_id, line_no = min(line_no) OVER (PARTITION BY file_id) AS is_header,
+           [nullif(if(f LIKE '"%"', replace(f[2:-2], '""', '"'), f), '')
+            FOR f IN regexp_extract_all(csv_line || ',', '("(?:[^"]|"")*"|[^,]*),', 1)] AS fields
+    FROM ledger_csv_lines WHERE trim(csv_line, ' ') <> ''
+), csv_headers AS (
+    SELECT file_id, fields AS header, [lower(f) FOR f IN fields] AS names,
+           ['loan_id', 'Customer_ID', 'loan_start_date', 'tenure', 'installment_num', 'loan_amt',
+            'due_amt', 'paid_amt', 'overdue_amt', 'balance', 'snapshot_date'] AS wanted
+    FROM csv_rows WHERE is_header
+), csv_files AS (
+    SELECT *, [w FOR w IN wanted IF len([n FOR n IN names IF n = lower(w)]) = 0] AS missing,
+           [w FOR w IN wanted IF len([n FOR n IN names IF n = lower(w)]) > 1] AS repeated
+    FROM csv_headers
 )
