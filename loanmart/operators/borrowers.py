@@ -7,8 +7,8 @@ from loanmart.definitions import LABEL_MOB
 from loanmart.functions.delinquency import is_bad
 from loanmart.functions.measures import sum_where
 from loanmart.functions.money import cents
+from loanmart.functions.spreading import salt, value_band
 from loanmart.operators.labels import filter_mob, with_default_label
-from loanmart.operators.skew import salt, value_band
 from loanmart.sources.scratch import materialize
 
 WORK_LIST_LENGTH = 100

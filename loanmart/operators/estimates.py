@@ -1,13 +1,15 @@
 """Quick estimates for very large books. Tasks exchange fixed-size sketches instead of rows."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanmart.functions.delinquency import bad_flag, is_bad
+from loanmart.functions.spreading import task_group
 from loanmart.operators.panel import identified
 
 _GRAINS = ("month", "quarter", "year")
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+# The tasks' sketches merge in this many groups first, so that no one task has to merge them all.
 _MERGE_GROUPS = 256
 
 
@@ -21,7 +23,7 @@ def approx_active_borrowers(silver: DataFrame, sketch_bits: int = 14) -> DataFra
     counted = {"borrowers": customer, "bad_borrowers": F.when(is_bad(), customer)}
     months = (
         silver.where(customer.isNotNull())
-        .groupBy(F.trunc("snapshot_date", "month").alias("month"), _merge_group())
+        .groupBy(F.trunc("snapshot_date", "month").alias("month"), task_group(_MERGE_GROUPS))
         .agg(*[F.theta_sketch_agg(who, sketch_bits).alias(name) for name, who in counted.items()])
     )
     periods = [
@@ -60,7 +62,7 @@ def approx_heavy_borrowers(ledger: DataFrame, share: float = 0.01) -> DataFrame:
     leaders = F.call_function("approx_top_k", F.col("Customer_ID"), kept, tracked)
     groups = (
         ledger.where(F.col("Customer_ID") != "")
-        .groupBy(_merge_group())
+        .groupBy(task_group(_MERGE_GROUPS))
         .agg(leaders.alias("leaders"), F.count("*").alias("rows"))
     )
     return (
@@ -82,8 +84,3 @@ def sampled_bad_rate_curve(cohort: DataFrame, fraction: float = 0.1) -> DataFram
         .groupBy("mob")
         .agg(F.count("*").alias("sample_rows"), F.avg(bad_flag()).alias("bad_rate"))
     )
-
-
-def _merge_group() -> Column:
-    """Deal the input tasks into groups, so that no one task has to merge all their sketches."""
-    return F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)).alias("merge_group")

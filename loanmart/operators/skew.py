@@ -3,13 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_SALTS = 1024
-_BANDS_PER_DOUBLING = 1024
-
-
-def salt(spread_by: str) -> Column:
-    """Split a group by a hash of a column. Unlike a random salt, it is the same on a retry."""
-    return F.pmod(F.xxhash64(spread_by), F.lit(_SALTS))
+from loanmart.functions.spreading import salt, value_band
 
 
 def with_group_values(rows: DataFrame, key: str, spread_by: str, *values: Column) -> DataFrame:
@@ -23,15 +17,6 @@ def with_group_values(rows: DataFrame, key: str, spread_by: str, *values: Column
     return salted.join(groups.withColumn("salt", F.explode("salt")), [key, "salt"]).drop("salt")
 
 
-def value_band(amount: str) -> Column:
-    """Place a positive amount in a narrow band; bands keep the amounts' order.
-
-    Sorting inside the bands and then across them ranks any number of amounts without one large
-    sort. The bands need no sampling pass, and there are only about 3,400 per power of ten.
-    """
-    return F.floor(F.log2(amount) * _BANDS_PER_DOUBLING)
-
-
 def with_running_count(counts: DataFrame, amount: str, count: str) -> DataFrame:
     """Add `running_count`: the total `count` of all distinct positive amounts up to the row's."""
     banded = counts.withColumn("band", value_band(amount))

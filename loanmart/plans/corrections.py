@@ -24,6 +24,9 @@ from loanmart.sources.folders import Folder
 from loanmart.sources.small_tables import small_table
 from loanmart.sources.snapshots import DayCounts, SnapshotStore
 
+MAX_BROADCAST_BYTES = 64 * 2**20
+_BYTES_PER_KEY_ENTRY = 100
+
 _LOGGED = (
     StructType(list(CHANGES))
     .add("day", DateType())
@@ -65,13 +68,21 @@ class ChangeLog:
 
     def winners(self, days: Sequence[date]) -> DataFrame:
         """Give the last valid change to each loan on the given days."""
-        valid = self._read("valid").where(is_one_of("day", days))
-        return winning_changes(valid.withColumn("snapshot_date", F.col("day")))
+        return winning_changes(self._valid(days))
+
+    def key_bytes(self, days: Sequence[date]) -> int:
+        """Give an upper bound on the memory that a table of those winners' keys takes."""
+        size = F.sum(F.octet_length("loan_id") + _BYTES_PER_KEY_ENTRY)
+        return self._valid(days).agg(size).first()[0] or 0
 
     def rejected(self) -> DataFrame:
         """Give each invalid change once, with its `reason`."""
         return self._read("rejected").select(*CHANGES.names, "reason").distinct()
 
+    def _valid(self, days: Sequence[date]) -> DataFrame:
+        valid = self._read("valid").where(is_one_of("day", days))
+        return valid.withColumn("snapshot_date", F.col("day"))
+
     def _read(self, status: str) -> DataFrame:
         if not Folder(self.spark, self.root).exists():
             return small_table(self.spark, [], _LOGGED)
@@ -88,11 +99,16 @@ def merge_logged_changes(
 
     `convert` turns the changes' bronze rows into the store's kind of row. A day that the store does
     not have starts empty. An unfinished one may have lost rows, so it fails until it is rebuilt.
+
+    If the changed keys are few enough to broadcast, the stored rows are not shuffled at all.
     """
     winners = change_log.winners(days)
     supplied = convert(supplied_rows(winners)).select(store.schema.names)
     stored = store.read(set(days).intersection(store.days()))
-    return store.replace(apply_changes(stored, winners, supplied), days)
+    few = change_log.key_bytes(days) <= MAX_BROADCAST_BYTES
+    if few:
+        winners, supplied = F.broadcast(winners), supplied.hint("rebalance", "snapshot_date")
+    return store.replace(apply_changes(stored, winners, supplied), days, rebalance=not few)
 
 
 def load_ledger(ledger: DataFrame, corrected: SnapshotStore) -> DayCounts:

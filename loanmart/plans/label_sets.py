@@ -17,6 +17,7 @@ from loanmart.sources.snapshots import (
     check_all_finished,
     gold_store,
     overwrite_partitions,
+    rebalanced,
 )
 
 
@@ -36,7 +37,7 @@ class LabelSets:
         """Replace the days in each definition's store, with one scan of silver and one write."""
         partition = ["definition", "snapshot_date"]
         labels = to_labels_for_each(silver.read(days), definitions)
-        labels = labels.withColumn("definition", F.col("label_def")).hint("rebalance", *partition)
+        labels = rebalanced(labels.withColumn("definition", F.col("label_def")), *partition)
         written = overwrite_partitions(
             labels, self.root, "parquet", partition, F.concat_ws(" ", *partition)
         )

@@ -15,9 +15,13 @@ CSV_OPTIONS = {
     "enforceSchema": "false",
 }
 
-# Files that the library writes itself are small enough to read whole, so they may hold line breaks.
-STORED_CSV_OPTIONS = CSV_OPTIONS | {"multiLine": "true", "lineSep": "\n"}
-_MAX_ROWS_PER_FILE = 2_000_000
+# Files that the library writes may hold line breaks. They cannot be split, so they are kept small.
+MAX_ROWS_PER_FILE = 500_000
+STORED_CSV_OPTIONS = CSV_OPTIONS | {
+    "multiLine": "true",
+    "lineSep": "\n",
+    "maxRecordsPerFile": str(MAX_ROWS_PER_FILE),
+}
 
 
 def read_csv(spark: SparkSession, path: str, infer_types: bool = False, **options) -> DataFrame:
@@ -35,13 +39,10 @@ def read_ledger_csv(spark: SparkSession, path: str, **options) -> DataFrame:
 
 
 def write_ledger_csv(ledger: DataFrame, path: str) -> None:
-    """Export a ledger to a new folder, to be read back with `STORED_CSV_OPTIONS`.
-
-    Such files cannot be split, so they are kept small, and there is at least one per core.
-    """
+    """Export a ledger as at least one file per core, to be read with `STORED_CSV_OPTIONS`."""
     share = ledger.count() // ledger.sparkSession.sparkContext.defaultParallelism + 1
-    rows_per_file = min(share, _MAX_ROWS_PER_FILE)
-    ledger.write.options(maxRecordsPerFile=rows_per_file, **STORED_CSV_OPTIONS).csv(path)
+    writer = ledger.write.options(**STORED_CSV_OPTIONS)
+    writer.option("maxRecordsPerFile", min(share, MAX_ROWS_PER_FILE)).csv(path)
 
 
 def stream_ledger_csv(spark: SparkSession, inbox: str, **options) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loanmart.functions.dates import is_one_of
+from loanmart.functions.spreading import task_group
 from loanmart.schema import BRONZE, CORRECTED, GOLD, SILVER, quoted
 from loanmart.sources.folders import Folder
 from loanmart.sources.ledger_csv import STORED_CSV_OPTIONS
@@ -30,6 +31,8 @@ _EPOCH = date(1970, 1, 1)
 _MANIFEST = "_manifest.json"
 _FORMAT_OPTIONS = {"csv": STORED_CSV_OPTIONS, "parquet": {}}
 _MAX_SNAPSHOTS_PER_WRITE = 1_000_000
+_WRITERS_PER_PARTITION = 4
+_SMALL_DAY_SHARE = 0.1
 _FILE_THREADS = 8
 
 
@@ -74,14 +77,19 @@ class SnapshotStore:
 
         Snapshots written with different columns are matched by name.
         """
-        paths_by_schema = defaultdict(list)
-        for day, manifest in self._manifests(days).items():
-            paths_by_schema[json.dumps(manifest["schema"])].append(self.path(day))
-        if not paths_by_schema:
+        manifests = self._manifests(days)
+        if not manifests:
             return small_table(self.spark, [], self.schema)
+        # Spark fills its first tasks with the largest files. Among many small days, one task would
+        # get most of the rows, so those days are scanned apart.
+        small = max(manifest["rows"] for manifest in manifests.values()) * _SMALL_DAY_SHARE
+        scans = defaultdict(list)
+        for day, manifest in manifests.items():
+            is_small = 0 < manifest["rows"] < small
+            scans[json.dumps(manifest["schema"]), is_small].append(self.path(day))
         parts = [
             self._load(paths, StructType.fromJson(json.loads(schema)))
-            for schema, paths in paths_by_schema.items()
+            for (schema, _), paths in scans.items()
         ]
         return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
@@ -100,7 +108,7 @@ class SnapshotStore:
             return {}
         rows = rows.where(day.isNotNull() if days is None else is_one_of("snapshot_date", days))
         if rebalance:
-            rows = rows.hint("rebalance", "snapshot_date")
+            rows = rebalanced(rows, "snapshot_date")
         numbered = overwrite_partitions(
             rows, self.root, self.file_format, ["snapshot_date"], F.unix_date(day)
         )
@@ -161,6 +169,16 @@ def corrected_store(spark: SparkSession, root: str) -> SnapshotStore:
     return SnapshotStore(spark, root, CORRECTED, "parquet")
 
 
+def rebalanced(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Shuffle rows so that each partition gets few, well-sized files.
+
+    Adaptive execution merges small partitions and splits large ones, but by compressed size, which
+    hides a flood of similar rows. So a partition also has a few writers whatever its size.
+    """
+    grouped = rows.select("*", task_group(_WRITERS_PER_PARTITION))
+    return grouped.hint("rebalance", *partition_by, "task_group").drop("task_group")
+
+
 def overwrite_partitions(
     rows: DataFrame, root: str, file_format: str, partition_by: list[str], key: Column
 ) -> dict:

@@ -15,6 +15,7 @@ from loanmart.operators.labels import to_labels
 from loanmart.operators.ledger import to_silver, with_day
 from loanmart.schema import BRONZE, GOLD, SILVER, SOURCE
 from loanmart.sources.ledger_csv import STORED_CSV_OPTIONS
+from loanmart.sources.snapshots import rebalanced
 from loanmart.streaming.job import StreamJob, Writers
 
 _LANDED = StructType(list(SOURCE)).add("status", StringType()).add("day", DateType())
@@ -37,12 +38,9 @@ class LedgerLanding(StreamJob):
         return self._landed(self.spark.read, "undated").select(SOURCE.names)
 
     def _writers(self, stream: DataFrame) -> Writers:
-        landed = (
-            stream.select(*SOURCE.names, to_day(F.col("snapshot_date")).alias("day"))
-            .withColumn("status", F.when(F.isnull("day"), "undated").otherwise("dated"))
-            .hint("rebalance", "day")
-        )
-        bronze = _sink(landed, f"{self.root}/bronze", "csv", "status", "day")
+        landed = stream.select(*SOURCE.names, to_day(F.col("snapshot_date")).alias("day"))
+        landed = landed.withColumn("status", F.when(F.isnull("day"), "undated").otherwise("dated"))
+        bronze = _sink(rebalanced(landed, "day"), f"{self.root}/bronze", "csv", "status", "day")
         yield "bronze", bronze.options(**STORED_CSV_OPTIONS)
 
         silver = to_silver(self._bronze(self.spark.readStream))
@@ -73,7 +71,7 @@ class LabelPublisher(StreamJob):
 
     def _writers(self, stream: DataFrame) -> Writers:
         monthly = with_day(stream).where(is_month_start("snapshot_date"))
-        labels = to_labels(to_silver(monthly), self.definition).hint("rebalance", "snapshot_date")
+        labels = rebalanced(to_labels(to_silver(monthly), self.definition), "snapshot_date")
         yield "gold", _sink(labels, f"{self.root}/gold", "parquet", "snapshot_date")
 
 

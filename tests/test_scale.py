@@ -97,7 +97,7 @@ def test_a_loans_history_needs_one_shuffle_after_the_panel(spark, small_tables,
 @pytest.mark.usefixtures("as_if_large")
 def test_a_hot_day_is_written_by_many_tasks(mart, skewed_ledger):
     assert mart.bronze.replace(with_day(skewed_ledger)) == {month(6): ROWS}
-    assert len(mart.bronze.read().inputFiles()) > 1
+    assert len(mart.bronze.read().inputFiles()) > 4
 
 
 @pytest.mark.usefixtures("as_if_large")

@@ -77,6 +77,11 @@ def test_days_with_different_columns_are_matched_by_name(spark, store):
     }
 
 
+def test_days_of_very_different_sizes_read_as_one_table(spark, store):
+    store.replace(dated(spark, **{f"L{number}": JULY for number in range(50)}), [JULY, month(8)])
+    assert column(store.read(), "snapshot_date") == [JULY] * 50 + [AUGUST]
+
+
 def test_any_reader_can_open_a_store(spark, store):
     rows = spark.read.load(store.root, store.file_format, header=True)
     assert column(rows, "snapshot_date") == [JULY, AUGUST]
