@@ -62,7 +62,9 @@ def bind_records(lines: DataFrame, checked: DataFrame) -> DataFrame:
     Empty and absent fields are null. Named columns beyond the ledger's go into `extra`, as a list
     of names and values.
     """
-    records = _records(lines, checked.where("accepted"))
+    # Most headers have no extra names, and the join need not carry those.
+    header = F.when(F.size("header") > len(LEDGER_COLUMNS), F.col("header"))
+    records = _records(lines, checked.where("accepted").withColumn("header", header))
 
     def field(position: Column) -> Column:
         return to_text(F.get("fields", position))
@@ -78,7 +80,7 @@ def bind_records(lines: DataFrame, checked: DataFrame) -> DataFrame:
         "file_id",
         "line_no",
         *[field(F.col("positions")[i]).alias(name) for i, name in enumerate(LEDGER_COLUMNS)],
-        F.when(F.size("header") > len(LEDGER_COLUMNS), extra).alias("extra"),
+        extra.alias("extra"),
     )
 
 

@@ -19,7 +19,7 @@ class Folder:
         return self._fs.exists(self._path(name))
 
     def names(self, pattern: str) -> list[str]:
-        """List the folder's entries that match a glob, in order; none if it does not exist."""
+        """List the last parts of the paths that match a glob, in order."""
         matches = self._fs.globStatus(self._path(pattern)) or []
         return sorted(match.getPath().getName() for match in matches)
 

@@ -26,7 +26,8 @@ from loanmart.sources.small_tables import small_table
 
 DayCounts = dict[date, int]
 
-_DAY_PREFIX = "snapshot_date="
+_DAY = "snapshot_date"
+_DAY_PREFIX = f"{_DAY}="
 _EPOCH = date(1970, 1, 1)
 _MANIFEST = "_manifest.json"
 _FORMAT_OPTIONS = {"csv": STORED_CSV_OPTIONS, "parquet": {}}
@@ -52,14 +53,21 @@ class SnapshotStore:
         self._folder = Folder(spark, self.root)
 
     def path(self, day: date) -> str:
+        """Give the folder of a day's snapshot."""
         return f"{self.root}/{_DAY_PREFIX}{day}"
 
     def days(self) -> list[date]:
-        """List the days that have a folder, finished or not."""
-        names = self._folder.names(f"{_DAY_PREFIX}????-??-??")
-        return [date.fromisoformat(name.removeprefix(_DAY_PREFIX)) for name in names]
+        """List the store's days, finished or not.
+
+        Spark removes a day's old folder before it moves the new one in. A job that died in between
+        left the day only in its staging folder, and that day is unfinished rather than absent.
+        """
+        pattern = f"{_DAY_PREFIX}????-??-??"
+        names = self._folder.names(pattern) + self._folder.names(f".spark-staging-*/{pattern}")
+        return sorted({date.fromisoformat(name.removeprefix(_DAY_PREFIX)) for name in names})
 
     def finished_days(self) -> list[date]:
+        """List the days that can be read."""
         days = self.days()
         return sorted(set(days).difference(self.lacking(days)))
 
@@ -102,15 +110,14 @@ class SnapshotStore:
         Without `days`, the days that occur are replaced. Turn `rebalance` off to skip the shuffle
         when the rows already come grouped by day, as they do from another store.
         """
-        day = F.col("snapshot_date")
         days = None if days is None else sorted(set(days))
         if days == []:
             return {}
-        rows = rows.where(day.isNotNull() if days is None else is_one_of("snapshot_date", days))
+        rows = rows.where(F.isnotnull(_DAY) if days is None else is_one_of(_DAY, days))
         if rebalance:
-            rows = rebalanced(rows, "snapshot_date")
+            rows = rebalanced(rows, _DAY)
         numbered = overwrite_partitions(
-            rows, self.root, self.file_format, ["snapshot_date"], F.unix_date(day)
+            rows, self.root, self.file_format, [_DAY], F.unix_date(_DAY)
         )
         written = {_EPOCH + timedelta(number): count for number, count in numbered.items()}
         counts = {day: written.get(day, 0) for day in days or sorted(written)}
@@ -122,7 +129,7 @@ class SnapshotStore:
 
         def finish_day(day: date) -> None:
             if counts[day] == 0:
-                no_rows = small_table(self.spark, [], schema).drop("snapshot_date")
+                no_rows = small_table(self.spark, [], schema).drop(_DAY)
                 no_rows.write.save(self.path(day), self.file_format, "overwrite", **self._options)
             manifest = {"rows": counts[day], "schema": schema.jsonValue()}
             self._folder.create_text(_manifest_name(day), json.dumps(manifest))
