@@ -21,13 +21,13 @@ from loanmart.operators.curves import bad_rate_curve
 from loanmart.plans.audit import differing_snapshots, inspect_label_store, stale_snapshots
 from loanmart.plans.backfill import backfill, catch_up, daily_backfill, resume_backfill
 from loanmart.plans.corrections import ChangeLog, refresh_corrected_days
-from loanmart.plans.ingest import ingest_day
+from loanmart.plans.ingest import ingest_csv_files, ingest_day, validate_ledger
 from loanmart.plans.reporting import publish_reports
 from loanmart.plans.stages import Mart, build_silver, publish_labels
 from loanmart.queries.catalog import QUERIES
 from loanmart.schema import CHANGES
 from loanmart.session import session_builder
-from loanmart.sources.ledger_csv import read_ledger_csv, stream_ledger_csv
+from loanmart.sources.ledger_csv import read_csv_lines, read_ledger_csv, stream_ledger_csv
 from loanmart.streaming.closing import MonthClose
 from loanmart.streaming.landing import LabelPublisher, LedgerLanding
 from loanmart.streaming.monitors import ChangeMonitor, LabelOutcomes, LiveBadRateCurve, WatchList
@@ -113,6 +113,8 @@ def _parser() -> argparse.ArgumentParser:
     command("daily-backfill", _daily_backfill, *_SOURCE, *_STORES, *_RANGE, *_LABEL)
     command("catch-up", _catch_up, "--run-date", *_SOURCE, *_STORES, "--start", *_LABEL)
     command("ingest", _ingest, "--snapshotdate", *_SOURCE, *_STORES)
+    command("deliveries", _deliveries, "--inbox", "--root")
+    command("validate", _validate, *_SOURCE, "--root")
     command("silver", _silver, *_STORES, "--day", *_RANGE)
     command("labels", _labels, *_STORES, "--day", *_RANGE, *_LABEL)
     command("refresh", _refresh, "--changes", *_STORES, *_LABEL)
@@ -123,6 +125,7 @@ def _parser() -> argparse.ArgumentParser:
     command("query", _query, "query", "--tables", "--output")
     stream_options = ("job", "--inbox", "--root", "--every", "--multi-line")
     command("stream", _stream, *stream_options, *_STORES, *_RANGE, *_LABEL)
+    command("rerun", _rerun, "--root", *_LABEL)
     return parser
 
 
@@ -148,6 +151,16 @@ def _ingest(spark: SparkSession, args: Arguments) -> None:
     ingest_day(args.source, _mart(spark, args).bronze, args.snapshotdate, multiLine=args.multi_line)
 
 
+def _deliveries(spark: SparkSession, args: Arguments) -> None:
+    """Land CSV files whose headers differ, and list those that cannot be used."""
+    ingest_csv_files(read_csv_lines(spark, args.inbox), args.root)
+
+
+def _validate(spark: SparkSession, args: Arguments) -> None:
+    """Quarantine the source's rows that have missing or unreadable values."""
+    validate_ledger(_ledger(spark, args), args.root)
+
+
 def _silver(spark: SparkSession, args: Arguments) -> None:
     """Rebuild silver from bronze."""
     mart = _mart(spark, args)
@@ -206,6 +219,12 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
         job.catch_up(stream)
 
 
+def _rerun(spark: SparkSession, args: Arguments) -> None:
+    """Republish the months that `stream close` froze before some of their rows arrived."""
+    for month, labels in MonthClose(spark, args.root, definition=_definition(args)).rerun().items():
+        print(f"{month}: {labels} labels")
+
+
 def _ledger(spark: SparkSession, args: Arguments) -> DataFrame:
     return read_ledger_csv(spark, args.source, multiLine=args.multi_line)
 

@@ -1,6 +1,7 @@
 """The ledger as CSV files with a header."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loanmart.schema import SOURCE, bind_ledger_columns
 
@@ -38,6 +39,21 @@ def read_ledger_csv(spark: SparkSession, path: str, **options) -> DataFrame:
     return bind_ledger_columns(read_csv(spark, path, **options))
 
 
+def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Read files whose headers may differ as `file_id` (the path), `line_no` and `csv_line`.
+
+    `line_no` rises through each file but has gaps, so that tasks can number a split file alone.
+    """
+    place_in_task = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
+    # A block has at most one more line than bytes, so twice its offset leaves room for them all.
+    block_start = F.col("_metadata.file_block_start") * 2
+    return spark.read.text(folder).select(
+        F.col("_metadata.file_path").alias("file_id"),
+        (block_start + place_in_task).alias("line_no"),
+        F.col("value").alias("csv_line"),
+    )
+
+
 def write_ledger_csv(ledger: DataFrame, path: str) -> None:
     """Export a ledger as at least one file per core, to be read with `STORED_CSV_OPTIONS`."""
     share = ledger.count() // ledger.sparkSession.sparkContext.defaultParallelism + 1

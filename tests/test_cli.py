@@ -63,6 +63,22 @@ def test_a_stream_catches_up_with_its_inbox(spark, run, source, tmp_path):
     assert column(spark.read.parquet(f"{tmp_path}/job/gold"), "snapshot_date") == [month(5)]
 
 
+def test_late_rows_are_rerun_on_request(spark, source, tmp_path, capsys):
+    for _ in range(2):
+        main(["stream", "close", "--inbox", str(source.parent), "--root", f"{tmp_path}/job"])
+        source.with_name("again.csv").write_text(source.read_text())
+    main(["rerun", "--root", f"{tmp_path}/job"])
+    assert "2023-06-01: 0 labels" in capsys.readouterr().out
+
+
+def test_files_are_screened(spark, source, tmp_path, caplog):
+    main(["validate", "--source", str(source), "--root", str(tmp_path)])
+    assert "9 rows accepted, 0 quarantined" in caplog.text
+    source.with_name("short.csv").write_text("loan_id\nL1\n")
+    main(["deliveries", "--inbox", str(source.parent), "--root", str(tmp_path)])
+    assert "9 landed records" in caplog.text and "1 rejected files" in caplog.text
+
+
 def test_a_query_runs_by_name(spark, small_tables, capsys):
     main(["query", "skipped_rows_audit", "--tables", small_tables])
     assert "not_month_start" in capsys.readouterr().out

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from loanmart.operators.ledger import with_day
 from loanmart.schema import BRONZE, LEDGER_COLUMNS
-from loanmart.sources.ledger_csv import read_csv, read_ledger_csv
+from loanmart.sources.ledger_csv import read_csv, read_csv_lines, read_ledger_csv
 from loanmart.sources.scratch import materialize, scratch_folder, temporary_folder
 from loanmart.sources.small_tables import MAX_SMALL_ROWS, collect_small
 from loanmart.sources.snapshots import MissingSnapshotError, SnapshotStore
@@ -116,6 +116,18 @@ def test_source_files_with_different_headers_are_never_mixed_up(spark, tmp_path)
         read_ledger_csv(spark, str(tmp_path)).collect()
 
 
+def test_lines_keep_their_order_when_files_are_split_and_packed(spark, tmp_path, settings):
+    settings("spark.sql.files.maxPartitionBytes", "200")
+    settings("spark.sql.files.openCostInBytes", "1")
+    files = {f"{size}.csv": [""] * size + list(map(str, range(size))) for size in (3, 40, 450)}
+    for name, lines in files.items():
+        (tmp_path / name).write_text("\n".join(lines))
+    found = sorted(read_csv_lines(spark, str(tmp_path)).collect())
+    assert len({line[:2] for line in found}) == len(found)
+    for name, lines in files.items():
+        assert [line.csv_line for line in found if line.file_id.endswith(f"/{name}")] == lines
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     files = materialize(spark.range(3), "test").inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in name for name in files)
