@@ -61,6 +61,19 @@ def test_analyses_scan_the_ledger_once_without_python_or_cross_joins(spark, smal
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plan)
 
 
+def test_a_backfill_reads_each_source_row_once(spark, mart):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    ledger = ledger_of(spark, loan("L1", [0] * 24))
+    assert backfill(ledger.mapInArrow(count, ledger.schema), mart).total_labels == 1
+    assert rows_read.value == 24
+
+
 def test_stages_read_only_what_they_need_and_do_not_shuffle(spark, mart, settings):
     settings("spark.sql.maxMetadataStringLength", "1000")
     backfill(ledger_of(spark, loan("L1", [0] * 8)), mart, month(5), month(7))
