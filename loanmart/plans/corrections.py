@@ -102,12 +102,14 @@ def merge_logged_changes(
 
     If the changed keys are few enough to broadcast, the stored rows are not shuffled at all.
     """
+    if not days:
+        return {}
     winners = change_log.winners(days)
     supplied = convert(supplied_rows(winners)).select(store.schema.names)
     stored = store.read(set(days).intersection(store.days()))
     few = change_log.key_bytes(days) <= MAX_BROADCAST_BYTES
     if few:
-        winners, supplied = F.broadcast(winners), supplied.hint("rebalance", "snapshot_date")
+        winners, supplied = F.broadcast(winners), supplied.repartition(len(days), "snapshot_date")
     return store.replace(apply_changes(stored, winners, supplied), days, rebalance=not few)
 
 

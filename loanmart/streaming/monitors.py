@@ -46,10 +46,12 @@ class LiveBadRateCurve(StreamJob):
 class WatchList(StreamJob):
     """Keeps the list of loans that have ever been bad, and whether they still are.
 
-    Each batch stores only the entries that it revises; `read` gives each loan's latest.
+    A batch stores only the entries that it revises. Now and then one stores the whole list, so
+    that reading it never takes more than a few batches.
     """
 
     large_state = True
+    whole_list_every = 20
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
@@ -60,9 +62,7 @@ class WatchList(StreamJob):
         )
 
     def read(self) -> DataFrame:
-        fields = self.revisions.schema.names[1:]
-        latest = [F.max_by(name, "batch_id").alias(name) for name in fields]
-        return self.revisions.read().groupBy("loan_id").agg(*latest)
+        return self._latest(self.revisions.since_last_multiple(self.whole_list_every))
 
     def _writers(self, stream: DataFrame) -> Writers:
         day = F.col("snapshot_date")
@@ -74,7 +74,19 @@ class WatchList(StreamJob):
             (F.max(bad_day) == F.max(day)).alias("still_bad"),
         )
         listed = loans.where(F.col("first_bad_date").isNotNull()).writeStream
-        yield "watch_list", listed.outputMode("update").foreachBatch(self.revisions.write)
+        yield "watch_list", listed.outputMode("update").foreachBatch(self._revise)
+
+    def _revise(self, entries: DataFrame, batch_id: int) -> None:
+        if batch_id and batch_id % self.whole_list_every == 0:
+            earlier = self.revisions.since_last_multiple(self.whole_list_every, before=batch_id)
+            revised = entries.withColumn("batch_id", F.lit(batch_id))
+            entries = self._latest(earlier.unionByName(revised))
+        self.revisions.write(entries, batch_id)
+
+    def _latest(self, revisions: DataFrame) -> DataFrame:
+        fields = self.revisions.schema.names[1:]
+        latest = [F.max_by(name, "batch_id").alias(name) for name in fields]
+        return revisions.groupBy("loan_id").agg(*latest)
 
 
 class LabelOutcomes(StreamJob):

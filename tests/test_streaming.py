@@ -105,6 +105,16 @@ def test_the_watch_list_remembers_good_loans(spark, root, deliver, lose_last_com
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_the_watch_list_is_compacted(spark, root, deliver, lose_last_commit, monkeypatch):
+    monkeypatch.setattr(WatchList, "whole_list_every", 2)
+    for name, overdue in [("A", 100), ("B", 100), ("B", 200), ("C", 100)]:
+        rows = ledger_of(spark, [row(loan_id=name, overdue_amt=overdue)])
+        listed = deliver(WatchList(spark, root), rows)
+        lose_last_commit()
+    assert dict(listed.select("loan_id", "worst_dpd").collect()) == {"A": 30, "B": 61, "C": 30}
+    assert {name.split("/")[-2] for name in listed.inputFiles()} == {"batch_id=2", "batch_id=3"}
+
+
 def test_an_outcome_may_arrive_before_its_label(spark, root, deliver, lose_last_commit):
     outcomes = [
         row(installment_num=10, snapshot_date=day, overdue_amt=100) for day in (JULY, NOVEMBER)
