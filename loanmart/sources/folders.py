@@ -35,11 +35,14 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        self.create_bytes(name, text.encode())
+
+    def create_bytes(self, name: str, content: bytes) -> None:
         """Create a file that appears whole or not at all."""
         draft = self._path(f"{name}.draft")
         stream = self._fs.create(draft)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if not self._fs.rename(draft, self._path(name)):
