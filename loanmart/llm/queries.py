@@ -1,11 +1,19 @@
 """Ready-made queries over a folder that holds `documents`, `labels` and `pages` as Parquet."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanmart.llm.bpe import load_vocabulary, with_token_ids
+from loanmart.llm.columns import broadcast_if_few
+from loanmart.llm.cross_entropy import cross_entropy_difference
+from loanmart.llm.domains import fit_domains, with_posteriors
 from loanmart.llm.host_reputation import UrlRule, with_url_verdicts
+from loanmart.llm.jaccard_join import similar_components
 from loanmart.llm.licences import with_licences
+from loanmart.llm.mixing import fit_rates, with_copies
+from loanmart.llm.page_differencing import extract_main_text
 from loanmart.llm.quality_rules import with_host_verdicts, with_rule_results
+from loanmart.llm.toxicity import fit_toxicity, with_language_flags, with_toxicity
 from loanmart.llm.urls import url_path
 from loanmart.sources.scratch import materialize
 from loanmart.sources.tables import read_table
@@ -16,6 +24,25 @@ URL_RULES = (
     UrlRule("block", "example.com", "/de/"),
     UrlRule("allow", "org", "/fr/"),
 )
+LANGUAGE_WEIGHTS = {"en": 0.46, "de": 0.2, "fr": 0.2, "es": 0.14}
+# The mix takes three fifths of the tokens and repeats no document.
+MIX_LIMITS = {"budget": 0.6, "max_rate": 1.0}
+
+
+def is_held_out() -> Column:
+    """Mark the fifth of the documents whose labels no model learns from."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+def training_labels(spark: SparkSession, tables: str) -> DataFrame:
+    return read_table(spark, tables, "labels").where(~is_held_out())
+
+
+def quality_likeness(spark: SparkSession, tables: str) -> DataFrame:
+    """Score each document by cross-entropy difference, towards those labelled as good quality."""
+    docs = read_table(spark, tables, "documents")
+    good = training_labels(spark, tables).where("quality = 1").select("doc_id")
+    return cross_entropy_difference(docs, docs.join(broadcast_if_few(good), "doc_id", "semi"))
 
 
 def licence_scan(spark: SparkSession, tables: str) -> DataFrame:
@@ -24,6 +51,13 @@ def licence_scan(spark: SparkSession, tables: str) -> DataFrame:
     return scanned.select("doc_id", "licences", "usage", "licence_sentences")
 
 
+def main_text(spark: SparkSession, tables: str) -> DataFrame:
+    """Extract the article of each page."""
+    extracted = extract_main_text(read_table(spark, tables, "pages"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars, "n_shared_lines")
+
+
 def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Allow or block each page's URL, by `URL_RULES` or else by its host's reputation.
 
@@ -46,3 +80,39 @@ def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
         *("base_failed", "kept", "failed_rules", "host_failure_rate", "host_rejected"),
     )
+
+
+def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Score each document; `predicted` cuts at one half, and `flagged` at its language's threshold."""
+    docs, labels = read_table(spark, tables, "documents"), training_labels(spark, tables)
+    model = fit_toxicity(docs, labels)
+    scored = materialize(with_toxicity(docs, model).select("doc_id", "lang", "score"), "scores")
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return with_language_flags(scored, labels, model).select(
+        "doc_id", is_held_out().alias("held_out"), "score", predicted, "threshold", "flagged"
+    )
+
+
+def jaccard_components(spark: SparkSession, tables: str) -> DataFrame:
+    """Group the documents that share at least 80% of their five-word shingles."""
+    return similar_components(read_table(spark, tables, "documents"))
+
+
+def token_digests(spark: SparkSession, tables: str) -> DataFrame:
+    """Encode and decode each document, and give digests by which both can be audited."""
+    docs = read_table(spark, tables, "documents")
+    return with_token_ids(docs, load_vocabulary(), round_trip=True).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def language_mix(spark: SparkSession, tables: str) -> DataFrame:
+    """Give each document the rate and copies that bring the languages to `LANGUAGE_WEIGHTS`."""
+    docs = read_table(spark, tables, "documents")
+    scored = with_posteriors(docs, fit_domains(docs, "lang", list(LANGUAGE_WEIGHTS)))
+    scored = materialize(scored.select("doc_id", "source", "n_tokens", "posteriors"), "posteriors")
+    drawn = with_copies(scored, fit_rates(scored, list(LANGUAGE_WEIGHTS.values()), **MIX_LIMITS))
+    return drawn.withColumn("posteriors", F.map_from_arrays(F.lit(list(LANGUAGE_WEIGHTS)), "posteriors"))
