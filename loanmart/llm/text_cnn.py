@@ -52,20 +52,23 @@ class TextCnn:
     def probabilities(self, texts: Runs) -> np.ndarray:
         """Give each text's probability of label 1; a text without words excites no filter."""
         _, responses, starts = self._respond(texts)
-        return self._predict(np.maximum.reduceat(responses, starts, axis=1), texts)[1]
+        return self._predict(np.maximum.reduceat(responses, starts, axis=1))[1]
 
     def _respond(self, texts: Runs) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Lay the texts out with blank words between them, and run every filter along the line."""
         gap = max(WIDTHS) - 1
-        starts = texts.bounds[:-1] + gap * np.arange(len(texts))
+        bounds = texts.bounds + gap * np.arange(len(texts) + 1)
         embedded = sum(self.table.take(rows, axis=0) for rows in texts.values.T)
         gaps = np.repeat(np.append(texts.bounds[1:], texts.bounds[-1]), gap)
         line = np.insert(embedded, gaps, 0, axis=0)
         windows = np.hstack([line[step : len(line) - gap + step] for step in range(gap + 1)])
-        return windows, self.filters @ windows.T, starts
+        responses = self.filters @ windows.T
+        # A window that starts on a blank would see the next text.
+        responses[:, bounds[1:, None] - 1 - np.arange(gap)] = -np.inf
+        return windows, responses, bounds[:-1]
 
-    def _predict(self, peaks: np.ndarray, texts: Runs) -> tuple[np.ndarray, np.ndarray]:
-        pooled = np.maximum(peaks.T + self.filter_bias, 0) * (texts.sizes > 0)[:, None]
+    def _predict(self, peaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        pooled = np.maximum(peaks.T + self.filter_bias, 0)
         logits = (pooled * self.output).sum(axis=1, dtype=np.float64) + self.output_bias
         return pooled, np.exp(-np.logaddexp(0, -logits))
 
@@ -74,7 +77,7 @@ class TextCnn:
         windows, responses, starts = self._respond(texts)
         best = np.stack([part.argmax(axis=1) for part in np.split(responses, starts[1:], axis=1)])
         places = best + starts[:, None]
-        pooled, predicted = self._predict(np.take_along_axis(responses, places.T, axis=1), texts)
+        pooled, predicted = self._predict(np.take_along_axis(responses, places.T, axis=1))
         errors = predicted - labels
         at_peaks = errors[:, None] * self.output * (pooled > 0)
         dense = {
