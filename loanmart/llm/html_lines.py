@@ -33,6 +33,7 @@ _FURNITURE_WORDS = frozenset(
     "toolbar topbar widget".split()
 )
 _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
+_SELF_CLOSING = re.compile(r"""(?:^|[\s"'])/>$""")
 _HIDDEN = re.compile(r"""\shidden\b(?=[^"']*(?:=|$))|display\s*:\s*none""", re.IGNORECASE)
 
 
@@ -126,7 +127,7 @@ def _parse(page: str) -> tuple[str, list[Line], list[_Element]]:
                 close("p")
             if slash or tag in ("a", "li", "td") and stack[-1].tag == tag:
                 close(tag)
-            if not slash and tag not in _VOID and not attributes.endswith("/>"):
+            if not slash and tag not in _VOID and not _SELF_CLOSING.search(attributes):
                 stack.append(_element(tag, attributes, len(lines), stack[-1], opened["article"] > 0))
                 opened[tag] += 1
         if text and not stack[-1].is_silent:
