@@ -27,6 +27,7 @@ _BOUNDARY, _UNKNOWN, _FIRST_WORD = 1, 2, 3
 _ID_BITS = 21
 _TOKENS_PER_BLOCK = 1 << 19
 _GRAMS_PER_SHARD = 1 << 20
+_OWN_OCCURRENCE = np.float32([0, 1])
 
 
 @dataclass(frozen=True)
@@ -55,6 +56,7 @@ def cross_entropy_difference(
     """Give each row its `doc_id`, `n_tokens`, `target_loss`, `background_loss` and `score`.
 
     One model counts the whole `text` of every `target` row, and the other that of every document.
+    The second leaves out the occurrence that it is scoring, or every rare n-gram would predict itself.
     Tokens are the stretches between ASCII white space with A to Z lowered, and one end mark. Losses
     are bits per token, and `score` is the first less the second: the lower, the more like the target.
 
@@ -197,6 +199,7 @@ def _losses(
     tokens: Runs, counts: np.ndarray, sizes: np.ndarray, alphabet: int, weight: float
 ) -> np.ndarray:
     """Give each text's mean loss under both models; `sizes` has their tokens and their texts."""
+    counts, sizes = counts - _OWN_OCCURRENCE, sizes - _OWN_OCCURRENCE
     chances = (counts[0] + 1.0) / (sizes[0] + alphabet)
     for shorter, longer in zip(counts, counts[1:], strict=False):
         # An n-gram's context is the shorter one that ends a token earlier, or the start of a text.
