@@ -1,8 +1,7 @@
 """An exact Jaccard self-join of documents on word shingles, and its connected components.
 
 1. Documents with equal shingle sets collapse into one class.
-2. Shingles are counted over the corpus. Two similar sets must share one of their rarest shingles
-   (the prefix filter), so each class joins a few blocks, named after the first holders of those.
+2. Each class joins the few blocks that its rarest shingles name, where it meets all its partners.
 3. Large blocks are cut into tiles of bounded size. A task joins a tile with a count-vector R-tree
    and returns a spanning forest and link counts, never the pairs.
 4. The forests are merged into components, which go back to the documents.
@@ -10,7 +9,6 @@
 Shingles are compared by 64-bit hashes, and whole sets by 128-bit digests.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,17 +16,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanmart.llm import words
-from loanmart.llm.batches import gathered, map_slices, pack, slices, unpack, with_computed
+from loanmart.llm.batches import slices
 from loanmart.llm.columns import broadcast_if_few, salts_of, unused_name, with_looked_up
 from loanmart.llm.count_tree import CountTree, overlaps
+from loanmart.llm.shingles import prefix_blocks, shingle_sets, with_set_digests
 from loanmart.llm.words import Runs
 from loanmart.operators.linkage import component_roots
 from loanmart.sources.scratch import materialize
 
 _NO_ID = 2**63 - 1
-_POSTINGS_PER_MESSAGE = 1 << 20
-_POSTINGS_PER_SHARD = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -84,20 +80,6 @@ def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings(
     return single.drop(name)
 
 
-def shingle_sets(texts: pa.Array, width: int) -> Runs:
-    """Give the distinct shingle hashes of each text."""
-    found = words.spaced_words(texts)
-    short = np.flatnonzero((found.sizes > 0) & (found.sizes < width))
-    padding = np.repeat(found.bounds[short + 1], width - found.sizes[short])
-    sizes = np.where(found.sizes > 0, np.maximum(found.sizes, width), 0)
-    hashes, _ = words.window_hashes(Runs.of_sizes(np.insert(found.values, padding, 0), sizes), width)
-    shingles = Runs.of_sizes(words.scramble(hashes), np.maximum(sizes - width + 1, 0))
-    for of_text in np.split(shingles.values, shingles.bounds[1:-1]):
-        of_text.sort()
-    distinct = words.run_bounds(shingles.owners, shingles.values)[:-1]
-    return Runs(shingles.values[distinct], np.searchsorted(distinct, shingles.bounds))
-
-
 def _row_label() -> Column:
     """Tell rows apart even if ids are null or repeated, while sorting like the ids."""
     return F.struct(
@@ -108,9 +90,9 @@ def _row_label() -> Column:
 
 def _components(docs: DataFrame, settings: JoinSettings, count_links: bool) -> DataFrame:
     texts = docs.select(_row_label().alias("row"), "text")
-    rows = materialize(_with_set_digests(texts, settings.width).drop("text"), "sets")
-    digest = F.struct("holder", "digest")
-    classes = rows.where("n_shingles > 0").groupBy("holder", "digest", "n_shingles")
+    rows = materialize(with_set_digests(texts, settings.width).drop("text"), "sets")
+    digest = F.struct("set_hash", "set_check")
+    classes = rows.where("n_shingles > 0").groupBy("set_hash", "set_check", "n_shingles")
     classes = classes.agg(F.min("row").alias("row"), F.count("*").alias("copies"), salts_of("row"))
     classes = materialize(classes, "classes")
 
@@ -128,99 +110,21 @@ def _components(docs: DataFrame, settings: JoinSettings, count_links: bool) -> D
     )
 
 
-def _with_set_digests(texts: DataFrame, width: int) -> DataFrame:
-    """Add each set's size and two 64-bit digests; the first, `holder`, stands for it in postings."""
-
-    def describe(part: pa.Array) -> dict:
-        sets = shingle_sets(part, width)
-        return {
-            "n_shingles": sets.sizes,
-            "holder": _holders(sets),
-            "digest": sets.totals(words.scramble(sets.values)).view(np.int64),
-        }
-
-    return with_computed(texts, F.col("text"), describe, "n_shingles long, holder long, digest long")
-
-
-def _holders(sets: Runs) -> np.ndarray:
-    return sets.totals(sets.values).view(np.int64)
-
-
 def _block_members(texts: DataFrame, classes: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Give a row with the text for each class and each block that its prefix reaches.
-
-    Shingles are ordered by their number of holders and then by their first holder. One belongs to a
-    set's prefix if it and all later ones are enough for a link.
-    """
-    shared = _shared_shingles(texts, classes, settings.width)
-    from_commonest = Window.partitionBy("holder").orderBy(F.desc("holders"), F.desc("block"))
-    # A holder has no more rows than shingles, so its window is bounded by one document.
+    """Give a row with the text for each class and each of its blocks, and its `earlier` blocks."""
+    total = classes.agg(F.sum(F.col("n_shingles") * F.col("copies"))).first()[0] or 0
     reach = (
-        shared.repartition("holder")
-        .groupBy("holder", "holders", "block")
-        .agg(F.sum("shingles").alias("shingles"))
-        .withColumn("with_later", F.sum("shingles").over(from_commonest))
-        .join(classes.drop("salts"), "holder")
-        .where(100 * F.col("with_later") >= settings.percent * F.col("n_shingles"))
-        .groupBy("holder", "row", "copies", "n_shingles")
-        .agg(F.array_sort(F.collect_set("block")).alias("blocks"))
+        prefix_blocks(texts, settings.width, settings.percent, total)
+        .select("set_hash", F.explode("blocks").alias("block"))
+        .groupBy("set_hash")
+        .agg(F.sort_array(F.collect_set("block")).alias("blocks"))
+        .join(classes, "set_hash")
     )
-    reach = materialize(reach.drop("holder"), "reach")
-    fetched = materialize(texts.join(broadcast_if_few(reach), "row").dropDuplicates(["row"]), "texts")
-    members = fetched.select("*", F.posexplode("blocks").alias("place", "block"))
-    return members.withColumn("earlier", F.slice("blocks", 1, F.col("place"))).drop("blocks", "place")
-
-
-def _shared_shingles(texts: DataFrame, classes: DataFrame, width: int) -> DataFrame:
-    """Count each holder's shingles that others hold too, by number of `holders` and first holder.
-
-    Postings travel packed, to shards whose number grows with the corpus. A shingle is known there by
-    32 more bits of its hash; a collision only adds candidates.
-    """
-    total = classes.agg(F.sum(F.col("n_shingles") * F.col("copies"))).first()[0] or 0
-    shards = np.uint64(total // _POSTINGS_PER_SHARD + 1)
-
-    def post(parts: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        found = (shingle_sets(part["text"], width) for part in parts)
-        for held in gathered(found, lambda sets: len(sets.values), _POSTINGS_PER_MESSAGE):
-            yield _postings(Runs.joined(held), shards)
-
-    fields = "shard long, holders binary, counts binary, keys binary"
-    by_shard = map_slices(texts.select("text"), post, fields).groupBy("shard")
-    return by_shard.applyInArrow(_count_shard, "holder long, holders long, block long, shingles long")
-
-
-def _postings(sets: Runs, shards: np.uint64) -> dict:
-    """Give each shard its keys, with the holders and how many keys in a row each of them has."""
-    holders, distinct = np.unique(_holders(sets), return_index=True)
-    sets = sets.take(distinct)
-    shard = ((sets.values >> np.uint64(32)) % shards).astype(np.min_scalar_type(shards))
-    order = np.argsort(shard, kind="stable")
-    shard, owners = shard[order], sets.owners[order]
-    runs = words.run_bounds(shard, owners)
-    messages = words.run_bounds(shard[runs[:-1]])
-    return {
-        "shard": shard[runs[messages[:-1]]].astype(np.int64),
-        "holders": pack(holders[owners[runs[:-1]]], messages),
-        "counts": pack(np.diff(runs).astype(np.int32), messages),
-        "keys": pack(sets.values[order].astype(np.uint32), runs[messages]),
-    }
-
-
-def _count_shard(messages: pa.Table) -> pa.Table:
-    names, holder = np.unique(unpack(messages["holders"], np.int64)[0], return_inverse=True)
-    holder = np.repeat(holder, unpack(messages["counts"], np.int32)[0])
-    postings = np.sort(unpack(messages["keys"], np.uint32)[0].astype(np.int64) << 31 | holder)
-    postings = postings[words.run_bounds(postings)[:-1]]
-    lists = Runs(postings & (2**31 - 1), words.run_bounds(postings >> 31))
-    lists = lists.take(np.flatnonzero(lists.sizes > 1))
-    shared = {
-        "holder": names[lists.values],
-        "holders": np.repeat(lists.sizes, lists.sizes),
-        "block": np.repeat(names[lists.values[lists.bounds[:-1]]], lists.sizes),
-    }
-    counted = pa.table(shared).group_by(list(shared), use_threads=False).aggregate([([], "count_all")])
-    return counted.rename_columns({"count_all": "shingles"})
+    reach = materialize(reach.select("row", "copies", "n_shingles", "blocks"), "reach")
+    fetched = texts.join(broadcast_if_few(reach.select("row")), "row", "semi")
+    fetched = fetched.dropDuplicates(["row"]).join(reach, "row")
+    members = materialize(fetched, "texts").select("*", F.posexplode("blocks").alias("at", "block"))
+    return members.withColumn("earlier", F.slice("blocks", 1, F.col("at"))).drop("blocks", "at")
 
 
 def _forests(members: DataFrame, settings: JoinSettings, count_links: bool) -> DataFrame:

@@ -5,9 +5,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from loanmart.llm import jaccard_join
 from loanmart.llm.count_tree import CountTree
-from loanmart.llm.jaccard_join import JoinSettings, drop_near_duplicates, shingle_sets, similar_components
+from loanmart.llm.jaccard_join import JoinSettings, drop_near_duplicates, similar_components
+from loanmart.llm.shingles import shingle_sets
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, split_words, table, with_clashing
 
@@ -54,7 +54,7 @@ def texts():
 
 @pytest.mark.parametrize("settings", [SMALL_CELLS, JoinSettings(width=2, percent=55)])
 def test_components_and_link_counts_equal_brute_force(spark, texts, settings, monkeypatch):
-    monkeypatch.setattr(jaccard_join, "_POSTINGS_PER_SHARD", 10_000)
+    monkeypatch.setattr("loanmart.llm.shingles._SHINGLES_PER_SHARD", 10_000)
     docs = with_clashing(documents(spark, texts), "row", "root", "n_shingles", "holder")
     assert_same_rows(similar_components(docs, settings).collect(), brute_force(texts, settings))
 
