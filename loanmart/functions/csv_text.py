@@ -3,14 +3,13 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from loanmart.functions.parsing import to_date
+from loanmart.functions.parsing import NUMBER, to_date
 
 # Possessive quantifiers keep fields of any length from overflowing the matcher's stack.
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
 _FIELD = rf"({_QUOTED}|[^,]*+),"
 
 _WHOLE_NUMBER = r"\A[+-]?\d++\z"
-_NUMBER = r"\A\s*+([+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?|(?i:nan))\s*+\z"
 _FULL_DATE_FOLLOWED_BY = r"\A\s*+\d{4}-\d\d?-\d\d?%s\s*+\z"
 _DATE = _FULL_DATE_FOLLOWED_BY % ""
 _TIMESTAMP = _FULL_DATE_FOLLOWED_BY % r"[ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d"
@@ -41,7 +40,7 @@ def fitting_types(text: Column) -> Column:
     real_date = to_date(text).isNotNull()
     return (
         F.when(text.rlike(_WHOLE_NUMBER), whole_number_types)
-        .when(text.rlike(_NUMBER), bits("double"))
+        .when(text.rlike(NUMBER), bits("double"))
         .when(text.rlike(_DATE) & real_date, bits("date", "timestamp"))
         .when(text.rlike(_TIMESTAMP) & real_date, bits("timestamp"))
         .otherwise(0)

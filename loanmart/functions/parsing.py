@@ -7,10 +7,24 @@ from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, DoubleType, FloatType, IntegerType, StringType
+from pyspark.sql.types import (
+    DataType,
+    DateType,
+    DoubleType,
+    FloatType,
+    IntegerType,
+    IntegralType,
+    NumericType,
+    StringType,
+)
 
 from loanmart.definitions import DAY_ARGUMENT
 
+# A number's sign, whole digits, fraction and exponent. Spark's cast alone would also take a signed
+# NaN and control characters around the digits.
+NUMBER = r"\A\s*+(?:([+-]?)(?=\.?\d)(\d*+)\.?(\d*+)(?:[eE]([+-]?\d++))?|(?i:nan))\s*+\z"
+_LONGEST_INT = 20
+
 # Spark's cast alone would also take signed years, years of five digits or more and the year 0.
 _DATE_FOLLOWED_BY = r"(?s)\A\s*(?!0000)\d{4}(-\d\d?(-\d\d?([ T]%s)?)?)?\s*\z"
 _DATE_AND_ANYTHING = _DATE_FOLLOWED_BY % ".*"
@@ -25,9 +39,22 @@ def to_text(text: Column) -> Column:
     return F.nullif(text, F.lit(""))
 
 
-def to_int(text: Column) -> Column:
-    """Read a number and drop its fraction, since exporters often write 6 as `6.0`."""
-    return text.try_cast("double").try_cast("int")
+def to_number(text: Column, data_type: DataType) -> Column:
+    """Read a `NUMBER` as a float, double or decimal."""
+    return F.when(_has_digit_ends(text) | text.rlike(NUMBER), text.try_cast(data_type))
+
+
+def to_int(text: Column, data_type: DataType = IntegerType()) -> Column:
+    """Read a `NUMBER` and drop its fraction, since exporters often write 6 as `6.0`.
+
+    The point is moved in the text itself. A double would round 5.99999999999999999 up to 6.
+    """
+    sign, whole, fraction, power = (F.regexp_extract(text, NUMBER, part) for part in range(1, 5))
+    point = F.length(whole) + F.coalesce(power.try_cast("double"), F.lit(0))
+    kept = F.least(F.greatest(point, F.lit(0)), F.length(text) + _LONGEST_INT).cast("int")
+    exact = F.concat(sign, F.lit("0"), F.rpad(F.concat(whole, fraction), kept, "0"))
+    plain = F.when(_has_digit_ends(text), text.try_cast(data_type))
+    return F.coalesce(plain, F.when(F.concat(whole, fraction) != "", exact.try_cast(data_type)))
 
 
 def to_date(text: Column) -> Column:
@@ -61,7 +88,9 @@ def to_day_argument(text: Column) -> Column:
 
 def parse_as(text: Column, data_type: DataType) -> Column:
     """Read text as `data_type`."""
-    readers = {StringType(): to_text, IntegerType(): to_int, DateType(): to_date}
+    if isinstance(data_type, NumericType):
+        return (to_int if isinstance(data_type, IntegralType) else to_number)(text, data_type)
+    readers = {StringType(): to_text, DateType(): to_date}
     return readers[data_type](text) if data_type in readers else text.try_cast(data_type)
 
 
@@ -71,12 +100,18 @@ def lacks_value(value: Column, data_type: DataType) -> Column:
     return F.isnull(F.nanvl(value, F.lit(None)) if can_be_nan else value)
 
 
+def _has_digit_ends(text: Column) -> Column:
+    """Pass nearly all values without a pattern; the cast itself checks what lies between."""
+    return F.ascii(text).between(48, 57) & F.ascii(text.substr(-1, 1)).between(48, 57)
+
+
 def _date_matching(text: Column, pattern: str) -> Column:
     # Nearly all values are plain yyyy-mm-dd, which these byte checks pass without the pattern.
     plain = (
         (F.octet_length(text) == 10)
         & (text.substr(5, 1) == "-")
         & (text.substr(8, 1) == "-")
-        & ~(text.startswith("0000") | text.endswith("T"))
+        & ~text.startswith("0000")
+        & F.ascii(text.substr(10, 1)).between(48, 57)
     )
     return F.when(plain | text.rlike(pattern), text.try_cast("date"))

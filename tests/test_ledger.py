@@ -28,6 +28,22 @@ def test_whole_numbers_drop_fractions_and_never_overflow(spark):
     assert read_each(spark, enforce_schema, "tenure", list(expected)) == expected
 
 
+@pytest.mark.usefixtures("either_ansi_mode")
+def test_fractions_are_cut_exactly(spark):
+    expected = {"5.99999999999999999": 5, "2147483647.9999999999": 2**31 - 1, "-.9": 0, "6.": 6}
+    expected |= {"-2147483648.9": -(2**31), "59999999999999999999e-19": 5, "0.0061E+3": 6}
+    expected |= {"0e999999999999": 0, "1e-999999999999": 0, "0" * 50 + "7": 7}
+    expected |= dict.fromkeys(["2147483648", "1e999999999999", ".", "e1", "1e", "1 2", "٦"])
+    assert read_each(spark, enforce_schema, "tenure", list(expected)) == expected
+
+
+@pytest.mark.usefixtures("either_ansi_mode")
+@pytest.mark.parametrize("name", ["tenure", "due_amt", "snapshot_date"])
+def test_control_characters_and_a_signed_nan_are_unreadable(spark, name):
+    texts = ["\x016", "6\x00", "6\x7f", "-NaN", "+NaN", "2023-03-1\x00"]
+    assert read_each(spark, enforce_schema, name, texts) == dict.fromkeys(texts)
+
+
 @pytest.mark.usefixtures("either_ansi_mode")
 def test_amounts_are_floats_that_keep_nan(spark):
     expected = {" 12.5 ": 12.5, "1.25e+03": 1250.0, "16777217": 16777216.0}
