@@ -14,7 +14,7 @@ from loanmart.sources.scratch import materialize
 from loanmart.sources.small_tables import collect_small, small_table
 
 MAX_SEGMENTS = 5
-_SEED_TRIALS = 16
+SEED_TRIALS = 16
 
 log = logging.getLogger(__name__)
 
@@ -35,11 +35,14 @@ def arrears_profiles(silver: DataFrame, months: int = LABEL_MOB) -> DataFrame:
     return early.groupBy("loan_id").agg(F.concat(*digits).alias("profile")).dropna()
 
 
-def repayment_segments(silver: DataFrame) -> Segmentation:
+def repayment_segments(silver: DataFrame, seed_trials: int | None = SEED_TRIALS) -> Segmentation:
     """Cluster the loans' profiles by k-means.
 
     Six months of four stages allow only 4,096 profiles. Clustering those, weighted by their numbers
     of loans, equals clustering all loans, and gives a lookup table small enough to broadcast.
+
+    Each new centre is tried at the `seed_trials` profiles that are worst served so far, or at all of
+    them if it is None. More trials can find a tighter grouping; every loan is assigned either way.
     """
     spark = silver.sparkSession
     loans = materialize(arrears_profiles(silver), "profiles")
@@ -47,7 +50,7 @@ def repayment_segments(silver: DataFrame) -> Segmentation:
     points = np.array([list(profile) for profile in counts], float).reshape(-1, LABEL_MOB)
     weights = np.array(list(counts.values()), float)
 
-    assignment = cluster(points, weights)
+    assignment = cluster(points, weights, seed_trials)
     means = _means(points, weights, assignment)
     distances = _distances(points, weights, assignment)
     sizes = np.bincount(assignment, weights).astype(int)
@@ -66,7 +69,9 @@ def repayment_segments(silver: DataFrame) -> Segmentation:
     )
 
 
-def cluster(points: np.ndarray, weights: np.ndarray) -> np.ndarray:
+def cluster(
+    points: np.ndarray, weights: np.ndarray, seed_trials: int | None = SEED_TRIALS
+) -> np.ndarray:
     """Assign weighted points to at most `MAX_SEGMENTS` segments, without randomness.
 
     It starts from the grouping by the last month's stage, and each step can only improve on that.
@@ -78,7 +83,7 @@ def cluster(points: np.ndarray, weights: np.ndarray) -> np.ndarray:
     best = np.unique(points[:, -1], return_inverse=True)[1]
     while costs(best).any() and best.max() + 1 < MAX_SEGMENTS:
         means = _means(points, weights, best)
-        seeds = np.argsort(-costs(best), kind="stable")[:_SEED_TRIALS]
+        seeds = np.argsort(-costs(best), kind="stable")[:seed_trials]
         trials = [_settle(points, weights, np.vstack([means, points[seed]])) for seed in seeds]
         best = min(trials, key=lambda trial: costs(trial).sum())
     return best
