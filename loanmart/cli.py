@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DataType
 
 from loanmart.definitions import (
     BAD_DPD,
@@ -18,17 +19,22 @@ from loanmart.definitions import (
     parse_day,
 )
 from loanmart.operators.curves import bad_rate_curve
+from loanmart.operators.deliveries import as_one_ledger
 from loanmart.plans.audit import differing_snapshots, inspect_label_store, stale_snapshots
 from loanmart.plans.backfill import backfill, catch_up, daily_backfill, resume_backfill
-from loanmart.plans.corrections import ChangeLog, refresh_corrected_days
+from loanmart.plans.compaction import compact_store
+from loanmart.plans.corrections import refresh_corrected_days
 from loanmart.plans.ingest import ingest_csv_files, ingest_day, validate_ledger
+from loanmart.plans.repair import repair_snapshots
 from loanmart.plans.reporting import publish_reports
 from loanmart.plans.stages import Mart, build_silver, publish_labels
 from loanmart.queries.catalog import QUERIES
 from loanmart.schema import CHANGES
-from loanmart.session import session_builder
+from loanmart.session import is_local, session_builder
+from loanmart.sources.change_log import ChangeLog
+from loanmart.sources.folders import Folder
 from loanmart.sources.ledger_csv import read_csv_lines, read_ledger_csv, stream_ledger_csv
-from loanmart.streaming.closing import MonthClose
+from loanmart.streaming.closing import MonthClose, Support
 from loanmart.streaming.landing import LabelPublisher, LedgerLanding
 from loanmart.streaming.monitors import ChangeMonitor, LabelOutcomes, LiveBadRateCurve, WatchList
 from loanmart.streaming.upsert import SilverUpsert
@@ -38,16 +44,24 @@ Arguments = argparse.Namespace
 _SHOWN_ROWS = 100
 
 _LEDGER_STREAMS = {
-    "landing": lambda spark, args: LedgerLanding(spark, args.root),
-    "labels": lambda spark, args: LabelPublisher(spark, args.root, _definition(args)),
-    "curve": lambda spark, args: LiveBadRateCurve(spark, args.root, _months(args)),
-    "watch-list": lambda spark, args: WatchList(spark, args.root),
-    "outcomes": lambda spark, args: LabelOutcomes(spark, args.root),
-    "close": lambda spark, args: MonthClose(spark, args.root, definition=_definition(args)),
+    "landing": lambda spark, args: LedgerLanding(spark, args.root, _types(args)),
+    "labels": lambda spark, args: LabelPublisher(spark, args.root, _definition(args), _types(args)),
+    "curve": lambda spark, args: LiveBadRateCurve(spark, args.root, _months(args), _types(args)),
+    "watch-list": lambda spark, args: WatchList(spark, args.root, _types(args)),
+    "outcomes": lambda spark, args: LabelOutcomes(spark, args.root, _types(args)),
+    "close": lambda spark, args: MonthClose(
+        spark,
+        args.root,
+        definition=_definition(args),
+        support=Support(args.min_rows, as_of=args.as_of),
+        types=_types(args),
+    ),
 }
 _CHANGE_STREAMS = {
     "change-monitor": lambda spark, args: ChangeMonitor(spark, args.root),
-    "upsert": lambda spark, args: SilverUpsert(_mart(spark, args), args.root),
+    "upsert": lambda spark, args: SilverUpsert(
+        _mart(spark, args), args.root, _change_log(spark, args)
+    ),
 }
 
 
@@ -58,6 +72,13 @@ def _day(text: str) -> date:
         raise argparse.ArgumentTypeError(f"{text!r} is not a real day as YYYY-MM-DD") from None
 
 
+def _declaration(text: str) -> tuple[str, str]:
+    name, _, kind = text.rpartition("=")
+    if not name or not kind:
+        raise argparse.ArgumentTypeError(f"{text!r} is not COLUMN=TYPE")
+    return name, kind
+
+
 _DAY = {"type": _day, "metavar": "YYYY-MM-DD"}
 _OPTIONS = {
     "--source": {"required": True, "help": "the ledger's CSV file or folder, with a header"},
@@ -74,7 +95,17 @@ _OPTIONS = {
     "--cutoff": _DAY | {"default": COHORT_CUTOFF, "help": "take loans that started before it"},
     "--dpd": {"type": int, "default": BAD_DPD, "help": "days past due (default: %(default)s)"},
     "--mob": {"type": int, "default": LABEL_MOB, "help": "months on book (default: %(default)s)"},
-    "--resume": {"action": "store_true", "help": "leave finished snapshots alone"},
+    "--type": {
+        "type": _declaration,
+        "action": "append",
+        "default": [],
+        "metavar": "COLUMN=TYPE",
+        "help": "declare a column's type, such as 'due_amt=decimal(18,2)'; a mart remembers it",
+    },
+    "--mixed-headers": {"action": "store_true", "help": "the source's files differ in their columns"},
+    "--resume": {"action": "store_true", "help": "finish a run that stopped"},
+    "--as-of": _DAY | {"default": date.max, "help": "close no month on the strength of later days"},
+    "--min-rows": {"type": int, "default": Support.min_rows, "help": "rows that prove a day has come"},
     "--checksums": {"action": "store_true", "help": "compare the rows, not just their number"},
     "--changes": {"required": True, "help": "a Parquet table of new changes"},
     "--output": {"help": "write Parquet to this new folder instead of printing the first rows"},
@@ -86,6 +117,7 @@ _OPTIONS = {
     "job": {"choices": [*_LEDGER_STREAMS, *_CHANGE_STREAMS]},
 }
 _SOURCE = ("--source", "--multi-line")
+_BACKFILL = (*_SOURCE, "--mixed-headers", "--type")
 _STORES = ("--mart", "--bronze", "--silver", "--gold")
 _RANGE = ("--start", "--end")
 _LABEL = ("--dpd", "--mob")
@@ -109,46 +141,50 @@ def _parser() -> argparse.ArgumentParser:
         for option in options:
             subparser.add_argument(option, **_OPTIONS[option])
 
-    command("backfill", _backfill, *_SOURCE, *_STORES, *_RANGE, *_LABEL, "--resume")
-    command("daily-backfill", _daily_backfill, *_SOURCE, *_STORES, *_RANGE, *_LABEL)
-    command("catch-up", _catch_up, "--run-date", *_SOURCE, *_STORES, "--start", *_LABEL)
+    command("backfill", _backfill, *_BACKFILL, *_STORES, *_RANGE, *_LABEL, "--resume")
+    command("daily-backfill", _daily_backfill, *_BACKFILL, *_STORES, *_RANGE, *_LABEL)
+    command("catch-up", _catch_up, "--run-date", *_BACKFILL, *_STORES, "--start", *_LABEL)
     command("ingest", _ingest, "--snapshotdate", *_SOURCE, *_STORES)
     command("deliveries", _deliveries, "--inbox", "--root")
     command("validate", _validate, *_SOURCE, "--root")
-    command("silver", _silver, *_STORES, "--day", *_RANGE)
+    command("silver", _silver, *_STORES, "--day", *_RANGE, "--type")
     command("labels", _labels, *_STORES, "--day", *_RANGE, *_LABEL)
-    command("refresh", _refresh, "--changes", *_STORES, *_LABEL)
+    command("refresh", _refresh, "--changes", *_STORES, *_LABEL, "--type")
+    command("repair", _repair, *_STORES, *_LABEL, "--type")
+    command("compact", _compact, "--root", *_STORES)
     command("audit", _audit, *_STORES, *_LABEL, "--checksums", "--output")
     command("inspect", _inspect, *_STORES, "--output")
     command("curve", _curve, *_STORES, "--dpd", "--cutoff", "--output")
     command("reports", _reports, *_STORES, *_RANGE)
     command("query", _query, "query", "--tables", "--output")
-    stream_options = ("job", "--inbox", "--root", "--every", "--multi-line")
+    stream_options = ("job", "--inbox", "--root", "--every", "--type", "--as-of", "--min-rows")
     command("stream", _stream, *stream_options, *_STORES, *_RANGE, *_LABEL)
-    command("rerun", _rerun, "--root", *_LABEL)
+    command("rerun", _rerun, "--root", *_LABEL, "--type")
     return parser
 
 
 def _backfill(spark: SparkSession, args: Arguments) -> None:
     """Build bronze, silver and gold for every month start of a range."""
     job = resume_backfill if args.resume else backfill
-    job(_ledger(spark, args), _mart(spark, args), args.start, args.end, _definition(args))
+    job(_ledger(spark, args), _mart(spark, args), args.start, args.end, *_policy(spark, args))
 
 
 def _daily_backfill(spark: SparkSession, args: Arguments) -> None:
     """Build bronze, silver and gold for every day of a range that has rows."""
     ledger, mart = _ledger(spark, args), _mart(spark, args)
-    daily_backfill(ledger, mart, args.start, args.end, _definition(args))
+    daily_backfill(ledger, mart, args.start, args.end, *_policy(spark, args))
 
 
 def _catch_up(spark: SparkSession, args: Arguments) -> None:
     """Add the month starts up to the run date that the stores lack."""
-    catch_up(_ledger(spark, args), _mart(spark, args), args.run_date, args.start, _definition(args))
+    ledger, mart = _ledger(spark, args), _mart(spark, args)
+    catch_up(ledger, mart, args.run_date, args.start, *_policy(spark, args))
 
 
 def _ingest(spark: SparkSession, args: Arguments) -> None:
     """Add or refresh one day in bronze."""
-    ingest_day(args.source, _mart(spark, args).bronze, args.snapshotdate, multiLine=args.multi_line)
+    bronze, change_log = _mart(spark, args).bronze, _change_log(spark, args)
+    ingest_day(args.source, bronze, args.snapshotdate, change_log, multiLine=args.multi_line)
 
 
 def _deliveries(spark: SparkSession, args: Arguments) -> None:
@@ -158,13 +194,13 @@ def _deliveries(spark: SparkSession, args: Arguments) -> None:
 
 def _validate(spark: SparkSession, args: Arguments) -> None:
     """Quarantine the source's rows that have missing or unreadable values."""
-    validate_ledger(_ledger(spark, args), args.root)
+    validate_ledger(read_ledger_csv(spark, args.source, multiLine=args.multi_line), args.root)
 
 
 def _silver(spark: SparkSession, args: Arguments) -> None:
     """Rebuild silver from bronze."""
     mart = _mart(spark, args)
-    build_silver(mart.bronze, mart.silver, _days(args))
+    build_silver(mart.bronze, mart.silver, _days(args), _types(args), _change_log(spark, args))
 
 
 def _labels(spark: SparkSession, args: Arguments) -> None:
@@ -175,14 +211,30 @@ def _labels(spark: SparkSession, args: Arguments) -> None:
 
 def _refresh(spark: SparkSession, args: Arguments) -> None:
     """Apply corrections, log them in MART/changes and rebuild the days that they touch."""
-    changes, change_log = spark.read.parquet(args.changes), ChangeLog(spark, f"{args.mart}/changes")
-    refresh_corrected_days(changes, _mart(spark, args), change_log, _definition(args))
+    changes, change_log = spark.read.parquet(args.changes), _change_log(spark, args)
+    refresh_corrected_days(changes, _mart(spark, args), change_log, _definition(args), _types(args))
+
+
+def _repair(spark: SparkSession, args: Arguments) -> None:
+    """Rebuild the silver and gold snapshots that are absent or have fallen behind bronze."""
+    repair_snapshots(_mart(spark, args), *_policy(spark, args))
+
+
+def _compact(spark: SparkSession, args: Arguments) -> None:
+    """Copy the stores that streams have left under ROOT into finished snapshots of the mart."""
+    mart = _mart(spark, args)
+    for layer, streamed in Mart.under(spark, args.root).layers.items():
+        print(f"{layer}: {len(compact_store(streamed, mart.layers[layer]))} days compacted")
 
 
 def _audit(spark: SparkSession, args: Arguments) -> None:
     """Find the days where silver or gold has fallen behind bronze."""
-    check = differing_snapshots if args.checksums else stale_snapshots
-    _deliver(check(_mart(spark, args), _definition(args)).orderBy("snapshot_date"), args)
+    mart, definition = _mart(spark, args), _definition(args)
+    if args.checksums:
+        report = differing_snapshots(mart, definition, _change_log(spark, args))
+    else:
+        report = stale_snapshots(mart, definition)
+    _deliver(report.orderBy("snapshot_date"), args)
 
 
 def _inspect(spark: SparkSession, args: Arguments) -> None:
@@ -208,7 +260,7 @@ def _query(spark: SparkSession, args: Arguments) -> None:
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Process arriving ledger files (CSV) or change files (Parquet)."""
     if args.job in _LEDGER_STREAMS:
-        stream = stream_ledger_csv(spark, args.inbox, multiLine=args.multi_line)
+        stream = stream_ledger_csv(spark, args.inbox)
     else:
         stream = spark.readStream.schema(CHANGES).parquet(args.inbox)
     job = (_LEDGER_STREAMS | _CHANGE_STREAMS)[args.job](spark, args)
@@ -221,19 +273,40 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
 
 def _rerun(spark: SparkSession, args: Arguments) -> None:
     """Republish the months that `stream close` froze before some of their rows arrived."""
-    for month, labels in MonthClose(spark, args.root, definition=_definition(args)).rerun().items():
+    job = MonthClose(spark, args.root, definition=_definition(args), types=_types(args))
+    for month, labels in job.rerun().items():
         print(f"{month}: {labels} labels")
 
 
 def _ledger(spark: SparkSession, args: Arguments) -> DataFrame:
+    if args.mixed_headers:
+        landed = ingest_csv_files(read_csv_lines(spark, args.source), f"{args.mart}/deliveries")
+        return as_one_ledger(landed.accepted)
     return read_ledger_csv(spark, args.source, multiLine=args.multi_line)
 
 
 def _mart(spark: SparkSession, args: Arguments) -> Mart:
-    roots = (getattr(args, name) or f"{args.mart}/{name}" for name in ("bronze", "silver", "gold"))
+    roots = [getattr(args, name) or f"{args.mart}/{name}" for name in ("bronze", "silver", "gold")]
+    for root in roots:
+        is_relative = not root.startswith(("/", "file:"))
+        if is_relative and not is_local(spark) and Folder(spark, root).is_local_disk():
+            raise SystemExit(f"{root} is on this machine only; name a folder that all executors share")
     return Mart.at(spark, *roots)
 
 
+def _policy(spark: SparkSession, args: Arguments) -> tuple:
+    """Give what the jobs that build silver and gold take last: definition, types and change log."""
+    return _definition(args), _types(args), _change_log(spark, args)
+
+
+def _types(args: Arguments) -> dict[str, DataType]:
+    return {name: DataType.fromDDL(kind) for name, kind in args.type}
+
+
+def _change_log(spark: SparkSession, args: Arguments) -> ChangeLog:
+    return ChangeLog(spark, f"{args.mart}/changes")
+
+
 def _definition(args: Arguments) -> LabelDefinition:
     return LabelDefinition(args.dpd, args.mob)
 

@@ -37,6 +37,13 @@ def winning_changes(valid: DataFrame, *within: str) -> DataFrame:
     return valid.groupBy(keys).agg(last.alias("last")).select(*keys, "last.*")
 
 
+def newer_changes(winners: DataFrame, logged: DataFrame) -> DataFrame:
+    """Keep the winners that beat every logged change to their loan and day."""
+    key, rank = F.struct(*CHANGE_KEY), F.struct("posted_at", "change_id")
+    rivals = logged.select(key.alias("rival_key"), rank.alias("rival_rank"))
+    return winners.join(rivals, (key == F.col("rival_key")) & (rank <= F.col("rival_rank")), "anti")
+
+
 def supplied_rows(winners: DataFrame) -> DataFrame:
     """Give the ledger rows that winning changes put in place, each with its `change_id`."""
     upserts = winners.where(F.col("change_kind") != "delete")

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from loanmart.functions.csv_text import csv_fields, fitting_types, preferred_type
 from loanmart.functions.parsing import to_text
-from loanmart.schema import LEDGER_COLUMNS
+from loanmart.schema import LEDGER_COLUMNS, SILVER
+from loanmart.sources.small_tables import collect_small
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
@@ -84,6 +85,18 @@ def bind_records(lines: DataFrame, checked: DataFrame) -> DataFrame:
     )
 
 
+def as_one_ledger(records: DataFrame) -> DataFrame:
+    """Give each extra name in `bind_records` a column in ASCII lower case, null where files lack it.
+
+    The first of two equal names in a header counts, and names of silver's own columns are left out.
+    """
+    names = F.transform(F.col("extra.name"), _ascii_lower)
+    found = collect_small(records.select(F.explode(names)).distinct(), "extra columns")
+    extra = sorted({row[0] for row in found}.difference(SILVER.names))
+    values = [F.get("extra.value", F.array_position(names, name).cast("int") - 1) for name in extra]
+    return records.select(*LEDGER_COLUMNS, *values).toDF(*LEDGER_COLUMNS, *extra)
+
+
 def infer_column_types(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Infer the type of every column of every file from all of its values."""
     values = _records(lines, headers).select(

@@ -1,6 +1,6 @@
 """From source text to silver rows. Each step works row by row, so none shuffles and all stream."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, StringType
 
 from loanmart.functions import delinquency
+from loanmart.functions.csv_text import fitting_types, preferred_type
 from loanmart.functions.dates import is_one_of
 from loanmart.functions.parsing import may_read_as, parse_as, to_day, to_text
 from loanmart.schema import LEDGER_COLUMNS, LEDGER_TYPES, bind_ledger_columns, quoted
@@ -36,6 +37,25 @@ def empty_text_as_null(ledger: DataFrame) -> DataFrame:
     return ledger.withColumns({name: to_text(F.col(name)) for name in texts})
 
 
+def types_of(columns: Iterable[str], types: Mapping[str, DataType] | None) -> dict[str, DataType]:
+    """Give the columns that `types` or the ledger's layout names, in any case, their types."""
+    known = {name.lower(): kind for name, kind in [*LEDGER_TYPES.items(), *(types or {}).items()]}
+    return {name: known[name.lower()] for name in columns if name.lower() in known}
+
+
+def infer_types(rows: DataFrame, columns: Iterable[str]) -> dict[str, DataType]:
+    """Give each text column the narrowest type that fits all its values; others keep theirs.
+
+    Times carry no zone, so that they read back as they were written.
+    """
+    types = {name: rows.schema[name].dataType for name in columns}
+    texts = {name: F.col(quoted(name)) for name, kind in types.items() if kind == StringType()}
+    fits = [F.bit_and(F.when(text != "", fitting_types(text))) for text in texts.values()]
+    names = rows.agg(*map(preferred_type, fits)).first() if texts else ()
+    inferred = (DataType.fromDDL(name.replace("timestamp", "timestamp_ntz")) for name in names)
+    return types | dict(zip(texts, inferred, strict=True))
+
+
 def enforce_schema(ledger: DataFrame, types: Mapping[str, DataType] | None = None) -> DataFrame:
     """Give the ledger its declared types, with malformed values as null.
 
@@ -44,7 +64,7 @@ def enforce_schema(ledger: DataFrame, types: Mapping[str, DataType] | None = Non
     """
     ledger = bind_ledger_columns(ledger)
     typed = {}
-    for name, data_type in {**LEDGER_TYPES, **(types or {})}.items():
+    for name, data_type in types_of(ledger.columns, types).items():
         column = F.col(quoted(name))
         is_text = ledger.schema[name].dataType == StringType()
         typed[name] = parse_as(column, data_type) if is_text else column.try_cast(data_type)

@@ -3,14 +3,18 @@
 import logging
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructField
 
 from loanmart.definitions import STANDARD_LABEL, LabelDefinition
 from loanmart.operators.calendar import daily_row_counts, on_every_date
 from loanmart.operators.labels import PREVIEW_ROWS, preview, to_labels
 from loanmart.operators.ledger import to_silver
-from loanmart.plans.stages import Mart
+from loanmart.plans.column_types import stored_types
+from loanmart.plans.stages import Mart, with_logged_changes
+from loanmart.schema import SILVER, quoted
+from loanmart.sources.change_log import ChangeLog
 from loanmart.sources.snapshots import SnapshotStore
 
 log = logging.getLogger(__name__)
@@ -54,14 +58,17 @@ def stale_snapshots(mart: Mart, definition: LabelDefinition = STANDARD_LABEL) ->
     )
 
 
-def differing_snapshots(mart: Mart, definition: LabelDefinition = STANDARD_LABEL) -> DataFrame:
+def differing_snapshots(
+    mart: Mart, definition: LabelDefinition = STANDARD_LABEL, change_log: ChangeLog | None = None
+) -> DataFrame:
     """Tell for each bronze day whether silver and gold hold other rows than a rebuild would give.
 
     Unlike `stale_snapshots`, this also finds corrections that leave the row counts as they were.
     Each side is reduced to a checksum per day, so no rows are joined or shuffled.
     """
     days = mart.bronze.finished_days()
-    silver = to_silver(mart.bronze.read(days))
+    bronze = with_logged_changes(mart.bronze.read(days), mart.bronze, days, change_log)
+    silver = to_silver(bronze, stored_types(mart.silver))
     expected = {"silver": silver, "gold": to_labels(silver, definition)}
     terms = []
     for layer, rows in expected.items():
@@ -80,6 +87,38 @@ def differing_snapshots(mart: Mart, definition: LabelDefinition = STANDARD_LABEL
     return on_every_date(gaps, days).select("snapshot_date", *verdicts)
 
 
+def extra_values(silver: DataFrame) -> DataFrame:
+    """List each row's value in each column beyond silver's own, with that column's type."""
+
+    def entry(field: StructField) -> Column:
+        value, is_number = F.col(quoted(field.name)), isinstance(field.dataType, NumericType)
+        return F.struct(
+            F.lit(field.name).alias("column_name"),
+            F.lit(field.dataType.simpleString().removesuffix("_ntz")).alias("column_type"),
+            (value if is_number else F.lit(None)).cast("double").alias("number_value"),
+            (F.lit(None) if is_number else value).cast("string").alias("text_value"),
+        )
+
+    # The first entry only gives the list its type where there are no extra columns.
+    extra = [field for field in silver.schema if field.name not in SILVER.names]
+    entries = F.slice(F.array(*map(entry, [silver.schema["dpd"], *extra])), 2, len(extra))
+    return silver.select("loan_id", "snapshot_date", "dpd", F.inline(entries))
+
+
+def snapshot_sizes(mart: Mart) -> DataFrame:
+    """Count the rows, distinct loans and data files of every snapshot that holds rows."""
+    layers = []
+    for layer, store in mart.layers.items():
+        rows = store.read().select("snapshot_date", "loan_id", F.input_file_name().alias("file"))
+        sizes = rows.groupBy("snapshot_date").agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("loan_id").alias("loans"),
+            F.size(F.collect_set("file")).cast("bigint").alias("file_count"),
+        )
+        layers.append(sizes.select(F.lit(layer).alias("layer"), "*"))
+    return reduce(DataFrame.unionByName, layers)
+
+
 def inspect_label_store(gold: SnapshotStore, rows: int = PREVIEW_ROWS) -> DataFrame:
     """Log the label store's columns, and preview it with its total `row_count` on every row."""
     labels = gold.read()

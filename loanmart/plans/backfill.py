@@ -1,4 +1,8 @@
-"""Jobs that take a range of month starts from the ledger through all three stores."""
+"""Jobs that take a range of month starts from the ledger through all three stores.
+
+In all of them, `types` declares column types as in `settle_types`, and a `change_log` keeps its
+corrections in whatever is rebuilt.
+"""
 
 import logging
 from dataclasses import dataclass
@@ -16,7 +20,13 @@ from loanmart.definitions import (
     parse_day,
 )
 from loanmart.operators.ledger import with_day
+from loanmart.plans.column_types import Types, settle_types
+from loanmart.plans.repair import repair_snapshots
 from loanmart.plans.stages import Mart, StageReport, build_silver, land_bronze, publish_labels
+from loanmart.sources.change_log import ChangeLog
+from loanmart.sources.snapshots import SnapshotStore
+
+_SUPERSEDED = "_superseded.json"
 
 log = logging.getLogger(__name__)
 
@@ -35,13 +45,17 @@ def backfill(
     start: str | date = FIRST_MONTH,
     end: str | date = LAST_MONTH,
     definition: LabelDefinition = STANDARD_LABEL,
+    types: Types | None = None,
+    change_log: ChangeLog | None = None,
 ) -> RunReport:
     """Rebuild every month start of the range in all three stores, scanning the ledger once."""
     months = month_starts(start, end)
+    _supersede(mart.bronze, months)
+    types = settle_types(mart.silver, ledger, types)
     return _report(
         mart,
-        land_bronze(ledger, mart.bronze, months),
-        build_silver(mart.bronze, mart.silver, months),
+        land_bronze(ledger, mart.bronze, months, change_log),
+        build_silver(mart.bronze, mart.silver, months, types, change_log),
         publish_labels(mart.silver, mart.gold, months, definition),
     )
 
@@ -52,6 +66,8 @@ def daily_backfill(
     start: str | date = FIRST_MONTH,
     end: str | date = LAST_MONTH,
     definition: LabelDefinition = STANDARD_LABEL,
+    types: Types | None = None,
+    change_log: ChangeLog | None = None,
 ) -> RunReport:
     """Rebuild every day from `start` through `end` that the ledger or bronze has.
 
@@ -59,13 +75,15 @@ def daily_backfill(
     """
     start, end = parse_day(start), parse_day(end)
     in_range = F.col("snapshot_date").between(start.isoformat(), end.isoformat())
+    types = settle_types(mart.silver, ledger, types)
     landed = land_bronze(with_day(ledger).where(in_range), mart.bronze).rows_out
-    vanished = [day for day in mart.bronze.days() if start <= day <= end and day not in landed]
+    known = {*mart.bronze.days(), *(change_log.positions() if change_log else ())}
+    vanished = [day for day in known if start <= day <= end and day not in landed]
     counts = landed | land_bronze(ledger.where(F.lit(False)), mart.bronze, vanished).rows_out
     return _report(
         mart,
         StageReport("bronze", counts, counts),
-        build_silver(mart.bronze, mart.silver, list(counts)),
+        build_silver(mart.bronze, mart.silver, list(counts), types, change_log),
         publish_labels(mart.silver, mart.gold, list(counts), definition),
     )
 
@@ -76,15 +94,20 @@ def resume_backfill(
     start: str | date = FIRST_MONTH,
     end: str | date = LAST_MONTH,
     definition: LabelDefinition = STANDARD_LABEL,
+    types: Types | None = None,
+    change_log: ChangeLog | None = None,
 ) -> RunReport:
-    """Write only the range's absent and unfinished snapshots, leaving finished ones untouched."""
+    """Finish a stopped `backfill`, ending with the same stores as an unbroken one.
+
+    What that run finished stays untouched. What an earlier run left, and it had not yet replaced, is
+    rebuilt like the absent and unfinished snapshots.
+    """
     months = month_starts(start, end)
-    return _report(
-        mart,
-        land_bronze(ledger, mart.bronze, mart.bronze.lacking(months)),
-        build_silver(mart.bronze, mart.silver, mart.silver.lacking(months)),
-        publish_labels(mart.silver, mart.gold, mart.gold.lacking(months), definition),
-    )
+    types = settle_types(mart.silver, ledger, types)
+    superseded, versions = mart.bronze.folder.read_json(_SUPERSEDED, {}), mart.bronze.versions(months)
+    days = [day for day in months if day not in versions or versions[day] == superseded.get(str(day))]
+    landed = land_bronze(ledger, mart.bronze, days, change_log)
+    return _report(mart, landed, *repair_snapshots(mart, definition, types, change_log, months))
 
 
 def catch_up(
@@ -93,9 +116,27 @@ def catch_up(
     run_date: str | date,
     first: str | date = FIRST_MONTH,
     definition: LabelDefinition = STANDARD_LABEL,
+    types: Types | None = None,
+    change_log: ChangeLog | None = None,
 ) -> RunReport:
-    """Do the scheduled run: add the month starts up to `run_date` that the stores lack."""
-    return resume_backfill(ledger, mart, first, run_date, definition)
+    """Do the scheduled run: add the month starts up to `run_date` that the stores lack.
+
+    Finished snapshots are left alone, even stale ones; `repair_snapshots` mends those.
+    """
+    months = month_starts(first, run_date)
+    types = settle_types(mart.silver, ledger, types)
+    return _report(
+        mart,
+        land_bronze(ledger, mart.bronze, mart.bronze.lacking(months), change_log),
+        build_silver(mart.bronze, mart.silver, mart.silver.lacking(months), types, change_log),
+        publish_labels(mart.silver, mart.gold, mart.gold.lacking(months), definition),
+    )
+
+
+def _supersede(bronze: SnapshotStore, days: list[date]) -> None:
+    """Note which versions a run sets out to replace, in case it stops before it has."""
+    if versions := {str(day): version for day, version in bronze.versions(days).items()}:
+        bronze.folder.write_json(_SUPERSEDED, bronze.folder.read_json(_SUPERSEDED, {}) | versions)
 
 
 def _report(mart: Mart, *stages: StageReport) -> RunReport:

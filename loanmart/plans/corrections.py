@@ -1,116 +1,49 @@
-"""Jobs that merge the change feed into the stores, rewriting only the days that it touches."""
+"""Jobs that merge the change feed into the stores, rewriting only the days where it brings news.
 
-import logging
-from collections.abc import Callable, Sequence
+Each job finds its work by comparing the stores with the log, so it finishes when it is called again
+after a stop at any point.
+"""
+
+from collections.abc import Callable, Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType, StructType
 
 from loanmart.definitions import STANDARD_LABEL, LabelDefinition
-from loanmart.functions.dates import is_one_of
-from loanmart.functions.parsing import to_day
-from loanmart.operators.changes import (
-    apply_changes,
-    rejection_reason,
-    supplied_rows,
-    winning_changes,
-)
+from loanmart.operators.changes import apply_changes, supplied_rows
 from loanmart.operators.ledger import empty_text_as_null, with_day
-from loanmart.plans.stages import Mart, build_silver, publish_labels
-from loanmart.schema import CHANGES
-from loanmart.sources.folders import Folder
-from loanmart.sources.small_tables import small_table
+from loanmart.plans.column_types import Types
+from loanmart.plans.repair import repair_snapshots
+from loanmart.plans.stages import Mart
+from loanmart.sources.change_log import ChangeLog
 from loanmart.sources.snapshots import DayCounts, SnapshotStore
 
-MAX_BROADCAST_BYTES = 64 * 2**20
-_BYTES_PER_KEY_ENTRY = 100
-
-_LOGGED = (
-    StructType(list(CHANGES))
-    .add("day", DateType())
-    .add("reason", StringType())
-    .add("status", StringType())
-)
-
-log = logging.getLogger(__name__)
-
-
-class ChangeLog:
-    """Every change received so far, as two tables: `status=valid` and `status=rejected`.
-
-    Merges pick their winners from the whole log. So a redelivered or older change can never undo a
-    newer one, nor bring back a deleted row, and the stores need no tombstones.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-
-    def record(self, changes: DataFrame) -> list[date]:
-        """Append changes, and list the days that the valid ones touch."""
-        valid = F.col("reason").isNull()
-        checked = changes.select(*CHANGES.names, rejection_reason().alias("reason")).withColumns(
-            {
-                "day": F.when(valid, to_day(F.col("snapshot_date"))),
-                "status": F.when(valid, "valid").otherwise("rejected"),
-            }
-        )
-        seen = Observation()
-        touched = F.collect_set("day").cast("array<string>")
-        checked = checked.observe(seen, touched.alias("days"), F.count("reason").alias("rejected"))
-        # Sorted files let later merges skip the row groups of days that they do not touch.
-        checked.sortWithinPartitions("status", "day").write.parquet(self.root, "append", "status")
-        days, rejected = seen.get["days"], seen.get["rejected"]
-        log.info("the changes touch %d days; %d were rejected", len(days), rejected)
-        return sorted(map(date.fromisoformat, days))
-
-    def winners(self, days: Sequence[date]) -> DataFrame:
-        """Give the last valid change to each loan on the given days."""
-        return winning_changes(self._valid(days))
-
-    def key_bytes(self, days: Sequence[date]) -> int:
-        """Give an upper bound on the memory that a table of those winners' keys takes."""
-        size = F.sum(F.octet_length("loan_id") + _BYTES_PER_KEY_ENTRY)
-        return self._valid(days).agg(size).first()[0] or 0
-
-    def rejected(self) -> DataFrame:
-        """Give each invalid change once, with its `reason`."""
-        return self._read("rejected").select(*CHANGES.names, "reason").distinct()
-
-    def _valid(self, days: Sequence[date]) -> DataFrame:
-        valid = self._read("valid").where(is_one_of("day", days))
-        return valid.withColumn("snapshot_date", F.col("day"))
-
-    def _read(self, status: str) -> DataFrame:
-        if not Folder(self.spark, self.root).exists():
-            return small_table(self.spark, [], _LOGGED)
-        return self.spark.read.schema(_LOGGED).parquet(self.root).where(F.col("status") == status)
-
 
 def merge_logged_changes(
     store: SnapshotStore,
     change_log: ChangeLog,
-    days: Sequence[date],
+    days: Iterable[date] | None = None,
     convert: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DayCounts:
-    """Rewrite the days of a store with the log's winners applied.
-
-    `convert` turns the changes' bronze rows into the store's kind of row. A day that the store does
-    not have starts empty. An unfinished one may have lost rows, so it fails until it is rebuilt.
+    """Rewrite those of the days, or of all, on which the store is behind the log.
 
-    If the changed keys are few enough to broadcast, the stored rows are not shuffled at all.
+    `convert` turns the changes' rows into the store's kind of row. A day that the store does not have
+    starts empty. One that another job left unfinished fails until it is rebuilt.
     """
-    if not days:
+    store.recover()
+    positions = change_log.positions()
+    days = positions.keys() if days is None else positions.keys() & days
+    origins = store.origins(days)
+    applied = {day: origins.get(day, {}).get("changes") for day in days}
+    behind = {day: position for day, position in applied.items() if position != positions[day]}
+    if not behind:
         return {}
-    winners = change_log.winners(days)
-    supplied = convert(supplied_rows(winners)).select(store.schema.names)
-    stored = store.read(set(days).intersection(store.days()))
-    few = change_log.key_bytes(days) <= MAX_BROADCAST_BYTES
-    if few:
-        winners, supplied = F.broadcast(winners), supplied.repartition(len(days), "snapshot_date")
-    return store.replace(apply_changes(stored, winners, supplied), days, rebalance=not few)
+    winners = change_log.winners(behind)
+    stored = store.read(behind.keys() & store.days())
+    merged = apply_changes(stored, winners, convert(supplied_rows(winners)))
+    origins = {day: origins.get(day, {}) | {"changes": positions[day]} for day in behind}
+    return store.rewrite(merged, origins)
 
 
 def load_ledger(ledger: DataFrame, corrected: SnapshotStore) -> DayCounts:
@@ -121,13 +54,16 @@ def load_ledger(ledger: DataFrame, corrected: SnapshotStore) -> DayCounts:
 
 def upsert_ledger(changes: DataFrame, corrected: SnapshotStore, change_log: ChangeLog) -> DayCounts:
     """Merge changes into the stored ledger; the last change to each loan and day wins."""
-    return merge_logged_changes(corrected, change_log, change_log.record(changes))
+    change_log.record(changes)
+    return merge_logged_changes(corrected, change_log)
 
 
 def correct_bronze(changes: DataFrame, bronze: SnapshotStore, change_log: ChangeLog) -> list[date]:
-    """Merge changes into the days that bronze holds, and list those that they touch."""
-    days = sorted(set(change_log.record(changes)).intersection(bronze.days()))
-    return list(merge_logged_changes(bronze, change_log, days))
+    """Merge changes into the days that bronze holds, and list those that were rewritten."""
+    change_log.record(changes)
+    bronze.recover()
+    days = bronze.days()
+    return list(merge_logged_changes(bronze, change_log, days, lambda rows: rows.drop("change_id")))
 
 
 def refresh_corrected_days(
@@ -135,9 +71,10 @@ def refresh_corrected_days(
     mart: Mart,
     change_log: ChangeLog,
     definition: LabelDefinition = STANDARD_LABEL,
+    types: Types | None = None,
 ) -> list[date]:
-    """Correct bronze, rebuild silver and gold for just the touched days, and list those days."""
-    days = correct_bronze(changes, mart.bronze, change_log)
-    build_silver(mart.bronze, mart.silver, days)
-    publish_labels(mart.silver, mart.gold, days, definition)
-    return days
+    """Correct bronze, rebuild silver and gold where changes have left them behind, and say where."""
+    correct_bronze(changes, mart.bronze, change_log)
+    days = sorted(change_log.positions().keys() & mart.bronze.days())
+    _, gold = repair_snapshots(mart, definition, types, days=days, relabel=False)
+    return list(gold.rows_out)

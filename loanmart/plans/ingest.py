@@ -12,6 +12,7 @@ from loanmart.functions.parsing import to_day_argument
 from loanmart.operators.deliveries import bind_records, check_headers, file_headers
 from loanmart.operators.quality import typed_with_faults
 from loanmart.plans.stages import StageReport, land_bronze
+from loanmart.sources.change_log import ChangeLog
 from loanmart.sources.ledger_csv import read_ledger_csv
 from loanmart.sources.scratch import materialize
 from loanmart.sources.small_tables import collect_small, small_table
@@ -30,10 +31,17 @@ class Screening:
     rejected_count: int
 
 
-def ingest_day(source: str, bronze: SnapshotStore, day: str | date, **csv_options) -> StageReport:
+def ingest_day(
+    source: str,
+    bronze: SnapshotStore,
+    day: str | date,
+    change_log: ChangeLog | None = None,
+    **csv_options,
+) -> StageReport:
     """Add or refresh any one day in bronze from the source CSV. This is how late rows get in."""
     day = parse_day(day)
-    return land_bronze(read_ledger_csv(bronze.spark, source, **csv_options), bronze, [day])
+    ledger = read_ledger_csv(bronze.spark, source, **csv_options)
+    return land_bronze(ledger, bronze, [day], change_log)
 
 
 def serve_ingest_requests(

@@ -6,13 +6,17 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DataType
 
 from loanmart.definitions import STANDARD_LABEL, LabelDefinition
+from loanmart.operators.changes import apply_changes, supplied_rows
 from loanmart.operators.labels import to_labels
-from loanmart.operators.ledger import filter_snapshots, to_silver
+from loanmart.operators.ledger import filter_snapshots, to_silver, types_of
+from loanmart.plans.column_types import Types, settle_types
+from loanmart.schema import LEDGER_TYPES
+from loanmart.sources.change_log import ChangeLog
 from loanmart.sources.snapshots import (
     DayCounts,
+    Origins,
     SnapshotStore,
     bronze_store,
     gold_store,
@@ -55,10 +59,19 @@ class StageReport:
 
 
 def land_bronze(
-    ledger: DataFrame, bronze: SnapshotStore, days: Sequence[date] | None = None
+    ledger: DataFrame,
+    bronze: SnapshotStore,
+    days: Sequence[date] | None = None,
+    change_log: ChangeLog | None = None,
 ) -> StageReport:
-    """Replace the given days in bronze, or all that occur, with the source's rows, unchanged."""
-    counts = bronze.replace(filter_snapshots(ledger, days), days)
+    """Replace the given days in bronze, or all that occur, with the source's rows.
+
+    They are stored unchanged, except where `change_log` has corrected them.
+    """
+    positions = change_log.positions() if change_log else {}
+    changed = dict.fromkeys(positions if days is None else positions.keys() & days)
+    rows = _corrected(filter_snapshots(ledger, days), change_log, changed)
+    counts = bronze.replace(rows, days, origins={day: {"changes": positions[day]} for day in changed})
     return _report("bronze", counts, counts)
 
 
@@ -66,10 +79,20 @@ def build_silver(
     bronze: SnapshotStore,
     silver: SnapshotStore,
     days: Sequence[date],
-    types: Mapping[str, DataType] | None = None,
+    types: Types | None = None,
+    change_log: ChangeLog | None = None,
 ) -> StageReport:
-    """Replace the days' silver snapshots from bronze, without a shuffle."""
-    counts = silver.replace(to_silver(bronze.read(days), types), days, rebalance=False)
+    """Replace the days' silver snapshots from bronze, in the types of `settle_types`.
+
+    Nothing is shuffled, unless `change_log` has corrections that bronze lacks.
+    """
+    if not days:
+        return _report("silver", {}, {})
+    stored = bronze.read(days)
+    types = types_of(stored.columns, settle_types(silver, stored, types))
+    rows = with_logged_changes(stored, bronze, days, change_log)
+    origins = silver_origins(bronze, days, types, change_log)
+    counts = silver.replace(to_silver(rows, types), days, rows is not stored, origins)
     return _report("silver", counts, counts)
 
 
@@ -80,10 +103,51 @@ def publish_labels(
     definition: LabelDefinition = STANDARD_LABEL,
 ) -> StageReport:
     """Replace the days' labels from silver, whichever definition they had before."""
-    counts = gold.replace(to_labels(silver.read(days), definition), days)
+    labels = to_labels(silver.read(days), definition)
+    counts = gold.replace(labels, days, origins=gold_origins(silver, days, definition))
     return _report("gold", silver.row_counts(days), counts)
 
 
+def with_logged_changes(
+    rows: DataFrame, bronze: SnapshotStore, days: Sequence[date], change_log: ChangeLog | None
+) -> DataFrame:
+    """Apply to bronze's rows of some days the logged changes that have not reached bronze."""
+    positions = change_log.positions() if change_log else {}
+    origins = bronze.origins(positions.keys() & days)
+    applied = {day: origins.get(day, {}).get("changes") for day in positions.keys() & days}
+    behind = {day: position for day, position in applied.items() if position != positions[day]}
+    return _corrected(rows, change_log, behind)
+
+
+def silver_origins(
+    bronze: SnapshotStore, days: Sequence[date], types: Types, change_log: ChangeLog | None
+) -> Origins:
+    """State what the days' silver snapshots would be built from now."""
+    kinds = {name.lower(): kind.simpleString() for name, kind in (LEDGER_TYPES | types).items()}
+    positions = change_log.positions() if change_log else {}
+    origins = {day: {"source": each, "types": kinds} for day, each in bronze.versions(days).items()}
+    for day in positions.keys() & origins.keys():
+        origins[day]["changes"] = positions[day]
+    return origins
+
+
+def gold_origins(
+    silver: SnapshotStore, days: Sequence[date], definition: LabelDefinition | None
+) -> Origins:
+    """State what the days' labels would be built from now."""
+    rule = {"definition": definition.name} if definition else {}
+    return {day: {"source": version} | rule for day, version in silver.versions(days).items()}
+
+
+def _corrected(
+    rows: DataFrame, change_log: ChangeLog | None, since: Mapping[date, list | None]
+) -> DataFrame:
+    if not since:
+        return rows
+    winners = change_log.winners(since)
+    return apply_changes(rows, winners, supplied_rows(winners).drop("change_id"))
+
+
 def _report(layer: str, rows_in: DayCounts, rows_out: DayCounts) -> StageReport:
     for day, stored in rows_out.items():
         log.info("%s %s: %d rows in, %d stored", layer, day, rows_in[day], stored)

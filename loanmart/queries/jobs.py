@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from loanmart.definitions import LAST_MONTH, LabelDefinition, month_starts
 from loanmart.operators import curves
 from loanmart.operators.changes import CHANGE_KEY
+from loanmart.operators.deliveries import as_one_ledger
 from loanmart.operators.labels import label_definitions
 from loanmart.plans import audit, corrections, ingest
 from loanmart.plans import backfill as runs
@@ -21,6 +22,7 @@ from loanmart.queries.inputs import (
     stored_labels,
     stored_silver,
 )
+from loanmart.sources.change_log import ChangeLog
 from loanmart.sources.ledger_csv import STORED_CSV_OPTIONS
 from loanmart.sources.scratch import scratch_folder
 from loanmart.sources.snapshots import corrected_store
@@ -131,6 +133,13 @@ def csv_files_ingest(spark: SparkSession, tables: str) -> DataFrame:
     return _ingest_deliveries(spark, tables).accepted.drop("line_no", "extra")
 
 
+def extra_columns_backfill(spark: SparkSession, tables: str) -> DataFrame:
+    """The typed and filled values of the extra columns in silver, after backfilling the deliveries."""
+    mart = empty_mart(spark)
+    runs.backfill(as_one_ledger(_ingest_deliveries(spark, tables).accepted), mart)
+    return audit.extra_values(mart.silver.read())
+
+
 def rejected_csv_files(spark: SparkSession, tables: str) -> DataFrame:
     """The delivered CSV files that were turned away, with the columns at fault."""
     lists = {name: F.array_join(name, ",") for name in ("missing", "repeated")}
@@ -147,7 +156,7 @@ def ledger_upsert(spark: SparkSession, tables: str) -> DataFrame:
     """The stored ledger after merging the change feed into it."""
     root = scratch_folder(spark, "upsert")
     store = corrected_store(spark, f"{root}/ledger")
-    change_log = corrections.ChangeLog(spark, f"{root}/changes")
+    change_log = ChangeLog(spark, f"{root}/changes")
     corrections.load_ledger(read_ledger(spark, tables), store)
     corrections.upsert_ledger(read_changes(spark, tables), store, change_log)
     return store.read()
@@ -155,7 +164,7 @@ def ledger_upsert(spark: SparkSession, tables: str) -> DataFrame:
 
 def rejected_changes(spark: SparkSession, tables: str) -> DataFrame:
     """The changes that were set aside as invalid, each with the reason."""
-    change_log = corrections.ChangeLog(spark, scratch_folder(spark, "changes"))
+    change_log = ChangeLog(spark, scratch_folder(spark, "changes"))
     change_log.record(read_changes(spark, tables))
     return change_log.rejected().select("change_id", "change_kind", *CHANGE_KEY, "reason")
 
@@ -164,7 +173,7 @@ def snapshot_content_audit(spark: SparkSession, tables: str) -> DataFrame:
     """The days whose silver or gold rows are wrong once corrections have reached bronze alone."""
     mart = empty_mart(spark)
     runs.backfill(read_ledger(spark, tables), mart)
-    change_log = corrections.ChangeLog(spark, scratch_folder(spark, "changes"))
+    change_log = ChangeLog(spark, scratch_folder(spark, "changes"))
     corrections.correct_bronze(read_changes(spark, tables), mart.bronze, change_log)
     return audit.differing_snapshots(mart)
 

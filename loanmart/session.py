@@ -19,5 +19,5 @@ def session_builder(app_name: str = "loanmart") -> SparkSession.Builder:
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Tell whether the whole application runs on one machine."""
-    return spark.sparkContext.master.startswith("local")
+    """Tell whether the whole application runs in one JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

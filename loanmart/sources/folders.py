@@ -1,8 +1,10 @@
 """Listing and small files on any file system that Spark can reach."""
 
+import json
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -11,6 +13,7 @@ class Folder:
     """A folder on HDFS, an object store or local disk. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, root: str):
+        self._spark = spark
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._new_path(root)
         self._fs = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
@@ -27,27 +30,35 @@ class Folder:
         """Count the paths, at any depth, that match a glob."""
         return len(self._fs.globStatus(self._path(pattern)) or [])
 
-    def read_text(self, name: str) -> str:
-        stream = self._fs.open(self._path(name))
+    def read_json(self, name: str, default: Any = None) -> Any:
+        path = self._path(name)
+        if not self._fs.exists(path):
+            return default
+        stream = self._fs.open(path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return json.loads(bytes(stream.readAllBytes()))
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
-        self.create_bytes(name, text.encode())
+    def write_json(self, name: str, value: Any) -> None:
+        self.create_bytes(name, json.dumps(value).encode())
 
     def create_bytes(self, name: str, content: bytes) -> None:
-        """Create a file that appears whole or not at all."""
-        draft = self._path(f"{name}.draft")
+        """Create or replace a file, which appears whole or not at all."""
+        draft, path = self._path(f"{name}.draft"), self._path(name)
         stream = self._fs.create(draft)
         try:
             stream.write(content)
         finally:
             stream.close()
-        if not self._fs.rename(draft, self._path(name)):
+        if self._fs.exists(path):
+            self._rename_over(draft, path)
+        elif not self._fs.rename(draft, path):
             raise OSError(f"could not create {name} in {self._root}")
 
+    def is_local_disk(self) -> bool:
+        return self._fs.getUri().getScheme() == "file"
+
     def set_modified(self, name: str, epoch_millis: int) -> None:
         self._fs.setTimes(self._path(name), epoch_millis, -1)
 
@@ -67,5 +78,21 @@ class Folder:
         finally:
             self._fs.delete(self._new_path(created), True)
 
+    @contextmanager
+    def working_subfolder(self, prefix: str) -> Iterator[str]:
+        """Create a subfolder and give its name. It goes away only if the block succeeds."""
+        name = f"{prefix}-{uuid.uuid4().hex}"
+        self._fs.mkdirs(self._path(name))
+        yield name
+        self._fs.delete(self._path(name), True)
+
+    def _rename_over(self, source, target) -> None:
+        """Rename onto an existing file, which a plain rename refuses to do."""
+        hadoop = self._spark._jvm.org.apache.hadoop.fs
+        options = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf())
+        context.rename(source, target, options)
+
     def _path(self, name: str):
         return self._new_path(self._root, name)

@@ -1,7 +1,12 @@
 """The ledger as CSV files with a header."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from loanmart.schema import SOURCE, bind_ledger_columns
 
@@ -24,6 +29,8 @@ STORED_CSV_OPTIONS = CSV_OPTIONS | {
     "maxRecordsPerFile": str(MAX_ROWS_PER_FILE),
 }
 
+FILE_FAULT = "file_fault"
+
 
 def read_csv(spark: SparkSession, path: str, infer_types: bool = False, **options) -> DataFrame:
     """Read a CSV file or folder as text, or with inferred types at the cost of a second scan.
@@ -61,6 +68,33 @@ def write_ledger_csv(ledger: DataFrame, path: str) -> None:
     writer.option("maxRecordsPerFile", min(share, MAX_ROWS_PER_FILE)).csv(path)
 
 
-def stream_ledger_csv(spark: SparkSession, inbox: str, **options) -> DataFrame:
-    """Read ledger files as they arrive in a folder. Each needs the declared columns in order."""
-    return spark.readStream.schema(SOURCE).options(**CSV_OPTIONS | options).csv(inbox)
+def stream_ledger_csv(spark: SparkSession, inbox: str, width: int = 32, **options) -> DataFrame:
+    """Read ledger files as they arrive in a folder, binding each file's columns by its own header.
+
+    The ledger's columns may stand anywhere among the first `width`, in any case. Rows of a file that
+    lacks or repeats one have no `snapshot_date`, and `FILE_FAULT` says why. A task reads each file
+    from its start, and only reorders Arrow columns.
+    """
+    options = CSV_OPTIONS | options | {"header": "false", "multiLine": "true"}
+    layout = ", ".join(f"field_{place} string" for place in range(width))
+    records = spark.readStream.schema(layout).options(**options).csv(inbox)
+    wanted = [name.lower() for name in SOURCE.names]
+    bound = StructType(list(SOURCE)).add(FILE_FAULT, StringType())
+
+    def bind(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        path, header = None, []
+        for batch in batches:
+            for file in batch["file_path"].unique():
+                rows = batch.filter(pc.equal(batch["file_path"], file))
+                if file.as_py() != path:
+                    header = [(field[0].as_py() or "").lower() for field in rows.columns[:width]]
+                    path, rows = file.as_py(), rows.slice(1)
+                faulty = [name for name in wanted if header.count(name) != 1]
+                blank = {*faulty, "snapshot_date"} if faulty else ()
+                nulls = pa.nulls(len(rows), pa.string())
+                columns = [nulls if name in blank else rows[header.index(name)] for name in wanted]
+                fault = f"{path} lacks or repeats {', '.join(faulty)}"
+                columns.append(pa.repeat(fault, len(rows)) if faulty else nulls)
+                yield pa.record_batch(columns, names=bound.names)
+
+    return records.select("*", "_metadata.file_path").mapInArrow(bind, bound)

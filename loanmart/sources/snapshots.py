@@ -1,20 +1,30 @@
 """Tables that hold one replaceable snapshot per day.
 
 A store is an ordinary Spark table partitioned by `snapshot_date`, which any reader can open. Each
-finished day also holds a small manifest with its row count and columns. The manifest is written
-last, so it tells a finished snapshot, even an empty one, from one whose job stopped midway.
+finished day also holds a small manifest with its row count, its columns, a version of its own and
+what it was built from. The manifest is written last, so it tells a finished snapshot, even an empty
+one, from one whose job stopped midway.
+
+A store that a stream appends to has Spark's log of committed files instead. It can be read in the
+same way, but only its stream writes to it.
 """
 
 import json
-from collections import defaultdict
+import re
+import uuid
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, timedelta
 from functools import reduce
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from loanmart.functions.dates import is_one_of
@@ -25,13 +35,19 @@ from loanmart.sources.ledger_csv import STORED_CSV_OPTIONS
 from loanmart.sources.small_tables import small_table
 
 DayCounts = dict[date, int]
+Origins = Mapping[date, dict]
 
 _DAY = "snapshot_date"
 _DAY_PREFIX = f"{_DAY}="
 _EPOCH = date(1970, 1, 1)
 _MANIFEST = "_manifest.json"
+_STREAM_LOG = "_spark_metadata"
+_STREAM_COLUMNS = "_columns.json"
+_STAGED = "_staged"
+_JOURNAL = "_journal.json"
 _FORMAT_OPTIONS = {"csv": STORED_CSV_OPTIONS, "parquet": {}}
-_MAX_SNAPSHOTS_PER_WRITE = 1_000_000
+# The most keys that Spark's counting aggregate can hold. A write with more fails.
+_COUNTER_ROOM = 1_000_000
 _WRITERS_PER_PARTITION = 4
 _SMALL_DAY_SHARE = 0.1
 _FILE_THREADS = 8
@@ -49,21 +65,26 @@ class SnapshotStore:
         self.root = root.rstrip("/")
         self.schema = schema
         self.file_format = file_format
+        self.folder = Folder(spark, self.root)
         self._options = _FORMAT_OPTIONS[file_format]
-        self._folder = Folder(spark, self.root)
 
     def path(self, day: date) -> str:
         """Give the folder of a day's snapshot."""
         return f"{self.root}/{_DAY_PREFIX}{day}"
 
+    def is_streamed(self) -> bool:
+        return self.folder.exists(_STREAM_LOG)
+
     def days(self) -> list[date]:
         """List the store's days, finished or not.
 
         Spark removes a day's old folder before it moves the new one in. A job that died in between
         left the day only in its staging folder, and that day is unfinished rather than absent.
         """
+        if self.is_streamed():
+            return sorted(self._streamed_files())
         pattern = f"{_DAY_PREFIX}????-??-??"
-        names = self._folder.names(pattern) + self._folder.names(f".spark-staging-*/{pattern}")
+        names = self.folder.names(pattern) + self.folder.names(f".spark-staging-*/{pattern}")
         return sorted({date.fromisoformat(name.removeprefix(_DAY_PREFIX)) for name in names})
 
     def finished_days(self) -> list[date]:
@@ -73,18 +94,35 @@ class SnapshotStore:
 
     def lacking(self, days: Iterable[date]) -> list[date]:
         """Pick out the days that are absent or unfinished."""
-        finished = self._per_day(lambda day: self._folder.exists(_manifest_name(day)), days)
+        if self.is_streamed():
+            return sorted(set(days).difference(self.days()))
+        finished = self._per_day(lambda day: self.folder.exists(_manifest_name(day)), days)
         return [day for day, is_finished in finished.items() if not is_finished]
 
     def row_counts(self, days: Iterable[date] | None = None) -> DayCounts:
-        """Give the size of the given snapshots, or of all, without reading their rows."""
+        """Give the size of the given snapshots, or of all. Only a streamed store has to be read."""
+        if self.is_streamed():
+            return dict(sorted(self.read(days).groupBy(_DAY).count().collect()))
         return {day: manifest["rows"] for day, manifest in self._manifests(days).items()}
 
+    def versions(self, days: Iterable[date]) -> dict[date, str]:
+        """Give each finished one of the days a text that changes whenever the day is written."""
+        if self.is_streamed():
+            files = self._streamed_files()
+            return {day: f"{files[day]} files of {self.root}" for day in days if day in files}
+        return {day: each.get("version", "") for day, each in self._found_manifests(days).items()}
+
+    def origins(self, days: Iterable[date]) -> dict[date, dict]:
+        """Give what each finished one of the days was built from, as its writer stated it."""
+        return {day: each.get("origin", {}) for day, each in self._found_manifests(days).items()}
+
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """Read the given snapshots, or all, as one table. Fails if one is absent or unfinished.
 
         Snapshots written with different columns are matched by name.
         """
+        if self.is_streamed():
+            return self._read_streamed(days)
         manifests = self._manifests(days)
         if not manifests:
             return small_table(self.spark, [], self.schema)
@@ -102,7 +140,11 @@ class SnapshotStore:
         return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
     def replace(
-        self, rows: DataFrame, days: Iterable[date] | None = None, rebalance: bool = True
+        self,
+        rows: DataFrame,
+        days: Iterable[date] | None = None,
+        rebalance: bool = True,
+        origins: Origins | None = None,
     ) -> DayCounts:
         """Replace snapshots in one Spark job and give their row counts. Other days are left alone.
 
@@ -113,6 +155,8 @@ class SnapshotStore:
         days = None if days is None else sorted(set(days))
         if days == []:
             return {}
+        if self.is_streamed():
+            raise ValueError(f"{self.root} belongs to a stream; compact it into another store")
         rows = rows.where(F.isnotnull(_DAY) if days is None else is_one_of(_DAY, days))
         if rebalance:
             rows = rebalanced(rows, _DAY)
@@ -121,32 +165,106 @@ class SnapshotStore:
         )
         written = {_EPOCH + timedelta(number): count for number, count in numbered.items()}
         counts = {day: written.get(day, 0) for day in days or sorted(written)}
-        self.finish(counts, rows.schema)
+        self.finish(counts, rows.schema, origins)
+        return counts
+
+    def sink(self, stream: DataFrame) -> DataStreamWriter:
+        """Declare a stream that appends its rows to this store, and note their columns."""
+        self.folder.write_json(_STREAM_COLUMNS, stream.schema.jsonValue())
+        writer = stream.writeStream.format(self.file_format).partitionBy(_DAY)
+        return writer.options(path=self.root, **self._options)
+
+    def rewrite(self, rows: DataFrame, origins: Origins) -> DayCounts:
+        """Replace the days of `origins` by rows that come from those very snapshots.
+
+        The rows are first staged inside the store and named in its journal. If the job then stops
+        while it swaps the days, nothing is lost, and `recover` completes them.
+        """
+        if not origins:
+            return {}
+        with self.folder.working_subfolder(_STAGED) as name:
+            rows.write.parquet(f"{self.root}/{name}/rows")
+            days = {str(day): origin for day, origin in origins.items()}
+            self.folder.write_json(_JOURNAL, {"staged": name, "origins": days})
+            staged = self.spark.read.schema(rows.schema).parquet(f"{self.root}/{name}/rows")
+            return self.replace(staged, origins, origins=origins)
+
+    def recover(self) -> DayCounts:
+        """Complete the days that a stopped `rewrite` left unfinished."""
+        journal = self.folder.read_json(_JOURNAL)
+        if not journal or not self.folder.exists(journal["staged"]):
+            return {}
+        origins = {date.fromisoformat(day): origin for day, origin in journal["origins"].items()}
+        counts = {}
+        if unfinished := self.lacking(origins):
+            staged = self.spark.read.parquet(f"{self.root}/{journal['staged']}/rows")
+            counts = self.replace(staged, unfinished, origins=origins)
+        self.folder.write_json(_JOURNAL, {})
         return counts
 
-    def finish(self, counts: Mapping[date, int], schema: StructType) -> None:
+    def finish(
+        self, counts: Mapping[date, int], schema: StructType, origins: Origins | None = None
+    ) -> None:
         """Mark days as finished after `overwrite_partitions`, emptying those that got no rows."""
 
         def finish_day(day: date) -> None:
             if counts[day] == 0:
-                no_rows = small_table(self.spark, [], schema).drop(_DAY)
-                no_rows.write.save(self.path(day), self.file_format, "overwrite", **self._options)
+                self._empty(day, StructType([field for field in schema if field.name != _DAY]))
             manifest = {"rows": counts[day], "schema": schema.jsonValue()}
-            self._folder.create_text(_manifest_name(day), json.dumps(manifest))
+            manifest |= {"version": uuid.uuid4().hex, "origin": (origins or {}).get(day, {})}
+            self.folder.write_json(_manifest_name(day), manifest)
 
         self._per_day(finish_day, counts)
 
+    def _empty(self, day: date, columns: StructType) -> None:
+        """Leave a day one file without rows. Only a day with rows to replace needs a Spark job."""
+        folder = f"{_DAY_PREFIX}{day}"
+        files = self.folder.names(f"{folder}/[^._]*")
+        was_empty = self.folder.read_json(_manifest_name(day), {}).get("rows") == 0
+        if files and not was_empty:
+            writer = small_table(self.spark, [], columns).write
+            writer.save(self.path(day), self.file_format, "overwrite", **self._options)
+            return
+        content = pa.BufferOutputStream()
+        if self.file_format == "parquet":
+            pq.write_table(to_arrow_schema(columns).empty_table(), content)
+        for name in files or [f"part-empty.{self.file_format}"]:
+            self.folder.create_bytes(f"{folder}/{name}", content.getvalue().to_pybytes())
+
     def _load(self, paths: list[str], schema: StructType) -> DataFrame:
         reader = self.spark.read.options(basePath=self.root, **self._options)
         return reader.load(paths, self.file_format, schema).select(*map(quoted, schema.names))
 
+    def _read_streamed(self, days: Iterable[date] | None) -> DataFrame:
+        # In a sink's output, the header check would expect the partition columns in the files too.
+        options = self._options | {"enforceSchema": "true"}
+        schema = StructType.fromJson(self.folder.read_json(_STREAM_COLUMNS, self.schema.jsonValue()))
+        rows = self.spark.read.load(self.root, self.file_format, schema, **options)
+        if days is None:
+            return rows.where(F.isnotnull(_DAY)).select(self.schema.names)
+        days = list(days)
+        self._require(self.lacking(days))
+        return rows.where(is_one_of(_DAY, days)).select(self.schema.names)
+
+    def _streamed_files(self) -> Counter:
+        """Count each day's files in the stream's log."""
+        day_of = re.compile(rf"/{_DAY_PREFIX}([\d-]+)/[^/]*$").search
+        found = map(day_of, self._read_streamed(None).inputFiles())
+        return Counter(date.fromisoformat(each[1]) for each in found if each)
+
     def _manifests(self, days: Iterable[date] | None) -> dict[date, dict]:
-        def read_manifest(day: date) -> dict:
-            if not self._folder.exists(_manifest_name(day)):
-                raise MissingSnapshotError(f"{self.root} has no finished snapshot of {day}")
-            return json.loads(self._folder.read_text(_manifest_name(day)))
+        days = set(self.days() if days is None else days)
+        manifests = self._found_manifests(days)
+        self._require(sorted(days.difference(manifests)))
+        return manifests
+
+    def _found_manifests(self, days: Iterable[date]) -> dict[date, dict]:
+        found = self._per_day(lambda day: self.folder.read_json(_manifest_name(day)), days)
+        return {day: manifest for day, manifest in found.items() if manifest}
 
-        return self._per_day(read_manifest, self.days() if days is None else days)
+    def _require(self, lacking: list[date]) -> None:
+        if lacking:
+            raise MissingSnapshotError(f"{self.root} has no finished snapshot of {lacking[0]}")
 
     def _per_day(self, action: Callable, days: Iterable[date]) -> dict:
         """Run a file operation for each day, several at a time to hide the storage's latency."""
@@ -180,21 +298,26 @@ def rebalanced(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Shuffle rows so that each partition gets few, well-sized files.
 
     Adaptive execution merges small partitions and splits large ones, but by compressed size, which
-    hides a flood of similar rows. So a partition also has a few writers whatever its size.
+    hides a flood of similar rows. So a partition also has a few writers whatever its size, and more
+    on a larger cluster.
     """
-    grouped = rows.select("*", task_group(_WRITERS_PER_PARTITION))
+    writers = max(_WRITERS_PER_PARTITION, rows.sparkSession.sparkContext.defaultParallelism // 16)
+    grouped = rows.select("*", task_group(writers))
     return grouped.hint("rebalance", *partition_by, "task_group").drop("task_group")
 
 
 def overwrite_partitions(
     rows: DataFrame, root: str, file_format: str, partition_by: list[str], key: Column
 ) -> dict:
-    """Overwrite the partitions that get rows, and count the rows per `key` in the same pass."""
-    # `observe` cannot group. This sketch can, and is exact while it has room for every key.
-    size = _MAX_SNAPSHOTS_PER_WRITE
-    counts = F.call_function("approx_top_k", key, F.lit(size), F.lit(size))
+    """Overwrite the partitions that get rows, and count the rows per `key` in the same pass.
+
+    `observe` cannot group, so the counts come from a counter of limited room. Callers empty the
+    partitions that it does not name, so it must agree with the exact keys and total.
+    """
+    counter = F.call_function("approx_top_k", key, F.lit(_COUNTER_ROOM), F.lit(_COUNTER_ROOM))
+    exact = F.collect_set(key).alias("keys"), F.count("*").alias("rows")
     written = Observation()
-    rows.observe(written, counts.alias("counts")).write.save(
+    rows.observe(written, counter.alias("counts"), *exact).write.save(
         root,
         file_format,
         "overwrite",
@@ -202,7 +325,11 @@ def overwrite_partitions(
         partitionOverwriteMode="dynamic",
         **_FORMAT_OPTIONS[file_format],
     )
-    return {item: count for item, count in written.get["counts"]}
+    seen = written.get
+    counts = {item: count for item, count in seen["counts"]}
+    if counts.keys() != set(seen["keys"]) or sum(counts.values()) != seen["rows"]:
+        raise RuntimeError(f"could not count the rows of {root} exactly; write fewer days at once")
+    return counts
 
 
 def check_all_finished(parent: Folder, stores: str) -> None:

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from loanmart.plans.column_types import Types
 from loanmart.session import is_local
 
 Writers = Iterator[tuple[str, DataStreamWriter]]
@@ -22,15 +23,17 @@ _ROCKSDB_SETTINGS = {
 class StreamJob(ABC):
     """A job that keeps its tables and checkpoints under `root`, which all executors must reach.
 
-    Running it again with the same root and source carries on where it stopped.
+    Running it again with the same root and source carries on where it stopped. `types` overrides the
+    types of ledger columns, say to hold money as decimals.
     """
 
     # State that grows with the data is kept in RocksDB, unless the session chooses otherwise.
     large_state = False
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, types: Types | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.types = types
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived, stop, and give the result."""

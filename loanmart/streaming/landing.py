@@ -1,83 +1,90 @@
 """Stateless jobs that append arriving ledger rows to stores partitioned by day.
 
-They use Spark's file sink, whose log of committed files makes each row appear exactly once.
+They use Spark's file sink, whose log of committed files makes each row appear exactly once. Batch
+jobs can read the stores as they are, and `compact_store` copies them into finished snapshots.
 """
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
-from pyspark.sql.types import DateType, StringType, StructType
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StringType, StructField, StructType
 
 from loanmart.definitions import STANDARD_LABEL, LabelDefinition
 from loanmart.functions.dates import is_month_start
 from loanmart.functions.parsing import to_day
 from loanmart.operators.labels import to_labels
 from loanmart.operators.ledger import to_silver, with_day
-from loanmart.schema import BRONZE, GOLD, SILVER, SOURCE
-from loanmart.sources.ledger_csv import STORED_CSV_OPTIONS
-from loanmart.sources.snapshots import rebalanced
+from loanmart.plans.column_types import Types
+from loanmart.schema import BRONZE
+from loanmart.sources.ledger_csv import FILE_FAULT, STORED_CSV_OPTIONS
+from loanmart.sources.snapshots import bronze_store, gold_store, rebalanced, silver_store
 from loanmart.streaming.job import StreamJob, Writers
 
-_LANDED = StructType(list(SOURCE)).add("status", StringType()).add("day", DateType())
+# A sink's CSV files are read by position, so the day, which is not in them, must come last.
+_NOTES = [StructField(name, StringType()) for name in ("date_text", "reason")]
+_LANDED = StructType([*_NOTES, *BRONZE])
 
 
 class LedgerLanding(StreamJob):
-    """Lands the rows of every day in bronze, and streams silver from there.
+    """Lands the rows of every day in `bronze`, and streams `silver` from there.
 
-    Bronze keeps all text as it arrived, partitioned by `day` under `status=dated`. The same pass
-    sets the rows with no day aside under `status=undated`.
+    The same pass sets the rows with no day aside in bronze's null partition, each with its reason.
     """
 
+    def __init__(self, spark: SparkSession, root: str, types: Types | None = None):
+        super().__init__(spark, root, types)
+        self.bronze = bronze_store(spark, f"{self.root}/bronze")
+        self.silver = silver_store(spark, f"{self.root}/silver")
+
     def read(self) -> DataFrame:
-        return _read(self.spark, f"{self.root}/silver", SILVER)
+        return self.silver.read()
 
     def read_bronze(self) -> DataFrame:
-        return self._bronze(self.spark.read)
+        return self.bronze.read()
 
     def read_undated(self) -> DataFrame:
-        return self._landed(self.spark.read, "undated").select(SOURCE.names)
+        undated = self._landed(self.spark.read).where(F.isnull("snapshot_date"))
+        return undated.withColumn("snapshot_date", F.col("date_text")).select(*BRONZE.names, "reason")
 
     def _writers(self, stream: DataFrame) -> Writers:
-        landed = stream.select(*SOURCE.names, to_day(F.col("snapshot_date")).alias("day"))
-        landed = landed.withColumn("status", F.when(F.isnull("day"), "undated").otherwise("dated"))
-        bronze = _sink(rebalanced(landed, "day"), f"{self.root}/bronze", "csv", "status", "day")
-        yield "bronze", bronze.options(**STORED_CSV_OPTIONS)
-
-        silver = to_silver(self._bronze(self.spark.readStream))
-        yield "silver", _sink(silver, f"{self.root}/silver", "parquet", "snapshot_date")
-
-    def _bronze(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        dated = self._landed(reader, "dated")
-        return dated.withColumn("snapshot_date", F.col("day")).select(BRONZE.names)
-
-    def _landed(self, reader: DataFrameReader | DataStreamReader, status: str) -> DataFrame:
-        # In a sink's output, the header check would expect the partition columns in the files too.
+        text = F.col("snapshot_date")
+        fault = F.col(FILE_FAULT) if FILE_FAULT in stream.columns else F.lit(None)
+        day = F.when(F.isnull(fault), to_day(text))
+        landed = stream.withColumns(
+            {
+                "snapshot_date": day,
+                "date_text": F.when(F.isnull(day), text),
+                "reason": F.when(F.isnull(day), F.coalesce(fault, F.lit("no day"))),
+            }
+        )
+        yield "bronze", self.bronze.sink(rebalanced(landed.select(_LANDED.names), "snapshot_date"))
+
+        dated = self._landed(self.spark.readStream).where(F.isnotnull("snapshot_date"))
+        yield "silver", self.silver.sink(to_silver(dated.select(BRONZE.names), self.types))
+
+    def _landed(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         options = STORED_CSV_OPTIONS | {"enforceSchema": "true"}
-        landed = reader.load(f"{self.root}/bronze", "csv", _LANDED, **options)
-        return landed.where(F.col("status") == status)
+        return reader.load(self.bronze.root, "csv", _LANDED, **options)
 
 
 class LabelPublisher(StreamJob):
-    """Appends a label to gold for each month-start row that arrives at the label's age."""
+    """Appends a label to `gold` for each month-start row that arrives at the label's age."""
 
     def __init__(
-        self, spark: SparkSession, root: str, definition: LabelDefinition = STANDARD_LABEL
+        self,
+        spark: SparkSession,
+        root: str,
+        definition: LabelDefinition = STANDARD_LABEL,
+        types: Types | None = None,
     ):
-        super().__init__(spark, root)
+        super().__init__(spark, root, types)
         self.definition = definition
+        self.gold = gold_store(spark, f"{self.root}/gold")
 
     def read(self) -> DataFrame:
-        return _read(self.spark, f"{self.root}/gold", GOLD)
+        return self.gold.read()
 
     def _writers(self, stream: DataFrame) -> Writers:
         monthly = with_day(stream).where(is_month_start("snapshot_date"))
-        labels = rebalanced(to_labels(to_silver(monthly), self.definition), "snapshot_date")
-        yield "gold", _sink(labels, f"{self.root}/gold", "parquet", "snapshot_date")
-
-
-def _sink(rows: DataFrame, path: str, file_format: str, *partition_by: str) -> DataStreamWriter:
-    return rows.writeStream.format(file_format).partitionBy(*partition_by).option("path", path)
-
-
-def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(path).select(schema.names)
+        labels = to_labels(to_silver(monthly, self.types), self.definition)
+        yield "gold", self.gold.sink(rebalanced(labels, "snapshot_date"))

@@ -12,12 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanmart.definitions import FINAL_INSTALLMENT, LABEL_MOB
-from loanmart.functions.dates import is_one_of, utc_day
+from loanmart.functions.dates import utc_day
 from loanmart.functions.delinquency import bad_flag, is_bad
 from loanmart.operators.changes import CHANGE_KINDS
 from loanmart.operators.curves import bad_rates, filter_completed_loans
 from loanmart.operators.ledger import filter_snapshots, to_silver, with_day
 from loanmart.operators.panel import identified
+from loanmart.plans.column_types import Types
 from loanmart.sources.batch_tables import BatchTable
 from loanmart.streaming.job import StreamJob, Writers
 
@@ -25,8 +26,10 @@ from loanmart.streaming.job import StreamJob, Writers
 class LiveBadRateCurve(StreamJob):
     """Publishes the completed cohort's bad-rate curve over `months` after each batch of rows."""
 
-    def __init__(self, spark: SparkSession, root: str, months: Sequence[date]):
-        super().__init__(spark, root)
+    def __init__(
+        self, spark: SparkSession, root: str, months: Sequence[date], types: Types | None = None
+    ):
+        super().__init__(spark, root, types)
         self.months = months
         self.versions = BatchTable(
             spark,
@@ -38,8 +41,8 @@ class LiveBadRateCurve(StreamJob):
         return self.versions.latest()
 
     def _writers(self, stream: DataFrame) -> Writers:
-        cohort = filter_completed_loans(to_silver(filter_snapshots(stream, self.months)))
-        curve = bad_rates(cohort, ["mob"])
+        silver = to_silver(filter_snapshots(stream, self.months), self.types)
+        curve = bad_rates(filter_completed_loans(silver), ["mob"])
         yield "curve", curve.writeStream.outputMode("complete").foreachBatch(self.versions.write)
 
 
@@ -53,8 +56,8 @@ class WatchList(StreamJob):
     large_state = True
     whole_list_every = 20
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
+    def __init__(self, spark: SparkSession, root: str, types: Types | None = None):
+        super().__init__(spark, root, types)
         self.revisions = BatchTable(
             spark,
             f"{self.root}/watch_list",
@@ -67,7 +70,7 @@ class WatchList(StreamJob):
     def _writers(self, stream: DataFrame) -> Writers:
         day = F.col("snapshot_date")
         bad_day = F.when(is_bad(), day)
-        loans = _loan_rows(stream).groupBy("loan_id").agg(
+        loans = _loan_rows(stream, self.types).groupBy("loan_id").agg(
             F.min(bad_day).alias("first_bad_date"),
             F.max("dpd").alias("worst_dpd"),
             F.max(day).alias("last_date"),
@@ -90,12 +93,16 @@ class WatchList(StreamJob):
 
 
 class LabelOutcomes(StreamJob):
-    """Matches each label with the loan's later final outcome, whichever arrives first."""
+    """Matches each label with the loan's later final outcome, whichever arrives first.
+
+    The state knows in which batches each label and outcome came. A pair is new if either is, so a
+    batch never reads the pairs of earlier ones.
+    """
 
     large_state = True
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
+    def __init__(self, spark: SparkSession, root: str, types: Types | None = None):
+        super().__init__(spark, root, types)
         self.matches = BatchTable(
             spark,
             f"{self.root}/matches",
@@ -106,35 +113,32 @@ class LabelOutcomes(StreamJob):
         return self.matches.read().drop("batch_id")
 
     def _writers(self, stream: DataFrame) -> Writers:
-        def verdicts(name: str, mob: int) -> Column:
-            # However many rows a loan has, the set holds at most two entries per day.
+        def arrivals(name: str, mob: int) -> Column:
+            # However many rows a loan has, a batch adds at most two entries per day to the set.
             day = F.col("snapshot_date").alias(f"{name}_date")
-            verdict = F.struct(day, F.col("bad").alias(name))
-            return F.collect_set(F.when(F.col("mob") == mob, verdict)).alias(f"{name}s")
+            arrival = F.struct(F.struct(day, F.col("bad").alias(name)).alias("verdict"), "batch_time")
+            return F.collect_set(F.when(F.col("mob") == mob, arrival)).alias(f"{name}s")
+
+        def verdicts(name: str) -> Column:
+            arrived = F.col(f"{name}s")
+            known = F.filter(arrived, lambda each: each["batch_time"] != F.col("now"))["verdict"]
+            return F.transform(
+                F.array_distinct(arrived["verdict"]),
+                lambda each: each.withField(f"{name}_known", F.array_contains(known, each)),
+            )
 
-        loans = (
-            _loan_rows(stream)
+        new_pairs = (
+            _loan_rows(stream, self.types)
             .where(F.col("mob").isin(LABEL_MOB, FINAL_INSTALLMENT))
-            .withColumn("bad", bad_flag())
+            .withColumns({"bad": bad_flag(), "batch_time": F.current_timestamp()})
             .groupBy("loan_id")
-            .agg(verdicts("label", LABEL_MOB), verdicts("outcome", FINAL_INSTALLMENT))
-        )
-        yield "matches", loans.writeStream.outputMode("update").foreachBatch(self._append_new)
-
-    def _append_new(self, revised_loans: DataFrame, batch_id: int) -> None:
-        matches = (
-            revised_loans.select("loan_id", "outcomes", F.inline("labels"))
-            .select("loan_id", "label_date", "label", F.inline("outcomes"))
-            .where(F.col("outcome_date") > F.col("label_date"))
-            .persist()
+            .agg(arrivals("label", LABEL_MOB), arrivals("outcome", FINAL_INSTALLMENT))
+            .withColumn("now", F.current_timestamp())
+            .select("loan_id", verdicts("outcome").alias("outcomes"), F.inline(verdicts("label")))
+            .select("*", F.inline("outcomes"))
+            .where("outcome_date > label_date AND NOT (label_known AND outcome_known)")
         )
-        try:
-            # Naming the dates lets the scan skip the files of earlier times.
-            dates = matches.agg(F.collect_set("outcome_date")).first()[0]
-            stored = self.matches.read(before=batch_id).where(is_one_of("outcome_date", dates))
-            self.matches.write(matches.join(stored, matches.columns, "left_anti"), batch_id)
-        finally:
-            matches.unpersist()
+        yield "matches", new_pairs.writeStream.outputMode("update").foreachBatch(self.matches.write)
 
 
 class ChangeMonitor(StreamJob):
@@ -198,5 +202,5 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     return arrivals.agg(is_new.alias("is_new")).where("is_new").drop("is_new")
 
 
-def _loan_rows(stream: DataFrame) -> DataFrame:
-    return identified(to_silver(filter_snapshots(stream)))
+def _loan_rows(stream: DataFrame, types: Types | None) -> DataFrame:
+    return identified(to_silver(filter_snapshots(stream), types))

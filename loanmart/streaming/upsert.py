@@ -1,23 +1,28 @@
 """Applying the change feed to the silver store as it arrives."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from loanmart.operators.ledger import to_silver
-from loanmart.plans.corrections import ChangeLog, merge_logged_changes
+from loanmart.plans.column_types import stored_types
+from loanmart.plans.corrections import merge_logged_changes
 from loanmart.plans.stages import Mart, build_silver
+from loanmart.schema import SILVER
+from loanmart.sources.change_log import ChangeLog
 from loanmart.streaming.job import StreamJob, Writers
 
 
 class SilverUpsert(StreamJob):
-    """Merges each batch of changes into the silver snapshots that it touches.
+    """Merges each batch of changes into the silver snapshots where one of them is new and wins.
 
-    Only the days that bronze holds are kept current; changes to other days stay in the log.
+    Only the days that bronze holds are kept current, in the types that silver already has. Bronze is
+    left alone, so give `change_log` to any job that rebuilds silver or adds a day.
     """
 
-    def __init__(self, mart: Mart, root: str):
+    def __init__(self, mart: Mart, root: str, change_log: ChangeLog | None = None):
         super().__init__(mart.silver.spark, root)
         self.bronze, self.silver = mart.bronze, mart.silver
-        self.change_log = ChangeLog(self.spark, f"{self.root}/changes")
+        self.change_log = change_log or ChangeLog(self.spark, f"{self.root}/changes")
 
     def read(self) -> DataFrame:
         return self.silver.read()
@@ -26,9 +31,14 @@ class SilverUpsert(StreamJob):
         yield "upsert", stream.writeStream.foreachBatch(self._merge)
 
     def _merge(self, changes: DataFrame, _batch_id: int) -> None:
-        days = sorted(set(self.change_log.record(changes)).intersection(self.bronze.days()))
-        # A stop in the middle of a merge leaves days unfinished. Bronze and the log restore them.
-        unfinished = self.silver.lacking(days)
-        if unfinished:
-            build_silver(self.bronze, self.silver, unfinished)
-        merge_logged_changes(self.silver, self.change_log, days, to_silver)
+        self.change_log.record(changes)
+        self.silver.recover()
+        days = self.change_log.positions().keys() & self.bronze.days()
+        build_silver(self.bronze, self.silver, self.silver.lacking(days), None, self.change_log)
+        merge_logged_changes(self.silver, self.change_log, days, self._to_silver)
+
+    def _to_silver(self, supplied: DataFrame) -> DataFrame:
+        types = stored_types(self.silver)
+        extra = types.keys() - map(str.lower, SILVER.names)
+        blanks = [F.lit(None).cast("string").alias(name) for name in sorted(extra)]
+        return to_silver(supplied.select("*", *blanks).drop("change_id"), types)

@@ -30,12 +30,12 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def small_tables() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _given_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_tables() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -72,3 +72,9 @@ def settings(spark: SparkSession) -> Iterator:
 @pytest.fixture(params=["true", "false"], ids=["ansi", "legacy"])
 def either_ansi_mode(request: pytest.FixtureRequest, settings) -> None:
     settings("spark.sql.ansi.enabled", request.param)
+
+
+def _given_tables(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))

@@ -3,17 +3,20 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from loanmart.definitions import STANDARD_LABEL, LabelDefinition
 from loanmart.operators.labels import to_labels
 from loanmart.plans.audit import differing_snapshots, inspect_label_store, stale_snapshots
 from loanmart.plans.backfill import backfill, catch_up, daily_backfill, resume_backfill
 from loanmart.plans.label_sets import LabelSets
+from loanmart.plans.repair import repair_snapshots
 from loanmart.plans.stages import Mart, build_silver, land_bronze, publish_labels
 from loanmart.schema import GOLD
-from loanmart.sources.snapshots import MissingSnapshotError
+from loanmart.sources.snapshots import MissingSnapshotError, SnapshotStore
 from tests.building import column, ledger_of, loan, month, row, silver_of
 from tests.comparing import assert_same_rows, files_under
+from tests.stopping import spark_jobs, stopped_at
 
 JUNE, JULY, AUGUST, SEPTEMBER = MONTHS = [month(number) for number in range(5, 9)]
 ROWS = [
@@ -67,7 +70,7 @@ def test_a_reversed_range_writes_nothing(ledger, mart, tmp_path):
 
 
 def test_extra_columns_reach_silver_but_not_gold(ledger, mart):
-    backfill(ledger.withColumn("branch", F.lit("007")), mart, JULY, JULY)
+    backfill(ledger.withColumn("branch", F.lit("007")), mart, JULY, JULY, types={"branch": StringType()})
     assert column(mart.silver.read(), "branch") == ["007", "007"]
     assert mart.gold.read().columns == GOLD.names
 
@@ -92,6 +95,50 @@ def test_resuming_redoes_only_unfinished_snapshots(spark, ledger, mart, tmp_path
     assert column(mart.silver.read([JULY]), "loan_id") == ["bad", "good"]
 
 
+@pytest.mark.parametrize("layers_done", [0, 1, 2])
+def test_a_resumed_rerun_ends_like_a_fresh_run(spark, ledger, mart, tmp_path, layers_done):
+    backfill(ledger, mart, JULY, AUGUST)
+    changed, lenient = ledger_of(spark, [*ROWS, row(overdue_amt=300)]), LabelDefinition(dpd=90)
+    with stopped_at(SnapshotStore, "replace", layers_done):
+        backfill(changed, mart, JULY, AUGUST, lenient)
+    report = resume_backfill(changed, mart, JULY, AUGUST, lenient)
+    assert [bool(stage.rows_out) for stage in report.stages] == [at >= layers_done for at in range(3)]
+
+    fresh = Mart.under(spark, str(tmp_path / "fresh"))
+    backfill(changed, fresh, JULY, AUGUST, lenient)
+    for layer, store in mart.layers.items():
+        assert_same_rows(store.read().collect(), fresh.layers[layer].read().collect())
+
+
+def test_a_repair_rebuilds_just_the_days_landed_anew(spark, ledger, mart, tmp_path):
+    backfill(ledger, mart, JULY, AUGUST)
+    landed = [JULY, date(2023, 7, 15)]
+    same_count = [row(loan_id="good", overdue_amt=100), row(loan_id="bad", installment_num=5)]
+    land_bronze(ledger_of(spark, same_count), mart.bronze, landed)
+    before = files_under(tmp_path)
+    catch_up(ledger, mart, AUGUST, JULY)
+    assert files_under(tmp_path) == before
+
+    assert [list(stage.rows_out) for stage in repair_snapshots(mart)] == [landed, landed]
+    assert mart.gold.row_counts() == {JULY: 1, date(2023, 7, 15): 0, AUGUST: 1}
+    assert column(mart.gold.read(), "label") == [1, 1]
+    repaired = files_under(tmp_path)
+    repair_snapshots(mart)
+    assert files_under(tmp_path) == repaired
+
+
+def test_empty_label_snapshots_cost_no_spark_jobs(spark, ledger, mart, tmp_path):
+    backfill(ledger, mart, JUNE, SEPTEMBER)
+    label_sets = LabelSets(spark, str(tmp_path / "sets"))
+    many = [STANDARD_LABEL, *(LabelDefinition(30, mob) for mob in range(40, 45))]
+    jobs = [
+        spark_jobs(spark, lambda chosen=chosen: label_sets.publish(mart.silver, MONTHS, chosen))
+        for chosen in (many[:1], many, many)
+    ]
+    assert 0 < jobs[0] == jobs[1] == jobs[2]
+    assert spark.read.parquet(label_sets.store(many[-1]).root).columns == GOLD.names
+
+
 def test_catching_up_adds_only_new_months(ledger, mart, tmp_path):
     backfill(ledger, mart, JUNE, JULY)
     before = files_under(tmp_path)

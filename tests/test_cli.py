@@ -63,9 +63,29 @@ def test_a_stream_catches_up_with_its_inbox(spark, run, source, tmp_path):
     assert column(spark.read.parquet(f"{tmp_path}/job/gold"), "snapshot_date") == [month(5)]
 
 
+def test_streamed_stores_are_read_compacted_and_repaired(run, source, mart, tmp_path, capsys):
+    run(f"stream landing --inbox {source.parent} --root {tmp_path}/job --type balance=decimal(9,2)")
+    run(f"curve --silver {tmp_path}/job/silver")
+    assert "|6|0.5|" in capsys.readouterr().out.replace(" ", "")
+    run(f"compact --root {tmp_path}/job")
+    assert dict(mart.silver.read().dtypes)["balance"] == "decimal(9,2)"
+    run("repair")
+    assert column(mart.gold.read(), "loan_id") == ["007", "L1"]
+
+
+def test_files_with_mixed_headers_are_backfilled_with_declared_types(run, source, mart):
+    extended = row(fee=None, Branch="007")
+    lines = [extended, (value or "" for value in extended.values())]
+    source.with_name("extended.csv").write_text("\n".join(map(",".join, lines)))
+    types = "--type fee=double --type branch=string"
+    run(f"backfill --source {source.parent} --mixed-headers {types} --start 2023-07-01 --end 2023-07-01")
+    found = mart.silver.read().select("loan_id", "fee", "branch").collect()
+    assert sorted(found) == [("007", 0, None), ("L1", 0, "007")]
+
+
 def test_late_rows_are_rerun_on_request(spark, source, tmp_path, capsys):
     for _ in range(2):
-        main(["stream", "close", "--inbox", str(source.parent), "--root", f"{tmp_path}/job"])
+        main(f"stream close --inbox {source.parent} --root {tmp_path}/job --min-rows 1".split())
         source.with_name("again.csv").write_text(source.read_text())
     main(["rerun", "--root", f"{tmp_path}/job"])
     assert "2023-06-01: 0 labels" in capsys.readouterr().out

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from loanmart.operators.ledger import with_day
 from loanmart.schema import BRONZE, LEDGER_COLUMNS
+from loanmart.sources import snapshots
 from loanmart.sources.ledger_csv import read_csv, read_csv_lines, read_ledger_csv
 from loanmart.sources.scratch import materialize, scratch_folder, temporary_folder
 from loanmart.sources.small_tables import MAX_SMALL_ROWS, collect_small
@@ -67,6 +68,14 @@ def test_a_failed_write_keeps_the_earlier_snapshot(store):
     assert column(store.read(), "loan_id") == ["A", "B"]
 
 
+def test_a_write_that_cannot_count_its_days_fails_and_empties_none(spark, store, monkeypatch):
+    monkeypatch.setattr(snapshots, "_COUNTER_ROOM", 3)
+    days = {f"L{number}": month(number) for number in range(4, 9)}
+    with pytest.raises(RuntimeError, match="exactly"):
+        store.replace(dated(spark, **days), days.values())
+    assert column(spark.read.load(store.root, store.file_format, header=True), "loan_id") == list(days)
+
+
 def test_days_with_different_columns_are_matched_by_name(spark, store):
     reordered = dated(spark, C=AUGUST).select(F.lit("x").alias("a.note"), *LEDGER_COLUMNS[::-1])
     store.replace(reordered, [AUGUST])

@@ -2,20 +2,27 @@
 
 from datetime import date
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
+from loanmart.plans.audit import differing_snapshots, inspect_label_store, snapshot_sizes
 from loanmart.plans.backfill import backfill
+from loanmart.plans.compaction import compact_store
+from loanmart.plans.stages import build_silver
 from loanmart.queries.streams import stream_snapshot_close
-from loanmart.schema import LEDGER_COLUMNS
+from loanmart.schema import LEDGER_COLUMNS, SOURCE
+from loanmart.sources.batch_tables import BatchTable
 from loanmart.sources.ledger_csv import stream_ledger_csv
 from loanmart.sources.replay import replay
-from loanmart.sources.snapshots import SnapshotStore
-from loanmart.streaming.closing import MonthClose
+from loanmart.sources.snapshots import MissingSnapshotError, SnapshotStore, gold_store
+from loanmart.streaming.closing import MonthClose, Support
 from loanmart.streaming.landing import LabelPublisher, LedgerLanding
 from loanmart.streaming.monitors import ChangeMonitor, LabelOutcomes, LiveBadRateCurve, WatchList
 from loanmart.streaming.upsert import SilverUpsert
 from tests.building import change, changes_of, column, ledger_of, month, row
-from tests.comparing import sql_rows
+from tests.comparing import assert_same_rows, files_under, sql_rows
+from tests.stopping import stopped_at
 
 JULY, AUGUST, SEPTEMBER, OCTOBER, NOVEMBER = (month(number) for number in range(6, 11))
 
@@ -64,6 +71,44 @@ def test_landing_takes_every_row_once(spark, tmp_path, root, lose_last_commit):
     assert column(job.read_undated(), "snapshot_date") == ["soon"]
 
 
+def test_each_arriving_file_is_read_by_its_own_header(spark, tmp_path, root):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    headers = {"usual": LEDGER_COLUMNS, "turned": ["fee", *LEDGER_COLUMNS[::-1]], "cut": LEDGER_COLUMNS[:-2]}
+    for name, header in headers.items():
+        values = row(loan_id=name, fee=1, Customer_ID='"two\nlines"')
+        text = ",".join(header).upper() + "\n" + ",".join(map(values.get, header))
+        (inbox / f"{name}.csv").write_text(text)
+    (inbox / "empty.csv").touch()
+    job = LedgerLanding(spark, root)
+    silver = job.catch_up(stream_ledger_csv(spark, str(inbox)))
+    found = silver.select("loan_id", "Customer_ID", "balance").collect()
+    assert sorted(found) == [(name, "two\nlines", 400) for name in ("turned", "usual")]
+    [aside] = job.read_undated().collect()
+    assert aside.loan_id == "cut" and aside.reason.endswith("lacks or repeats balance, snapshot_date")
+
+
+def test_batch_jobs_read_and_compact_a_streamed_store(spark, mart, root, deliver):
+    for day in (JULY, JULY, AUGUST):
+        rows = [row(loan_id=number, snapshot_date=day) for number in range(5)]
+        deliver(LabelPublisher(spark, root), ledger_of(spark, rows))
+    streamed = gold_store(spark, f"{root}/gold")
+    assert inspect_label_store(streamed).first().row_count == 15
+    with pytest.raises(MissingSnapshotError):
+        streamed.read([OCTOBER])
+    with pytest.raises(ValueError, match="belongs to a stream"):
+        streamed.replace(streamed.read())
+
+    with stopped_at(SnapshotStore, "finish"):
+        compact_store(streamed, mart.gold)
+    assert compact_store(streamed, mart.gold) == {JULY: 10, AUGUST: 5}
+    assert compact_store(streamed, mart.gold) == {}
+    deliver(LabelPublisher(spark, root), ledger_of(spark, [row(loan_id=None)]))
+    assert compact_store(streamed, mart.gold) == {JULY: 11}
+    assert_same_rows(mart.gold.read().collect(), streamed.read().collect())
+    assert sorted(snapshot_sizes(mart).collect()) == [("gold", JULY, 11, 5, 1), ("gold", AUGUST, 5, 5, 1)]
+
+
 def test_a_followed_stream_picks_up_new_files(spark, tmp_path, root):
     inbox, rows = tmp_path / "inbox", ledger_of(spark, [row(overdue_amt=100)])
     inbox.mkdir()
@@ -126,6 +171,38 @@ def test_an_outcome_may_arrive_before_its_label(spark, root, deliver, lose_last_
     assert sorted(matches.collect()) == [("L1", JULY, label, NOVEMBER, 1) for label in (0, 1)]
 
 
+def test_matching_never_reads_earlier_batches(spark, tmp_path, root, monkeypatch, settings):
+    settings("spark.sql.shuffle.partitions", "1")
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for number in range(30):
+        outcome = row(loan_id=number % 7, installment_num=10, snapshot_date=NOVEMBER)
+        pq.write_table(pa.Table.from_pylist([row(loan_id=number % 5), outcome]), inbox / str(number))
+    stream = spark.readStream.schema(SOURCE).option("maxFilesPerTrigger", 1).parquet(str(inbox))
+    loaded, load = [], BatchTable._load
+    monkeypatch.setattr(BatchTable, "_load", lambda *args: loaded.append(args[1]) or load(*args))
+    assert column(LabelOutcomes(spark, root).catch_up(stream), "loan_id") == list("01234")
+    assert loaded == [list(range(30))]
+
+
+def test_redeliveries_rewrite_nothing_and_a_rebuild_keeps_the_changes(spark, mart, root, deliver):
+    backfill(ledger_of(spark, [row(), row(snapshot_date=AUGUST)]), mart, JULY, AUGUST)
+    job, first = SilverUpsert(mart, root), change(1, "update", 9, overdue_amt=300)
+    deliver(job, changes_of(spark, [first]))
+    july = files_under(mart.silver.path(JULY))
+    others = [change(2, "delete", 8), change(3, "delete", snapshot_date=AUGUST)]
+    deliver(job, changes_of(spark, [first, *others]))
+    assert files_under(mart.silver.path(JULY)) == july
+    everything = files_under(mart.silver.root)
+    deliver(job, changes_of(spark, [first, *others]))
+    assert files_under(mart.silver.root) == everything
+
+    audit = differing_snapshots(mart, change_log=job.change_log)
+    assert column(audit, "silver_differs") == [False, False]
+    build_silver(mart.bronze, mart.silver, [JULY, AUGUST], change_log=job.change_log)
+    assert column(mart.silver.read(), "dpd") == [91]
+
+
 def test_changes_count_once_on_their_utc_day(spark, root, deliver, lose_last_commit, settings):
     settings("spark.sql.session.timeZone", "America/Los_Angeles")
     first = [change(1, "update"), change(1, "update"), change(2, None, snapshot_date=None)]
@@ -159,7 +236,7 @@ def test_a_month_freezes_after_its_grace_period(spark, root, deliver, lose_last_
     ]
     frozen = []
     for rows in deliveries:
-        job = MonthClose(spark, root, grace_days=45)
+        job = MonthClose(spark, root, grace_days=45, support=Support(min_rows=1, as_of=NOVEMBER))
         report = deliver(job, ledger_of(spark, rows)).collect()
         frozen.append(column(job.gold.read(), "loan_id"))
         lose_last_commit()
@@ -176,6 +253,24 @@ def test_a_month_freezes_after_its_grace_period(spark, root, deliver, lose_last_
     assert min(job.read().collect()) == (JULY, 3, 1, 0, 0, "frozen", False)
 
 
+def test_a_stray_date_closes_nothing_and_months_without_labels_are_empty(spark, root, deliver):
+    job = MonthClose(spark, root)
+    deliver(job, ledger_of(spark, [row(), row(), row(snapshot_date="2026-07-15")]))
+    deliver(job, ledger_of(spark, [row()] * 40 + [row(snapshot_date="2026-07-15")] * 2))
+    assert job.gold.days() == []
+    later = [row(snapshot_date=AUGUST, installment_num=2)] + [row(snapshot_date=NOVEMBER)] * 5
+    report = deliver(job, ledger_of(spark, later))
+    assert job.gold.row_counts() == {JULY: 42, AUGUST: 0, SEPTEMBER: 0}
+    assert report.where("needs_rerun").isEmpty()
+
+
+def test_closing_does_not_look_at_the_clock(spark, root, deliver):
+    days = [date(2999, 1, 1), date(2999, 3, 1)]
+    job = MonthClose(spark, root)
+    deliver(job, ledger_of(spark, [row(snapshot_date=day) for day in days * 2]))
+    assert job.gold.row_counts() == {days[0]: 2}
+
+
 def test_closing_accounts_for_every_label(spark, tables):
     months = stream_snapshot_close(spark, tables).collect()
     found = {each.snapshot_date: each.label_count + each.late_labels for each in months}
