@@ -4,6 +4,7 @@ import io
 import zipfile
 from collections.abc import Callable, Iterator
 from pathlib import Path
+from threading import Lock
 from weakref import WeakSet
 
 import numpy as np
@@ -19,6 +20,7 @@ from loanmart.sources.scratch import scratch_folder
 SLICE_BYTES = 1 << 19
 
 _contexts_with_library = WeakSet()
+_shipping = Lock()
 
 
 def with_computed(
@@ -95,15 +97,19 @@ def unpack(packed: pa.Array | pa.ChunkedArray, dtype) -> tuple[np.ndarray, np.nd
 
 def ship_library(spark: SparkSession) -> None:
     """Make this library importable on all executors, including those that join later."""
-    if spark.sparkContext in _contexts_with_library:
-        return
     package = Path(loanmart.__file__).parent
-    if package.is_dir():
-        archive = io.BytesIO()
-        with zipfile.ZipFile(archive, "w", strict_timestamps=False) as zipped:
-            for module in package.rglob("*.py"):
-                zipped.write(module, module.relative_to(package.parent))
-        folder = scratch_folder(spark, "library")
-        Folder(spark, folder).create_bytes("loanmart-tasks.zip", archive.getvalue())
-        spark.sparkContext.addPyFile(f"{folder}/loanmart-tasks.zip")
-    _contexts_with_library.add(spark.sparkContext)
+    with _shipping:
+        # A library that was itself imported from an archive came with the job.
+        if package.is_dir() and spark.sparkContext not in _contexts_with_library:
+            folder = scratch_folder(spark, "library")
+            Folder(spark, folder).create_bytes("loanmart-tasks.zip", _zipped(package))
+            spark.sparkContext.addPyFile(f"{folder}/loanmart-tasks.zip")
+            _contexts_with_library.add(spark.sparkContext)
+
+
+def _zipped(package: Path) -> bytes:
+    archive = io.BytesIO()
+    with zipfile.ZipFile(archive, "w", strict_timestamps=False) as zipped:
+        for module in package.rglob("*.py"):
+            zipped.write(module, module.relative_to(package.parent))
+    return archive.getvalue()

@@ -38,7 +38,8 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
         tokens[index] = token.encode() if token in special_ids else bytes(map(byte_of.get, token))
     pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in file["model"]["merges"]]
     merges = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
-    vocabulary = Vocabulary(tokens, [ids[char] for char in byte_of], merges, special_ids, _pattern())
+    byte_ids = [ids[char] for char in byte_of]
+    vocabulary = Vocabulary(tokens, byte_ids, merges, special_ids, _pattern())
     sufficient_lookahead(vocabulary)
     return vocabulary
 
@@ -47,9 +48,9 @@ def with_token_ids(docs: DataFrame, vocabulary: Vocabulary, round_trip: bool = F
     """Add `ids`, the tokens of each whole `text`, and with `round_trip` also their `decoded` text.
 
     Special tokens that are spelled out in a text get their own ids, and none are added. A null or
-    empty text has no ids. Texts are read in chunks, so a very long word needs no more working memory
-    than a short one. Rows are encoded one by one without a shuffle: repeated rows get equal ids, and
-    no rows give no rows.
+    empty text has no ids. Texts are read in chunks, so a very long word needs no more working
+    memory than a short one. Rows are encoded one by one without a shuffle: repeated rows get equal
+    ids, and no rows give no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
@@ -94,15 +95,16 @@ def _chunks(items: Sequence) -> Iterator[Sequence]:
 
 def _byte_alphabet() -> list[str]:
     """Give the character that stands for each byte in the file: itself if visible, else a spare."""
-    spares = map(chr, range(256, 512))
-    return [char if char.isprintable() and char != " " else next(spares) for char in map(chr, range(256))]
+    chars, spares = map(chr, range(256)), map(chr, range(256, 512))
+    return [char if char.isprintable() and char != " " else next(spares) for char in chars]
 
 
 @lru_cache(maxsize=1)
 def _pattern() -> str:
-    """Give the byte-level split pattern, with letters and numbers as the tokenizers library sees them.
+    """Give the split pattern, with letters and numbers as the tokenizers library sees them.
 
-    Its Unicode tables can be older than those of `regex`, so it is asked about the newest characters.
+    Its Unicode tables can be older than those of `regex`, so it is asked about the newest
+    characters.
     """
     everything = np.arange(0x110000, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
     alphanumeric = regex.sub(r"[^\p{L}\p{N}]+", "", everything)
@@ -122,7 +124,9 @@ def _require_plain_byte_bpe(file: dict) -> None:
     model, splitter = file["model"], file["pre_tokenizer"] or {}
     options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
     extras = [file["normalizer"], splitter.get("add_prefix_space"), *map(model.get, options)]
-    extras += [each[key] for each in file["added_tokens"] for key in ("single_word", "lstrip", "rstrip")]
+    extras += [
+        each[key] for each in file["added_tokens"] for key in ("single_word", "lstrip", "rstrip")
+    ]
     plain = model["type"] == "BPE" and splitter.get("type") == "ByteLevel"
     if not plain or not splitter.get("use_regex", True) or any(extras):
         raise ValueError("only plain byte-level BPE files are supported")

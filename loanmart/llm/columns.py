@@ -9,11 +9,6 @@ MAX_BROADCAST_KEYS = 1_000_000
 _SALTS = 256
 
 
-def quoted(name: str) -> Column:
-    """Refer to a column whose name may hold dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
 def unused_name(rows: DataFrame, name: str) -> str:
     taken = {column.lower() for column in rows.columns}
     while name in taken:

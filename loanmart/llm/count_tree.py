@@ -31,9 +31,9 @@ class Node:
 class CountTree:
     """Finds the pairs of sets whose Jaccard similarity is at least `percent` in a hundred.
 
-    Tokens are hashed into groups, and a set becomes the point of its counts per group. Two sets share
-    at most the summed minima of their coordinates, and the same sum over two upper corners bounds
-    all pairs under two nodes. Only pairs that pass the bound are intersected.
+    Tokens are hashed into groups, and a set becomes the point of its counts per group. Two sets
+    share at most the summed minima of their coordinates, and the same sum over two upper corners
+    bounds all pairs under two nodes. Only pairs that pass the bound are intersected.
     """
 
     def __init__(self, sets: Runs, percent: int):
@@ -44,7 +44,7 @@ class CountTree:
         self._points = counts.astype(np.int32).reshape(len(sets), groups)
 
     def index(self, members: np.ndarray) -> Node:
-        """Bulk-load a tree, halving by size while that parts sets, then by the widest coordinate."""
+        """Bulk-load a tree, halving by size while that parts sets, then by the widest axis."""
         points, sizes = self._points[members], self._sizes[members]
         corner, smallest, largest = points.max(axis=0), sizes.min(), sizes.max()
         children = ()

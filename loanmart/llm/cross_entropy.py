@@ -2,10 +2,10 @@
 
 After Moore and Lewis, "Intelligent selection of language model training data" (2010).
 
-The count tables grow with the corpus, so they are never gathered in one place. Documents are encoded
-in blocks. Each block sends its distinct n-grams and their counts to the shards that own them, a shard
-answers every block with the corpus totals, and the block scores its documents from the answers. A
-frequent n-gram thus costs one entry per block, however often it occurs.
+The count tables grow with the corpus, so they are never gathered in one place. Documents are
+encoded in blocks. Each block sends its distinct n-grams and their counts to the shards that own
+them, a shard answers every block with the corpus totals, and the block scores its documents from
+the answers. A frequent n-gram thus costs one entry per block, however often it occurs.
 """
 
 from collections.abc import Iterator
@@ -35,9 +35,9 @@ class ModelSettings:
     """What the two models have in common.
 
     The vocabulary is the words that occur at least `min_count` times in the target and make up at
-    least `min_share` of it, so it has at most 1 / `min_share` words. All others count as one unknown
-    word. Unigrams get one extra count. Each higher order up to `order` has `weight` beside the orders
-    below (Jelinek-Mercer), which treats a small and a large corpus alike.
+    least `min_share` of it, so it has at most 1 / `min_share` words. All others count as one
+    unknown word. Unigrams get one extra count. Each higher order up to `order` has `weight` beside
+    the orders below (Jelinek-Mercer), which treats a small and a large corpus alike.
     """
 
     order: int = 2
@@ -56,13 +56,14 @@ def cross_entropy_difference(
     """Give each row its `doc_id`, `n_tokens`, `target_loss`, `background_loss` and `score`.
 
     One model counts the whole `text` of every `target` row, and the other that of every document.
-    The second leaves out the occurrence that it is scoring, or every rare n-gram would predict itself.
-    Tokens are the stretches between ASCII white space with A to Z lowered, and one end mark. Losses
-    are bits per token, and `score` is the first less the second: the lower, the more like the target.
+    The second leaves out the occurrence that it is scoring, or every rare n-gram would predict
+    itself. Tokens are the stretches between ASCII white space with A to Z lowered, and one end
+    mark. Losses are bits per token, and `score` is the first less the second: the lower, the more
+    like the target.
 
     A null or empty text is only its end mark. Repeated rows each count and get equal scores, and
-    `doc_id` is only carried, null or not. Other columns are ignored. An empty target gives a uniform
-    model of the unknown word and the end mark, and no documents give no rows.
+    `doc_id` is only carried, null or not. Other columns are ignored. An empty target gives a
+    uniform model of the unknown word and the end mark, and no documents give no rows.
     """
     target = materialize(target.select("text"), "target")
     vocabulary = _vocabulary(target, settings)
@@ -89,7 +90,8 @@ def cross_entropy_difference(
 
     fields = "shard long, block long, is_target boolean, grams binary, counts binary"
     questions = map_slices(blocks.select("block", "is_target", "tokens"), ask, fields)
-    answers = questions.groupBy("shard").applyInArrow(_answers, "block long, shard long, totals binary")
+    fields = "block long, shard long, totals binary"
+    answers = questions.groupBy("shard").applyInArrow(_answers, fields)
     scored = blocks.where("NOT is_target").groupBy("block").cogroup(answers.groupBy("block"))
     fields = "doc_id long, n_tokens long, target_loss double, background_loss double"
     difference = F.col("target_loss") - F.col("background_loss")
@@ -118,7 +120,7 @@ def _blocks(docs: DataFrame, vocabulary: Broadcast, is_target: bool) -> DataFram
     def encode(parts: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         known = pd.Index(vocabulary.value)
 
-        def encoded(part: pa.RecordBatch) -> tuple[pa.Array, np.ndarray]:
+        def encoded(part: pa.RecordBatch) -> tuple[list, np.ndarray]:
             found = words.spaced_words(part["text"])
             places = known.get_indexer(found.values.view(np.int64))
             ids = np.where(places < 0, _UNKNOWN, places + _FIRST_WORD).astype(np.int32)
@@ -183,7 +185,8 @@ def _answers(questions: pa.Table) -> pa.Table:
     cells = 2 * places + np.repeat(is_background, np.diff(bounds))
     totals = np.bincount(cells, unpack(questions["counts"], np.int32)[0], 2 * len(distinct))
     totals = pack(totals.astype(np.float32).reshape(-1, 2)[places], 2 * bounds)
-    return questions.select(["block", "shard"]).append_column("totals", totals).filter(is_background)
+    answers = questions.select(["block", "shard"]).append_column("totals", totals)
+    return answers.filter(is_background)
 
 
 def _counts_at_tokens(grams: np.ndarray, answers: pa.Table, shards: np.uint64) -> np.ndarray:

@@ -27,23 +27,27 @@ class DomainModel:
 def fit_domains(examples: DataFrame, label: str, domains: Sequence[str]) -> DomainModel:
     """Count the words of every whole `text` whose `label` is one of `domains`; ignore other rows.
 
-    Tasks add up into tables of fixed size. Without examples, every text belongs to all domains alike.
+    Tasks add up into tables of fixed size. Without examples, every text belongs to all domains
+    alike.
     """
     domains = tuple(domains)
+    # The last column counts the texts.
     shape = len(domains), _BUCKETS + 1
 
     def count(parts: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         counts = np.zeros(shape, np.int64)
         for part in parts:
             found, domain = words.spaced_words(part["text"]), part["domain"].to_numpy()
-            np.add.at(counts.ravel(), np.repeat(domain, found.sizes) * shape[1] + _buckets(found), 1)
+            rows = np.repeat(domain, found.sizes)
+            np.add.at(counts.ravel(), rows * shape[1] + _buckets(found), 1)
             np.add.at(counts[:, _BUCKETS], domain, 1)
         cells = np.flatnonzero(counts)
         yield {"cell": cells, "count": counts.ravel()[cells]}
 
     domain = F.array_position(F.lit(list(domains)), F.col(label).cast("string")) - 1
     known = examples.select("text", domain.alias("domain")).where("domain >= 0")
-    totals = map_slices(known, count, "cell long, count long").groupBy("cell").sum("count").toArrow()
+    of_tasks = map_slices(known, count, "cell long, count long")
+    totals = of_tasks.groupBy("cell").sum("count").toArrow()
     counts = np.zeros(shape)
     counts.ravel()[totals[0].to_numpy()] = totals[1].to_numpy()
 

@@ -22,9 +22,10 @@ def with_signatures(
 ) -> DataFrame:
     """Add a signature for each text column; `columns` maps the new names to them.
 
-    The default adds `signature` for `text`. A signature is the `size` least 32-bit hashes of the whole
-    text's phrases in ascending order, or all of them if there are fewer. Equal texts get equal
-    signatures, and a null or empty text an empty one. Nothing is shuffled; no rows give no rows.
+    The default adds `signature` for `text`. A signature is the `size` least 32-bit hashes of the
+    whole text's phrases in ascending order, or all of them if there are fewer. Equal texts get
+    equal signatures, and a null or empty text an empty one. Nothing is shuffled; no rows give no
+    rows.
     """
     columns = dict(columns or {"signature": "text"})
 
@@ -41,7 +42,8 @@ def with_signatures(
 def likeness(a: Column | str, b: Column | str, size: int = SIGNATURE_SIZE) -> Column:
     """Estimate the Jaccard similarity of two phrase sets from signatures; two empty ones give 1.
 
-    The least hashes of the union are a fair sample of it, and each signature holds all of its share.
+    The least hashes of the union are a fair sample of it, and each signature holds all of its
+    share.
     """
     sample = F.slice(F.sort_array(F.array_union(a, b)), 1, size)
     in_both = F.array_intersect(sample, F.array_intersect(a, b))
@@ -55,7 +57,7 @@ def signature_text(signature: Column | str) -> Column:
 
 
 def phrases(text: str) -> list[str]:
-    """Parse as LZ78 does: each phrase is the shortest next stretch that is not yet in the dictionary."""
+    """Parse as LZ78 does: each phrase is the shortest next stretch not yet in the dictionary."""
     dictionary, phrase = {}, ""
     for char in text:
         phrase += char
@@ -67,6 +69,6 @@ def phrases(text: str) -> list[str]:
 
 def signature(text: str, size: int) -> np.ndarray:
     spelled = words.text_bytes(pa.array(phrases(text), pa.large_binary()))
-    hashes = words.scramble(words.hash_bytes(spelled.values, spelled.bounds[:-1], spelled.bounds[1:]))
-    hashes = np.sort(hashes.astype(np.int32))
+    hashes = words.hash_bytes(spelled.values, spelled.bounds[:-1], spelled.bounds[1:])
+    hashes = np.sort(words.scramble(hashes).astype(np.int32))
     return hashes[words.run_bounds(hashes)[:-1][:size]]

@@ -47,9 +47,10 @@ def with_url_verdicts(
     decides, and block wins a tie. Without a rule, a page is blocked if its host's posterior rate of
     bad pages exceeds `max_bad_rate` with the given `confidence` (by a normal approximation).
 
-    A host without outcomes inherits its domain's or suffix's reputation, and with no outcomes at all
-    only rules block. A null or malformed `url` has the empty host, and a null `bad` is no outcome.
-    Repeated rows each count. `page_id` only spreads the rows over tasks. No pages give no rows.
+    A host without outcomes inherits its domain's or suffix's reputation, and with no outcomes at
+    all only rules block. A null or malformed `url` has the empty host, and a null `bad` is no
+    outcome. Repeated rows each count. `page_id` only spreads the rows over tasks. No pages give no
+    rows.
     """
     host, path = F.col("host"), F.col("path")
     located = pages.withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))})
@@ -87,7 +88,9 @@ def _posteriors(hosts: DataFrame) -> DataFrame:
     suffix_strength = prior_strength(suffixes, overall)
 
     domain_priors = domains.select(
-        F.col("domain").alias("key"), "salts", _from_siblings(overall, suffix_strength).alias("above")
+        F.col("domain").alias("key"), "salts", _from_siblings(
+            overall, suffix_strength
+        ).alias("above")
     )
     prior_mean = _from_siblings(F.col("above"), domain_strength)
     return with_looked_up(hosts, F.col("domain"), "host", domain_priors).withColumns(

@@ -26,12 +26,14 @@ _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 
 # Words in a class, id or role that mark furniture.
 _FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement adverts alert aside banner breadcrumb breadcrumbs comment "
-    "comments complementary consent contentinfo cookie cookies dialog disqus foot footer gdpr header "
-    "masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo related "
-    "replies reply search share sharing side sidebar signup social sponsor sponsored subscribe "
-    "toolbar topbar widget".split()
+    "ad ads adsbygoogle advert advertisement adverts alert aside banner breadcrumb breadcrumbs "
+    "comment comments complementary consent contentinfo cookie cookies dialog disqus foot footer "
+    "gdpr header masthead menu modal nav navbar navigation newsletter notice pager pagination "
+    "popup promo related replies reply search share sharing side sidebar signup social sponsor "
+    "sponsored subscribe toolbar topbar widget".split()
 )
+# Whole class names, ids and roles that sites give to the element around an article.
+_ARTICLE_NAMES = frozenset("article content entry hentry main main-content post story".split())
 _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 _SELF_CLOSING = re.compile(r"""(?:^|[\s"'])/>$""")
 _HIDDEN = re.compile(r"""\shidden\b(?=[^"']*(?:=|$))|display\s*:\s*none""", re.IGNORECASE)
@@ -53,6 +55,7 @@ class _Element:
     end: int = 0
     is_furniture: bool = False
     is_silent: bool = False
+    is_named_article: bool = False
     has_headline: bool = False
 
 
@@ -78,7 +81,10 @@ def page_lines(page: str) -> tuple[str, list[Line]]:
 
 
 def _article(elements: list[_Element], weights: list[int]) -> _Element | None:
-    """Find the declared article, or else the tightest part with the headline and most of the text."""
+    """Find the element that the markup declares as the article.
+
+    Failing that, take the tightest one with the headline that is named so or has most of the text.
+    """
     sizes = [0, *accumulate(weights)]
 
     def size(each: _Element) -> int:
@@ -89,8 +95,11 @@ def _article(elements: list[_Element], weights: list[int]) -> _Element | None:
         best = max(declared, key=lambda each: (each.has_headline, size(each)), default=None)
         if best and (best.has_headline or 4 * size(best) > sizes[-1]):
             return best
-    parts = (each for each in elements if each.has_headline and 1 < each.end - each.first < len(weights))
-    return next((each for each in parts if 3 * size(each) > 2 * sizes[-1]), None)
+    for each in elements:
+        is_part = each.has_headline and size(each) and 1 < each.end - each.first < len(weights)
+        if is_part and (each.is_named_article or 3 * size(each) > 2 * sizes[-1]):
+            return each
+    return None
 
 
 def _parse(page: str) -> tuple[str, list[Line], list[_Element]]:
@@ -128,7 +137,8 @@ def _parse(page: str) -> tuple[str, list[Line], list[_Element]]:
             if slash or tag in ("a", "li", "td") and stack[-1].tag == tag:
                 close(tag)
             if not slash and tag not in _VOID and not _SELF_CLOSING.search(attributes):
-                stack.append(_element(tag, attributes, len(lines), stack[-1], opened["article"] > 0))
+                in_article = opened["article"] > 0
+                stack.append(_element(tag, attributes, len(lines), stack[-1], in_article))
                 opened[tag] += 1
         if text and not stack[-1].is_silent:
             pieces.append(_unescaped(text))
@@ -141,16 +151,17 @@ def _parse(page: str) -> tuple[str, list[Line], list[_Element]]:
 
 
 def _element(tag: str, attributes: str, line: int, parent: _Element, in_article: bool) -> _Element:
+    element = _Element(tag, line, has_headline=tag in ("h1", "main"))
+    element.is_silent = parent.is_silent or tag in _SILENT
     marks = {tag} & _FURNITURE
-    silent = parent.is_silent or tag in _SILENT
     if len(attributes) > 1 and tag not in ("html", "body"):
-        names = " ".join(_NAMES.findall(attributes))
-        marks |= _FURNITURE_WORDS & {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", names)}
-        silent = silent or bool(_HIDDEN.search(attributes) or marks and tag not in _BLOCKS)
-    if in_article:
-        # An article's own header holds its headline.
-        marks -= {"header"}
-    return _Element(tag, line, line, bool(marks), silent, has_headline=tag in ("h1", "main"))
+        names = " ".join(value.strip("\"'") for value in _NAMES.findall(attributes))
+        marks |= _FURNITURE_WORDS & set(map(str.lower, re.findall("[A-Z]?[a-z]+|[A-Z]+", names)))
+        element.is_silent |= bool(_HIDDEN.search(attributes) or marks and tag not in _BLOCKS)
+        element.is_named_article = not _ARTICLE_NAMES.isdisjoint(names.lower().split())
+    # An article's own header holds its headline.
+    element.is_furniture = bool(marks - {"header"} if in_article else marks)
+    return element
 
 
 def _unescaped(text: str) -> str:

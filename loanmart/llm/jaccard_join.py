@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanmart.llm.batches import slices
@@ -58,7 +58,9 @@ def similar_components(docs: DataFrame, settings: JoinSettings = JoinSettings())
     `drop_near_duplicates` does not need to.
     """
     linked = _components(docs, settings, count_links=True)
-    doc_id, component_id = (F.nullif(F.col(f"{name}.id"), F.lit(_NO_ID)) for name in ("row", "root"))
+    doc_id, component_id = (
+        F.nullif(F.col(f"{name}.id"), F.lit(_NO_ID)) for name in ("row", "root")
+    )
     return linked.select(
         doc_id.alias("doc_id"), "n_shingles", component_id.alias("component_id"), "n_links"
     )
@@ -68,12 +70,13 @@ def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings(
     """Keep all columns of one row per component of `similar_components`: that of the least id."""
     rows = _components(docs, settings, count_links=False).groupBy("row", "root").count()
     is_root = (F.col("row") == F.col("root")).alias("is_root")
-    affected = materialize(rows.where(~is_root | (F.col("count") > 1)).select("row", is_root), "rows")
-
     name = unused_name(docs, "row")
+    affected = rows.where(~is_root | (F.col("count") > 1)).select(F.col("row").alias(name), is_root)
+    affected = materialize(affected, "affected")
+
     labelled = docs.withColumn(name, _row_label())
-    single = labelled.join(broadcast_if_few(affected.select(F.col("row").alias(name))), name, "anti")
-    repeated_roots = affected.where("is_root").select(F.col("row").alias(name))
+    single = labelled.join(broadcast_if_few(affected.select(name)), name, "anti")
+    repeated_roots = affected.where("is_root").select(name)
     if not repeated_roots.isEmpty():
         repeated = labelled.join(broadcast_if_few(repeated_roots), name, "semi")
         single = single.unionByName(repeated.dropDuplicates([name]))
@@ -103,7 +106,9 @@ def _components(docs: DataFrame, settings: JoinSettings, count_links: bool) -> D
     found = found.groupBy("row").agg(F.min("root").alias("root"), F.sum("links").alias("links"))
     n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
     of_class = classes.join(found, "row", "left").select(
-        digest.alias("key"), "salts", F.coalesce("root", "row").alias("root"), n_links.alias("links")
+        digest.alias("key"), "salts", F.coalesce(
+            "root", "row"
+        ).alias("root"), n_links.alias("links")
     )
     return with_looked_up(rows, digest, "row", of_class).withColumns(
         {"root": F.coalesce("root", "row"), "n_links": F.coalesce("links", F.lit(0))}

@@ -68,7 +68,7 @@ _GRANT = (
     r"|spdx license identifier |^license )"
 )
 
-# Sentence identifiers, each with the words that a normalised sentence must hold. The first fit wins.
+# Sentence identifiers, with the words that a normalised sentence must hold. The first fit wins.
 SENTENCES = {
     "denial": r"(?:not|never|no longer) (?:be )?(?:licensed|released|distributed|available) under",
     **{f"grant:{licence}": _GRANT + name for licence, name in LICENCE_NAMES.items()},
@@ -83,7 +83,8 @@ SENTENCES = {
     "prior written permission",
     "unencumbered": "free and unencumbered software released into the public domain",
     "public-domain": "(?:released|placed|dedicated|work is) (?:in|to|into) the public domain",
-    "no-warranty": "(?:without (?:any )?warrant(?:y|ies)|implied warranties|disclaims all warranties)",
+    "no-warranty": "(?:without (?:any )?warrant(?:y|ies)|implied warranties"
+    "|disclaims all warranties)",
     "rights-reserved": "all rights reserved",
     "copyright": r"copyright (?:c |copyright )?\d{4}",
 }

@@ -14,8 +14,8 @@ from loanmart.llm.columns import unused_name
 class MixingPlan:
     """The course of a projected-gradient fit, from which any document's rate can be replayed.
 
-    `steps` has a row per iteration and a column per domain. `expected_tokens` is what the rates give
-    each domain, to set beside `target_tokens`.
+    `steps` has a row per iteration and a column per domain. `expected_tokens` is what the rates
+    give each domain, to set beside `target_tokens`.
     """
 
     start: float
@@ -36,17 +36,17 @@ def fit_rates(
     """Fit a rate from 0 to `max_rate` for every row of `with_posteriors`.
 
     A domain's expected tokens are the sum of rate x `n_tokens` x posterior, and its target is its
-    share of `weights` of `budget` times all tokens. The fit minimises the squared gaps, each divided
-    by the domain's own tokens, from equal rates. Measuring moves per token makes the curvature at
-    most 1, so a full gradient step followed by clipping never overshoots.
+    share of `weights` of `budget` times all tokens. The fit minimises the squared gaps, each
+    divided by the domain's own tokens, from equal rates. Measuring moves per token makes the
+    curvature at most 1, so a full gradient step followed by clipping never overshoots.
 
-    Each step is one aggregation, so pass stored rows without their texts. It ends once no domain moves
-    by `tolerance` of all target tokens, or after `max_steps`. Targets out of reach are approached as
-    closely as the bounds allow. Without any tokens the rates stay equal.
+    Each step is one aggregation, so pass stored rows without their texts. It ends once no domain
+    moves by `tolerance` of all target tokens, or after `max_steps`. Targets out of reach are
+    approached as closely as the bounds allow. Without any tokens the rates stay equal.
     """
     weights = np.array(weights, float)
     if not (weights.sum() > 0 and weights.min() >= 0 and budget >= 0 and max_rate > 0):
-        raise ValueError("weights and budget must not be negative, nor all weights or max_rate zero")
+        raise ValueError("expected no negative weight or budget, and a positive sum and max_rate")
 
     def expected_tokens(rate: Column) -> np.ndarray:
         sampled = scored.select("posteriors", (rate * F.col("n_tokens")).alias("tokens"))
@@ -68,9 +68,9 @@ def fit_rates(
 def with_copies(scored: DataFrame, plan: MixingPlan, seed: int = 0) -> DataFrame:
     """Add each row's `rate`, and `copies`: the rate rounded up or down at random, without bias.
 
-    The draw hashes `doc_id`, `n_tokens` and `posteriors`, so a retried task draws the same. Rows with
-    null ids still draw apart, and repeated rows share their fate. A row without tokens gets the rate
-    of its posteriors and adds nothing to any total. No rows give no rows.
+    The draw hashes `doc_id`, `n_tokens` and `posteriors`, so a retried task draws the same. Rows
+    with null ids still draw apart, and repeated rows share their fate. A row without tokens gets
+    the rate of its posteriors and adds nothing to any total. No rows give no rows.
     """
     hashed = F.xxhash64(F.lit(seed), "doc_id", "n_tokens", F.col("posteriors").cast("array<float>"))
     draw = F.shiftrightunsigned(hashed, 24) / 2**40

@@ -22,16 +22,17 @@ _SAME_STORY_SHARE = 0.8
 def extract_main_text(pages: DataFrame, reach: int = 4) -> DataFrame:
     """Give each page's `page_id`, `url`, main `text` and the `n_shared_lines` deleted from it.
 
-    A page is cut into lines, less those that its markup marks as furniture, since adverts and comments
-    differ from page to page. Within a host, pages are ordered by path, and each is paired with up to
-    `reach` on either side. A pair's lines are aligned by their longest common subsequence, and a line
-    goes if most partners share it. Articles can quote the same sentence, so inside a marked-up article
-    it takes all partners, and at least four. Copies of a page are not its partners.
+    A page is cut into lines, less those that its markup marks as furniture, since adverts and
+    comments differ from page to page. Within a host, pages are ordered by path, and each is paired
+    with up to `reach` on either side. A pair's lines are aligned by their longest common
+    subsequence, and a line goes if most partners share it. Articles can quote the same sentence, so
+    inside a marked-up article it takes all partners, and at least four. Copies of a page are not
+    its partners.
 
     Character references are decoded, white space becomes single spaces, and lines are joined by a
     space. Null or empty `html` gives empty text. A page without partners, or without a host in its
-    `url`, keeps all its lines. Equal paths are ordered by content, and repeated rows get equal results.
-    `page_id` is only carried. Other columns are ignored, and no rows give no rows.
+    `url`, keeps all its lines. Equal paths are ordered by content, and repeated rows get equal
+    results. `page_id` is only carried. Other columns are ignored, and no rows give no rows.
     """
     fields = "title string, lines array<string>, in_article array<boolean>"
     parsed = with_computed(pages.select("page_id", "url", "html"), F.col("html"), _parse, fields)
@@ -43,21 +44,22 @@ def extract_main_text(pages: DataFrame, reach: int = 4) -> DataFrame:
         "in_article",
     )
     key = F.struct(host.alias("host"), F.xxhash64("title", "lines", "in_article").alias("content"))
+    outlines = parsed.select(key.alias("key"), "page_id", "url", outline.alias("page"))
     distinct = (
-        materialize(parsed.select(key.alias("key"), "page_id", "url", outline.alias("page")), "pages")
+        materialize(outlines, "outlines")
         .where((F.col("key.host") != "") & (F.size("page.hashes") > 0))
         .groupBy("key", "page")
         .agg(F.min(url_path(F.col("url"))).alias("path"), salts_of("page_id"))
     )
     paired = _with_partners(_with_positions(distinct, "key.host", "path", "key.content"), reach)
     shared = with_computed(paired, F.struct("page", "partners"), _differences, "shared array<int>")
-    shared = materialize(shared.select("key", "salts", "shared"), "shared").where("size(shared) > 0")
+    shared = materialize(shared.select("key", "salts", "shared"), "shared")
 
     deleted = F.coalesce("shared", F.array())
     kept = F.filter("lines", lambda _, place: ~F.array_contains(deleted, place))
-    return with_looked_up(parsed, key, "page_id", shared).select(
-        "page_id", "url", F.array_join(kept, " ").alias("text"), F.size(deleted).alias("n_shared_lines")
-    )
+    text = F.array_join(kept, " ").alias("text")
+    marked = with_looked_up(parsed, key, "page_id", shared.where("size(shared) > 0"))
+    return marked.select("page_id", "url", text, F.size(deleted).alias("n_shared_lines"))
 
 
 def aligned_places(mine: list[int], theirs: list[int]) -> list[int]:
@@ -82,7 +84,8 @@ def _subsequence_lengths(values: list[int], others: list[int]) -> np.ndarray:
     """Give the length of the longest common subsequence of `values` and each start of `others`."""
     others, lengths = np.array(others), np.zeros(len(others) + 1, np.int32)
     for value in values:
-        lengths[1:] = np.maximum.accumulate(np.maximum(lengths[1:], lengths[:-1] + (others == value)))
+        extended = np.maximum(lengths[1:], lengths[:-1] + (others == value))
+        lengths[1:] = np.maximum.accumulate(extended)
     return lengths
 
 
@@ -102,11 +105,13 @@ def _with_positions(rows: DataFrame, *order: str) -> DataFrame:
     slot = F.col("slot")
     ordered = rows.orderBy(*order).withColumn("slot", F.monotonically_increasing_id())
     ordered = materialize(ordered.withColumn("part", F.spark_partition_id()), "ordered")
-    parts = sorted(collect_small(ordered.groupBy("part").agg(F.min(slot), F.count("*")), "partitions"))
+    sizes = ordered.groupBy("part").agg(F.min(slot), F.count("*"))
+    parts = sorted(collect_small(sizes, "partitions"))
     starts = accumulate((size for _, _, size in parts), initial=0)
     shifts = [(part, start - first) for (part, first, _), start in zip(parts, starts, strict=False)]
     shifts = F.broadcast(small_table(rows.sparkSession, shifts, "part int, shift long"))
-    return ordered.join(shifts, "part").select(*rows.columns, (slot + F.col("shift")).alias("position"))
+    position = (slot + F.col("shift")).alias("position")
+    return ordered.join(shifts, "part").select(*rows.columns, position)
 
 
 def _with_partners(pages: DataFrame, reach: int) -> DataFrame:
@@ -134,10 +139,11 @@ def _shared_lines(page: dict, partners: list[dict]) -> list[int]:
         places = aligned_places(page["hashes"], partner["hashes"])
         common = sum(page["sizes"][place] for place in places)
         share = common / min(sum(page["sizes"]), sum(partner["sizes"]))
-        if len(places) == len(votes) or share >= _SAME_STORY_SHARE and page["title"] == partner["title"]:
+        is_same_story = share >= _SAME_STORY_SHARE and page["title"] == partner["title"]
+        if is_same_story or len(places) == len(votes):
             continue
         voters += 1
         for place in places:
             votes[place] += 1
     needed = {True: max(voters, _ARTICLE_QUORUM), False: voters // 2 + 1}
-    return [at for at, in_article in enumerate(page["in_article"]) if votes[at] >= needed[in_article]]
+    return [at for at, inside in enumerate(page["in_article"]) if votes[at] >= needed[inside]]

@@ -61,9 +61,9 @@ def with_host_verdicts(checked: DataFrame, host: str, rules: Rules = Rules()) ->
 
     A host's share of failing documents is shrunk towards a beta prior fitted to all hosts, so a few
     bad documents do not condemn a small host. A document is kept if it breaks no rule and its host
-    is not rejected; a rate exactly at the limit passes. Documents with a null host share no verdict:
-    their rate is null and their own rules decide. Repeated rows each count, `doc_id` only spreads
-    the rows over tasks and may be null, and no rows give no rows.
+    is not rejected; a rate exactly at the limit passes. Documents with a null host share no
+    verdict: their rate is null and their own rules decide. Repeated rows each count, `doc_id` only
+    spreads the rows over tasks and may be null, and no rows give no rows.
     """
     failed = F.size("failed_rules") > 0
     counts = F.count("*").alias("trials"), F.count_if(failed).alias("failures"), salts_of("doc_id")

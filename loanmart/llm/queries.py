@@ -66,7 +66,8 @@ def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """
     pages = read_table(spark, tables, "pages").select("page_id", "url")
     number = F.regexp_extract(url_path(F.col("url")), r"/(\d+)(?:/|\.\w+)?\z", 1).try_cast("long")
-    labelled = pages.withColumn("doc_id", number).join(read_table(spark, tables, "labels"), "doc_id")
+    labels = read_table(spark, tables, "labels")
+    labelled = pages.withColumn("doc_id", number).join(labels, "doc_id")
     bad = F.greatest(F.col("toxic") == 1, F.col("quality") == 0)
     judged = with_url_verdicts(pages, labelled.select("url", bad.alias("bad")), URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "bad_rate", "bad_rate_bound")
@@ -83,7 +84,7 @@ def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
-    """Score each document; `predicted` cuts at one half, and `flagged` at its language's threshold."""
+    """Score each document; `predicted` cuts at one half, and `flagged` by language."""
     docs, labels = read_table(spark, tables, "documents"), training_labels(spark, tables)
     model = fit_toxicity(docs, labels)
     scored = materialize(with_toxicity(docs, model).select("doc_id", "lang", "score"), "scores")
@@ -115,4 +116,5 @@ def language_mix(spark: SparkSession, tables: str) -> DataFrame:
     scored = with_posteriors(docs, fit_domains(docs, "lang", list(LANGUAGE_WEIGHTS)))
     scored = materialize(scored.select("doc_id", "source", "n_tokens", "posteriors"), "posteriors")
     drawn = with_copies(scored, fit_rates(scored, list(LANGUAGE_WEIGHTS.values()), **MIX_LIMITS))
-    return drawn.withColumn("posteriors", F.map_from_arrays(F.lit(list(LANGUAGE_WEIGHTS)), "posteriors"))
+    shares = {f"p_{lang}": F.col("posteriors")[at] for at, lang in enumerate(LANGUAGE_WEIGHTS)}
+    return drawn.withColumns(shares).drop("posteriors")

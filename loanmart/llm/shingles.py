@@ -1,10 +1,11 @@
 """Sets of word shingles, and blocks in which every two similar sets are sure to meet.
 
-Under any common order of shingles, two similar sets share one of their first few: the prefix filter.
-Putting rare shingles first keeps stock phrases out of the prefixes, and that takes their counts over
-the whole corpus. So documents are read in parcels. A parcel posts each of its distinct shingles once
-to the shard that owns it, the shard answers about those that are shared, and the parcel works out its
-prefixes. A shingle in a third of all documents still costs its shard one posting per parcel.
+Under any common order of shingles, two similar sets share one of their first few: the prefix
+filter. Putting rare shingles first keeps stock phrases out of the prefixes, and that takes their
+counts over the whole corpus. So documents are read in parcels. A parcel posts each of its distinct
+shingles once to the shard that owns it, the shard answers about those that are shared, and the
+parcel works out its prefixes. A shingle in a third of all documents still costs its shard one
+posting per parcel.
 """
 
 from collections.abc import Iterator
@@ -94,7 +95,7 @@ def _parcels(parts: Iterator[pa.RecordBatch], width: int) -> Iterator[Runs]:
 
 
 def _postings(sets: Runs, parcel: int, shards: np.uint64) -> Iterator[dict]:
-    """Give a message to each shard, and a directory that waits for the answers under a minus shard."""
+    """Give a message to each shard, and the parcel's own directory under a negative shard."""
     order = np.argsort(sets.values)
     hashes = sets.values[order]
     holders = Runs(sets.owners.astype(np.uint16)[order], words.run_bounds(hashes))

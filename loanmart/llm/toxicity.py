@@ -88,9 +88,12 @@ def language_thresholds(scored: DataFrame, labels: DataFrame, model: ToxicityMod
     """
     unseen = _one_label_each(labels).join(model.fitted_on, "doc_id", "anti")
     toxic = F.col("toxic")
-    rows = scored.select("doc_id", F.col("lang").alias("key"), "score").join(unseen, "doc_id", "left")
+    rows = scored.select("doc_id", F.col("lang").alias("key"), "score")
+    rows = rows.join(unseen, "doc_id", "left")
     histogram = rows.groupBy("key", F.floor(F.col("score") * _SCORE_BINS).alias("bin")).agg(
-        F.count_if(toxic == 1).alias("toxic"), F.count_if(toxic == 0).alias("clean"), salts_of("doc_id")
+        F.count_if(toxic == 1).alias("toxic"), F.count_if(
+            toxic == 0
+        ).alias("clean"), salts_of("doc_id")
     )
     languages = histogram.groupBy("key").agg(
         F.collect_list(F.struct("bin", "toxic", "clean")).alias("bins"),
@@ -110,7 +113,7 @@ def language_thresholds(scored: DataFrame, labels: DataFrame, model: ToxicityMod
 
 
 def with_language_flags(scored: DataFrame, labels: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add each row's `threshold` from `language_thresholds`, and `flagged` if its score reaches it."""
+    """Add the `threshold` of each row's language, and `flagged` if its score reaches it."""
     thresholds = language_thresholds(scored, labels, model)
     judged = with_looked_up(scored, F.col("lang"), "doc_id", thresholds)
     return judged.withColumn("flagged", F.col("score") >= F.col("threshold"))

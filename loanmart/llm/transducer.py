@@ -36,9 +36,10 @@ def sufficient_lookahead(vocabulary: Vocabulary) -> int:
     """Give the most bytes before the end of a text whose tokens can change when more text follows.
 
     Apply the merges in rank order to a text and to a longer one. They agree up to a frontier, which
-    starts at the shorter text's end. It only moves when a merge takes the token on its left, by that
-    token's length. `reach` holds how far back the frontier can be with a given token on its right.
-    This needs every merge's parts to be complete before its turn, as in any trained merge list.
+    starts at the shorter text's end. It only moves when a merge takes the token on its left, by
+    that token's length. `reach` holds how far back the frontier can be with a given token on its
+    right. This needs every merge's parts to be complete before its turn, as in any trained merge
+    list.
     """
     reach, used = dict.fromkeys(vocabulary.byte_ids, 0), set()
     for left, right, result in vocabulary.merges:
@@ -51,7 +52,7 @@ def sufficient_lookahead(vocabulary: Vocabulary) -> int:
 
 
 class Encoder:
-    """Turns a stream of text chunks into token ids, giving each as soon as nothing can change it."""
+    """Turns a stream of text chunks into token ids, giving each once nothing can change it."""
 
     def __init__(self, vocabulary: Vocabulary):
         self.lookahead = sufficient_lookahead(vocabulary)
@@ -64,7 +65,7 @@ class Encoder:
         self._cache = _PieceCache(self)
 
     def encode(self, chunks: Iterable[str]) -> Iterator[bytes]:
-        """Yield packed 32-bit ids. The state is the text not yet stable, less `done` bytes of it."""
+        """Yield packed 32-bit ids. The state is the unstable text, less `done` bytes of it."""
         held, done = "", 0
         for chunk in chunks:
             if held:

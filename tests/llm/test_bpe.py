@@ -58,7 +58,9 @@ def test_pieces_far_longer_than_the_lookahead(encoder, library, letters):
 
 
 def test_characters_of_every_unicode_block_split_as_in_the_library(encoder, library):
-    text = "".join(f"a{chr(code)}'s1" for code in range(0, 0x40000, 13) if not 0xD800 <= code < 0xE000)
+    text = "".join(
+        f"a{chr(code)}'s1" for code in range(0, 0x40000, 13) if not 0xD800 <= code < 0xE000
+    )
     assert streamed(encoder, text, 5000) == library.encode(text).ids
 
 
@@ -87,7 +89,9 @@ def test_any_ids_decode_as_in_the_library(vocabulary, library, ids, size):
 
 
 def test_odd_and_repeated_rows_round_trip(spark, vocabulary, library):
-    docs = with_clashing(documents(spark, [*ODD_TEXTS, *ODD_TEXTS, "a<|endoftext|> b"]), "ids", "decoded")
+    docs = with_clashing(
+        documents(spark, [*ODD_TEXTS, *ODD_TEXTS, "a<|endoftext|> b"]), "ids", "decoded"
+    )
     rows = with_decoded_text(with_token_ids(docs, vocabulary), vocabulary).collect()
     assert len(rows) == docs.count()
     for each in rows:
@@ -97,7 +101,9 @@ def test_odd_and_repeated_rows_round_trip(spark, vocabulary, library):
 
 def test_null_and_unknown_ids_decode_to_nothing(spark, vocabulary):
     rows = table(spark, [(None,), ([],), ([64, None, -1, 99_999, 65],)], "ids array<int>")
-    assert sorted(each.decoded for each in with_decoded_text(rows, vocabulary).collect()) == ["", "", "ab"]
+    assert sorted(each.decoded for each in with_decoded_text(rows, vocabulary).collect()) == [
+        "", "", "ab"
+    ]
 
 
 def test_no_documents_give_no_rows(spark, vocabulary):
@@ -116,4 +122,6 @@ def test_the_digests_are_those_of_the_librarys_ids(spark, small_tables, library)
         return doc_id, len(ids), *(hashlib.sha256(each.encode()).hexdigest() for each in spelled)
 
     docs = read_table(spark, small_tables, "documents").select("doc_id", "text").collect()
-    assert_same_rows(token_digests(spark, small_tables).collect(), [expected(*each) for each in docs])
+    assert_same_rows(
+        token_digests(spark, small_tables).collect(), [expected(*each) for each in docs]
+    )

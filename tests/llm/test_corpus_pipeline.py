@@ -30,9 +30,13 @@ def test_every_stage_takes_effect(spark, tmp_path):
     clean += [(prose(chance, 3000), None)]
     # "grawlix" is a made-up insult.
     toxic = [(f"{prose(chance, 100, SYLLABLES[lang])} grawlix", lang) for lang in langs[:60]]
-    copies = [(edited(chance, text, place % 2), lang) for place, (text, lang) in enumerate(clean[:20])]
+    copies = [
+        (edited(chance, text, place % 2), lang) for place, (text, lang) in enumerate(clean[:20])
+    ]
     texts = [*clean, *toxic, *copies, *((text, None) for text in ODD_TEXTS)]
-    rows = [(at, text, lang, [None, "a", "b"][at % 3], None) for at, (text, lang) in enumerate(texts)]
+    rows = [
+        (at, text, lang, [None, "a", "b"][at % 3], None) for at, (text, lang) in enumerate(texts)
+    ]
     rows += [rows[30], (None, prose(chance, 100), "en", "a", 0)]
     labels = [(at, int(at >= len(clean))) for at in range(0, len(clean) + len(toxic), 2)]
 
@@ -42,7 +46,8 @@ def test_every_stage_takes_effect(spark, tmp_path):
     unique = [each.doc_id for each in results["near_duplicates"]]
     assert len(unique) == len(clean) + 1 and set(unique) == {None, *range(len(clean))}
     mixed = results["mixing"]
-    assert set(mixed) < set(results["near_duplicates"]) and {each.rate for each in mixed} == {"clash"}
+    assert set(mixed) < set(results["near_duplicates"])
+    assert {each.rate for each in mixed} == {"clash"}
     assert sum(each.lang == "en" for each in mixed) / len(mixed) == pytest.approx(0.46, abs=0.06)
     assert {each.doc_id for each in results["bpe_encoding"]} == {each.doc_id for each in mixed}
     assert all(each.round_trips and each.n_tokens > 100 for each in results["bpe_encoding"])
@@ -52,7 +57,9 @@ def test_no_documents_pass_through_every_stage(spark, tmp_path):
     assert not any(stage_results(spark, [], [], tmp_path).values())
 
 
-@pytest.mark.parametrize("name, expected", [("toxicity", 4), ("near_duplicates", 3), ("bpe_encoding", 4)])
+@pytest.mark.parametrize(
+    "name, expected", [("toxicity", 4), ("near_duplicates", 3), ("bpe_encoding", 4)]
+)
 def test_later_stages_take_null_and_empty_texts(spark, small_tables, name, expected):
     rows = [(None, None, None, None, None)] * 2 + [(1, "", "en", "a", 0), (2, " ", "en", "a", 1)]
     stage = dict(corpus_pipeline.STAGES)[name]

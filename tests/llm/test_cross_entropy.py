@@ -22,7 +22,9 @@ def brute_force(texts, target, settings):
         return [tuple(padded[at : at + settings.order]) for at in range(len(tokens) + 1)]
 
     def losses(corpus, own):
-        seen = [gram[at:] for text in corpus for gram in grams(text) for at in range(settings.order)]
+        seen = [
+            gram[at:] for text in corpus for gram in grams(text) for at in range(settings.order)
+        ]
         counts, contexts = Counter(seen), Counter(gram[:-1] for gram in seen)
 
         def chance(gram):
@@ -33,7 +35,9 @@ def brute_force(texts, target, settings):
             share = (counts[gram] - own) / (contexts[gram[:-1]] - own)
             return settings.weight * share + (1 - settings.weight) * chance(gram[1:])
 
-        return [-sum(math.log2(chance(g)) for g in grams(text)) / len(grams(text)) for text in texts]
+        return [
+            -sum(math.log2(chance(g)) for g in grams(text)) / len(grams(text)) for text in texts
+        ]
 
     both = zip(texts, losses(target, 0), losses(texts, 1), strict=True)
     return [(at, len(grams(text)), a, b, a - b) for at, (text, a, b) in enumerate(both)]
@@ -58,7 +62,9 @@ def test_null_and_repeated_ids_are_carried(spark):
     found = cross_entropy_difference(docs, docs).collect()
     assert Counter(each.doc_id for each in found) == {None: 1, 4: 2}
     expected = brute_force(["a b"] * 3, ["a b"] * 3, ModelSettings())
-    assert [each.score for each in found] == pytest.approx([each[-1] for each in expected], abs=1e-5)
+    assert [each.score for each in found] == pytest.approx(
+        [each[-1] for each in expected], abs=1e-5
+    )
 
 
 def test_no_documents_give_no_rows(spark):

@@ -40,7 +40,8 @@ def test_equal_texts_have_equal_signatures(spark):
     signed = with_signatures(with_clashing(documents(spark, ODD_TEXTS * 2), "signature"))
     found = [each.signature for each in sorted(signed.collect())]
     assert found[: len(ODD_TEXTS)] == found[len(ODD_TEXTS) :] and found[0] == found[1] == []
-    assert max(map(len, found)) == SIGNATURE_SIZE and all(each == sorted(set(each)) for each in found)
+    assert max(map(len, found)) == SIGNATURE_SIZE
+    assert all(each == sorted(set(each)) for each in found)
     assert "Exchange" not in plan_of(signed)
 
 

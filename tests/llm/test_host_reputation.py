@@ -16,7 +16,7 @@ def judged(spark, urls, outcomes=(), rules=()):
 
 
 def test_urls_are_split_and_the_longest_rule_decides(spark):
-    long = "x" * 100_000
+    long = f"Ü{'x' * 100_000}.example.com"
     expected = [
         ("HTTP://A.Example.NET/en/x?q=/", "a.example.net", "/en/x", "example.net/en/", "allow"),
         ("http://example.net/EN/", "example.net", "/EN/", "net/", "block"),
@@ -27,7 +27,7 @@ def test_urls_are_split_and_the_longest_rule_decides(spark):
         ("http://internet/", "internet", "/", None, "allow"),
         ("://org/fr/\nx#top", "org", "/fr/\nx", "org/fr/", "allow"),
         ("http://abc.org/fr/", "abc.org", "/fr/", "abc.org", "block"),
-        (f"http://Ü{long}.example.com/de/", f"Ü{long}.example.com", "/de/", "example.com/de/", "block"),
+        (f"http://{long}/de/", long, "/de/", "example.com/de/", "block"),
         *((url, "", "", None, "allow") for url in (None, None, "", "example.net/")),
     ]
     rules = [*URL_RULES, UrlRule("block", "abc.org", "")]
@@ -40,7 +40,9 @@ def test_reputation_flows_from_suffix_and_domain_to_hosts(spark):
     records = {f"{host}.good{n}.com": (n % 3, 20) for n in range(10) for host in "ab"}
     records |= {f"{host}.farm.com": (19, 20) for host in "abcd"}
     records |= {f"www.shady{n}.biz": (20, 20) for n in range(6)}
-    records |= {"unlucky.good1.com": (1, 1), "hacked.good2.com": (190, 200), "only.shop.biz": (0, 60)}
+    records |= {
+        "unlucky.good1.com": (1, 1), "hacked.good2.com": (190, 200), "only.shop.biz": (0, 60)
+    }
     outcomes = [
         (f"http://{host}/{page}", page < bad)
         for host, (bad, total) in records.items()

@@ -68,7 +68,9 @@ def test_dropping_keeps_the_least_id_of_each_component_with_its_columns(spark, t
 
 
 def test_null_and_repeated_ids(spark):
-    rows = [(None, "a b"), (7, "a b"), (7, "a b"), (7, "c d"), (None, "e f"), (9, "C  D"), (3, None)]
+    rows = [
+        (None, "a b"), (7, "a b"), (7, "a b"), (7, "c d"), (None, "e f"), (9, "C  D"), (3, None)
+    ]
     docs = table(spark, rows, "doc_id long, text string")
     expected = [(None, 1, 7, 2), (7, 1, 7, 2), (7, 1, 7, 2), (7, 1, 7, 1), (None, 1, None, 0)]
     assert_same_rows(similar_components(docs).collect(), [*expected, (9, 1, 7, 1), (3, 0, 3, 0)])

@@ -42,13 +42,13 @@ CASES = [
     ("She studied at MIT and has a driving licence.", [], None),
     ("# SPDX-License-Identifier: LGPL-2.1-or-later\nimport os", ["LGPL-2.1"], "share_alike"),
     ("DISTRIBUTED UNDER THE GPLv2", ["GPL-2.0"], "share_alike"),
-    ("It is subject to the terms of the Mozilla Public\n// License, v. 2.0.", ["MPL-2.0"], "share_alike"),
+    ("It is subject to the Mozilla Public\n// License, v. 2.0.", ["MPL-2.0"], "share_alike"),
     (
         "Shared under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 Licence",
         ["CC-BY-NC-SA-4.0"],
         "restricted",
     ),
-    ("All rights reserved. " + "Released under the MIT License. " * 2, ["MIT", RESERVED], "proprietary"),
+    ("All rights reserved. " + "Released under MIT. " * 2, ["MIT", RESERVED], "proprietary"),
     ("no stop " * 100_000 + "\nReleased under the MIT License.", ["MIT"], "permissive"),
     *((text, [], None) for text in [*ODD_TEXTS, None]),
 ]

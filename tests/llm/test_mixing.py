@@ -25,10 +25,14 @@ def corpus(spark):
 
 def test_posteriors_place_unseen_texts_and_keep_mixed_ones_mixed(spark):
     chance = random.Random(10)
-    examples = [(None, prose(chance, 60, parts), topic) for topic, parts in [*SYLLABLES.items()] * 40]
+    examples = [
+        (None, prose(chance, 60, parts), topic) for topic, parts in [*SYLLABLES.items()] * 40
+    ]
     examples += [(1, "ta ta", None), (1, "mu mu", "air"), (2, None, "sea"), (2, "", "land")]
     model = fit_domains(table(spark, examples, LABELLED), "topic", list(SYLLABLES))
-    texts = [*(prose(chance, 50_000, parts) for parts in SYLLABLES.values()), "ta mu ne ka", *ODD_TEXTS]
+    texts = [
+        *(prose(chance, 50_000, parts) for parts in SYLLABLES.values()), "ta mu ne ka", *ODD_TEXTS
+    ]
     docs = with_clashing(documents(spark, texts), "posteriors", "n_tokens")
     sea = [each.posteriors[0] for each in sorted(with_posteriors(docs, model).collect())]
     assert sea[0] > 0.99 and sea[1] < 0.01 and 0.3 < sea[2] < 0.7
@@ -78,7 +82,11 @@ def test_negative_weights_are_refused(corpus):
 
 
 def test_the_query_reaches_the_weights_of_the_true_languages(spark, medium_tables):
-    drawn = language_mix(spark, medium_tables).join(read_table(spark, medium_tables, "documents"), "doc_id")
-    tokens = dict(drawn.selectExpr("lang", "rate * n_tokens AS tokens").groupBy("lang").sum().collect())
+    drawn = language_mix(spark, medium_tables).join(
+        read_table(spark, medium_tables, "documents"), "doc_id"
+    )
+    tokens = dict(
+        drawn.selectExpr("lang", "rate * n_tokens AS tokens").groupBy("lang").sum().collect()
+    )
     shares = {lang: total / sum(tokens.values()) for lang, total in tokens.items()}
     assert shares == pytest.approx(LANGUAGE_WEIGHTS, abs=0.01)

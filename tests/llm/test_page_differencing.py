@@ -15,7 +15,7 @@ from tests.comparing import assert_same_rows
 from tests.llm.corpora import table, with_clashing
 
 STORY = "<h1>Title</h1><p>First part of the story, told at some length.<p>Second part."
-STORY_LINES = ["Title", "First part of the story, told at some length.", "Second part."]
+LINES = ["Title", "First part of the story, told at some length.", "Second part."]
 
 
 def lines_of(page):
@@ -27,7 +27,8 @@ def plain_page(*lines):
 
 
 def assert_extracts(spark, cases):
-    pages = table(spark, [(None, url, page) for url, page, _ in cases], "page_id long, url string, html string")
+    rows = [(None, url, page) for url, page, _ in cases]
+    pages = table(spark, rows, "page_id long, url string, html string")
     found = extract_main_text(with_clashing(pages, "text", "lines", "shared", "page"))
     assert_same_rows(found.select("url", "text").collect(), [(url, text) for url, _, text in cases])
 
@@ -39,15 +40,16 @@ def assert_extracts(spark, cases):
         ('<title>t</title><script>a="</p>"</script><style>p{}</style><!-- <p>x -->y', ["y"]),
         ('<p title="a>b">c<span class="ad">buy</span><button>ok</button>d</p></div></p>', ["cd"]),
         ("<p hidden>a<p style='display: none'>b<p class='not hidden at-all'>c<script>d", ["c"]),
-        ("<ul><li><a href=/>Home</a><li><a href=/x>More</a></ul>See <a>it</a> here", ["See it here"]),
+        ("<ul><li><a href=/>Home</a><li><a href=/x>More</a></ul>See <a>it</a>.", ["See it."]),
         (f"a &#{'9' * 5000}; <p", ["a �"]),
-        (f"<header><h1>Site</h1></header><nav>n</nav><article>{STORY}</article>x", STORY_LINES),
-        (f"<main>{STORY}<div id='readerComments'><article>Nice</article></div></main>", STORY_LINES),
-        (f"<form><div class='with-sidebar'><div>{STORY}</div><div>Sale</div></div></form>", STORY_LINES),
+        (f"<header><h1>Site</h1></header><nav>n</nav><article>{STORY}</article>x", LINES),
+        (f"<main>{STORY}<div id='readerComments'><article>Nice</article></div></main>", LINES),
+        (f"<form><div class='with-sidebar'><div>{STORY}</div><div>Sale</div></div></form>", LINES),
+        (f"<div class='post'>{STORY}</div><div>{'Chatter. ' * 30}</div>", LINES),
         ("<article><header><h1>T</h1></header>a<aside>b</aside><form>c</form>d", ["T", "a", "d"]),
         ("<div>" * 50_000 + "deep" + "</span>" * 50_000, ["deep"]),
     ],
-    ids=range(11),
+    ids=range(12),
 )
 def test_markup_is_cut_into_lines(page, expected):
     assert lines_of(page) == expected
@@ -103,7 +105,9 @@ def test_only_aligned_lines_go_and_copies_are_no_partners(spark):
 def test_an_article_keeps_a_common_sentence_but_not_a_notice_on_every_page(spark):
     cases = []
     for number in range(12):
-        lines = [f"Story {number} has a text of its own.", "Often quoted." if number % 3 else "Rare."]
+        lines = [
+            f"Story {number} has a text of its own.", "Often quoted." if number % 3 else "Rare."
+        ]
         page = f"<article>{plain_page(*lines, 'Follow us!')}</article>"
         cases.append((f"http://a.example/{number:02}", page, " ".join(lines)))
     assert_extracts(spark, cases)
@@ -120,4 +124,6 @@ def test_the_query_gives_each_pages_article(spark, medium_tables):
 
     pages = read_table(spark, medium_tables, "pages").collect()
     expected = [(each.page_id, article(each.html), len(article(each.html))) for each in pages]
-    assert_same_rows(main_text(spark, medium_tables).select("page_id", "text", "n_chars").collect(), expected)
+    assert_same_rows(
+        main_text(spark, medium_tables).select("page_id", "text", "n_chars").collect(), expected
+    )

@@ -21,7 +21,9 @@ def measures(text):
     found = split_words(text)
     windows = [tuple(found[at : at + 3]) for at in range(len(found) - 2)]
     times = Counter(windows)
-    repeated = {at + step for at, each in enumerate(windows) if times[each] > 1 for step in range(3)}
+    repeated = {
+        at + step for at, each in enumerate(windows) if times[each] > 1 for step in range(3)
+    }
     lines = [line for line in text.split("\n") if split_words(line)]
     symbols, capitals = (len(re.findall(marks, text)) for marks in ("[#*$%&|<>]", "[A-Z]"))
     sizes = len(found), sum(map(len, found))
@@ -29,7 +31,9 @@ def measures(text):
 
 
 def judged(spark, rows):
-    docs = with_clashing(table(spark, rows, SCHEMA), "kept", "n_words", "trials", "host_failure_rate")
+    docs = with_clashing(
+        table(spark, rows, SCHEMA), "kept", "n_words", "trials", "host_failure_rate"
+    )
     return with_host_verdicts(with_rule_results(docs), "site").collect()
 
 
@@ -91,7 +95,9 @@ def test_no_documents_give_no_rows(spark):
 
 
 def test_the_query_keeps_good_documents_and_drops_junk(spark, medium_tables):
-    rows = quality_verdicts(spark, medium_tables).join(read_table(spark, medium_tables, "labels"), "doc_id")
+    rows = quality_verdicts(spark, medium_tables).join(
+        read_table(spark, medium_tables, "labels"), "doc_id"
+    )
     assert rows.where("base_failed AND kept").isEmpty()
     kept = dict(rows.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept[1] > 0.9 and kept[0] < 0.35

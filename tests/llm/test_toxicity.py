@@ -56,16 +56,22 @@ def test_wide_filters_learn_word_order():
     chance = random.Random(4)
     labels = np.arange(600) % 2
     middles = ["go away" if label else "away ta go" for label in labels]
-    texts = word_features(pa.array([f"{prose(chance, 4)} {each} {prose(chance, 4)}" for each in middles]))
+    texts = word_features(
+        pa.array([f"{prose(chance, 4)} {each} {prose(chance, 4)}" for each in middles])
+    )
     network = train_cnn(texts.take(np.arange(500)), labels[:500])
     assert ((network.probabilities(texts)[500:] >= 0.5) == labels[500:]).mean() > 0.95
 
 
 def test_gradients_equal_finite_differences():
     chance = np.random.default_rng(5)
-    texts, labels = word_features(pa.array(["a b c d e", "", "f g", "h a i j"])), np.array([1, 0, 0, 1])
+    texts, labels = word_features(pa.array(["a b c d e", "", "f g", "h a i j"])), np.array(
+        [1, 0, 0, 1]
+    )
     network = TextCnn(*(each.astype(float) for each in vars(train_cnn(texts, labels, 0)).values()))
-    network.table[texts.values] = chance.normal(0, 0.3, (*texts.values.shape, network.table.shape[1]))
+    network.table[texts.values] = chance.normal(
+        0, 0.3, (*texts.values.shape, network.table.shape[1])
+    )
     dense, rows, at_words = network.gradients(texts, labels)
     dense["table"] = np.zeros_like(network.table)
     np.add.at(dense["table"], rows, at_words[:, None])
@@ -88,15 +94,21 @@ def test_the_sample_keeps_within_its_bounds(spark):
 
 def test_each_language_gets_the_threshold_that_parts_its_labels(spark):
     # Toxic and clean scores of each language, and how many rows of each are labelled.
-    cases = {"shy": (0.305, 0.1, 20), None: (0.9, 0.695, 20), "rare": (0.2, 0.1, 1), "new": (0.6, 0.4, 0)}
+    cases = {
+        "shy": (0.305, 0.1, 20), None: (0.9, 0.695, 20), "rare": (0.2, 0.1, 1), "new": (0.6, 0.4, 0)
+    }
     rows, labels = [], []
     for lang, (toxic, clean, labelled) in cases.items():
         labels += [(len(rows) + place, place % 2) for place in range(2 * labelled)]
         rows += [(len(rows) + place, lang, toxic if place % 2 else clean) for place in range(40)]
-    scored = with_clashing(table(spark, rows, "doc_id long, lang string, score double"), "threshold")
+    scored = with_clashing(
+        table(spark, rows, "doc_id long, lang string, score double"), "threshold"
+    )
     model = ToxicityModel(None, table(spark, [], "doc_id long"))
     found = with_language_flags(scored, table(spark, labels, LABELS), model).collect()
-    assert {each.lang: each.threshold for each in found} == {"shy": 0.3, None: 0.7, "rare": 0.5, "new": 0.5}
+    assert {each.lang: each.threshold for each in found} == {
+        "shy": 0.3, None: 0.7, "rare": 0.5, "new": 0.5
+    }
     assert all(each.flagged == (each.doc_id % 2 == 1 and each.lang != "rare") for each in found)
 
 
@@ -107,7 +119,11 @@ def test_without_documents_or_labels_nothing_is_toxic(spark):
 
 
 def test_the_query_predicts_held_out_labels(spark, medium_tables):
-    rows = toxicity_scores(spark, medium_tables).join(read_table(spark, medium_tables, "labels"), "doc_id")
+    rows = toxicity_scores(spark, medium_tables).join(
+        read_table(spark, medium_tables, "labels"), "doc_id"
+    )
     held_out = rows.where("held_out").collect()
-    toxic, clean = ([each.predicted for each in held_out if each.toxic == label] for label in (1, 0))
+    toxic, clean = (
+        [each.predicted for each in held_out if each.toxic == label] for label in (1, 0)
+    )
     assert np.mean(toxic) > 0.6 and np.mean(clean) < 0.05
