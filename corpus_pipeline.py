@@ -8,25 +8,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanmart.llm.bpe import load_vocabulary, with_token_ids
-from loanmart.llm.columns import quoted
 from loanmart.llm.domains import fit_domains, with_posteriors
 from loanmart.llm.jaccard_join import drop_near_duplicates
 from loanmart.llm.mixing import fit_rates, repeat_copies, with_copies
 from loanmart.llm.quality_rules import with_host_verdicts, with_rule_results
 from loanmart.llm.queries import LANGUAGE_WEIGHTS, MIX_LIMITS, training_labels
 from loanmart.llm.toxicity import fit_toxicity, with_language_flags, with_toxicity
+from loanmart.schema import quoted
 from loanmart.sources.scratch import materialize
 from loanmart.sources.tables import read_table
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that break a quality rule, null and empty texts among them, and bad sources."""
+    """Drop bad sources and documents that break a quality rule, as null and empty texts do."""
     judged = with_host_verdicts(with_rule_results(_set_aside(docs)), "source")
     return _restored(judged.where("kept"), docs)
 
 
 def keep_non_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose toxicity reaches their language's threshold; without labels, drop none."""
+    """Drop documents whose toxicity reaches their language's threshold; none without labels."""
     labels = training_labels(spark, sf_dir)
     model = fit_toxicity(docs, labels)
     judged = with_language_flags(with_toxicity(_set_aside(docs), model), labels, model)
@@ -34,7 +34,7 @@ def keep_non_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group of exact and near copies; texts without words have no copies."""
+    """Keep the least id of each group of exact and near copies; blank texts have no copies."""
     return _restored(drop_near_duplicates(_set_aside(docs)), docs)
 
 
@@ -65,7 +65,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`, storing each result as Parquet in the shared scratch folder."""
+    """Apply the stages to `documents`, storing each result as Parquet in the shared folder."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
@@ -73,7 +73,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _set_aside(docs: DataFrame) -> DataFrame:
-    """Keep the input's columns where an operator's columns of the same names cannot replace them."""
+    """Keep the input's columns where an operator's own columns cannot replace them."""
     others = F.struct(*(quoted(name) for name in docs.columns if name != "text"))
     return docs.select("doc_id", "text", "lang", "source", others.alias("original"))
 
