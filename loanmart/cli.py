@@ -102,10 +102,10 @@ _OPTIONS = {
         "metavar": "COLUMN=TYPE",
         "help": "declare a column's type, such as 'due_amt=decimal(18,2)'; a mart remembers it",
     },
-    "--mixed-headers": {"action": "store_true", "help": "the source's files differ in their columns"},
+    "--mixed-headers": {"action": "store_true", "help": "the source's headers differ"},
     "--resume": {"action": "store_true", "help": "finish a run that stopped"},
     "--as-of": _DAY | {"default": date.max, "help": "close no month on the strength of later days"},
-    "--min-rows": {"type": int, "default": Support.min_rows, "help": "rows that prove a day has come"},
+    "--min-rows": {"type": int, "default": Support.min_rows, "help": "rows that prove a day"},
     "--checksums": {"action": "store_true", "help": "compare the rows, not just their number"},
     "--changes": {"required": True, "help": "a Parquet table of new changes"},
     "--output": {"help": "write Parquet to this new folder instead of printing the first rows"},
@@ -290,7 +290,7 @@ def _mart(spark: SparkSession, args: Arguments) -> Mart:
     for root in roots:
         is_relative = not root.startswith(("/", "file:"))
         if is_relative and not is_local(spark) and Folder(spark, root).is_local_disk():
-            raise SystemExit(f"{root} is on this machine only; name a folder that all executors share")
+            raise SystemExit(f"{root} is on this machine only; name a shared folder")
     return Mart.at(spark, *roots)
 
 

@@ -41,8 +41,9 @@ def repayment_segments(silver: DataFrame, seed_trials: int | None = SEED_TRIALS)
     Six months of four stages allow only 4,096 profiles. Clustering those, weighted by their numbers
     of loans, equals clustering all loans, and gives a lookup table small enough to broadcast.
 
-    Each new centre is tried at the `seed_trials` profiles that are worst served so far, or at all of
-    them if it is None. More trials can find a tighter grouping; every loan is assigned either way.
+    Each new centre is tried at the `seed_trials` profiles that are worst served so far, or at all
+    of them if it is None. More trials can find a tighter grouping; every loan is assigned either
+    way.
     """
     spark = silver.sparkSession
     loans = materialize(arrears_profiles(silver), "profiles")

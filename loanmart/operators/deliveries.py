@@ -86,7 +86,7 @@ def bind_records(lines: DataFrame, checked: DataFrame) -> DataFrame:
 
 
 def as_one_ledger(records: DataFrame) -> DataFrame:
-    """Give each extra name in `bind_records` a column in ASCII lower case, null where files lack it.
+    """Give each extra name in `bind_records` a lower-case column, null where a file lacks it.
 
     The first of two equal names in a header counts, and names of silver's own columns are left out.
     """

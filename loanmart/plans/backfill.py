@@ -99,13 +99,14 @@ def resume_backfill(
 ) -> RunReport:
     """Finish a stopped `backfill`, ending with the same stores as an unbroken one.
 
-    What that run finished stays untouched. What an earlier run left, and it had not yet replaced, is
-    rebuilt like the absent and unfinished snapshots.
+    What that run finished stays untouched. What an earlier run left, and it had not yet replaced,
+    is rebuilt like the absent and unfinished snapshots.
     """
     months = month_starts(start, end)
     types = settle_types(mart.silver, ledger, types)
-    superseded, versions = mart.bronze.folder.read_json(_SUPERSEDED, {}), mart.bronze.versions(months)
-    days = [day for day in months if day not in versions or versions[day] == superseded.get(str(day))]
+    superseded = mart.bronze.folder.read_json(_SUPERSEDED, {})
+    versions = mart.bronze.versions(months)
+    days = [day for day in months if versions.get(day) in (None, superseded.get(str(day)))]
     landed = land_bronze(ledger, mart.bronze, days, change_log)
     return _report(mart, landed, *repair_snapshots(mart, definition, types, change_log, months))
 

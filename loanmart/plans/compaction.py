@@ -4,6 +4,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from loanmart.plans.column_types import settle_types
 from loanmart.schema import quoted
 from loanmart.sources.small_tables import small_table
 from loanmart.sources.snapshots import DayCounts, SnapshotStore
@@ -21,14 +22,19 @@ def compact_store(
     """
     if streamed.root == target.root:
         raise ValueError("a store cannot be compacted into itself")
-    wanted = {day: {"source": version} for day, version in streamed.versions(streamed.days()).items()}
+    versions = streamed.versions(streamed.days())
+    wanted = {day: {"source": version} for day, version in versions.items()}
     done = {day: origin.get("source") for day, origin in target.origins(wanted).items()}
-    days = [day for day, origin in wanted.items() if done.get(day) != origin["source"]]
+    days = [day for day, version in versions.items() if done.get(day) != version]
     if not days:
         return {}
-    sizes = [(day, math.ceil(rows / rows_per_file)) for day, rows in streamed.row_counts(days).items()]
+    counts = streamed.row_counts(days)
+    sizes = [(day, math.ceil(count / rows_per_file)) for day, count in counts.items()]
     sizes = F.broadcast(small_table(target.spark, sizes, "snapshot_date date, day_files int"))
     rows = streamed.read(days)
+    declared = {each.name: each.dataType for each in rows.schema if each not in target.schema}
+    if declared:
+        settle_types(target, rows, declared)
     columns = list(map(quoted, rows.columns))
     file = F.pmod(F.xxhash64(F.spark_partition_id(), *columns), F.col("day_files"))
     dealt = rows.join(sizes, "snapshot_date").withColumn("day_files", file)

@@ -28,8 +28,8 @@ def merge_logged_changes(
 ) -> DayCounts:
     """Rewrite those of the days, or of all, on which the store is behind the log.
 
-    `convert` turns the changes' rows into the store's kind of row. A day that the store does not have
-    starts empty. One that another job left unfinished fails until it is rebuilt.
+    `convert` turns the changes' rows into the store's kind of row. A day that the store does not
+    have starts empty. One that another job left unfinished fails until it is rebuilt.
     """
     store.recover()
     positions = change_log.positions()
@@ -73,7 +73,7 @@ def refresh_corrected_days(
     definition: LabelDefinition = STANDARD_LABEL,
     types: Types | None = None,
 ) -> list[date]:
-    """Correct bronze, rebuild silver and gold where changes have left them behind, and say where."""
+    """Correct bronze, rebuild silver and gold where that leaves them behind, and say where."""
     correct_bronze(changes, mart.bronze, change_log)
     days = sorted(change_log.positions().keys() & mart.bronze.days())
     _, gold = repair_snapshots(mart, definition, types, days=days, relabel=False)

@@ -71,7 +71,8 @@ def land_bronze(
     positions = change_log.positions() if change_log else {}
     changed = dict.fromkeys(positions if days is None else positions.keys() & days)
     rows = _corrected(filter_snapshots(ledger, days), change_log, changed)
-    counts = bronze.replace(rows, days, origins={day: {"changes": positions[day]} for day in changed})
+    origins = {day: {"changes": positions[day]} for day in changed}
+    counts = bronze.replace(rows, days, origins=origins)
     return _report("bronze", counts, counts)
 
 

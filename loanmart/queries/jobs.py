@@ -134,7 +134,7 @@ def csv_files_ingest(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def extra_columns_backfill(spark: SparkSession, tables: str) -> DataFrame:
-    """The typed and filled values of the extra columns in silver, after backfilling the deliveries."""
+    """Silver's typed and filled extra columns, after a backfill of the delivered files."""
     mart = empty_mart(spark)
     runs.backfill(as_one_ledger(_ingest_deliveries(spark, tables).accepted), mart)
     return audit.extra_values(mart.silver.read())

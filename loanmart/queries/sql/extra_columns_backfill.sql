@@ -1,6 +1,11 @@
-WITH records AS (
-    SELECT names, fields, [lower(w) FOR w IN wanted] AS own,
-           fields[list_position(names, 'loan_id')] AS loan_id,
+WITH extra AS (
+    SELECT DISTINCT column_name
+    FROM (SELECT unnest(names) AS column_name, [lower(w) FOR w IN wanted] AS own
+          FROM csv_files WHERE len(missing || repeated) = 0)
+    WHERE NOT list_contains(own || ['mob', 'installments_missed', 'first_missed_date', 'dpd'],
+                            column_name)
+), records AS (
+    SELECT names, fields, fields[list_position(names, 'loan_id')] AS loan_id,
            regexp_extract(
                fields[list_position(names, 'snapshot_date')],
                '^[[:space:]]*(\d{4})(?:-(\d\d?)(?:-(\d\d?)(?:[ T]00?(?::00?(?::00?(?:\.0*)?)?)?)?)?)?'
@@ -15,14 +20,11 @@ WITH records AS (
     FROM csv_rows JOIN csv_files USING (file_id)
     WHERE NOT is_header AND len(missing || repeated) = 0
 ), cells AS (
-    SELECT *, names[place] AS column_name, fields[place] AS v,
+    SELECT *, fields[list_position(names, column_name)] AS v,
            regexp_replace(v, '^[[:space:]]+|[[:space:]]+$', '', 'g') AS bare,
            regexp_full_match(v, '[+-]?\d+') AS whole,
            TRY_CAST(regexp_extract(bare, '^\d{4}-\d\d?-\d\d?') AS DATE) IS NOT NULL AS real_day
-    FROM (SELECT *, generate_subscripts(names, 1) AS place FROM records)
-    WHERE NOT list_contains(own || ['mob', 'installments_missed', 'first_missed_date', 'dpd'],
-                            names[place])
-      AND place = list_position(names, names[place])
+    FROM records, extra
 ), types AS (
     SELECT column_name,
            CASE WHEN bool_and(whole AND TRY_CAST(v AS INT) IS NOT NULL) THEN 'int'

@@ -30,9 +30,9 @@ log = logging.getLogger(__name__)
 class ChangeLog:
     """Numbered entries, each with a delivery's invalid changes and those that won when it came.
 
-    A redelivered or older change is not logged again, so it can never undo a newer one or bring back
-    a deleted row, and the stores need no tombstones. An index, written last, lists the entries that
-    touch each day, so that only those are opened. A snapshot notes its `position` in the log.
+    A redelivered or older change is not logged again, so it can never undo a newer one or bring
+    back a deleted row, and the stores need no tombstones. An index, written last, lists the entries
+    that touch each day, so that only those are opened. A snapshot notes its `position` in the log.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -47,7 +47,8 @@ class ChangeLog:
         winners = winning_changes(valid)
         if index["days"]:
             days = valid.agg(F.collect_set("snapshot_date")).first()[0]
-            winners = newer_changes(winners, self._valid(_entries(index, dict.fromkeys(days)), days))
+            logged = self._valid(_entries(index, dict.fromkeys(days)), days)
+            winners = newer_changes(winners, logged)
         winners = winners.withColumnRenamed("snapshot_date", "day")
         invalid = changes.select(*CHANGES.names, rejection_reason().alias("reason"))
         rows = invalid.where(F.isnotnull("reason")).unionByName(winners, allowMissingColumns=True)

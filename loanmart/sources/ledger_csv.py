@@ -71,9 +71,9 @@ def write_ledger_csv(ledger: DataFrame, path: str) -> None:
 def stream_ledger_csv(spark: SparkSession, inbox: str, width: int = 32, **options) -> DataFrame:
     """Read ledger files as they arrive in a folder, binding each file's columns by its own header.
 
-    The ledger's columns may stand anywhere among the first `width`, in any case. Rows of a file that
-    lacks or repeats one have no `snapshot_date`, and `FILE_FAULT` says why. A task reads each file
-    from its start, and only reorders Arrow columns.
+    The ledger's columns may stand anywhere among the first `width`, in any case. Rows of a file
+    that lacks or repeats one have no `snapshot_date`, and `FILE_FAULT` says why. A task reads each
+    file from its start, and only reorders Arrow columns.
     """
     options = CSV_OPTIONS | options | {"header": "false", "multiLine": "true"}
     layout = ", ".join(f"field_{place} string" for place in range(width))

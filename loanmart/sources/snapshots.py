@@ -238,7 +238,8 @@ class SnapshotStore:
     def _read_streamed(self, days: Iterable[date] | None) -> DataFrame:
         # In a sink's output, the header check would expect the partition columns in the files too.
         options = self._options | {"enforceSchema": "true"}
-        schema = StructType.fromJson(self.folder.read_json(_STREAM_COLUMNS, self.schema.jsonValue()))
+        columns = self.folder.read_json(_STREAM_COLUMNS)
+        schema = StructType.fromJson(columns) if columns else self.schema
         rows = self.spark.read.load(self.root, self.file_format, schema, **options)
         if days is None:
             return rows.where(F.isnotnull(_DAY)).select(self.schema.names)

@@ -23,8 +23,8 @@ _ROCKSDB_SETTINGS = {
 class StreamJob(ABC):
     """A job that keeps its tables and checkpoints under `root`, which all executors must reach.
 
-    Running it again with the same root and source carries on where it stopped. `types` overrides the
-    types of ledger columns, say to hold money as decimals.
+    Running it again with the same root and source carries on where it stopped. `types` overrides
+    the types of ledger columns, say to hold money as decimals.
     """
 
     # State that grows with the data is kept in RocksDB, unless the session chooses otherwise.

@@ -44,7 +44,8 @@ class LedgerLanding(StreamJob):
 
     def read_undated(self) -> DataFrame:
         undated = self._landed(self.spark.read).where(F.isnull("snapshot_date"))
-        return undated.withColumn("snapshot_date", F.col("date_text")).select(*BRONZE.names, "reason")
+        undated = undated.withColumn("snapshot_date", F.col("date_text"))
+        return undated.select(*BRONZE.names, "reason")
 
     def _writers(self, stream: DataFrame) -> Writers:
         text = F.col("snapshot_date")

@@ -116,7 +116,8 @@ class LabelOutcomes(StreamJob):
         def arrivals(name: str, mob: int) -> Column:
             # However many rows a loan has, a batch adds at most two entries per day to the set.
             day = F.col("snapshot_date").alias(f"{name}_date")
-            arrival = F.struct(F.struct(day, F.col("bad").alias(name)).alias("verdict"), "batch_time")
+            verdict = F.struct(day, F.col("bad").alias(name)).alias("verdict")
+            arrival = F.struct(verdict, "batch_time")
             return F.collect_set(F.when(F.col("mob") == mob, arrival)).alias(f"{name}s")
 
         def verdicts(name: str) -> Column:

@@ -15,8 +15,8 @@ from loanmart.streaming.job import StreamJob, Writers
 class SilverUpsert(StreamJob):
     """Merges each batch of changes into the silver snapshots where one of them is new and wins.
 
-    Only the days that bronze holds are kept current, in the types that silver already has. Bronze is
-    left alone, so give `change_log` to any job that rebuilds silver or adds a day.
+    Only the days that bronze holds are kept current, in the types that silver already has. Bronze
+    is left alone, so give `change_log` to any job that rebuilds silver or adds a day.
     """
 
     def __init__(self, mart: Mart, root: str, change_log: ChangeLog | None = None):

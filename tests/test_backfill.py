@@ -70,7 +70,9 @@ def test_a_reversed_range_writes_nothing(ledger, mart, tmp_path):
 
 
 def test_extra_columns_reach_silver_but_not_gold(ledger, mart):
-    backfill(ledger.withColumn("branch", F.lit("007")), mart, JULY, JULY, types={"branch": StringType()})
+    backfill(
+        ledger.withColumn("branch", F.lit("007")), mart, JULY, JULY, types={"branch": StringType()}
+    )
     assert column(mart.silver.read(), "branch") == ["007", "007"]
     assert mart.gold.read().columns == GOLD.names
 
@@ -102,7 +104,9 @@ def test_a_resumed_rerun_ends_like_a_fresh_run(spark, ledger, mart, tmp_path, la
     with stopped_at(SnapshotStore, "replace", layers_done):
         backfill(changed, mart, JULY, AUGUST, lenient)
     report = resume_backfill(changed, mart, JULY, AUGUST, lenient)
-    assert [bool(stage.rows_out) for stage in report.stages] == [at >= layers_done for at in range(3)]
+    assert [bool(stage.rows_out) for stage in report.stages] == [
+        at >= layers_done for at in range(3)
+    ]
 
     fresh = Mart.under(spark, str(tmp_path / "fresh"))
     backfill(changed, fresh, JULY, AUGUST, lenient)

@@ -78,7 +78,8 @@ def test_files_with_mixed_headers_are_backfilled_with_declared_types(run, source
     lines = [extended, (value or "" for value in extended.values())]
     source.with_name("extended.csv").write_text("\n".join(map(",".join, lines)))
     types = "--type fee=double --type branch=string"
-    run(f"backfill --source {source.parent} --mixed-headers {types} --start 2023-07-01 --end 2023-07-01")
+    days = "--start 2023-07-01 --end 2023-07-01"
+    run(f"backfill --source {source.parent} --mixed-headers {types} {days}")
     found = mart.silver.read().select("loan_id", "fee", "branch").collect()
     assert sorted(found) == [("007", 0, None), ("L1", 0, "007")]
 

@@ -43,7 +43,9 @@ def test_decimal_money_survives_later_runs(spark, mart, tmp_path):
     change_log = ChangeLog(spark, str(tmp_path / "changes"))
     backfill(ledger, mart, JULY, JULY, types=DECIMALS)
     resume_backfill(ledger, mart, JULY, AUGUST)
-    refresh_corrected_days(changes_of(spark, [change(1, "update", **THREE_MISSED)]), mart, change_log)
+    refresh_corrected_days(
+        changes_of(spark, [change(1, "update", **THREE_MISSED)]), mart, change_log
+    )
     streamed = changes_of(spark, [change(2, "update", snapshot_date=AUGUST, **THREE_MISSED)])
     streamed.write.parquet(str(tmp_path / "inbox"))
     stream = spark.readStream.schema(streamed.schema).parquet(str(tmp_path / "inbox"))

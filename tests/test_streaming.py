@@ -74,7 +74,8 @@ def test_landing_takes_every_row_once(spark, tmp_path, root, lose_last_commit):
 def test_each_arriving_file_is_read_by_its_own_header(spark, tmp_path, root):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
-    headers = {"usual": LEDGER_COLUMNS, "turned": ["fee", *LEDGER_COLUMNS[::-1]], "cut": LEDGER_COLUMNS[:-2]}
+    headers = {"usual": LEDGER_COLUMNS, "turned": ["fee", *LEDGER_COLUMNS[::-1]]}
+    headers["cut"] = LEDGER_COLUMNS[:-2]
     for name, header in headers.items():
         values = row(loan_id=name, fee=1, Customer_ID='"two\nlines"')
         text = ",".join(header).upper() + "\n" + ",".join(map(values.get, header))
@@ -85,7 +86,8 @@ def test_each_arriving_file_is_read_by_its_own_header(spark, tmp_path, root):
     found = silver.select("loan_id", "Customer_ID", "balance").collect()
     assert sorted(found) == [(name, "two\nlines", 400) for name in ("turned", "usual")]
     [aside] = job.read_undated().collect()
-    assert aside.loan_id == "cut" and aside.reason.endswith("lacks or repeats balance, snapshot_date")
+    assert aside.loan_id == "cut"
+    assert aside.reason.endswith("lacks or repeats balance, snapshot_date")
 
 
 def test_batch_jobs_read_and_compact_a_streamed_store(spark, mart, root, deliver):
@@ -106,7 +108,9 @@ def test_batch_jobs_read_and_compact_a_streamed_store(spark, mart, root, deliver
     deliver(LabelPublisher(spark, root), ledger_of(spark, [row(loan_id=None)]))
     assert compact_store(streamed, mart.gold) == {JULY: 11}
     assert_same_rows(mart.gold.read().collect(), streamed.read().collect())
-    assert sorted(snapshot_sizes(mart).collect()) == [("gold", JULY, 11, 5, 1), ("gold", AUGUST, 5, 5, 1)]
+    assert sorted(snapshot_sizes(mart).collect()) == [
+        ("gold", JULY, 11, 5, 1), ("gold", AUGUST, 5, 5, 1)
+    ]
 
 
 def test_a_followed_stream_picks_up_new_files(spark, tmp_path, root):
@@ -177,7 +181,9 @@ def test_matching_never_reads_earlier_batches(spark, tmp_path, root, monkeypatch
     inbox.mkdir()
     for number in range(30):
         outcome = row(loan_id=number % 7, installment_num=10, snapshot_date=NOVEMBER)
-        pq.write_table(pa.Table.from_pylist([row(loan_id=number % 5), outcome]), inbox / str(number))
+        pq.write_table(
+            pa.Table.from_pylist([row(loan_id=number % 5), outcome]), inbox / str(number)
+        )
     stream = spark.readStream.schema(SOURCE).option("maxFilesPerTrigger", 1).parquet(str(inbox))
     loaded, load = [], BatchTable._load
     monkeypatch.setattr(BatchTable, "_load", lambda *args: loaded.append(args[1]) or load(*args))
