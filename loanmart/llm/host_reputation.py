@@ -87,11 +87,8 @@ def _posteriors(hosts: DataFrame) -> DataFrame:
     domains, domain_strength, suffixes = _pooled(domains, "domain", "suffix")
     suffix_strength = prior_strength(suffixes, overall)
 
-    domain_priors = domains.select(
-        F.col("domain").alias("key"), "salts", _from_siblings(
-            overall, suffix_strength
-        ).alias("above")
-    )
+    above = _from_siblings(overall, suffix_strength).alias("above")
+    domain_priors = domains.select(F.col("domain").alias("key"), "salts", above)
     prior_mean = _from_siblings(F.col("above"), domain_strength)
     return with_looked_up(hosts, F.col("domain"), "host", domain_priors).withColumns(
         {

@@ -105,13 +105,12 @@ def _components(docs: DataFrame, settings: JoinSettings, count_links: bool) -> D
     found = forests.select("row", "root", "links").unionByName(roots, allowMissingColumns=True)
     found = found.groupBy("row").agg(F.min("root").alias("root"), F.sum("links").alias("links"))
     n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
+    root = F.coalesce("root", "row")
     of_class = classes.join(found, "row", "left").select(
-        digest.alias("key"), "salts", F.coalesce(
-            "root", "row"
-        ).alias("root"), n_links.alias("links")
+        digest.alias("key"), "salts", root.alias("root"), n_links.alias("links")
     )
     return with_looked_up(rows, digest, "row", of_class).withColumns(
-        {"root": F.coalesce("root", "row"), "n_links": F.coalesce("links", F.lit(0))}
+        {"root": root, "n_links": F.coalesce("links", F.lit(0))}
     )
 
 

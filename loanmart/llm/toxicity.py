@@ -91,9 +91,9 @@ def language_thresholds(scored: DataFrame, labels: DataFrame, model: ToxicityMod
     rows = scored.select("doc_id", F.col("lang").alias("key"), "score")
     rows = rows.join(unseen, "doc_id", "left")
     histogram = rows.groupBy("key", F.floor(F.col("score") * _SCORE_BINS).alias("bin")).agg(
-        F.count_if(toxic == 1).alias("toxic"), F.count_if(
-            toxic == 0
-        ).alias("clean"), salts_of("doc_id")
+        F.count_if(toxic == 1).alias("toxic"),
+        F.count_if(toxic == 0).alias("clean"),
+        salts_of("doc_id"),
     )
     languages = histogram.groupBy("key").agg(
         F.collect_list(F.struct("bin", "toxic", "clean")).alias("bins"),

@@ -66,7 +66,8 @@ def test_later_stages_take_null_and_empty_texts(spark, small_tables, name, expec
     assert len(stage(spark, table(spark, rows, SCHEMA), small_tables).collect()) == expected
 
 
-def test_the_whole_run_encodes_part_of_the_documents(spark, small_tables):
-    encoded = corpus_pipeline.run(spark, small_tables).select("doc_id", "round_trips").collect()
+def test_the_whole_run_encodes_part_of_the_documents(spark, small_tables, tmp_path):
+    corpus_pipeline.main([small_tables, f"{tmp_path}/tokens"])
+    encoded = spark.read.parquet(f"{tmp_path}/tokens").select("doc_id", "round_trips").collect()
     assert len(set(encoded)) == len(encoded) and all(each.round_trips for each in encoded)
     assert 0.25 < len(encoded) / read_table(spark, small_tables, "documents").count() < 0.6
