@@ -4,6 +4,8 @@ Each stage takes the documents that the one before kept, and the folder of table
 All but the last return rows of their input, with exactly its columns.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from loanmart.llm.quality_rules import with_host_verdicts, with_rule_results
 from loanmart.llm.queries import LANGUAGE_WEIGHTS, MIX_LIMITS, training_labels
 from loanmart.llm.toxicity import fit_toxicity, with_language_flags, with_toxicity
 from loanmart.schema import quoted
+from loanmart.session import session_builder
 from loanmart.sources.scratch import materialize
 from loanmart.sources.tables import read_table
 
@@ -72,6 +75,14 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main(argv: list[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("tables", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the token ids, as Parquet")
+    args = parser.parse_args(argv)
+    run(session_builder("corpus-pipeline").getOrCreate(), args.tables).write.parquet(args.output)
+
+
 def _set_aside(docs: DataFrame) -> DataFrame:
     """Keep the input's columns where an operator's own columns cannot replace them."""
     others = F.struct(*(quoted(name) for name in docs.columns if name != "text"))
@@ -80,3 +91,7 @@ def _set_aside(docs: DataFrame) -> DataFrame:
 
 def _restored(rows: DataFrame, docs: DataFrame) -> DataFrame:
     return rows.select("original.*", "text").select(*map(quoted, docs.columns))
+
+
+if __name__ == "__main__":
+    main()
