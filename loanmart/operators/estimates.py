@@ -39,14 +39,22 @@ def approx_active_borrowers(silver: DataFrame, sketch_bits: int = 14) -> DataFra
 
 
 def approx_arrears_quantiles(silver: DataFrame, accuracy: int = 2_000) -> DataFrame:
-    """Estimate the median and tail of arrears at each loan age, to within 1/`accuracy` in rank."""
-    arrears = F.col("overdue_amt").cast("double")
-    quantiles = F.percentile_approx(arrears, list(_QUANTILES.values()), accuracy)
+    """Estimate the median and tail of arrears at each loan age, to within 2/`accuracy` in rank.
+
+    Each group of tasks is reduced to evenly spaced quantiles, weighted by its rows, so that no task
+    has to merge the sketches of all others.
+    """
+    arrears, rows, points = F.col("overdue_amt").cast("double"), F.col("rows"), accuracy // 2
+    shares = F.expr(f"array({', '.join(f'{(at + 0.5) / points}D' for at in range(points))})")
+    quantiles = F.percentile("value", list(_QUANTILES.values()), rows)
     return (
         silver.where(arrears > 0)
+        .groupBy("mob", task_group(_MERGE_GROUPS))
+        .agg(F.count("*").alias("rows"), F.percentile_approx(arrears, shares, accuracy).alias("at"))
+        .select("mob", rows, F.posexplode("at").alias("place", "value"))
         .groupBy("mob")
         .agg(
-            F.count("*").alias("row_count"),
+            F.sum(F.when(F.col("place") == 0, rows)).alias("row_count"),
             *[quantiles[position].alias(name) for position, name in enumerate(_QUANTILES)],
         )
     )

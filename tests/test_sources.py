@@ -73,9 +73,8 @@ def test_a_write_that_cannot_count_its_days_fails_and_empties_none(spark, store,
     days = {f"L{number}": month(number) for number in range(4, 9)}
     with pytest.raises(RuntimeError, match="exactly"):
         store.replace(dated(spark, **days), days.values())
-    assert column(
-        spark.read.load(store.root, store.file_format, header=True), "loan_id"
-    ) == list(days)
+    stored = spark.read.load(store.root, store.file_format, header=True)
+    assert column(stored, "loan_id") == list(days)
 
 
 def test_days_with_different_columns_are_matched_by_name(spark, store):
