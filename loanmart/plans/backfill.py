@@ -136,6 +136,7 @@ def catch_up(
 
 def _supersede(bronze: SnapshotStore, days: list[date]) -> None:
     """Note which versions a run sets out to replace, in case it stops before it has."""
+    bronze.recover()
     if versions := {str(day): version for day, version in bronze.versions(days).items()}:
         bronze.folder.write_json(_SUPERSEDED, bronze.folder.read_json(_SUPERSEDED, {}) | versions)
 

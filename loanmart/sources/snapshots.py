@@ -19,6 +19,7 @@ from datetime import date, timedelta
 from functools import reduce
 
 import pyarrow as pa
+import pyarrow.csv
 import pyarrow.parquet as pq
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -225,11 +226,8 @@ class SnapshotStore:
             writer = small_table(self.spark, [], columns).write
             writer.save(self.path(day), self.file_format, "overwrite", **self._options)
             return
-        content = pa.BufferOutputStream()
-        if self.file_format == "parquet":
-            pq.write_table(to_arrow_schema(columns).empty_table(), content)
         for name in files or [f"part-empty.{self.file_format}"]:
-            self.folder.create_bytes(f"{folder}/{name}", content.getvalue().to_pybytes())
+            self.folder.create_bytes(f"{folder}/{name}", _empty_file(columns, self.file_format))
 
     def _load(self, paths: list[str], schema: StructType) -> DataFrame:
         reader = self.spark.read.options(basePath=self.root, **self._options)
@@ -339,5 +337,12 @@ def check_all_finished(parent: Folder, stores: str) -> None:
         raise MissingSnapshotError(f"a store among {stores} has an unfinished snapshot")
 
 
+def _empty_file(columns: StructType, file_format: str) -> bytes:
+    content = pa.BufferOutputStream()
+    write = pq.write_table if file_format == "parquet" else pyarrow.csv.write_csv
+    write(to_arrow_schema(columns).empty_table(), content)
+    return content.getvalue().to_pybytes()
+
+
 def _manifest_name(day: date | str) -> str:
     return f"{_DAY_PREFIX}{day}/{_MANIFEST}"

@@ -97,6 +97,12 @@ def test_any_reader_can_open_a_store(spark, store):
     assert column(rows, "snapshot_date") == [JULY, AUGUST]
 
 
+def test_any_reader_finds_the_columns_of_an_empty_snapshot(spark, store):
+    store.replace(dated(spark), [month(8)])
+    rows = spark.read.load(store.path(month(8)), store.file_format, header=True)
+    assert rows.columns == LEDGER_COLUMNS[:-1] and rows.isEmpty()
+
+
 def test_a_new_store_is_empty_but_has_columns(mart):
     assert mart.gold.read().columns == mart.gold.schema.names
     assert mart.gold.read().collect() == []
