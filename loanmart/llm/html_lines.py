@@ -5,6 +5,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from itertools import accumulate
+from operator import attrgetter
 
 _ATTRIBUTES = r"""(?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*(?:>|\Z)"""
 _MARKUP = re.compile(
@@ -14,7 +15,9 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL,
 )
 
-# Elements that end a line, that have no content, that show no running text, and that frame a page.
+# Elements that group lines, end a line, have no content, show no running text, declare the article,
+# and frame a page.
+_CONTAINERS = frozenset("article div main section td".split())
 _BLOCKS = frozenset(
     "address article aside blockquote body br caption center dd details dialog div dl dt fieldset "
     "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre "
@@ -22,6 +25,7 @@ _BLOCKS = frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _SILENT = frozenset("audio button canvas iframe noscript object select svg template video".split())
+_DECLARING = ("article", "main")
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 
 # Words in a class, id or role that mark furniture.
@@ -34,50 +38,65 @@ _FURNITURE_WORDS = frozenset(
 )
 # Whole class names, ids and roles that sites give to the element around an article.
 _ARTICLE_NAMES = frozenset("article content entry hentry main main-content post story".split())
-_NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
-_SELF_CLOSING = re.compile(r"""(?:^|[\s"'])/>$""")
-_HIDDEN = re.compile(r"""\shidden\b(?=[^"']*(?:=|$))|display\s*:\s*none""", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"""([^\s=>]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]*))?""")
 
 
-@dataclass(slots=True)
-class Line:
-    text: str
-    is_links: bool
-    in_article: bool = False
-
-
-@dataclass(slots=True)
+@dataclass(slots=True, eq=False)
 class _Element:
     """An element and the range of lines that it holds."""
 
     tag: str
     first: int
     end: int = 0
+    container: "_Element | None" = None
     is_furniture: bool = False
     is_silent: bool = False
     is_named_article: bool = False
     has_headline: bool = False
 
 
+@dataclass(slots=True)
+class Line:
+    text: str
+    is_links: bool
+    container: _Element
+    in_article: bool = False
+
+
 def page_lines(page: str) -> tuple[str, list[Line]]:
     """Give a page's title and the lines that its markup leaves as possible main text."""
     title, lines, elements = _parse(page)
-    sizes = [0, *accumulate(len(line.text) for line in lines)]
+    weights = _weights(lines, elements)
+    article = _article(elements, weights)
+    places = range(article.first, article.end) if article else range(len(lines))
+    kept = [lines[at] for at in places if weights[at]]
+    sizes = Counter()
+    for line in kept:
+        sizes[line.container] += len(line.text)
+    # Outside an article element, only the lines of the container with the most text are trusted.
+    is_sure = article is not None and article.tag == "article"
+    fullest = max(sizes, key=sizes.get) if article else None
+    for line in kept:
+        line.in_article = not line.is_links and (is_sure or line.container is fullest)
+    return title, [line for line in kept if is_sure or not line.is_links]
+
+
+def _weights(lines: list[Line], elements: list[_Element]) -> list[int]:
+    """Give each line's length, or 0 inside furniture; a misnamed wrapper of the story is none."""
+    sizes = [0, *accumulate(len(line.text) * (not line.is_links) for line in lines)]
+    is_declared = any(each.tag in _DECLARING for each in elements)
     depth_changes = [0] * (len(lines) + 1)
-    for each in elements:
-        wraps_page = each.has_headline and 2 * (sizes[each.end] - sizes[each.first]) > sizes[-1]
-        if each.is_furniture and not wraps_page:
+    for each in filter(attrgetter("is_furniture"), elements):
+        share = (sizes[each.end] - sizes[each.first]) / max(sizes[-1], 1)
+        if each.has_headline:
+            is_wrapper = share > 0.5 or each.tag in _DECLARING or each.is_named_article
+        else:
+            is_wrapper = share > 0.8 and not is_declared and each.end - each.first > 1
+        if not is_wrapper or each.tag in _FURNITURE - {"form"} and not is_declared:
             depth_changes[each.first] += 1
             depth_changes[each.end] -= 1
-    free = [depth == 0 for depth in accumulate(depth_changes)]
-
-    article = _article(elements, [len(line.text) * free[at] for at, line in enumerate(lines)])
-    if article is None:
-        return title, [line for at, line in enumerate(lines) if free[at] and not line.is_links]
-    kept = [lines[at] for at in range(article.first, article.end) if free[at]]
-    for line in kept:
-        line.in_article = not line.is_links
-    return title, [line for line in kept if line.in_article or article.tag == "article"]
+    depths = accumulate(depth_changes)
+    return [0 if depth else len(line.text) for line, depth in zip(lines, depths, strict=False)]
 
 
 def _article(elements: list[_Element], weights: list[int]) -> _Element | None:
@@ -90,10 +109,12 @@ def _article(elements: list[_Element], weights: list[int]) -> _Element | None:
     def size(each: _Element) -> int:
         return sizes[each.end] - sizes[each.first]
 
-    for tag in ("article", "main"):
+    for tag in _DECLARING:
         declared = [each for each in elements if each.tag == tag and size(each)]
         best = max(declared, key=lambda each: (each.has_headline, size(each)), default=None)
-        if best and (best.has_headline or 4 * size(best) > sizes[-1]):
+        # One of several without a headline may be just a comment or a teaser.
+        enough = sizes[-1] / (4 if len(declared) == 1 else 2)
+        if best and (best.has_headline or size(best) > enough):
             return best
     for each in elements:
         is_part = each.has_headline and size(each) and 1 < each.end - each.first < len(weights)
@@ -110,7 +131,8 @@ def _parse(page: str) -> tuple[str, list[Line], list[_Element]]:
     def end_line() -> None:
         if text := " ".join("".join(pieces).split()):
             link_size = len(" ".join("".join(linked).split()))
-            lines.append(Line(text, 3 * link_size > 2 * len(text) and not opened["h1"]))
+            is_links = 3 * link_size > 2 * len(text) and not opened["h1"]
+            lines.append(Line(text, is_links, _container(stack[-1])))
         pieces.clear()
         linked.clear()
 
@@ -133,10 +155,12 @@ def _parse(page: str) -> tuple[str, list[Line], list[_Element]]:
             tag = tag.lower()
             if tag in _BLOCKS:
                 end_line()
-                close("p")
+                if tag != "br":
+                    close("p")
             if slash or tag in ("a", "li", "td") and stack[-1].tag == tag:
                 close(tag)
-            if not slash and tag not in _VOID and not _SELF_CLOSING.search(attributes):
+            attributes = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
+            if not slash and tag not in _VOID and "/" not in attributes:
                 in_article = opened["article"] > 0
                 stack.append(_element(tag, attributes, len(lines), stack[-1], in_article))
                 opened[tag] += 1
@@ -150,20 +174,27 @@ def _parse(page: str) -> tuple[str, list[Line], list[_Element]]:
     return title, lines, closed
 
 
-def _element(tag: str, attributes: str, line: int, parent: _Element, in_article: bool) -> _Element:
+def _element(tag: str, attributes: dict, line: int, parent: _Element, in_article: bool) -> _Element:
     element = _Element(tag, line, has_headline=tag in ("h1", "main"))
+    element.container = None if tag in _CONTAINERS else _container(parent)
     element.is_silent = parent.is_silent or tag in _SILENT
     marks = {tag} & _FURNITURE
-    if len(attributes) > 1 and tag not in ("html", "body"):
-        names = " ".join(value.strip("\"'") for value in _NAMES.findall(attributes))
+    if attributes and tag not in ("html", "body"):
+        names = " ".join(attributes.get(key, "").strip("\"'") for key in ("class", "id", "role"))
         marks |= _FURNITURE_WORDS & set(map(str.lower, re.findall("[A-Z]?[a-z]+|[A-Z]+", names)))
-        element.is_silent |= bool(_HIDDEN.search(attributes) or marks and tag not in _BLOCKS)
+        style = attributes.get("style", "").lower().replace(" ", "")
+        element.is_silent |= "hidden" in attributes or "display:none" in style
+        element.is_silent |= bool(marks) and tag not in _BLOCKS
         element.is_named_article = not _ARTICLE_NAMES.isdisjoint(names.lower().split())
     # An article's own header holds its headline.
     element.is_furniture = bool(marks - {"header"} if in_article else marks)
     return element
 
 
+def _container(element: _Element) -> _Element:
+    return element.container or element
+
+
 def _unescaped(text: str) -> str:
     """Decode character references; a number too long to be a character is not even parsed."""
     return html.unescape(re.sub(r"&#\d{100,};?", "�", text)) if "&" in text else text

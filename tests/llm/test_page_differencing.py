@@ -46,15 +46,24 @@ def assert_extracts(spark, cases):
         (f"<main>{STORY}<div id='readerComments'><article>Nice</article></div></main>", LINES),
         (f"<form><div class='with-sidebar'><div>{STORY}</div><div>Sale</div></div></form>", LINES),
         (f"<div class='post'>{STORY}</div><div>{'Chatter. ' * 30}</div>", LINES),
+        (f"<article class='has-comments'>{STORY}</article><p>{'Chatter. ' * 30}", LINES),
+        ("<div class='ad-free'><p>One part<p>and more</div>", ["One part", "and more"]),
+        (f"<div>{STORY}</div><article>Rather good, I must say</article><article>No", LINES),
+        ("<header><h1>Site</h1><p>Motto</header><p class='notice'>a<br>b</p>", []),
         ("<article><header><h1>T</h1></header>a<aside>b</aside><form>c</form>d", ["T", "a", "d"]),
         ("<div>" * 50_000 + "deep" + "</span>" * 50_000, ["deep"]),
     ],
-    ids=range(12),
+    ids=range(16),
 )
 def test_markup_is_cut_into_lines(page, expected):
     assert lines_of(page) == expected
 
 
+def test_in_a_guessed_article_only_the_story_itself_is_trusted():
+    page = f"<div><div>Sale</div><div><h1>T</h1></div><div>{'<p>Story' * 9}</div></div><p>End"
+    assert {line.text for line in page_lines(page)[1] if not line.in_article} == {"Sale", "T"}
+
+
 @settings(deadline=None, database=None, derandomize=True, max_examples=300)
 @given(*[st.lists(st.integers(0, 5), max_size=14)] * 2)
 def test_the_alignment_is_a_longest_common_subsequence(mine, theirs):
