@@ -18,6 +18,7 @@ from loanmart.sources.folders import Folder
 from loanmart.sources.scratch import scratch_folder
 
 SLICE_BYTES = 1 << 19
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _contexts_with_library = WeakSet()
 _shipping = Lock()
@@ -27,13 +28,14 @@ def with_computed(
     rows: DataFrame, argument: Column, compute: Callable[[pa.Array], dict], fields: str
 ) -> DataFrame:
     """Add the columns in the DDL `fields`, which `compute` gives for each slice of `argument`."""
-    ship_library(rows.sparkSession)
+    prepare_session(rows.sparkSession)
 
     @F.arrow_udf(fields)
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for part in slices(batch):
                 yield pa.record_batch(compute(part)).to_struct_array()
+        release_memory()
 
     result = unused_name(rows, "computed")
     added = {name: F.col(result)[name] for name in computed.returnType.names}
@@ -44,11 +46,12 @@ def map_slices(
     rows: DataFrame, transform: Callable[[Iterator[pa.RecordBatch]], Iterator[dict]], fields: str
 ) -> DataFrame:
     """Turn each task's slices into any number of rows, which `transform` yields as columns."""
-    ship_library(rows.sparkSession)
+    prepare_session(rows.sparkSession)
 
     def transformed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (part for batch in batches for part in slices(batch))
         yield from map(pa.record_batch, transform(parts))
+        release_memory()
 
     return rows.mapInArrow(transformed, fields)
 
@@ -95,8 +98,20 @@ def unpack(packed: pa.Array | pa.ChunkedArray, dtype) -> tuple[np.ndarray, np.nd
     return values, (offsets - offsets[0]) // values.itemsize
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable on all executors, including those that join later."""
+def release_memory() -> None:
+    """Hand freed memory back to the system, since a Python process outlives its piece of work."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def prepare_session(spark: SparkSession) -> None:
+    """Make this library importable on all executors, and keep Arrow batches of texts small.
+
+    Spark's default of 64 MB is held several times over, outside the heap, for every running task.
+    The smaller size lasts for the session, and is set only where the session names none.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 6 * SLICE_BYTES)
     package = Path(loanmart.__file__).parent
     with _shipping:
         # A library that was itself imported from an archive came with the job.

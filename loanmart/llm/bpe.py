@@ -4,14 +4,13 @@ import json
 import os
 import unicodedata
 from collections.abc import Iterator, Sequence
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import groupby
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, pre_tokenizers
@@ -52,10 +51,10 @@ def with_token_ids(docs: DataFrame, vocabulary: Vocabulary, round_trip: bool = F
     memory than a short one. Rows are encoded one by one without a shuffle: repeated rows get equal
     ids, and no rows give no rows.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    transducers = _Transducers(docs, vocabulary)
 
     def encode(texts: pa.Array) -> dict:
-        encoder, decoder = _transducers(shared)
+        encoder, decoder = transducers.encoder, transducers.decoder
         packed = (b"".join(encoder.encode(_chunks(text or ""))) for text in texts.to_pylist())
         ids = pa.array([np.frombuffer(each, np.int32) for each in packed], pa.list_(pa.int32()))
         return {"ids": ids, "decoded": _decoded(ids, decoder)} if round_trip else {"ids": ids}
@@ -69,18 +68,27 @@ def with_decoded_text(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     A null list is empty, null and unknown ids are skipped, and broken UTF-8 becomes U+FFFD.
     """
-    shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
+    transducers = _Transducers(encoded, vocabulary)
 
     def decode(ids: pa.Array) -> dict:
-        return {"decoded": _decoded(ids, _transducers(shared)[1])}
+        return {"decoded": _decoded(ids, transducers.decoder)}
 
     return with_computed(encoded, F.col("ids"), decode, "decoded string")
 
 
-@lru_cache(maxsize=1)
-def _transducers(shared: Broadcast) -> tuple[Encoder, Decoder]:
-    """Build the transducers once per Python worker."""
-    return Encoder(shared.value), Decoder(shared.value)
+class _Transducers:
+    """Built on first use in each task, so that the encoder's cache goes when the task ends."""
+
+    def __init__(self, rows: DataFrame, vocabulary: Vocabulary):
+        self._vocabulary = rows.sparkSession.sparkContext.broadcast(vocabulary)
+
+    @cached_property
+    def encoder(self) -> Encoder:
+        return Encoder(self._vocabulary.value)
+
+    @cached_property
+    def decoder(self) -> Decoder:
+        return Decoder(self._vocabulary.value)
 
 
 def _decoded(ids: pa.Array, decoder: Decoder) -> pa.Array:

@@ -184,7 +184,7 @@ def _all_tiles(members: DataFrame) -> DataFrame:
 def _join_tiles(members: DataFrame, settings: JoinSettings, count_links: bool) -> DataFrame:
     def join(tile: pa.Table) -> pa.Table:
         texts = tile["text"].combine_chunks()
-        sets = Runs.joined([shingle_sets(part, settings.width) for part in slices(texts)])
+        sets = Runs.joined(shingle_sets(part, settings.width) for part in slices(texts))
         order = np.lexsort([field.to_numpy() for field in reversed(tile["row"].flatten())])
         tile = tile.drop_columns("text").take(order)
         roots, links = _link_tile(tile, CountTree(sets.take(order), settings.percent), count_links)

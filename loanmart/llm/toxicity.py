@@ -9,7 +9,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanmart.llm.batches import ship_library, slices, with_computed
+from loanmart.llm.batches import prepare_session, release_memory, slices, with_computed
 from loanmart.llm.columns import salts_of, with_looked_up
 from loanmart.llm.text_cnn import train_cnn, word_features
 from loanmart.llm.words import Runs
@@ -44,6 +44,7 @@ def fit_toxicity(
     With no labels at all, every text gets a low score.
     """
     spark = docs.sparkSession
+    prepare_session(spark)
     doc_id, size = F.col("doc_id"), F.coalesce(F.octet_length("text"), F.lit(0)).alias("size")
     text_hash = F.xxhash64("text").alias("text_hash")
     usable = _one_label_each(labels).where(F.pmod(F.xxhash64(doc_id), _CALIBRATION_FOLDS) > 0)
@@ -56,13 +57,9 @@ def fit_toxicity(
         chosen += compress(rows, np.cumsum([row.size for row in rows]) <= max_bytes_per_label)
     sample = F.broadcast(small_table(spark, chosen, sizes.schema))
     examples = docs.select(doc_id, text_hash, "text").join(sample, ["doc_id", "text_hash"])
-    examples = examples.dropDuplicates(["doc_id", "text_hash"]).toArrow()
-    examples = examples.sort_by([("doc_id", "ascending"), ("text_hash", "ascending")])
-
-    texts = examples["text"].combine_chunks()
-    features = Runs.joined([word_features(part) for part in [texts[:0], *slices(texts)]])
-    network = train_cnn(features, examples["toxic"].to_numpy())
-    ship_library(spark)
+    examples = examples.dropDuplicates(["doc_id", "text_hash"]).orderBy("doc_id", "text_hash")
+    network = train_cnn(*_features_and_labels(examples))
+    release_memory()
     return ToxicityModel(spark.sparkContext.broadcast(network), sample.select(doc_id))
 
 
@@ -119,6 +116,13 @@ def with_language_flags(scored: DataFrame, labels: DataFrame, model: ToxicityMod
     return judged.withColumn("flagged", F.col("score") >= F.col("threshold"))
 
 
+def _features_and_labels(examples: DataFrame) -> tuple[Runs, np.ndarray]:
+    table = examples.toArrow()
+    parts = [part for chunk in table["text"].chunks for part in slices(chunk)]
+    features = Runs.joined(map(word_features, parts or [pa.array([], pa.string())]))
+    return features, np.array(table["toxic"].to_pylist(), int)
+
+
 def _one_label_each(labels: DataFrame) -> DataFrame:
     known = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1))
     return known.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))

@@ -1,5 +1,6 @@
 """Splitting a slice of texts into words and hashing them, without a Python step per word."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,9 +25,14 @@ class Runs:
         return cls(values, np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)]))
 
     @classmethod
-    def joined(cls, parts: list["Runs"]) -> "Runs":
-        values = np.concatenate([part.values for part in parts])
-        return cls.of_sizes(values, np.concatenate([part.sizes for part in parts]))
+    def joined(cls, parts: Iterable["Runs"]) -> "Runs":
+        """Put one or more parts end to end, holding only one of them at a time."""
+        packed, sizes = bytearray(), []
+        for part in parts:
+            packed += part.values.tobytes()
+            sizes.append(part.sizes)
+        values = np.frombuffer(packed, part.values.dtype).reshape(-1, *part.values.shape[1:])
+        return cls.of_sizes(values, np.concatenate(sizes))
 
     def __len__(self) -> int:
         return len(self.bounds) - 1
