@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-# Every known sentence holds one of these fragments in lower case; others are not looked up.
+# A sentence counts as legal, and is looked up, if it holds one of these fragments in lower case.
 LEGAL_FRAGMENTS = (
     "licen",
     "copyright",
@@ -10,6 +10,10 @@ LEGAL_FRAGMENTS = (
     "rights",
     "permission",
     "redistribut",
+    "released under",
+    "distributed under",
+    "available under",
+    "the terms",
     "warrant",
     "liab",
     "domain",
