@@ -125,7 +125,7 @@ def _pattern() -> str:
     too_new = f"[{chr(unknown[0])}-{chr(unknown[-1])}&&[{ranges}]]"
     letter, number = rf"[\p{{L}}--{too_new}]", rf"[\p{{N}}--{too_new}]"
     other = rf"[[^\s\p{{L}}\p{{N}}]{too_new}]"
-    return rf"(?V1)'s|'t|'re|'ve|'m|'ll|'d| ?{letter}+| ?{number}+| ?{other}+|\s+(?!\S)|\s+"
+    return rf"(?V1) ?{letter}+|'s|'t|'re|'ve|'m|'ll|'d| ?{number}+| ?{other}+|\s+(?!\S)|\s+"
 
 
 def _require_plain_byte_bpe(file: dict) -> None:

@@ -4,10 +4,10 @@ The lookahead argument follows Berglund and van der Merwe, "Formalizing BPE Toke
 """
 
 import codecs
-import heapq
 from array import array
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -57,7 +57,11 @@ class Encoder:
     def __init__(self, vocabulary: Vocabulary):
         self.lookahead = sufficient_lookahead(vocabulary)
         self._vocabulary = vocabulary
-        self._ranks = {(a, b): rank for rank, (a, b, _) in enumerate(vocabulary.merges)}
+        self._stride = max(map(len, vocabulary.tokens))
+        self._results = [result for _, _, result in vocabulary.merges]
+        self._ranks = [{} for _ in range(len(vocabulary.tokens) + 1)]
+        for rank, (left, right, _) in enumerate(vocabulary.merges):
+            self._ranks[left][right] = rank
         self._split = regex.compile(vocabulary.split_pattern).findall
         specials = sorted(vocabulary.special_ids, key=len, reverse=True)
         self._special = regex.compile(f"({'|'.join(map(regex.escape, specials)) or '(?!)'})")
@@ -110,24 +114,29 @@ class Encoder:
         return b"".join(map(self._cache.__getitem__, pieces))
 
     def _merge(self, piece: bytes) -> list[int]:
-        """Apply merges by rank, leftmost first, to a linked list that ends in a sentinel."""
-        rank_of, merges = self._ranks.get, self._vocabulary.merges
-        tokens = [*map(self._vocabulary.byte_ids.__getitem__, piece), None]
-        before, after = list(range(-1, len(piece))), list(range(1, len(piece) + 1))
-        ranks = map(rank_of, zip(tokens, tokens[1:], strict=False))
-        queue = sorted([(rank, place) for place, rank in enumerate(ranks) if rank is not None])
-        while queue:
-            rank, place = heapq.heappop(queue)
-            left, right, result = merges[rank]
-            if tokens[place] == left and tokens[absorbed := after[place]] == right:
-                tokens[place], tokens[absorbed] = result, None
-                after[place] = following = after[absorbed]
-                before[following] = place
-                if (rank := rank_of((tokens[before[place]], result))) is not None:
-                    heapq.heappush(queue, (rank, before[place]))
-                if (rank := rank_of((result, tokens[following]))) is not None:
-                    heapq.heappush(queue, (rank, place))
-        return [token for token in tokens if token is not None]
+        """Merge a piece window by window, keeping of each the tokens that the lookahead secures."""
+        width, tokens, start = self.lookahead + self._stride, [], 0
+        while len(piece) - start > width:
+            secure = start + self._stride
+            for token in self._merge_window(piece[start : start + width]):
+                if start + len(self._vocabulary.tokens[token]) > secure:
+                    break
+                tokens.append(token)
+                start += len(self._vocabulary.tokens[token])
+        return tokens + self._merge_window(piece[start:])
+
+    def _merge_window(self, window: bytes) -> list[int]:
+        """Apply the merges by rank, leftmost first. The token -1 at both ends merges with none."""
+        ranks_after, results, never = self._ranks, self._results, len(self._results)
+        tokens = [-1, *map(self._vocabulary.byte_ids.__getitem__, window), -1]
+        ranks = [ranks_after[left].get(right, never) for left, right in pairwise(tokens)]
+        while (rank := min(ranks)) < never:
+            place = ranks.index(rank)
+            del tokens[place], ranks[place]
+            tokens[place] = merged = results[rank]
+            ranks[place - 1] = ranks_after[tokens[place - 1]].get(merged, never)
+            ranks[place] = ranks_after[merged].get(tokens[place + 1], never)
+        return tokens[1:-1]
 
 
 class Decoder:
