@@ -4,6 +4,7 @@ from collections.abc import Collection
 from datetime import date
 from functools import reduce
 from operator import or_
+from string import digits
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,10 +21,8 @@ from pyspark.sql.types import (
 
 from loanmart.definitions import DAY_ARGUMENT
 
-# A number's sign, whole digits, fraction and exponent. Spark's cast alone would also take a signed
-# NaN and control characters around the digits.
-NUMBER = r"\A\s*+(?:([+-]?)(?=\.?\d)(\d*+)\.?(\d*+)(?:[eE]([+-]?\d++))?|(?i:nan))\s*+\z"
-_LONGEST_INT = 20
+# Spark's cast alone would also take a signed NaN, and control characters around the digits.
+NUMBER = r"\A\s*+([+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?|(?i:nan))\s*+\z"
 
 # Spark's cast alone would also take signed years, years of five digits or more and the year 0.
 _DATE_FOLLOWED_BY = r"(?s)\A\s*(?!0000)\d{4}(-\d\d?(-\d\d?([ T]%s)?)?)?\s*\z"
@@ -41,20 +40,21 @@ def to_text(text: Column) -> Column:
 
 def to_number(text: Column, data_type: DataType) -> Column:
     """Read a `NUMBER` as a float, double or decimal."""
-    return F.when(_has_digit_ends(text) | text.rlike(NUMBER), text.try_cast(data_type))
+    return F.when(_may_be_number(text), text.try_cast(data_type.simpleString()))
 
 
 def to_int(text: Column, data_type: DataType = IntegerType()) -> Column:
     """Read a `NUMBER` and drop its fraction, since exporters often write 6 as `6.0`.
 
-    The point is moved in the text itself. A double would round 5.99999999999999999 up to 6.
+    A double would round 5.99999999999999999 up to 6, so it only serves short texts and fractions of
+    one. A decimal rounds up only after nineteen nines, and no whole part that fits has that many.
     """
-    sign, whole, fraction, power = (F.regexp_extract(text, NUMBER, part) for part in range(1, 5))
-    point = F.length(whole) + F.coalesce(power.try_cast("double"), F.lit(0))
-    kept = F.least(F.greatest(point, F.lit(0)), F.length(text) + _LONGEST_INT).cast("int")
-    exact = F.concat(sign, F.lit("0"), F.rpad(F.concat(whole, fraction), kept, "0"))
-    plain = F.when(_has_digit_ends(text), text.try_cast(data_type))
-    return F.coalesce(plain, F.when(F.concat(whole, fraction) != "", exact.try_cast(data_type)))
+    rough, kind = text.try_cast("double"), data_type.simpleString()
+    exact = F.replace(text, F.lit("9" * 19), F.lit("9" * 18 + "0")).try_cast("decimal(38,19)")
+    whole = F.when((F.octet_length(text) <= 4) | (F.abs(rough) < 1), rough.try_cast(kind))
+    # Spark's own cast from a decimal to an integer passes through a double.
+    cut = F.substring_index(exact.cast("string"), ".", 1)
+    return F.when(_may_be_number(text), whole.otherwise(cut.try_cast(kind)))
 
 
 def to_date(text: Column) -> Column:
@@ -100,9 +100,10 @@ def lacks_value(value: Column, data_type: DataType) -> Column:
     return F.isnull(F.nanvl(value, F.lit(None)) if can_be_nan else value)
 
 
-def _has_digit_ends(text: Column) -> Column:
-    """Pass nearly all values without a pattern; the cast itself checks what lies between."""
-    return F.ascii(text).between(48, 57) & F.ascii(text.substr(-1, 1)).between(48, 57)
+def _may_be_number(text: Column) -> Column:
+    # Nearly all values start and end with a digit. The cast checks those without the pattern.
+    plain = (text >= "0") & (text < ":") & F.lit(digits).contains(text.substr(-1, 1))
+    return plain | text.rlike(NUMBER)
 
 
 def _date_matching(text: Column, pattern: str) -> Column:
@@ -112,6 +113,6 @@ def _date_matching(text: Column, pattern: str) -> Column:
         & (text.substr(5, 1) == "-")
         & (text.substr(8, 1) == "-")
         & ~text.startswith("0000")
-        & F.ascii(text.substr(10, 1)).between(48, 57)
+        & F.lit(digits).contains(text.substr(10, 1))
     )
     return F.when(plain | text.rlike(pattern), text.try_cast("date"))

@@ -33,6 +33,7 @@ def test_fractions_are_cut_exactly(spark):
     expected = {"5.99999999999999999": 5, "2147483647.9999999999": 2**31 - 1, "-.9": 0, "6.": 6}
     expected |= {"-2147483648.9": -(2**31), "59999999999999999999e-19": 5, "0.0061E+3": 6}
     expected |= {"0e999999999999": 0, "1e-999999999999": 0, "0" * 50 + "7": 7}
+    expected |= {f"{whole}.{'9' * count}5": whole for whole in (0, 99) for count in range(15, 60)}
     expected |= dict.fromkeys(["2147483648", "1e999999999999", ".", "e1", "1e", "1 2", "٦"])
     assert read_each(spark, enforce_schema, "tenure", list(expected)) == expected
 
