@@ -113,7 +113,9 @@ def with_language_flags(scored: DataFrame, labels: DataFrame, model: ToxicityMod
     """Add the `threshold` of each row's language, and `flagged` if its score reaches it."""
     thresholds = language_thresholds(scored, labels, model)
     judged = with_looked_up(scored, F.col("lang"), "doc_id", thresholds)
-    return judged.withColumn("flagged", F.col("score") >= F.col("threshold"))
+    # From a filter on the bare comparison, Spark would infer a null test and score all texts twice.
+    reaches = F.col("score") >= F.col("threshold")
+    return judged.withColumn("flagged", F.coalesce(reaches, F.lit(False)))
 
 
 def _features_and_labels(examples: DataFrame) -> tuple[Runs, np.ndarray]:

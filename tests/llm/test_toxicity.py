@@ -8,7 +8,7 @@ from loanmart.llm.queries import toxicity_scores
 from loanmart.llm.text_cnn import TextCnn, train_cnn, word_features
 from loanmart.llm.toxicity import ToxicityModel, fit_toxicity, with_language_flags, with_toxicity
 from loanmart.sources.tables import read_table
-from tests.llm.corpora import ODD_TEXTS, documents, prose, table, with_clashing
+from tests.llm.corpora import ODD_TEXTS, documents, plan_of, prose, table, with_clashing
 
 LABELS = "doc_id long, toxic int"
 # Made-up insults.
@@ -52,6 +52,14 @@ def test_odd_texts_get_low_and_repeatable_scores(spark, model):
     assert found[: len(ODD_TEXTS)] == found[len(ODD_TEXTS) :]
 
 
+def test_filtering_by_the_flag_scores_each_text_once(spark, model):
+    docs = with_clashing(documents(spark, ["ta ne", "blorp"]), "lang")
+    judged = with_language_flags(with_toxicity(docs, model), table(spark, [], LABELS), model)
+    for condition, doc_id in (("NOT flagged", 0), ("flagged", 1)):
+        assert plan_of(judged.where(condition)).count("ArrowEvalPython") == 1
+        assert [each.doc_id for each in judged.where(condition).collect()] == [doc_id]
+
+
 def test_wide_filters_learn_word_order():
     chance = random.Random(4)
     labels = np.arange(600) % 2
