@@ -2,13 +2,12 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanmart.llm.columns import salts_of, with_looked_up
-from loanmart.llm.shrinkage import overall_rate, prior_strength, shrunk_rate
+from loanmart.llm.shrinkage import overall_rate, prior_strength, shrunk_rate, with_lower_bound
 from loanmart.llm.urls import domain_and_suffix, url_host, url_path
 from loanmart.sources.scratch import materialize
 
@@ -45,7 +44,7 @@ def with_url_verdicts(
 
     `outcomes` has the `url` of labelled pages and whether each was `bad`. The longest fitting rule
     decides, and block wins a tie. Without a rule, a page is blocked if its host's posterior rate of
-    bad pages exceeds `max_bad_rate` with the given `confidence` (by a normal approximation).
+    bad pages exceeds `max_bad_rate` with the given `confidence`, by the beta posterior's quantile.
 
     A host without outcomes inherits its domain's or suffix's reputation, and with no outcomes at
     all only rules block. A null or malformed `url` has the empty host, and a null `bad` is no
@@ -56,9 +55,8 @@ def with_url_verdicts(
     located = pages.withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))})
     hosts = _host_counts(located, outcomes, more_suffixes)
     rate, evidence = F.col("bad_rate"), F.col("evidence")
-    margin = NormalDist().inv_cdf(confidence) * F.sqrt(rate * (1 - rate) / (evidence + 1))
-    bound = F.greatest(rate - margin, F.lit(0.0)).alias("bad_rate_bound")
-    reputations = _posteriors(hosts).select(host.alias("key"), "salts", rate, bound)
+    bounded = with_lower_bound(_posteriors(hosts), "bad_rate_bound", rate, evidence, confidence)
+    reputations = bounded.select(host.alias("key"), "salts", rate, "bad_rate_bound")
 
     rule, verdict = F.lit(None).cast("string"), F.lit("allow")
     verdict = F.when(F.col("bad_rate_bound") > max_bad_rate, "block").otherwise(verdict)

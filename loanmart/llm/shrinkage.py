@@ -1,10 +1,16 @@
 """Empirical-Bayes shrinkage of group rates under a beta-binomial model."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanmart.llm.batches import with_computed
+
 WEAKEST_PRIOR = 2.0
 STRONGEST_PRIOR = 200.0
+_GRID_STEPS = 512
+_GROUPS_AT_ONCE = 256
 
 
 def overall_rate(groups: DataFrame) -> float:
@@ -32,3 +38,42 @@ def prior_strength(groups: DataFrame, prior_mean: Column) -> float:
 def shrunk_rate(failures: Column, trials: Column, prior_mean: Column, strength: float) -> Column:
     """Give the posterior mean of a rate."""
     return (failures + strength * prior_mean) / (trials + strength)
+
+
+def with_lower_bound(
+    groups: DataFrame, name: str, rate: Column, evidence: Column, confidence: float
+) -> DataFrame:
+    """Add the value that each group's true rate exceeds with the given `confidence`.
+
+    The posterior is the beta distribution with mean `rate` that is worth `evidence` trials.
+    """
+    if not 0 < confidence < 1:
+        raise ValueError("confidence must lie between 0 and 1")
+
+    def bound(shapes: pa.StructArray) -> dict[str, np.ndarray]:
+        pairs = np.stack([each.to_numpy() for each in shapes.flatten()])
+        parts = np.array_split(pairs, len(shapes) // _GROUPS_AT_ONCE + 1, axis=1)
+        return {name: np.concatenate([beta_quantile(a, b, 1 - confidence) for a, b in parts])}
+
+    shapes = F.struct((rate * evidence).alias("a"), ((1 - rate) * evidence).alias("b"))
+    return with_computed(groups, shapes, bound, f"{name} double")
+
+
+def beta_quantile(a: np.ndarray, b: np.ndarray, share: float) -> np.ndarray:
+    """Give the value below which `share` of each Beta(a, b) lies, to about three decimals.
+
+    The density of the log odds has one peak and exponential tails. It is summed over steps that
+    widen away from the peak, so the work is the same for two trials as for a billion.
+    """
+    a, b = (np.maximum(each, 1e-12) for each in (a, b))
+    peak, spread = np.log(a / b), np.sqrt(1 / a + 1 / b)
+    unit = np.minimum(spread, 1)
+    below, above = (np.arcsinh((8 * spread + 25 / each) / unit) for each in (a, b))
+    points = peak + unit * np.sinh(np.linspace(-below, above, 2 * _GRID_STEPS + 1))
+    edges, middles = points[::2], points[1::2]
+    log_density = -a * np.logaddexp(0, -middles) - b * np.logaddexp(0, middles)
+    masses = np.exp(log_density - log_density.max(axis=0)) * np.diff(edges, axis=0)
+    excess = masses.cumsum(axis=0) - share * masses.sum(axis=0)
+    step = (excess >= 0).argmax(axis=0), np.arange(len(a))
+    log_odds = edges[1:][step] - np.diff(edges, axis=0)[step] * excess[step] / masses[step]
+    return np.exp(-np.logaddexp(0, -log_odds))
