@@ -3,7 +3,8 @@
 1. Documents with equal shingle sets collapse into one class.
 2. Each class joins the few blocks that its rarest shingles name, where it meets all its partners.
 3. Large blocks are cut into tiles of bounded size. A task joins a tile with a count-vector R-tree
-   and returns a spanning forest and link counts, never the pairs.
+   and returns a spanning forest and link counts, never the pairs. Members of a large block that
+   are certain to be linked with one another are counted together, and not compared.
 4. The forests are merged into components, which go back to the documents.
 
 Shingles are compared by 64-bit hashes, and whole sets by 128-bit digests.
@@ -16,10 +17,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanmart.llm.batches import slices
+from loanmart.llm.cliques import find_cliques
 from loanmart.llm.columns import broadcast_if_few, salts_of, unused_name, with_looked_up
 from loanmart.llm.count_tree import CountTree, overlaps
-from loanmart.llm.shingles import prefix_blocks, shingle_sets, with_set_digests
+from loanmart.llm.shingles import prefix_blocks, sets_of_rows, with_set_digests
 from loanmart.llm.words import Runs
 from loanmart.operators.linkage import component_roots
 from loanmart.sources.scratch import materialize
@@ -54,8 +55,8 @@ def similar_components(docs: DataFrame, settings: JoinSettings = JoinSettings())
 
     A null, empty or blank text has no shingles and no links. Repeated rows are copies like any
     others. A null `doc_id` counts as the greatest. Other columns are ignored, and no rows give no
-    rows. Counting links compares all pairs of a group of near copies, spread over many tasks;
-    `drop_near_duplicates` does not need to.
+    rows. A great group of near copies costs a pass per member. Only those too far from its centre
+    to be certain of their links are compared with the whole group, spread over many tasks.
     """
     linked = _components(docs, settings, count_links=True)
     doc_id, component_id = (
@@ -133,23 +134,43 @@ def _block_members(texts: DataFrame, classes: DataFrame, settings: JoinSettings)
 
 def _forests(members: DataFrame, settings: JoinSettings, count_links: bool) -> DataFrame:
     """Give rows that tie each linked class to a `root`, with the `links` that each tile found."""
-    members = _with_cells(members.withColumn("settled", F.lit(False)), settings)
-    if count_links:
-        return materialize(_join_tiles(_all_tiles(members), settings, count_links), "forests")
+    members = members.withColumns({"settled": F.lit(False), "clique": F.lit(None).cast("string")})
+    return (_counting_forests if count_links else _spanning_forests)(members, settings)
 
-    # Members connected to their block's first member need no comparing with one another, so a great
-    # group of near copies costs a pass per member rather than per pair.
+
+def _counting_forests(members: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Find every link. The members of a large block's main clique need not meet one another."""
+    dealt = _with_cells(members, settings)
+    large = dealt.where("cells > 1")
+    if large.isEmpty():
+        return _join_tiles(_all_tiles(dealt), settings, count_links=True)
+    cliques = find_cliques(large, settings.width, settings.percent)
+    names = cliques.select("row", "clique")
+    blocks = large.drop("clique").join(names, "row").groupBy(F.col("block").alias("key"))
+    mains = blocks.agg(salts_of("row"), F.mode("clique", deterministic=True).alias("main"))
+    named = with_looked_up(
+        members.drop("clique").join(names, "row", "left"), F.col("block"), "row", mains
+    )
+    settled = F.coalesce(F.col("clique") == F.col("main"), F.lit(False))
+    rest = _all_tiles(_with_cells(named.withColumn("settled", settled), settings))
+    compared = _join_tiles(rest, settings, count_links=True)
+    return compared.drop("block").unionByName(cliques.drop("clique"))
+
+
+def _spanning_forests(members: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Find enough links to connect. Members tied to a block's first need not meet one another."""
+    members = _with_cells(members, settings)
     first = F.col("row") == F.col("first")
     own_cells = F.when(first, F.sequence(F.lit(0), F.col("cells") - 1)).otherwise(F.array("cell"))
     diagonal = members.withColumn("cell", F.explode(own_cells)).withColumn("other", F.col("cell"))
-    near = materialize(_join_tiles(diagonal, settings, count_links), "forests")
+    near = _join_tiles(diagonal, settings, count_links=False)
     large = members.where("cells > 1").drop("settled")
     if large.isEmpty():
         return near
     tied = near.select("block", "row", F.col("root").alias("first"), F.lit(True).alias("settled"))
     large = large.join(tied.distinct(), ["block", "row", "first"], "left")
     rest = _all_tiles(_with_cells(large.na.fill({"settled": False}), settings))
-    return near.union(materialize(_join_tiles(rest, settings, count_links), "forests"))
+    return near.union(_join_tiles(rest, settings, count_links=False))
 
 
 def _with_cells(members: DataFrame, settings: JoinSettings) -> DataFrame:
@@ -183,8 +204,7 @@ def _all_tiles(members: DataFrame) -> DataFrame:
 
 def _join_tiles(members: DataFrame, settings: JoinSettings, count_links: bool) -> DataFrame:
     def join(tile: pa.Table) -> pa.Table:
-        texts = tile["text"].combine_chunks()
-        sets = Runs.joined(shingle_sets(part, settings.width) for part in slices(texts))
+        sets = sets_of_rows(tile, settings.width)
         order = np.lexsort([field.to_numpy() for field in reversed(tile["row"].flatten())])
         tile = tile.drop_columns("text").take(order)
         roots, links = _link_tile(tile, CountTree(sets.take(order), settings.percent), count_links)
@@ -192,13 +212,13 @@ def _join_tiles(members: DataFrame, settings: JoinSettings, count_links: bool) -
         return pa.table({**found, "links": links}).filter(links > 0)
 
     tiles = members.select(
-        *("block", "row", "copies", "earlier", "cell", "text"),
+        *("block", "row", "copies", "earlier", "clique", "cell", "text"),
         F.least("cell", "other").alias("low"),
         F.greatest("cell", "other").alias("high"),
     )
     label = "struct<id: long, text_hash: long>"
     fields = f"block long, row {label}, root {label}, links long"
-    return tiles.groupBy("block", "low", "high").applyInArrow(join, fields)
+    return materialize(tiles.groupBy("block", "low", "high").applyInArrow(join, fields), "forests")
 
 
 def _link_tile(tile: pa.Table, tree: CountTree, count_links: bool) -> tuple[np.ndarray, np.ndarray]:
@@ -206,11 +226,14 @@ def _link_tile(tile: pa.Table, tree: CountTree, count_links: bool) -> tuple[np.n
     cell, copies = tile["cell"].to_numpy(), tile["copies"].to_numpy()
     earlier = tile["earlier"].combine_chunks()
     earlier = Runs(earlier.values.to_numpy(), earlier.offsets.to_numpy())
+    clique = tile["clique"].combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy()
     sides = [tree.index(np.flatnonzero(cell == each)) for each in np.unique(cell)]
     roots, links = np.arange(len(tile)), np.zeros(len(tile), np.int64)
     if len(sides) == 1 and tile["low"][0] != tile["high"][0]:
         return roots, links
     for a, b in tree.candidates(sides[0], sides[-1]):
+        uncounted = (clique[a] != clique[b]) | (clique[a] < 0)
+        a, b = a[uncounted], b[uncounted]
         if len(a):
             # A pair is counted in the first block that holds both, and need not be connected twice.
             fresh = overlaps(earlier, a, b) == 0 if count_links else roots[a] != roots[b]

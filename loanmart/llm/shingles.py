@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanmart.llm import words
-from loanmart.llm.batches import gathered, map_slices, pack, unpack, with_computed
+from loanmart.llm.batches import gathered, map_slices, pack, slices, unpack, with_computed
 from loanmart.llm.words import Runs
 
 _SHINGLES_PER_PARCEL = 1 << 20
@@ -49,6 +49,11 @@ def shingle_sets(texts: pa.Array, width: int) -> Runs:
     return Runs(shingles.values[distinct], np.searchsorted(distinct, shingles.bounds))
 
 
+def sets_of_rows(rows: pa.Table, width: int) -> Runs:
+    """Give the shingle set of each `text` of one or more rows, a slice at a time."""
+    return Runs.joined(shingle_sets(part, width) for part in slices(rows["text"].combine_chunks()))
+
+
 def with_set_digests(texts: DataFrame, width: int) -> DataFrame:
     """Add `n_shingles`, and `set_hash` and `set_check`, which together identify the set."""
 

@@ -5,9 +5,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from loanmart.llm import jaccard_join
+from loanmart.llm.cliques import is_close
 from loanmart.llm.count_tree import CountTree
 from loanmart.llm.jaccard_join import JoinSettings, drop_near_duplicates, similar_components
 from loanmart.llm.shingles import shingle_sets
+from loanmart.llm.words import Runs
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, split_words, table, with_clashing
 
@@ -67,6 +70,35 @@ def test_dropping_keeps_the_least_id_of_each_component_with_its_columns(spark, t
     assert sorted(each.doc_id for each in kept.collect()) == sorted(roots)
 
 
+def test_a_great_group_of_near_copies_is_counted_without_tiling_its_pairs(spark, monkeypatch):
+    chance = random.Random(9)
+    base = prose(chance, 200)
+    group = [edited(chance, base, 1) for _ in range(300)]
+    texts = [*group, *group[:5], *(edited(chance, base, changes) for changes in (3, 4, 4))]
+    join_tiles, tiles_per_member = jaccard_join._join_tiles, []
+
+    def watched(members, *arguments, **options):
+        copied = members.groupBy("block", "row").count().collect()
+        tiles_per_member.extend(each["count"] for each in copied)
+        return join_tiles(members, *arguments, **options)
+
+    monkeypatch.setattr(jaccard_join, "_join_tiles", watched)
+    found = similar_components(documents(spark, texts), SMALL_CELLS)
+    assert_same_rows(found.collect(), brute_force(texts, SMALL_CELLS))
+    assert np.mean(tiles_per_member) < 3
+
+
+@pytest.mark.parametrize("percent", [30, 55, 80, 100])
+def test_all_sets_close_to_a_centre_are_linked(percent):
+    sets = [set(each) for size in range(1, 13) for each in combinations(range(12), size)]
+    values = np.array([value for each in sets for value in each], np.uint64)
+    centre = np.arange(10, dtype=np.uint64)
+    marked = is_close(Runs.of_sizes(values, list(map(len, sets))), centre, percent)
+    close = [each for each, is_marked in zip(sets, marked, strict=True) if is_marked]
+    assert set(range(10)) in close
+    assert len(all_links(close, percent)) == len(close) * (len(close) - 1) // 2
+
+
 def test_null_and_repeated_ids(spark):
     rows = [
         (None, "a b"), (7, "a b"), (7, "a b"), (7, "c d"), (None, "e f"), (9, "C  D"), (3, None)
