@@ -2,52 +2,56 @@
 
 After Moore and Lewis, "Intelligent selection of language model training data" (2010).
 
-The count tables grow with the corpus, so they are never gathered in one place. Documents are
-encoded in blocks. Each block sends its distinct n-grams and their counts to the shards that own
-them, a shard answers every block with the corpus totals, and the block scores its documents from
-the answers. A frequent n-gram thus costs one entry per block, however often it occurs.
+The vocabulary and the count tables grow with the corpus, so they are never gathered in one place.
+Documents are split into words in blocks. Each block sends its distinct words to the shards that own
+them, and gets their ids back. It then sends its distinct n-grams and their counts in the same way,
+a shard answers every block with the corpus totals, and the block scores its documents from the
+answers. A frequent word or n-gram thus costs one entry per block, however often it occurs.
 """
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanmart.llm import words
 from loanmart.llm.batches import gathered, map_slices, pack, unpack
+from loanmart.llm.varints import pack_numbers, pack_rising, unpack_numbers, unpack_rising
 from loanmart.llm.words import Runs
-from loanmart.sources.scratch import materialize
+from loanmart.sources.scratch import materialize, temporary_folder
 
 _BOUNDARY, _UNKNOWN, _FIRST_WORD = 1, 2, 3
-_ID_BITS = 21
+_KEY_BITS = 64
+_SHORT_CODES = (1 << 14) - 1
 _TOKENS_PER_BLOCK = 1 << 19
 _GRAMS_PER_SHARD = 1 << 20
 _OWN_OCCURRENCE = np.float32([0, 1])
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @dataclass(frozen=True)
 class ModelSettings:
     """What the two models have in common.
 
-    The vocabulary is the words that occur at least `min_count` times in the target and make up at
-    least `min_share` of it, so it has at most 1 / `min_share` words. All others count as one
-    unknown word. Unigrams get one extra count. Each higher order up to `order` has `weight` beside
-    the orders below (Jelinek-Mercer), which treats a small and a large corpus alike.
+    The vocabulary is the words that occur at least `min_count` times in the target, however many
+    they are. All others count as one unknown word. Unigrams get one extra count. Each higher order
+    up to `order` has `weight` beside the orders below (Jelinek-Mercer), which treats a small and a
+    large corpus alike.
     """
 
     order: int = 2
     weight: float = 0.3
     min_count: int = 2
-    min_share: float = 1e-5
 
     def __post_init__(self) -> None:
-        if not (1 <= self.order <= 3 and 0 <= self.weight < 1 and self.min_share >= 5e-7):
-            raise ValueError("expected an order of 1 to 3, a weight below 1 and a share from 5e-7")
+        if not (1 <= self.order <= 3 and 0 <= self.weight < 1):
+            raise ValueError("expected an order of 1 to 3 and a weight below 1")
 
 
 def cross_entropy_difference(
@@ -65,25 +69,22 @@ def cross_entropy_difference(
     `doc_id` is only carried, null or not. Other columns are ignored. An empty target gives a
     uniform model of the unknown word and the end mark, and no documents give no rows.
     """
-    target = materialize(target.select("text"), "target")
-    vocabulary = _vocabulary(target, settings)
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    of_target = _blocks(target.withColumn("doc_id", F.lit(None)), shared, is_target=True)
-    blocks = materialize(of_target.union(_blocks(docs, shared, is_target=False)), "blocks")
-
-    sizes = np.zeros((2, 2))
-    for row in blocks.groupBy("is_target").sum("n_tokens", "n_texts").collect():
-        sizes[:, 0 if row.is_target else 1] = row[1:]
+    blocks = _encoded_blocks(docs, target, settings.min_count)
+
+    sizes, alphabet, base = np.zeros((2, 2)), 2, _FIRST_WORD
+    totals = F.sum("n_tokens"), F.sum("n_texts"), F.sum("n_known"), F.max("last_id")
+    for is_target, *size, n_known, last_id in blocks.groupBy("is_target").agg(*totals).collect():
+        sizes[:, 0 if is_target else 1] = size
+        alphabet, base = alphabet + n_known, max(base, last_id + 1)
     shards = np.uint64(settings.order * sizes[0].sum() // _GRAMS_PER_SHARD + 1)
-    alphabet = len(vocabulary) + 2
 
     def ask(parts: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for block in (part.slice(row, 1) for part in parts for row in range(len(part))):
-            yield _questions(block, settings.order, shards)
+        for block in _rows(parts):
+            yield _questions(block, _grams(_tokens(block), settings.order, base), shards)
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         tokens = _tokens(block)
-        counts = _counts_at_tokens(_grams(tokens, settings.order), answers, shards)
+        counts = _counts_at_tokens(_grams(tokens, settings.order, base), answers, shards)
         losses = _losses(tokens, counts, sizes, alphabet, settings.weight)
         scored = {"doc_id": block["doc_ids"][0].values, "n_tokens": tokens.sizes}
         return pa.table({**scored, "target_loss": losses[:, 0], "background_loss": losses[:, 1]})
@@ -98,62 +99,156 @@ def cross_entropy_difference(
     return scored.applyInArrow(score, fields).withColumn("score", difference)
 
 
-def _vocabulary(target: DataFrame, settings: ModelSettings) -> np.ndarray:
-    """Give the hashes of the vocabulary's words, the most frequent first."""
-
-    def count(parts: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        found = (words.spaced_words(part["text"]).values for part in parts)
-        for held in gathered(found, len, 4 * _TOKENS_PER_BLOCK):
-            hashes, counts = np.unique(np.concatenate(held), return_counts=True)
-            yield {"word": hashes.view(np.int64), "count": counts}
-
-    counts = map_slices(target, count, "word long, count long").groupBy("word")
-    counts = materialize(counts.agg(F.sum("count").alias("count")), "words")
-    total = counts.agg(F.sum("count")).first()[0] or 0
-    frequent = counts.where(F.col("count") >= max(settings.min_count, settings.min_share * total))
-    return frequent.toArrow().sort_by([("count", "descending")])["word"].to_numpy()
-
-
-def _blocks(docs: DataFrame, vocabulary: Broadcast, is_target: bool) -> DataFrame:
-    """Pack the documents' token ids into rows of bounded size, each text ending in a boundary."""
-
-    def encode(parts: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        known = pd.Index(vocabulary.value)
+def _encoded_blocks(docs: DataFrame, target: DataFrame, min_count: int) -> DataFrame:
+    """Store both corpora as blocks of token ids, each text ending in a boundary.
 
-        def encoded(part: pa.RecordBatch) -> tuple[list, np.ndarray]:
-            found = words.spaced_words(part["text"])
-            places = known.get_indexer(found.values.view(np.int64))
-            ids = np.where(places < 0, _UNKNOWN, places + _FIRST_WORD).astype(np.int32)
-            return part["doc_id"].to_pylist(), np.insert(ids, found.bounds[1:], _BOUNDARY)
+    The blocks' `n_known` add up to the size of the vocabulary.
+    """
+    spark = docs.sparkSession
+    of_target = _blocks(target.select("text", F.lit(None).alias("doc_id")), is_target=True)
+    blocks = of_target.union(_blocks(docs, is_target=False))
+    with temporary_folder(spark, "words") as folder, _shuffles_released(spark):
+        blocks.write.mode("append").parquet(folder)
+        blocks = spark.read.schema(blocks.schema).parquet(folder)
+        shards = (blocks.agg(F.sum("n_words")).first()[0] or 0) // _GRAMS_PER_SHARD + 1
+
+        def ask(parts: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+            return (_word_questions(block, shards) for block in _rows(parts))
+
+        def answer(questions: pa.Table) -> pa.Table:
+            return _word_ids(questions, shards, min_count)
+
+        asking = blocks.where("n_words > 0").select("block", "words", "counts")
+        questions = map_slices(asking, ask, "shard long, block long, words binary, counts binary")
+        fields = "block long, shard long, ids binary, n_known long"
+        answers = questions.groupBy("shard").applyInArrow(answer, fields)
+        answered = blocks.drop("words", "counts").groupBy("block").cogroup(answers.groupBy("block"))
+        fields = (
+            "block long, is_target boolean, n_texts long, doc_ids array<long>, "
+            "n_tokens long, n_known long, last_id long, tokens binary"
+        )
+        return materialize(answered.applyInArrow(_encoded, fields), "blocks")
+
+
+@contextmanager
+def _shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each query's shuffles as it ends, unless the session has its own setting."""
+    is_unset = spark.conf.get(_RELEASE_SHUFFLES, None) is None
+    if is_unset:
+        spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        if is_unset:
+            spark.conf.unset(_RELEASE_SHUFFLES)
+
+
+def _blocks(docs: DataFrame, is_target: bool) -> DataFrame:
+    """Pack the documents into rows of bounded size, each with a word list of its own.
+
+    `words` has the distinct hashes in order, and `counts` what they add to the target. A token's
+    code is its place in a list of the boundary, then the `common` words, and then all words.
+    """
 
-        blocks = gathered(map(encoded, parts), lambda each: len(each[1]), _TOKENS_PER_BLOCK)
+    def split(parts: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        pieces = ((part["doc_id"].to_pylist(), words.spaced_words(part["text"])) for part in parts)
+        blocks = gathered(pieces, lambda each: len(each[0]) + each[1].bounds[-1], _TOKENS_PER_BLOCK)
         for number, held in enumerate(blocks):
             doc_ids = [doc_id for each, _ in held for doc_id in each]
-            tokens = np.concatenate([each for _, each in held])
+            found = Runs.joined(each for _, each in held)
+            places, distinct = pd.factorize(found.values, sort=True)
+            counts = np.bincount(places)
+            common = np.argsort(-counts, kind="stable")[:_SHORT_CODES]
+            codes = np.arange(len(distinct)) + len(common) + 1
+            codes[common] = np.arange(len(common)) + 1
             yield {
-                "block": [TaskContext.get().partitionId() << 32 | number],
+                "block": [TaskContext.get().partitionId() << 32 | number << 1 | is_target],
                 "n_texts": [len(doc_ids)],
-                "n_tokens": [len(tokens)],
+                "n_words": [len(distinct)],
                 "doc_ids": pa.array([doc_ids], pa.list_(pa.int64())),
-                "tokens": pa.array([tokens], pa.list_(pa.int32())),
+                "words": pack(distinct, [0, len(distinct)]),
+                "counts": pack_numbers(counts * is_target),
+                "common": pack_numbers(common),
+                "codes": pack_numbers(np.insert(codes[places], found.bounds[1:], 0)),
             }
 
-    fields = "block long, n_texts long, n_tokens long, doc_ids array<long>, tokens array<int>"
-    blocks = map_slices(docs.select(F.col("doc_id").cast("long"), "text"), encode, fields)
+    fields = (
+        "block long, n_texts long, n_words long, doc_ids array<long>, "
+        "words binary, counts binary, common binary, codes binary"
+    )
+    blocks = map_slices(docs.select(F.col("doc_id").cast("long"), "text"), split, fields)
     return blocks.withColumn("is_target", F.lit(is_target))
 
 
+def _rows(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (part.slice(row, 1) for part in parts for row in range(len(part)))
+
+
+def _word_questions(block: pa.RecordBatch, shards: int) -> dict:
+    hashes = unpack(block["words"], np.uint64)[0]
+    # Each shard owns a range of hashes, so the answers line up with the block's sorted words.
+    shard = (hashes >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
+    bounds = words.run_bounds(shard)
+    return {
+        "shard": shard[bounds[:-1]].astype(np.int64),
+        "block": pa.repeat(block["block"][0], len(bounds) - 1),
+        "words": pack(hashes, bounds),
+        "counts": pack_numbers(unpack_numbers(block["counts"]).values, bounds),
+    }
+
+
+def _word_ids(questions: pa.Table, shards: int, min_count: int) -> pa.Table:
+    """Number one shard's part of the vocabulary, and tell each block the ids of its words.
+
+    Shards take ids in turn, for their most frequent words first. Nothing depends on the order of
+    the questions, so a repeated task gives the same answers.
+    """
+    hashes, bounds = unpack(questions["words"], np.uint64)
+    places, distinct = pd.factorize(hashes, sort=True)
+    counts = np.bincount(places, unpack_numbers(questions["counts"]).values)
+    known = np.flatnonzero(counts >= max(min_count, 1))
+    turns = np.arange(len(known)) * shards + questions["shard"][0].as_py()
+    ids = np.full(len(distinct), _UNKNOWN, np.int64)
+    ids[known[np.argsort(-counts[known], kind="stable")]] = _FIRST_WORD + turns
+    asking = questions["block"].to_numpy()
+    n_known = pa.array(np.where(asking == asking.min(), len(known), 0), pa.int64())
+    answers = questions.select(["block", "shard"])
+    answers = answers.append_column("ids", pack_numbers(ids[places], bounds))
+    return answers.append_column("n_known", n_known)
+
+
+def _encoded(block: pa.Table, answers: pa.Table) -> pa.Table:
+    ids = unpack_numbers(answers.sort_by("shard")["ids"]).values
+    common, codes = (unpack_numbers(block[name]).values for name in ("common", "codes"))
+    tokens = np.concatenate([np.uint64([_BOUNDARY]), ids[common], ids])[codes]
+    return pa.table(
+        {
+            **{name: block[name] for name in ("block", "is_target", "n_texts", "doc_ids")},
+            "n_tokens": [len(tokens)],
+            "n_known": [sum(answers["n_known"].to_pylist())],
+            "last_id": [int(tokens.max())],
+            "tokens": pack_numbers(tokens),
+        }
+    )
+
+
 def _tokens(block: pa.Table | pa.RecordBatch) -> Runs:
-    tokens = block["tokens"][0].values.to_numpy().astype(np.uint64)
+    tokens = unpack_numbers(block["tokens"]).values
     return Runs(tokens, np.append(0, np.flatnonzero(tokens == _BOUNDARY) + 1))
 
 
-def _grams(tokens: Runs, order: int) -> np.ndarray:
-    """Give, for each order, the packed ids of the n-gram that ends at each token."""
+def _grams(tokens: Runs, order: int, base: int) -> np.ndarray:
+    """Give, for each order, the key of the n-gram that ends at each token.
+
+    A key has the ids as its digits in `base` while those fit, and is a hash of them beyond that.
+    """
     grams, places = [tokens.values], words.counting_up(tokens.sizes)
     for back in range(1, order):
         earlier = np.where(places < back, np.uint64(_BOUNDARY), np.roll(tokens.values, back))
-        grams.append(earlier << np.uint64(back * _ID_BITS) | grams[-1])
+        if base ** (back + 1) <= 1 << _KEY_BITS:
+            grams.append(earlier * np.uint64(base**back) + grams[-1])
+        else:
+            grams.append(earlier + words.scramble(grams[-1]))
     return np.stack(grams)
 
 
@@ -164,27 +259,27 @@ def _by_shard(distinct: np.ndarray, shards: np.uint64) -> tuple[np.ndarray, np.n
     return order, shard[order]
 
 
-def _questions(block: pa.RecordBatch, order: int, shards: np.uint64) -> dict:
-    distinct, counts = np.unique(_grams(_tokens(block), order), return_counts=True)
+def _questions(block: pa.RecordBatch, grams: np.ndarray, shards: np.uint64) -> dict:
+    distinct, counts = np.unique(grams, return_counts=True)
     sent, shard = _by_shard(distinct, shards)
     bounds = words.run_bounds(shard)
     return {
         "shard": shard[bounds[:-1]].astype(np.int64),
         "block": pa.repeat(block["block"][0], len(bounds) - 1),
         "is_target": pa.repeat(block["is_target"][0], len(bounds) - 1),
-        "grams": pack(distinct[sent], bounds),
-        "counts": pack(counts[sent].astype(np.int32), bounds),
+        "grams": pack_rising(distinct[sent], bounds),
+        "counts": pack_numbers(counts[sent], bounds),
     }
 
 
 def _answers(questions: pa.Table) -> pa.Table:
     """Total one shard's n-grams for both models, and tell each block those that it asked about."""
-    grams, bounds = unpack(questions["grams"], np.uint64)
-    places, distinct = pd.factorize(grams)
+    grams = unpack_rising(questions["grams"])
+    places, distinct = pd.factorize(grams.values)
     is_background = ~questions["is_target"].to_numpy()
-    cells = 2 * places + np.repeat(is_background, np.diff(bounds))
-    totals = np.bincount(cells, unpack(questions["counts"], np.int32)[0], 2 * len(distinct))
-    totals = pack(totals.astype(np.float32).reshape(-1, 2)[places], 2 * bounds)
+    cells = 2 * places + np.repeat(is_background, grams.sizes)
+    totals = np.bincount(cells, unpack_numbers(questions["counts"]).values, 2 * len(distinct))
+    totals = pack_numbers(totals.reshape(-1, 2)[places].ravel(), 2 * grams.bounds)
     answers = questions.select(["block", "shard"]).append_column("totals", totals)
     return answers.filter(is_background)
 
@@ -192,8 +287,8 @@ def _answers(questions: pa.Table) -> pa.Table:
 def _counts_at_tokens(grams: np.ndarray, answers: pa.Table, shards: np.uint64) -> np.ndarray:
     """Look up the answers, giving counts by order, token and model."""
     places, distinct = pd.factorize(grams.ravel(), sort=True)
-    received = unpack(answers.sort_by("shard")["totals"], np.float32)[0].reshape(-1, 2)
-    totals = np.empty_like(received)
+    received = unpack_numbers(answers.sort_by("shard")["totals"]).values.reshape(-1, 2)
+    totals = np.empty(received.shape, np.float32)
     totals[_by_shard(distinct, shards)[0]] = received
     return totals.take(places.reshape(grams.shape), axis=0)
 

@@ -13,8 +13,7 @@ from tests.llm.corpora import ODD_TEXTS, documents, prose, split_words, table, w
 
 def brute_force(texts, target, settings):
     times = Counter(word for text in target for word in split_words(text, lower=True))
-    least = max(settings.min_count, settings.min_share * times.total())
-    vocabulary = {word for word, count in times.items() if count >= least}
+    vocabulary = {word for word, count in times.items() if count >= settings.min_count}
 
     def grams(text):
         tokens = [word if word in vocabulary else "? ?" for word in split_words(text, lower=True)]
@@ -45,7 +44,7 @@ def brute_force(texts, target, settings):
 
 @pytest.mark.parametrize(
     "settings, target_size",
-    [(ModelSettings(), 30), (ModelSettings(3, min_share=0.01), 30), (ModelSettings(1), 0)],
+    [(ModelSettings(), 30), (ModelSettings(3, min_count=12), 30), (ModelSettings(1), 0)],
 )
 def test_losses_equal_brute_force(spark, settings, target_size, monkeypatch):
     monkeypatch.setattr(cross_entropy, "_GRAMS_PER_SHARD", 5000)
@@ -57,6 +56,33 @@ def test_losses_equal_brute_force(spark, settings, target_size, monkeypatch):
     assert found == [pytest.approx(each, abs=1e-5) for each in brute_force(texts, target, settings)]
 
 
+def test_the_vocabulary_keeps_every_repeated_word_of_a_large_target(spark):
+    rare = [" ".join(f"w{row}x{place}" for place in range(1000)) for row in range(110)]
+    target, texts = [*rare, *rare, "once"], [rare[0], rare[-1], "once", "never seen"]
+    found = cross_entropy_difference(documents(spark, texts), documents(spark, target)).collect()
+    expected = brute_force(texts, target, ModelSettings())
+    assert sorted(found) == [pytest.approx(each, abs=1e-5) for each in expected]
+
+
+def test_many_shards_and_ids_too_large_to_pack_give_the_same_losses(spark, monkeypatch):
+    monkeypatch.setattr(cross_entropy, "_GRAMS_PER_SHARD", 50)
+    grams = cross_entropy._grams
+    monkeypatch.setattr(cross_entropy, "_grams", lambda ids, order, _: grams(ids, order, 1 << 40))
+    chance, settings = random.Random(2), ModelSettings(3)
+    texts = [prose(chance, size) for size in range(50)]
+    docs, target = documents(spark, texts), documents(spark, texts[::2])
+    found = sorted(cross_entropy_difference(docs, target, settings).collect())
+    expected = brute_force(texts, texts[::2], settings)
+    assert found == [pytest.approx(each, abs=1e-5) for each in expected]
+
+
+def test_blocks_without_words_are_scored(spark):
+    docs = documents(spark, [None, " "])
+    expected = brute_force([None, " "], [None, " "], ModelSettings())
+    found = sorted(cross_entropy_difference(docs, docs).collect())
+    assert found == [pytest.approx(each, abs=1e-5) for each in expected]
+
+
 def test_null_and_repeated_ids_are_carried(spark):
     docs = table(spark, [(None, "a b"), (4, "a b"), (4, "a b")], "doc_id int, text string")
     found = cross_entropy_difference(docs, docs).collect()
