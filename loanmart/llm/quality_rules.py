@@ -23,7 +23,7 @@ class Rules:
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    max_symbols_per_word: float = 0.5
+    max_symbols_per_word: float = 0.1
     max_capital_share: float = 0.5
     max_host_failure_rate: float = 0.6
 

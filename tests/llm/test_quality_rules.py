@@ -63,6 +63,17 @@ def test_each_rule_and_its_exact_limit(spark):
     assert {each.host_failure_rate for each in rows} == {None}
 
 
+def test_bar_separated_words_fail_but_a_few_symbols_pass(spark):
+    texts = {
+        CLEAN.replace(" ", " | "): ["symbols"],
+        CLEAN.replace("word", "#word", 6): ["symbols"],
+        CLEAN.replace("word", "#word", 5): [],
+    }
+    rows = judged(spark, [(None, text, None) for text in texts])
+    assert {each.text: each.failed_rules for each in rows} == texts
+    assert all(each.kept == (not each.failed_rules) for each in rows)
+
+
 def test_a_bad_host_loses_its_good_documents_but_a_small_one_is_spared(spark):
     failures = {"spam": (90, 100), "unlucky": (2, 3), **{f"good{n}": (n, 40) for n in range(12)}}
     rows = [
