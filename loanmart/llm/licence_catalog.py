@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-# A sentence counts as legal, and is looked up, if it holds one of these fragments in lower case.
+# A sentence that fits no known one still counts as legal if it holds one of these in lower case.
 LEGAL_FRAGMENTS = (
     "licen",
     "copyright",
@@ -67,8 +67,10 @@ LICENCE_NAMES = {
         for version in (3, 4)
     },
 }
+# What leads up to a licence's name. Plain prose has these too, so alone they make nothing legal.
+GRANT_PHRASES = ("under", "subject to", "governed by")
 _GRANT = (
-    r"(?:(?:under|subject to|governed by) (?:the terms (?:and conditions )?of )?(?:the |an? )?"
+    rf"(?:(?:{'|'.join(GRANT_PHRASES)}) (?:the terms (?:and conditions )?of )?(?:the |an? )?"
     r"|spdx license identifier |^license )"
 )
 

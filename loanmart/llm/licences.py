@@ -5,7 +5,7 @@ identification of source code files" (2010).
 """
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import or_
 
@@ -24,6 +24,7 @@ def with_licences(
     sentences: Mapping[str, str] = catalog.SENTENCES,
     rules: Sequence[catalog.LicenceRule] = catalog.RULES,
     legal_fragments: Sequence[str] = catalog.LEGAL_FRAGMENTS,
+    grant_phrases: Sequence[str] = catalog.GRANT_PHRASES,
 ) -> DataFrame:
     """Scan each whole `text`, and add `licence_sentences`, `licences` and `usage`.
 
@@ -31,20 +32,33 @@ def with_licences(
     not in `sentences`. The `rules` are matched against that sequence in turn, and `licences` names
     those that fit, once each and in the rules' order. `usage` is the strictest of their usages.
 
+    A sentence is looked up if it holds the longest word of any of the `legal_fragments` or
+    `grant_phrases`, so each pattern in `sentences` must need such a word. One that fits no pattern
+    is `unknown` if it holds a legal fragment, and is passed over as prose otherwise.
+
     A null or empty text gives empty lists and a null `usage`. Each row is scanned by itself without
     a shuffle, so repeated rows get equal results and no rows give no rows.
     """
+    # Single words are found in the raw text however its lines wrap.
+    cues = sorted({max(each.split(), key=len) for each in (*legal_fragments, *grant_phrases)})
+
+    def has_cue(text: Column) -> Column:
+        return _holds_any(text, cues)
+
+    def cued_sentences(text: Column) -> Column:
+        return F.filter(F.split(text, _SENTENCE_END), has_cue)
 
-    def is_legal(text: Column) -> Column:
-        return reduce(or_, map(text.contains, legal_fragments))
+    def identified(raw: Column) -> Column:
+        def look_up(normalised: Column) -> Column:
+            is_legal = _holds_any(raw, legal_fragments) | _holds_any(normalised, legal_fragments)
+            return _identifier(normalised, sentences, is_legal)
 
-    def legal_sentences(text: Column) -> Column:
-        return F.filter(F.split(text, _SENTENCE_END), is_legal)
+        return F.transform(F.array(_normalised(raw)), look_up)[0]
 
     # Passing a value through a one-element array computes it once, however often it is then used.
-    legal_text = F.filter(F.array(F.lower("text")), is_legal)
-    normalised = F.transform(F.flatten(F.transform(legal_text, legal_sentences)), _normalised)
-    identifiers = F.transform(normalised, lambda sentence: _identifier(sentence, sentences))
+    cued_text = F.filter(F.array(F.lower("text")), has_cue)
+    candidates = F.flatten(F.transform(cued_text, cued_sentences))
+    identifiers = F.array_compact(F.transform(candidates, identified))
     fitted = F.col("licences")
     strictest = F.get(F.lit(list(catalog.USAGES)), F.array_max(fitted["strictness"]))
     return (
@@ -54,6 +68,10 @@ def with_licences(
     )
 
 
+def _holds_any(text: Column, fragments: Iterable[str]) -> Column:
+    return reduce(or_, map(text.contains, fragments))
+
+
 def _normalised(sentence: Column) -> Column:
     """Drop comment marks, punctuation and line breaks, and spell equivalent phrases alike."""
     sentence = F.replace(sentence, F.lit("©"), F.lit(" copyright "))
@@ -63,9 +81,9 @@ def _normalised(sentence: Column) -> Column:
     return sentence
 
 
-def _identifier(sentence: Column, sentences: Mapping[str, str]) -> Column:
+def _identifier(sentence: Column, sentences: Mapping[str, str], is_legal: Column) -> Column:
     fits = [F.when(sentence.rlike(rf"\b{words}\b"), name) for name, words in sentences.items()]
-    return F.coalesce(*fits, F.lit(UNKNOWN))
+    return F.coalesce(*fits, F.when(is_legal, UNKNOWN))
 
 
 def _fitting_rules(identifiers: Column, rules: Sequence[catalog.LicenceRule]) -> Column:

@@ -2,7 +2,7 @@ import re
 
 import pytest
 
-from loanmart.llm.licence_catalog import LicenceRule
+from loanmart.llm.licence_catalog import LICENCE_NAMES, SENTENCES, LicenceRule
 from loanmart.llm.licences import with_licences
 from loanmart.llm.queries import licence_scan
 from loanmart.sources.tables import read_table
@@ -50,6 +50,11 @@ CASES = [
     ),
     ("All rights reserved. " + "Released under MIT. " * 2, ["MIT", RESERVED], "proprietary"),
     ("no stop " * 100_000 + "\nReleased under the MIT License.", ["MIT"], "permissive"),
+    ("Published under Apache 2.0.", ["Apache-2.0"], "permissive"),
+    ("Use is governed by BSD-3-Clause.", ["BSD-3-Clause"], "permissive"),
+    ("Released\nunder MIT.", ["MIT"], "permissive"),
+    (PERMISSION + "The cat sleeps under the table. " + NOTICE, ["MIT"], "permissive"),
+    (PERMISSION + "Parts are released\nunder other rules. " + NOTICE, [], None),
     *((text, [], None) for text in [*ODD_TEXTS, None]),
 ]
 
@@ -70,6 +75,35 @@ def test_sentences_are_identified_in_order(scanned):
     assert scanned[5].licence_sentences == ["mit-permission", "unknown", "mit-notice"]
 
 
+def test_every_known_sentence_is_found_however_it_wraps(spark):
+    examples = {
+        "Never released under MIT.": "denial",
+        PERMISSION.strip(): "mit-permission",
+        NOTICE.strip(): "mit-notice",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
+        "without fee": "isc-permission",
+        "Redistribution and use in source and binary forms": "bsd-preamble",
+        "Redistributions of source code must retain it.": "bsd-source",
+        "Redistributions in binary form must reproduce it.": "bsd-binary",
+        "Not to endorse or promote products derived from this software without specific prior "
+        "written permission.": "bsd-endorsement",
+        "Free and unencumbered software released into the public domain.": "unencumbered",
+        "Placed in the public domain.": "public-domain",
+        "Without any warranty.": "no-warranty",
+        "All rights reserved.": "rights-reserved",
+        "© 2001": "copyright",
+    }
+    for grant in ("Put under", "Subject to", "Governed by", "SPDX-License-Identifier:", "Licence:"):
+        examples |= {f"{grant} {name}.": f"grant:{name}" for name in LICENCE_NAMES}
+    assert set(examples.values()) == set(SENTENCES)
+    gaps = (" ", "\n", "\r\n * ")
+    texts = {text.replace(" ", gap): [name] for text, name in examples.items() for gap in gaps}
+    # A colon at the end of a line ends the sentence.
+    texts = {text: names for text, names in texts.items() if not re.search(":\r?\n", text)}
+    found = with_licences(documents(spark, texts)).collect()
+    assert {each.text: each.licence_sentences for each in found} == texts
+
+
 def test_a_caller_can_bring_their_own_catalog(spark):
     docs = documents(spark, ["Use it freely! Buy me a tea.", "Buy me a tea. Use it freely!"])
     rules = [LicenceRule("Teaware", "permissive", ("free", "tea"))]
