@@ -4,10 +4,11 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from loanmart.functions.csv_text import csv_fields
 from loanmart.schema import SOURCE, bind_ledger_columns
 
 # RFC 4180 CSV that keeps text exactly: doubled quotes, plain backslashes and no trimming. A file
@@ -31,6 +32,9 @@ STORED_CSV_OPTIONS = CSV_OPTIONS | {
 
 FILE_FAULT = "file_fault"
 
+# A stream needs a fixed layout. Fields beyond it are taken from the text of the whole record.
+_LAYOUT_WIDTH = 32
+
 
 def read_csv(spark: SparkSession, path: str, infer_types: bool = False, **options) -> DataFrame:
     """Read a CSV file or folder as text, or with inferred types at the cost of a second scan.
@@ -68,15 +72,17 @@ def write_ledger_csv(ledger: DataFrame, path: str) -> None:
     writer.option("maxRecordsPerFile", min(share, MAX_ROWS_PER_FILE)).csv(path)
 
 
-def stream_ledger_csv(spark: SparkSession, inbox: str, width: int = 32, **options) -> DataFrame:
+def stream_ledger_csv(spark: SparkSession, inbox: str, **options) -> DataFrame:
     """Read ledger files as they arrive in a folder, binding each file's columns by its own header.
 
-    The ledger's columns may stand anywhere among the first `width`, in any case. Rows of a file
-    that lacks or repeats one have no `snapshot_date`, and `FILE_FAULT` says why. A task reads each
-    file from its start, and only reorders Arrow columns.
+    The ledger's columns may stand anywhere in the header, in any case. Rows of a file that lacks or
+    repeats one have no `snapshot_date`, and `FILE_FAULT` says why. A task reads each file from its
+    start, and only picks from Arrow columns.
     """
     options = CSV_OPTIONS | options | {"header": "false", "multiLine": "true"}
-    layout = ", ".join(f"field_{place} string" for place in range(width))
+    options["columnNameOfCorruptRecord"] = "record"
+    names = [f"field_{place}" for place in range(_LAYOUT_WIDTH)]
+    layout = ", ".join(f"{name} string" for name in [*names, "record"])
     records = spark.readStream.schema(layout).options(**options).csv(inbox)
     wanted = [name.lower() for name in SOURCE.names]
     bound = StructType(list(SOURCE)).add(FILE_FAULT, StringType())
@@ -87,14 +93,36 @@ def stream_ledger_csv(spark: SparkSession, inbox: str, width: int = 32, **option
             for file in batch["file_path"].unique():
                 rows = batch.filter(pc.equal(batch["file_path"], file))
                 if file.as_py() != path:
-                    header = [(field[0].as_py() or "").lower() for field in rows.columns[:width]]
+                    [first] = rows.slice(0, 1).to_pylist()
+                    fields = [*map(first.get, names), *(first["further"] or ())]
+                    header = [(field or "").lower() for field in fields]
                     path, rows = file.as_py(), rows.slice(1)
                 faulty = [name for name in wanted if header.count(name) != 1]
                 blank = {*faulty, "snapshot_date"} if faulty else ()
                 nulls = pa.nulls(len(rows), pa.string())
-                columns = [nulls if name in blank else rows[header.index(name)] for name in wanted]
+                columns = [
+                    nulls if name in blank else _field(rows, header.index(name)) for name in wanted
+                ]
                 fault = f"{path} lacks or repeats {', '.join(faulty)}"
                 columns.append(pa.repeat(fault, len(rows)) if faulty else nulls)
                 yield pa.record_batch(columns, names=bound.names)
 
-    return records.select("*", "_metadata.file_path").mapInArrow(bind, bound)
+    further = _further_fields(F.col("record")).alias("further")
+    return records.select(*names, further, "_metadata.file_path").mapInArrow(bind, bound)
+
+
+def _further_fields(record: Column) -> Column:
+    """Give a record's fields beyond the layout; empty ones are null, as they are within it."""
+    commas = F.octet_length(record) - F.octet_length(F.replace(record, F.lit(",")))
+    fields = F.slice(csv_fields(F.btrim(record, F.lit("\r\n"))), _LAYOUT_WIDTH + 1, commas)
+    filled = F.transform(fields, lambda field: F.when(field != "", field))
+    return F.when(commas >= _LAYOUT_WIDTH, filled)
+
+
+def _field(rows: pa.RecordBatch, place: int) -> pa.Array:
+    """Give each record's field at `place`, or null if the record ends before it."""
+    if place < _LAYOUT_WIDTH:
+        return rows[place]
+    further = rows["further"]
+    places = pc.add(further.offsets[:-1], place - _LAYOUT_WIDTH)
+    return further.values.take(pc.if_else(pc.less(places, further.offsets[1:]), places, None))

@@ -90,6 +90,29 @@ def test_each_arriving_file_is_read_by_its_own_header(spark, tmp_path, root):
     assert aside.reason.endswith("lacks or repeats balance, snapshot_date")
 
 
+def test_columns_are_bound_wherever_they_stand_in_a_wide_file(spark, tmp_path, root):
+    inbox, expected = tmp_path / "inbox", []
+    inbox.mkdir()
+    customers = {'"a,""b""\n\nc"': 'a,"b"\n\nc', "": None, '""': None, " é ": " é "}
+    for extra, ending in ((21, "\n"), (22, "\n"), (40, "\r\n"), (300, "\n")):
+        lines = ["," * extra + ",".join(LEDGER_COLUMNS), ""]
+        for number in range(400):
+            text = list(customers)[number % 4] if ending == "\n" else " é "
+            values = row(loan_id=f"{extra}-{'x' * (number % 7)}{number}", Customer_ID=text)
+            lines.append('"x,y",' * extra + ",".join(map(values.get, LEDGER_COLUMNS)))
+            expected.append((values["loan_id"], customers[text], 400, JULY))
+        (inbox / f"{extra}.csv").write_bytes(ending.join(lines).encode())
+    (inbox / "short.csv").write_text("," * 30 + ",".join(LEDGER_COLUMNS) + "\n" + "," * 33 + "\nx\n")
+    (inbox / "twice.csv").write_text(",".join(LEDGER_COLUMNS) + "," * 30 + "balance\ntwice\n")
+    job = LedgerLanding(spark, root)
+    # A small buffer makes records start and end at every place in it.
+    silver = job.catch_up(stream_ledger_csv(spark, str(inbox), inputBufferSize=257))
+    found = silver.select("loan_id", "Customer_ID", "balance", "snapshot_date").collect()
+    assert sorted(map(tuple, found)) == sorted(expected)
+    repeated, *short = sorted(each.reason for each in job.read_undated().collect())
+    assert repeated.endswith("twice.csv lacks or repeats balance") and short == ["no day"] * 2
+
+
 def test_batch_jobs_read_and_compact_a_streamed_store(spark, mart, root, deliver):
     for day in (JULY, JULY, AUGUST):
         rows = [row(loan_id=number, snapshot_date=day) for number in range(5)]
