@@ -109,12 +109,14 @@ def snapshot_sizes(mart: Mart) -> DataFrame:
     """Count the rows, distinct loans and data files of every snapshot that holds rows."""
     layers = []
     for layer, store in mart.layers.items():
-        rows = store.read().select("snapshot_date", "loan_id", F.input_file_name().alias("file"))
+        rows = store.read()
         sizes = rows.groupBy("snapshot_date").agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("loan_id").alias("loans"),
-            F.size(F.collect_set("file")).cast("bigint").alias("file_count"),
+            F.count("*").alias("row_count"), F.count_distinct("loan_id").alias("loans")
         )
+        # Counted along with the loans, a file's path would be sorted and shuffled once per loan.
+        files = rows.select("snapshot_date", F.input_file_name()).distinct()
+        files = files.groupBy("snapshot_date").agg(F.count("*").alias("file_count"))
+        sizes = sizes.join(files, "snapshot_date")
         layers.append(sizes.select(F.lit(layer).alias("layer"), "*"))
     return reduce(DataFrame.unionByName, layers)
 

@@ -1,15 +1,20 @@
 """Turning the many small files that streams leave into finished daily snapshots."""
 
 import math
+from collections import Counter
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanmart.plans.column_types import settle_types
 from loanmart.schema import quoted
+from loanmart.session import SMALL_SPLITS, UNSORTED_WRITES, default_settings
 from loanmart.sources.small_tables import small_table
 from loanmart.sources.snapshots import DayCounts, SnapshotStore
 
 ROWS_PER_FILE = 400_000
+# A file within this factor of the wanted size is not worth a shuffle.
+_SIZE_LEEWAY = 4
 
 
 def compact_store(
@@ -18,7 +23,7 @@ def compact_store(
     """Copy each day that has changed since its last compaction to `target`, in well-sized files.
 
     The stream's own files stay as they are, so it can carry on, and a stopped compaction loses
-    nothing. A large day is shared by as many tasks as it gets files.
+    nothing. A large day is shared by many tasks, and only its ill-sized files are shuffled.
     """
     if streamed.root == target.root:
         raise ValueError("a store cannot be compacted into itself")
@@ -28,15 +33,37 @@ def compact_store(
     days = [day for day, version in versions.items() if done.get(day) != version]
     if not days:
         return {}
-    counts = streamed.row_counts(days)
-    sizes = [(day, math.ceil(count / rows_per_file)) for day, count in counts.items()]
-    sizes = F.broadcast(small_table(target.spark, sizes, "snapshot_date date, day_files int"))
     rows = streamed.read(days)
     declared = {each.name: each.dataType for each in rows.schema if each not in target.schema}
     if declared:
         settle_types(target, rows, declared)
+    with default_settings(target.spark, SMALL_SPLITS | UNSORTED_WRITES):
+        if streamed.is_streamed():
+            grouped = _regroup_odd_files(rows, rows_per_file)
+        else:
+            grouped = _deal(rows, streamed.row_counts(days), rows_per_file)
+        return target.replace(grouped, days, rebalance=False, origins=wanted)
+
+
+def _regroup_odd_files(rows: DataFrame, rows_per_file: int) -> DataFrame:
+    """Deal out the rows of files that are too small or too large; others stay in their tasks."""
+    # A sink never repeats a name, and a filter on it keeps Spark from opening the other files.
+    file_name = F.col("_metadata.file_name")
+    well_sized, odd_rows = [], Counter()
+    for day, name, count in rows.groupBy("snapshot_date", file_name).count().collect():
+        if rows_per_file / _SIZE_LEEWAY <= count <= rows_per_file * _SIZE_LEEWAY:
+            well_sized.append(name)
+        else:
+            odd_rows[day] += count
+    stays = file_name.isin(well_sized)
+    return rows.where(stays).unionByName(_deal(rows.where(~stays), odd_rows, rows_per_file))
+
+
+def _deal(rows: DataFrame, counts: DayCounts, rows_per_file: int) -> DataFrame:
+    """Shuffle each day's rows into as many groups as they need files."""
+    sizes = [(day, math.ceil(count / rows_per_file)) for day, count in counts.items()]
+    sizes = F.broadcast(small_table(rows.sparkSession, sizes, "snapshot_date date, day_files int"))
     columns = list(map(quoted, rows.columns))
     file = F.pmod(F.xxhash64(F.spark_partition_id(), *columns), F.col("day_files"))
     dealt = rows.join(sizes, "snapshot_date").withColumn("day_files", file)
-    dealt = dealt.repartition("snapshot_date", "day_files").select(columns)
-    return target.replace(dealt, days, rebalance=False, origins=wanted)
+    return dealt.repartition("snapshot_date", "day_files").select(columns)
