@@ -16,7 +16,7 @@ from loanmart.operators.labels import to_labels
 from loanmart.operators.ledger import to_silver, with_day
 from loanmart.plans.column_types import Types
 from loanmart.schema import BRONZE
-from loanmart.session import SMALL_SPLITS, UNSORTED_WRITES, default_settings
+from loanmart.session import QUICK_GZIP, SMALL_SPLITS, UNSORTED_WRITES, default_settings
 from loanmart.sources.ledger_csv import FILE_FAULT, STORED_CSV_OPTIONS
 from loanmart.sources.snapshots import bronze_store, gold_store, rebalanced, silver_store
 from loanmart.streaming.job import StreamJob, Writers
@@ -38,7 +38,7 @@ class LedgerLanding(StreamJob):
         self.silver = silver_store(spark, f"{self.root}/silver")
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
-        with default_settings(self.spark, SMALL_SPLITS | UNSORTED_WRITES):
+        with default_settings(self.spark, QUICK_GZIP | SMALL_SPLITS | UNSORTED_WRITES):
             return super().catch_up(stream)
 
     def read(self) -> DataFrame:

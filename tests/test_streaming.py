@@ -113,6 +113,26 @@ def test_columns_are_bound_wherever_they_stand_in_a_wide_file(spark, tmp_path, r
     assert repeated.endswith("twice.csv lacks or repeats balance") and short == ["no day"] * 2
 
 
+def test_records_of_the_ledgers_width_are_not_read_as_malformed(spark, tmp_path, root):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    (inbox / "usual.csv").write_text(",".join(LEDGER_COLUMNS) + "\n" + ",".join(row().values()))
+    stream = stream_ledger_csv(spark, str(inbox), mode="FAILFAST")
+    assert column(LedgerLanding(spark, root).catch_up(stream), "balance") == [400]
+
+
+def test_fields_after_extra_columns_follow_the_readers_options(spark, tmp_path, root):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for extra in (1, 21):
+        lines = [LEDGER_COLUMNS, row(Customer_ID="'a;b,\nc'").values()]
+        text = "\n".join("x;" * extra + ";".join(line) for line in lines)
+        (inbox / f"{extra}.csv").write_text(text)
+    stream = stream_ledger_csv(spark, str(inbox), sep=";", quote="'")
+    silver = LedgerLanding(spark, root).catch_up(stream)
+    assert silver.select("Customer_ID", "snapshot_date").collect() == [("a;b,\nc", JULY)] * 2
+
+
 def test_batch_jobs_read_and_compact_a_streamed_store(spark, mart, root, deliver):
     for day in (JULY, JULY, AUGUST):
         rows = [row(loan_id=number, snapshot_date=day) for number in range(5)]
