@@ -1,5 +1,7 @@
 """The change feed: late rows, corrections and withdrawals, in any order and at least once."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,9 @@ from loanmart.schema import LEDGER_COLUMNS
 CHANGE_KINDS = ["insert", "update", "delete"]
 CHANGE_KEY = ["loan_id", "snapshot_date"]
 
+# The most 64-bit words that the filter of changed keys has, however many changes there are.
+_FILTER_WORDS = 2**20
+
 
 def rejection_reason() -> Column:
     """Say why a change cannot be applied; null if it can."""
@@ -50,6 +55,25 @@ def supplied_rows(winners: DataFrame) -> DataFrame:
     return empty_text_as_null(upserts.select(*LEDGER_COLUMNS, "change_id"))
 
 
+def split_by_reach(stored: DataFrame, winners: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Part the rows that a winner may match from those that none does, without shuffling them.
+
+    Each changed key sets three bits in a broadcast Bloom filter. A fuller filter only puts more
+    rows in the first part; it never misses one.
+    """
+    if any(stored.schema[name].dataType != winners.schema[name].dataType for name in CHANGE_KEY):
+        # Equal keys of different types have different hashes.
+        return stored, stored.limit(0)
+    hashed, one = F.xxhash64(*CHANGE_KEY), F.lit(1).cast("bigint")
+    word = F.pmod(hashed, F.lit(_FILTER_WORDS))
+    places = [F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (40, 48, 56)]
+    bits = reduce(Column.bitwiseOR, [F.call_function("shiftleft", one, each) for each in places])
+    words = winners.groupBy(word.alias("changed_word")).agg(F.bit_or(bits).alias("changed_bits"))
+    words = F.broadcast(words)
+    reached = (word == F.col("changed_word")) & (F.col("changed_bits").bitwiseAND(bits) == bits)
+    return stored.join(words, reached, "left_semi"), stored.join(words, reached, "left_anti")
+
+
 def apply_changes(stored: DataFrame, winners: DataFrame, supplied: DataFrame) -> DataFrame:
     """Drop every stored row that a winning change matches, and add the rows that replace them."""
     # Adaptive execution splits a hot key only if both sides are shuffled for the join. Matching on

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanmart.definitions import STANDARD_LABEL, LabelDefinition
-from loanmart.operators.changes import apply_changes, supplied_rows
+from loanmart.operators.changes import apply_changes, split_by_reach, supplied_rows
 from loanmart.operators.ledger import empty_text_as_null, with_day
 from loanmart.plans.column_types import Types
 from loanmart.plans.repair import repair_snapshots
@@ -40,8 +40,9 @@ def merge_logged_changes(
     if not behind:
         return {}
     winners = change_log.winners(behind)
-    stored = store.read(behind.keys() & store.days())
-    merged = apply_changes(stored, winners, convert(supplied_rows(winners)))
+    reached, untouched = split_by_reach(store.read(behind.keys() & store.days()), winners)
+    changed = apply_changes(reached, winners, convert(supplied_rows(winners)))
+    merged = untouched.unionByName(changed, allowMissingColumns=True)
     origins = {day: origins.get(day, {}) | {"changes": positions[day]} for day in behind}
     return store.rewrite(merged, origins)
 
