@@ -12,6 +12,7 @@ from loanmart.functions.parsing import to_day_argument
 from loanmart.operators.deliveries import bind_records, check_headers, file_headers
 from loanmart.operators.quality import typed_with_faults
 from loanmart.plans.stages import StageReport, land_bronze
+from loanmart.session import UNSORTED_WRITES, default_settings
 from loanmart.sources.change_log import ChangeLog
 from loanmart.sources.ledger_csv import read_ledger_csv
 from loanmart.sources.scratch import materialize
@@ -91,6 +92,7 @@ def validate_ledger(ledger: DataFrame, root: str) -> Screening:
 def _store(rows: DataFrame, path: str, what: str, *partition_by: str) -> tuple[DataFrame, int]:
     written = Observation()
     writer = rows.observe(written, F.count("*").alias("rows")).write.partitionBy(*partition_by)
-    writer.option("partitionOverwriteMode", "static").parquet(path, "overwrite")
+    with default_settings(rows.sparkSession, UNSORTED_WRITES):
+        writer.option("partitionOverwriteMode", "static").parquet(path, "overwrite")
     log.info("%d %s in %s", written.get["rows"], what, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path), written.get["rows"]

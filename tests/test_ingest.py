@@ -1,6 +1,7 @@
 """Taking data in. The malformed dates and values are made up for the tests."""
 
 import csv
+import time
 import re
 from collections import defaultdict
 from datetime import date, datetime
@@ -53,6 +54,27 @@ def test_validation_splits_the_ledger_without_loss(spark, tmp_path):
     ]
 
 
+def test_validation_writes_rows_before_it_has_read_them_all(spark, tmp_path, settings):
+    writers = "spark.sql.maxConcurrentOutputFileWriters"
+    settings(writers, "0")
+    spark.conf.unset(writers)
+    began_early = spark.sparkContext.accumulator(0)
+
+    def watch(batches):
+        for batch in batches:
+            yield from [batch] * 20
+        deadline = time.monotonic() + 20
+        while not any(tmp_path.rglob("part-*")) and time.monotonic() < deadline:
+            time.sleep(0.05)
+        began_early.add(any(tmp_path.rglob("part-*")))
+
+    ledger = ledger_of(spark, [row(), row(tenure="")] * 500).coalesce(1)
+    result = validate_ledger(ledger.mapInArrow(watch, ledger.schema), str(tmp_path))
+    assert (result.accepted_count, result.rejected_count) == (10_000, 10_000)
+    assert began_early.value == 1
+    assert spark.conf.get(writers, None) is None
+
+
 def test_extra_columns_are_landed_and_faulty_headers_explained(spark, tmp_path):
     long_note = '"' + 'a"",' * 50_000 + '"'
     lines = [
